@@ -1,0 +1,35 @@
+"""Feature building that the trip models share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Zone ids are folded into this many weights, so a model has a fixed size and needs no list of zones. It exceeds the
+# ids of the lookup; raise it if the lookup outgrows it, or some zones will share a weight.
+ZONE_SLOTS = 320
+
+WEIGHT = "trips"
+
+
+def category(name: str, number: str, slots: int) -> Column:
+    """A whole-number SQL expression as a categorical feature. Declaring its size saves the encoder a pass."""
+    declared = {"ml_attr": {"type": "nominal", "num_vals": slots}}
+    return F.expr(f"double(pmod({number}, {slots}))").alias(name, metadata=declared)
+
+
+def hour_category() -> Column:
+    """The pickup hour, with weekends apart from weekdays."""
+    return category("hour_slot", "pickup_hour + if(is_weekend, 24, 0)", 48)
+
+
+def encoding_stages(categories: Sequence[str], numbers: Sequence[str]) -> list:
+    """Pipeline stages that turn the named columns into one sparse `features` vector."""
+    encoded = [f"{name}_vector" for name in categories]
+    return [
+        OneHotEncoder(inputCols=list(categories), outputCols=encoded, dropLast=False),
+        VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
+    ]
