@@ -1,25 +1,28 @@
 """How long a trip will take, from its distance, zones and start time.
 
 A ridge regression on the logarithm of the duration, so that traffic and zones act as factors. Similar trips are first
-merged into weighted cells. That is the only pass over the trips; the fit's input stops growing once the cells are full.
+merged into weighted cells. That is the only pass over the trips, and the number of cells has a fixed upper bound.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.features import WEIGHT, ZONE_SLOTS, category, encoding_stages, hour_category
+from farehouse.models.linear import DROPOFF_ZONE, HOUR_OF_WEEK, PICKUP_ZONE, LinearModel, fit_linear
 from farehouse.sources.scratch import materialize_and_measure
 
-_CATEGORIES = ("hour_slot", "pickup_slot", "dropoff_slot")
-_NUMBERS = ("log_miles", "log_miles_squared", "no_distance")
-
 # Outside these bounds a reading is taken for a meter fault.
-_PLAUSIBLE_MILES = "trip_distance BETWEEN 0.05 AND 200"
-_PLAUSIBLE_MINUTES = "trip_duration_minutes BETWEEN 1 AND 240"
+_PLAUSIBLE_MILES = "double(trip_distance) BETWEEN 0.05 AND 200"
+_PLAUSIBLE_MINUTES = "minutes BETWEEN 1 AND 240"
+
+_CATEGORIES = (HOUR_OF_WEEK, PICKUP_ZONE, DROPOFF_ZONE)
+_NUMBERS = {
+    "log_miles": f"if({_PLAUSIBLE_MILES}, ln(double(trip_distance)), 0D)",
+    "log_miles_squared": f"if({_PLAUSIBLE_MILES}, pow(ln(double(trip_distance)), 2), 0D)",
+    "no_distance": f"if({_PLAUSIBLE_MILES}, 0D, 1D)",
+}
 
 # Trips with a faulty duration keep a tiny weight, so that there is a model even if there are no others.
 _FAULT_WEIGHT = 1e-6
@@ -28,43 +31,33 @@ _FAULT_WEIGHT = 1e-6
 _PRIOR_TRIPS = 5.0
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    log_miles = f"if({_PLAUSIBLE_MILES}, ln(trip_distance), 0D)"
-    return trips.select(
-        "*",
-        hour_category(),
-        category("pickup_slot", "pulocation_id", ZONE_SLOTS),
-        category("dropoff_slot", "dolocation_id", ZONE_SLOTS),
-        F.expr(f"{log_miles} AS log_miles"),
-        F.expr(f"pow({log_miles}, 2) AS log_miles_squared"),
-        F.expr(f"if({_PLAUSIBLE_MILES}, 0D, 1D) AS no_distance"),
-    )
-
-
-def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
+def fit_duration_model(trips: DataFrame) -> LinearModel | None:
     """Learn from clean trips. Returns None if there are none."""
-    weight = f"if({_PLAUSIBLE_MINUTES}, 1D, {_FAULT_WEIGHT}D)"
-    means = {**{name: name for name in _NUMBERS}, "label": "ln(greatest(trip_duration_minutes, 0.01))"}
+    examples = trips.selectExpr("*", "double(trip_duration_minutes) AS minutes").select(
+        *(feature.column() for feature in _CATEGORIES),
+        *(F.expr(f"{value} AS {name}") for name, value in _NUMBERS.items()),
+        F.expr("ln(greatest(minutes, 0.01)) AS label"),
+        F.expr(f"if({_PLAUSIBLE_MINUTES}, 1D, {_FAULT_WEIGHT}D) AS weight"),
+    )
+    distance_band = F.expr("if(no_distance = 1, NULL, floor(2 * log_miles)) AS distance_band")
+    means = (F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in (*_NUMBERS, "label"))
     cells, seen = materialize_and_measure(
-        _with_features(trips)
-        .groupBy(*_CATEGORIES, F.expr("if(no_distance = 1, NULL, floor(log_miles * 2)) AS distance_band"))
-        .agg(
-            F.expr(f"sum({weight}) AS {WEIGHT}"),
-            *(F.expr(f"sum({weight} * {value}) / sum({weight}) AS {name}") for name, value in means.items()),
+        examples.groupBy(*(feature.name for feature in _CATEGORIES), distance_band).agg(
+            *means, F.sum("weight").alias("weight")
         ),
-        weight=F.sum(WEIGHT),
+        weight=F.sum("weight"),
     )
     if not seen["weight"]:
         return None
     # A trace of L1 selects the solver that copes with the slots that no trip uses.
     regression = LinearRegression(
-        weightCol=WEIGHT, regParam=_PRIOR_TRIPS / seen["weight"], elasticNetParam=0.001, standardization=False
+        weightCol="weight", regParam=_PRIOR_TRIPS / seen["weight"], elasticNetParam=0.001, standardization=False
     )
-    return Pipeline(stages=[*encoding_stages(_CATEGORIES, _NUMBERS), regression]).fit(cells)
+    return fit_linear(regression, cells, _NUMBERS, _CATEGORIES)
 
 
-def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
+def predict_durations(model: LinearModel | None, trips: DataFrame) -> DataFrame:
     """The trips with `predicted_minutes`. An unseen zone counts as average. Without a model there are no rows."""
     if model is None:
         return trips.where("false").selectExpr("*", "0D AS predicted_minutes")
-    return model.transform(_with_features(trips)).select(*trips.columns, F.exp("prediction").alias("predicted_minutes"))
+    return trips.withColumn("predicted_minutes", F.exp(model.score()))

@@ -6,19 +6,23 @@ into weighted cells, so the solver's many passes run over those and the trips ar
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.labels import CARD_PAYMENT
-from farehouse.models.features import WEIGHT, ZONE_SLOTS, category, encoding_stages, hour_category
+from farehouse.models.linear import HOUR_OF_WEEK, PICKUP_ZONE, Category, LinearModel, fit_linear
 from farehouse.operators.joins import with_borough
 from farehouse.sources.scratch import materialize_and_measure
 
-_CATEGORIES = ("vendor_slot", "borough_slot", "pickup_slot", "hour_slot")
-_NUMBERS = ("log_fare",)
+_CATEGORIES = (
+    Category("vendor_slot", "coalesce(vendor_id, 0)", 32),
+    Category("borough_slot", "hash(borough)", 251),
+    PICKUP_ZONE,
+    HOUR_OF_WEEK,
+)
+_NUMBERS = {"log_fare": "rint(4 * ln(least(greatest(double(fare_amount), 2), 250))) / 4"}
+_LABEL = Category("label", "int(generous)", 2)
 
 # The precision of the normal prior on every weight. It keeps rarely seen zones close to their borough.
 _PRIOR_PRECISION = 5.0
@@ -30,36 +34,25 @@ def tippable_trips(trips: DataFrame) -> DataFrame:
     return paid_by_card.selectExpr("*", "5 * tip_amount >= fare_amount AS generous")
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    return with_borough(trips, zones, "pulocation_id").select(
-        "*",
-        category("vendor_slot", "coalesce(vendor_id, 0)", 32),
-        category("borough_slot", "hash(borough)", 251),
-        category("pickup_slot", "pulocation_id", ZONE_SLOTS),
-        hour_category(),
-        F.expr("rint(4 * ln(least(greatest(double(fare_amount), 2), 250))) / 4 AS log_fare"),
-    )
-
-
-def fit_tip_model(labelled: DataFrame, zones: DataFrame) -> PipelineModel | None:
+def fit_tip_model(labelled: DataFrame, zones: DataFrame) -> LinearModel | None:
     """Learn from `tippable_trips`. Returns None if there are none."""
+    features = [feature.column() for feature in (*_CATEGORIES, _LABEL)]
+    features += [F.expr(f"{value} AS {name}") for name, value in _NUMBERS.items()]
     cells, seen = materialize_and_measure(
-        _with_features(labelled, zones)
-        .groupBy(*_CATEGORIES, *_NUMBERS, category("label", "int(generous)", 2))
-        .agg(F.count("*").alias(WEIGHT)),
-        trips=F.sum(WEIGHT),
+        with_borough(labelled, zones, "pulocation_id").groupBy(*features).agg(F.count("*").alias("trips")),
+        trips=F.sum("trips"),
     )
     if not seen["trips"]:
         return None
     regression = LogisticRegression(
-        weightCol=WEIGHT, regParam=_PRIOR_PRECISION / seen["trips"], standardization=False, tol=1e-4
+        weightCol="trips", regParam=_PRIOR_PRECISION / seen["trips"], standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[*encoding_stages(_CATEGORIES, _NUMBERS), regression]).fit(cells)
+    return fit_linear(regression, cells, _NUMBERS, _CATEGORIES)
 
 
-def score_tips(model: PipelineModel | None, trips: DataFrame, zones: DataFrame) -> DataFrame:
+def score_tips(model: LinearModel | None, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The trips with the `probability` of a generous tip. Without a model there are no rows."""
     if model is None:
         return trips.where("false").selectExpr("*", "0D AS probability")
-    scored = model.transform(_with_features(trips, zones))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
+    probability = 1 / (1 + F.exp(-model.score()))
+    return with_borough(trips, zones, "pulocation_id").select(*trips.columns, probability.alias("probability"))
