@@ -35,7 +35,7 @@ def revenue_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             F.sum("trips").alias("total_trips"),
             money_sum("revenue").alias("total_revenue"),
-            exact_ratio("sum(tips)", "sum(tip_count)", default=0).alias("avg_tip"),
+            exact_ratio(money_sum("tips"), "sum(tip_count)", default=0).alias("avg_tip"),
             F.count_distinct(*ROUTE).alias("distinct_routes"),
         )
     )

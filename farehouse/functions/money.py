@@ -20,9 +20,12 @@ def round_money(value: Column | str, as_type: str = AMOUNT, default: int | None
     return (value if default is None else F.coalesce(value, F.lit(default))).cast(as_type)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the sum of the non-null amounts, 0 if there are none."""
-    return round_money(F.sum(_column(amount)), TOTAL, default=0)
+def money_sum(amount: str) -> Column:
+    """Aggregate: the sum of a SQL expression with at most two places, 0 if it has no values.
+
+    It adds whole cents, up to 92 quadrillion in all. Spark's decimal sum would allocate big integers for every row.
+    """
+    return F.expr(f"CAST(coalesce(sum(bigint(({amount}) * 100)), 0) * 0.01 AS {TOTAL})")
 
 
 def exact_ratio(total: Column | str, count: Column | str, as_type: str = AMOUNT, default: int | None = None) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,72 +18,93 @@ from farehouse.tables import Table
 class Check:
     """A named count of violations in a table.
 
-    `violations` is a SQL aggregate over the table's rows or, with `per_key`, over one row per key with its `copies`.
+    `violated_when` is SQL that tests each row or, with `per_key`, each key with its number of `copies`. A check without
+    one has a single violation if the table is empty.
     """
 
     table: Table
     name: str
-    violations: str
+    violated_when: str | None
     per_key: tuple[str, ...] = ()
 
 
 def check_not_empty(table: Table) -> Check:
-    return Check(table, "not_empty", "if(count(1) = 0, 1, 0)")
+    return Check(table, "not_empty", None)
 
 
 def check_not_null(table: Table, name: str, *columns: str) -> Check:
     """Counts rows in which any of the columns is null."""
-    return Check(table, name, f"count_if({' OR '.join(f'{column} IS NULL' for column in columns)})")
+    return Check(table, name, " OR ".join(f"{column} IS NULL" for column in columns))
 
 
 def check_non_negative(table: Table, column: str) -> Check:
-    return Check(table, f"{column}_non_negative", f"count_if({column} < 0)")
+    return Check(table, f"{column}_non_negative", f"{column} < 0")
 
 
 def check_range(table: Table, name: str, column: str, low: int, high: int) -> Check:
-    return Check(table, name, f"count_if({column} NOT BETWEEN {low} AND {high})")
+    return Check(table, name, f"{column} NOT BETWEEN {low} AND {high}")
 
 
 def check_min_support(table: Table, column: str, minimum: int) -> Check:
-    return Check(table, f"min_{column}", f"count_if({column} < {minimum})")
+    return Check(table, f"min_{column}", f"{column} < {minimum}")
 
 
-def check_unique_key(table: Table) -> Check:
-    """Counts the keys that occur more than once, not their surplus rows."""
-    return Check(table, f"{'_'.join(table.key)}_unique", "count_if(copies > 1)", per_key=table.key)
+def check_unique_key(table: Table, key: tuple[str, ...] = ()) -> Check:
+    """Counts the values of a key, by default the table's own, that occur more than once; not their surplus rows."""
+    key = key or table.key
+    return Check(table, f"{'_'.join(key)}_unique", "copies > 1", per_key=key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda above, below: above.unionByName(below), frames)
 
 
 def run_checks(checks: Sequence[Check], read: Callable[[Table], DataFrame]) -> DataFrame:
-    """One report row per check, numbered in the order given. All row-level checks of a table share one scan."""
-    scans = defaultdict(list)
+    """One report row per check, numbered in the order given.
+
+    The row-level checks of a table share one scan. The flags from all scans are stacked and counted in one aggregation.
+    """
+    scans: dict[tuple, list[str]] = {}
+    results = []
     for number, check in enumerate(checks, start=1):
-        scans[check.table, check.per_key].append(
+        tests = scans.setdefault((check.table, check.per_key), [])
+        own = f"scan = {list(scans).index((check.table, check.per_key))}"
+        size = f"coalesce(sum(if({own}, copies, 0)), 0)"
+        if check.violated_when is None:
+            violations = f"if({size} = 0, 1L, 0L)"
+        else:
+            violations = f"count_if({own} AND flag_{len(tests)})"
+            tests.append(check.violated_when)
+        results.append(
             f"struct({number} AS check_no, '{check.table.name}' AS table_name, '{check.name}' AS check_name, "
-            f"coalesce(sum(copies), 0) AS rows_checked, bigint({check.violations}) AS violations)"
+            f"{size} AS rows_checked, {violations} AS violations)"
+        )
+
+    def flags(scan: int, table: Table, key: tuple[str, ...]) -> DataFrame:
+        rows = read(table).groupBy(*key).agg(F.expr("count(1) AS copies")) if key else read(table)
+        padded = zip_longest(range(max(map(len, scans.values()))), scans[table, key], fillvalue="false")
+        return rows.selectExpr(
+            f"{scan} AS scan", "copies" if key else "1L AS copies", *(f"{test} AS flag_{n}" for n, test in padded)
         )
 
-    def scan(table: Table, key: tuple[str, ...]) -> DataFrame:
-        rows = read(table)
-        rows = rows.groupBy(*key).agg(F.expr("count(1) AS copies")) if key else rows.selectExpr("*", "1 AS copies")
-        return rows.selectExpr(f"array({', '.join(scans[table, key])}) AS results")
+    stacked = union_all(flags(scan, table, key) for scan, (table, key) in enumerate(scans))
+    return _as_report(stacked, results)
+
 
-    report = union_all(scan(table, key) for table, key in scans).selectExpr("inline(results)")
+def _as_report(rows: DataFrame, results: Iterable[str]) -> DataFrame:
+    """Aggregate the rows once, and make a report row of each SQL struct of aggregates."""
+    report = rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
     return report.selectExpr("*", "violations = 0 AS passed")
 
 
 def check_constraints(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """One report row per constraint, from one scan."""
-    results = ", ".join(
+    results = (
         f"struct('{rule.rule}' AS rule_name, '{rule.column}' AS column_name, count(1) AS rows_checked, "
         f"count_if({rule.violated_when}) AS violations)"
         for rule in constraints
     )
-    report = rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
-    return report.selectExpr("*", "violations = 0 AS passed")
+    return _as_report(rows, results)
 
 
 def breaks_any(constraints: Sequence[Constraint]) -> str:

@@ -25,11 +25,15 @@ _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 
 @dataclass(frozen=True)
 class _Conversion:
-    """SQL for one column: its new `value`, which holds where it `fits`, and whether it is `present` at all."""
+    """SQL for one column: its new `value`, which holds where it `fits`, and whether it is `present` at all.
+
+    `checked_cast` is a shorter way to convert or fail, where Spark's own cast does just that in ANSI mode.
+    """
 
     value: str
     fits: str = "true"
     present: str = "false"
+    checked_cast: str | None = None
 
 
 def _float_to_decimal(column: str, precision: int, scale: int) -> tuple[str, str]:
@@ -54,18 +58,18 @@ def _conversion(name: str, source: str, target: str) -> _Conversion:
         return _Conversion(f"nanvl({column}, NULL)" if source in _FLOATS else column)
 
     value = f"try_cast({column} AS {target})"
-    fits, present = f"{value} IS NOT NULL", f"{column} IS NOT NULL"
-    if source in _FLOATS:
-        present += f" AND NOT isnan({column})"
+    fits = f"{value} IS NOT NULL"
+    present = f"{column} != double('NaN')" if source in _FLOATS else f"{column} IS NOT NULL"
     if target in _INTEGERS and (source in _FLOATS or _DECIMAL.fullmatch(source)):
         limit = 2 ** (8 * 2 ** _INTEGERS.index(target) - 1)
-        fits = f"{column} >= -{limit}D AND {column} < {limit}D AND {column} = rint({column})"
-    elif source == "double" and (decimal := _DECIMAL.fullmatch(target)):
+        whole = f"{column} >= -{limit}D AND {column} < {limit}D AND {column} = rint({column})"
+        return _Conversion(f"CAST({column} AS {target})", whole, present)
+    if source == "double" and (decimal := _DECIMAL.fullmatch(target)):
         precision, scale = map(int, decimal.groups())
         # Beyond these sizes a double cannot tell neighbouring ties apart, or seconds cannot hold the value.
-        if precision <= 14 and scale <= 4 and precision - scale <= 12:
+        if precision <= 14 and scale <= 4 and precision - scale <= 10:
             value, fits = _float_to_decimal(column, precision, scale)
-    return _Conversion(value, fits, present)
+    return _Conversion(value, fits, present, None if source in _FLOATS else f"CAST({column} AS {target})")
 
 
 def _conversions(frame: DataFrame, types: Mapping[str, str]) -> dict[str, _Conversion]:
@@ -78,13 +82,15 @@ def _conversions(frame: DataFrame, types: Mapping[str, str]) -> dict[str, _Conve
 
 def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the columns named in `types`, keeping all others. The job fails on a value that does not fit."""
+    ansi = frame.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true"
 
     def strict(name: str, step: _Conversion) -> str:
         if step.fits == "true":
             return step.value
-        label = re.sub(r"['\\]", "", f"{name} {types[name]}")
-        error = f"raise_error(concat('The value ', {quoted(name)}, ' does not fit {label}'))"
-        return f"CASE WHEN {step.fits} THEN {step.value} WHEN {step.present} THEN {error} END"
+        if ansi and step.checked_cast:
+            return step.checked_cast
+        message = re.sub(r"['\\]", "", f"A value of {name} does not fit {types[name]}")
+        return f"CASE WHEN {step.fits} THEN {step.value} WHEN {step.present} THEN raise_error('{message}') END"
 
     steps = _conversions(frame, types)
     return frame.selectExpr(*(f"{strict(name, step)} AS {quoted(name)}" for name, step in steps.items()))
@@ -96,7 +102,7 @@ def try_convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     misfits = " OR ".join(f"({step.present} AND NOT ({step.fits}))" for step in steps.values())
     return frame.selectExpr(
         *(f"if({step.fits}, {step.value}, NULL) AS {quoted(name)}" for name, step in steps.items()),
-        f"NOT ({misfits}) AS {LOADABLE}",
+        f"({misfits}) IS NOT TRUE AS {LOADABLE}",
     )
 
 

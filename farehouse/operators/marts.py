@@ -31,9 +31,9 @@ def daily_summary(source: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             F.sum("trips").alias("total_trips"),
             money_sum("revenue").alias("total_revenue"),
-            exact_ratio("sum(fares)", "sum(trips)").alias("avg_fare"),
-            exact_ratio("sum(miles)", "sum(trips)").alias("avg_trip_distance"),
-            exact_ratio("sum(minutes)", "sum(trips)").alias("avg_duration_min"),
+            exact_ratio(money_sum("fares"), "sum(trips)").alias("avg_fare"),
+            exact_ratio(money_sum("miles"), "sum(trips)").alias("avg_trip_distance"),
+            exact_ratio(money_sum("minutes"), "sum(trips)").alias("avg_duration_min"),
             F.count_distinct("pulocation_id").alias("unique_pickup_zones"),
             F.count_distinct("dolocation_id").alias("unique_dropoff_zones"),
         )
@@ -63,7 +63,7 @@ def zone_summary(source: DataFrame, zones: DataFrame, by: Sequence[str] = ()) ->
         return f"if(pulocation_id = location_id, {measure}, 0)"
 
     def mean(total: str, count: str) -> Column:
-        return exact_ratio(f"sum({picked_up(total)})", f"sum({picked_up(count)})", default=0)
+        return exact_ratio(money_sum(picked_up(total)), f"sum({picked_up(count)})", default=0)
 
     return (
         join_either_key(zones, totals(source, *by, *ROUTE), "location_id", ROUTE, by)

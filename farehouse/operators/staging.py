@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.labels import UNKNOWN
 from farehouse.functions.rows import quoted
+from farehouse.sources.files import MISSING_TOKENS
 from farehouse.tables import ZONE_TEXTS
 
 # The places in a header where a word begins: before a final "ID", and at a capital after a small letter or digit.
@@ -43,3 +44,8 @@ def tidy_trips(raw_trips: DataFrame) -> DataFrame:
 
 def tidy_zones(raw_zones: DataFrame) -> DataFrame:
     return fill_unknown(snake_case_columns(raw_zones))
+
+
+def tidy_zone_cells(cells: DataFrame) -> DataFrame:
+    """`tidy_zones` for a lookup whose CSV cells arrive in a table, missing-value tokens and all."""
+    return tidy_zones(cells.replace(list(MISSING_TOKENS), None))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.money import TOTAL
+from farehouse.functions.money import money_sum
 
 ROUTE = ("pulocation_id", "dolocation_id")
 
@@ -39,5 +39,5 @@ def totals(source: DataFrame, *keys: str) -> DataFrame:
         counts, sums = {name: f"count({column})" for name, column in _COUNTS.items()}, _SUMS
     return source.groupBy(*keys).agg(
         *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
-        *(F.expr(f"CAST(sum({column}) AS {TOTAL}) AS {name}") for name, column in sums.items()),
+        *(money_sum(column).alias(name) for name, column in sums.items()),
     )

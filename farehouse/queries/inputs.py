@@ -10,9 +10,9 @@ from farehouse.operators.audit import fold_attempts
 from farehouse.operators.conform import conform
 from farehouse.operators.late_files import type_uploads
 from farehouse.operators.silver import clean_trips
-from farehouse.operators.staging import tidy_zones
+from farehouse.operators.staging import tidy_zone_cells
 from farehouse.plans import layers
-from farehouse.sources.files import MISSING_TOKENS, save, scan_parquet
+from farehouse.sources.files import save, scan_parquet
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import BRONZE_TRIPS
@@ -47,10 +47,10 @@ class Inputs:
         return fold_attempts(self.table("audit_events"))
 
     def zones(self) -> DataFrame:
-        return self._zone_cells("raw_zones")
+        return tidy_zone_cells(self.table("raw_zones"))
 
     def zone_releases(self) -> DataFrame:
-        return self._zone_cells("zone_updates")
+        return tidy_zone_cells(self.table("zone_updates"))
 
     def zones_as_csv(self) -> str:
         """Write the lookup's cells as the CSV file that staging reads, and return its path."""
@@ -75,7 +75,3 @@ class Inputs:
         warehouse = Warehouse.temporary(self.spark)
         layers.build_silver_and_gold(warehouse, trips=self.bronze_trips(), zones=self.zones())
         return warehouse
-
-    def _zone_cells(self, name: str) -> DataFrame:
-        """What staging would make of a table of CSV cells."""
-        return tidy_zones(self.table(name).replace(list(MISSING_TOKENS), None))

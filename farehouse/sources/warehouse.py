@@ -53,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Location(spark, self.path("_manifests"))
+        self._last_manifest = (0, b'{"tables": {}, "bookmarks": {}}')
         self._last_scan: dict[str, tuple[tuple, DataFrame]] = {}
 
     @classmethod
@@ -134,9 +135,11 @@ class Warehouse:
                 raise WriteConflictError(f"{name} was changed by another job")
         manifest["tables"].update(change.entries)
         manifest["bookmarks"].update(change.bookmarks)
+        content = json.dumps(manifest).encode()
         draft = self._manifests / f"{uuid.uuid4().hex}.draft"
-        draft.write_bytes(json.dumps(manifest, indent=1).encode())
+        draft.write_bytes(content)
         draft.move_to(self._manifest(version + 1))
+        self._last_manifest = (version + 1, content)
 
     def _no_rows(self, columns: Mapping[str, str]) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
@@ -147,9 +150,11 @@ class Warehouse:
 
     def _latest(self) -> tuple[int, dict]:
         version = self._manifests.count("*.json")
-        if version == 0:
-            return 0, {"tables": {}, "bookmarks": {}}
-        return version, json.loads(self._manifest(version).read_bytes())
+        known, content = self._last_manifest
+        if known != version:
+            content = self._manifest(version).read_bytes()
+            self._last_manifest = (version, content)
+        return version, json.loads(content)
 
 
 @dataclass(frozen=True)

@@ -253,6 +253,9 @@ SILVER = (SILVER_ZONES, SILVER_TRIPS, QUARANTINE)
 MARTS = (DAILY_MART, HOURLY_MART, ZONE_MART, PAYMENT_MART, ROUTE_MART)
 CORE_TABLES = (*BRONZE, LOAD_AUDIT, *SILVER, *MARTS)
 
+# The widest decimal that Spark and Parquet keep in 64 bits.
+_SUBTOTAL = "decimal(18,2)"
+
 # The marts hold rounded means, which cannot be added to. These two tables keep the exact sums behind them, so that
 # new trips update the marts without another pass over Silver. A key can occur once per refresh.
 ROUTE_TOTALS = Table(
@@ -262,11 +265,11 @@ ROUTE_TOTALS = Table(
         "pulocation_id": "bigint",
         "dolocation_id": "bigint",
         "trips": "bigint",
-        "revenue": TOTAL,
-        "fares": TOTAL,
-        "miles": TOTAL,
-        "minutes": TOTAL,
-        "tips": TOTAL,
+        "revenue": _SUBTOTAL,
+        "fares": _SUBTOTAL,
+        "miles": _SUBTOTAL,
+        "minutes": _SUBTOTAL,
+        "tips": _SUBTOTAL,
         "tip_count": "bigint",
     },
 )
@@ -278,8 +281,8 @@ HOUR_TOTALS = Table(
         "pickup_hour": "int",
         "payment_type_label": "string",
         "trips": "bigint",
-        "revenue": TOTAL,
-        "tips": TOTAL,
+        "revenue": _SUBTOTAL,
+        "tips": _SUBTOTAL,
         "tip_count": "bigint",
     },
 )
