@@ -15,58 +15,63 @@ from pyspark.sql import functions as F
 from farehouse.operators.ordered import exact_quantiles
 from farehouse.sources.scratch import materialize
 
-# Distances within about a tenth of each other share a band, and so do all beyond about 50 miles.
-_DISTANCE_BAND = "least(floor(10 * ln(double(trip_distance) + 0.5)), 39)"
-
 _STEPS_PER_LOG_UNIT = 100
 _IQR_OF_STANDARD_NORMAL = 1.349
 
 # No peer group counts as tighter than 8%. Otherwise a flat fare would make any other amount infinitely odd.
 _MIN_SPREAD_STEPS = 8
 
+# Distances within about a tenth of each other share a band, and so do all beyond about 50 miles.
+_DISTANCE_BAND = "least(floor(distance_level / 10), 39)"
+
 
 @dataclass(frozen=True)
 class _Signal:
-    """A measure, its peers, the wider peers that stand in where those are few, and what a deviation is called."""
+    """A measure, and what a deviation in it is called.
+
+    A trip's peers share its `wide` and `narrow` numbers. Where those are few, all that share `wide` stand in.
+    """
 
     name: str
     column: str
-    peers: str
-    wider_peers: str
+    wide: str
+    narrow: str
     too_low: str
     too_high: str
 
-    @property
-    def level(self) -> str:
-        return f"{_STEPS_PER_LOG_UNIT} * ln(double({self.column}) + 0.25)"
-
-    @property
-    def group_ids(self) -> tuple[str, str]:
-        return f"xxhash64(1, {self.peers})", f"xxhash64(2, {self.wider_peers})"
-
 
 _SIGNALS = (
-    _Signal("fare", "fare_amount", "band, ratecode_id", "band", "fare too low", "fare too high"),
-    _Signal("duration", "trip_duration_minutes", "band, time_period", "band", "too fast", "too slow"),
-    _Signal(
-        "distance", "trip_distance", "pulocation_id, dolocation_id", "pulocation_id", "too short", "too long"
-    ),
+    _Signal("fare", "fare_amount", _DISTANCE_BAND, "coalesce(ratecode_id, 0)", "fare too low", "fare too high"),
+    _Signal("duration", "trip_duration_minutes", _DISTANCE_BAND, "pickup_hour div 3", "too fast", "too slow"),
+    _Signal("distance", "trip_distance", "pulocation_id", "dolocation_id", "distance too short", "distance too long"),
 )
 
 
+def _with_levels(trips: DataFrame) -> DataFrame:
+    levels = (f"{_STEPS_PER_LOG_UNIT} * ln(double({each.column}) + 0.25) AS {each.name}_level" for each in _SIGNALS)
+    return trips.selectExpr("*", *levels)
+
+
 def learn_ordinary_trips(trips: DataFrame, min_peers: int = 20) -> DataFrame:
-    """The `usual` level and the `spread` of each measure in every peer group with enough trips, from one pass."""
+    """The `usual` level and the `spread` of each measure in every peer group, from one pass over the trips."""
     readings = ", ".join(
-        f"struct({number} AS signal, {group_id} AS group_id, int(rint({signal.level})) AS level)"
-        for number, signal in enumerate(_SIGNALS)
-        for group_id in signal.group_ids
+        f"{number}, bigint({each.wide}), bigint({each.narrow}), int(rint({each.name}_level))"
+        for number, each in enumerate(_SIGNALS)
     )
-    levels = trips.selectExpr("*", f"{_DISTANCE_BAND} AS band").selectExpr(f"inline(array({readings}))")
-    spread = f"greatest((q3 - q1) / {_IQR_OF_STANDARD_NORMAL}D, {_MIN_SPREAD_STEPS})"
+    levels = _with_levels(trips).selectExpr(f"stack({len(_SIGNALS)}, {readings}) AS (signal, wide, narrow, level)")
+    histogram = materialize(levels.groupBy(*levels.columns).agg(F.count("*").alias("trips")))
+
+    def profiles(name: str, *keys: str) -> DataFrame:
+        spread = f"greatest((q3 - q1) / {_IQR_OF_STANDARD_NORMAL}D, {_MIN_SPREAD_STEPS})"
+        return exact_quantiles(histogram, keys, "level", weight="trips", q1=0.25, usual=0.5, q3=0.75).selectExpr(
+            *keys, f"if(group_size >= {min_peers}, struct(usual, {spread} AS spread), NULL) AS {name}"
+        )
+
     return materialize(
-        exact_quantiles(levels, ["signal", "group_id"], "level", q1=0.25, usual=0.5, q3=0.75)
-        .where(f"group_size >= {min_peers}")
-        .selectExpr("signal", "group_id", "usual", f"{spread} AS spread")
+        profiles("own", "signal", "wide", "narrow")
+        .join(profiles("wider", "signal", "wide"), ["signal", "wide"])
+        .selectExpr("signal", "xxhash64(wide, narrow) AS peer_group", "inline(array(coalesce(own, wider)))")
+        .where("usual IS NOT NULL")
     )
 
 
@@ -74,27 +79,25 @@ def score_trips(trips: DataFrame, ordinary: DataFrame, threshold: float = 6.0) -
     """The trips with a deviation per measure, in spreads, and their combined length as `anomaly_score`.
 
     A trip at or above `threshold` has `is_anomaly` set, and its largest deviation as `reason`. A measure for which
-    there are no peers has a null deviation and does not count.
+    `ordinary` knows no peers has a null deviation and does not count.
     """
-    scored = trips.selectExpr("*", f"{_DISTANCE_BAND} AS band")
-    for number, signal in enumerate(_SIGNALS):
-        for scope, group_id in zip(("near", "wide"), signal.group_ids):
-            peers = ordinary.where(f"signal = {number}").selectExpr("group_id", f"struct(usual, spread) AS {scope}")
-            scored = scored.withColumn("group_id", F.expr(group_id)).join(peers, "group_id", "left")
-        deviation = f"({signal.level} - coalesce(near, wide).usual) / coalesce(near, wide).spread"
-        scored = scored.selectExpr("* EXCEPT (near, wide, group_id)", f"{deviation} AS {signal.name}_deviation")
-
-    deviations = [f"{signal.name}_deviation" for signal in _SIGNALS]
+    scored = _with_levels(trips)
+    for number, each in enumerate(_SIGNALS):
+        scored = (
+            scored.selectExpr("*", f"xxhash64(bigint({each.wide}), bigint({each.narrow})) AS peer_group")
+            .join(ordinary.where(f"signal = {number}").drop("signal"), "peer_group", "left")
+            .selectExpr(*scored.columns, f"({each.name}_level - usual) / spread AS {each.name}_deviation")
+        )
+
+    deviations = [f"{each.name}_deviation" for each in _SIGNALS]
+    score = f"sqrt({' + '.join(f'coalesce({name} * {name}, 0)' for name in deviations)})"
     largest = f"greatest({', '.join(f'abs({name})' for name in deviations)})"
     reasons = " ".join(
-        f"WHEN abs({name}) THEN if({name} < 0, '{signal.too_low}', '{signal.too_high}')"
-        for name, signal in zip(deviations, _SIGNALS)
+        f"WHEN abs({name}) THEN if({name} < 0, '{each.too_low}', '{each.too_high}')"
+        for name, each in zip(deviations, _SIGNALS)
     )
-    score = f"sqrt({' + '.join(f'coalesce({name} * {name}, 0)' for name in deviations)})"
-    return scored.selectExpr(
-        *trips.columns,
-        *deviations,
-        f"{score} AS anomaly_score",
-        f"{score} >= {threshold} AS is_anomaly",
-        f"if({score} >= {threshold}, CASE {largest} {reasons} END, NULL) AS reason",
+    return scored.selectExpr(*trips.columns, *deviations, f"{score} AS anomaly_score", f"{largest} AS largest").selectExpr(
+        "* EXCEPT (largest)",
+        f"anomaly_score >= {threshold} AS is_anomaly",
+        f"if(anomaly_score >= {threshold}, CASE largest {reasons} END, NULL) AS reason",
     )

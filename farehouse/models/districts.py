@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from farehouse.sources.scratch import materialize, materialize_and_measure
 
 # Gains in modularity below this are not worth another pass.
-_MIN_GAIN = 1e-4
+_MIN_GAIN = 1e-3
 
 # All nodes move at once, which can overshoot. A level ends after this many passes in a row without a new best.
-_PATIENCE = 3
+_PATIENCE = 2
 
 
-def find_districts(flows: DataFrame, resolution: float = 1.0) -> DataFrame:
+def find_districts(flows: DataFrame, resolution: float = 0.8) -> DataFrame:
     """One row per zone of `route_flows`, with its `district_id`, which is the district's smallest zone id.
 
-    `staying_trips` counts those of the zone's `total_pickups` that end in its district. A `resolution` above 1 favours
-    more and smaller districts, one below 1 fewer and larger.
+    `staying_trips` counts those of the zone's `total_pickups` that end in its district. A lower `resolution` gives
+    fewer and larger districts. At 1, plain modularity, a dense city centre is cut into parts that most trips leave.
     """
     flows = materialize(flows)
     links = flows.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "trips AS weight")

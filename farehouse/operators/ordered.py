@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from farehouse.sources.scratch import materialize
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """A group's distinct non-null values, each with its `copies`, its `last_place` in order and the `group_size`.
 
     Only this histogram is sorted. For money, minutes or seconds it stays small however many rows a group has.
+    Each row counts `weight` times.
     """
     group = Window.partitionBy(*keys)
     so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.expr(f"sum({weight}) AS copies"))
         .withColumns({"last_place": F.sum("copies").over(so_far), "group_size": F.sum("copies").over(group)})
     )
 
@@ -32,10 +33,10 @@ def quantile(value: str, share: float) -> Column:
     return F.min(F.expr(f"if(last_place * {exact.denominator} >= group_size * {exact.numerator}, {value}, NULL)"))
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", **shares: float) -> DataFrame:
     """One row per group with its `group_size` and the named quantiles, as in `median=0.5`."""
     quantiles = (quantile(value, share).alias(name) for name, share in shares.items())
-    return value_ranks(rows, keys, value).groupBy(*keys).agg(F.sum("copies").alias("group_size"), *quantiles)
+    return value_ranks(rows, keys, value, weight).groupBy(*keys).agg(F.sum("copies").alias("group_size"), *quantiles)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

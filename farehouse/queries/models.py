@@ -63,6 +63,7 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with how far its fare, duration and distance are from those of its peers."""
-    measures = ("ratecode_id", "time_period", "trip_distance", "trip_duration_minutes", "fare_amount")
-    trips = Inputs(spark, data_dir).clean_trips().select(*RIDE, *measures)
-    return anomalies.score_trips(trips, anomalies.learn_ordinary_trips(trips))
+    trips = Inputs(spark, data_dir).clean_trips()
+    scored = anomalies.score_trips(trips, anomalies.learn_ordinary_trips(trips))
+    shown = (*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount")
+    return scored.drop(*(name for name in trips.columns if name not in shown))

@@ -57,13 +57,14 @@ def deduplicate_trips(warehouse: Warehouse, raw_trips: DataFrame, every: str | N
     """
 
     def append_new(change: Transaction, batch: DataFrame) -> None:
-        days = [row[0] for row in batch.select(F.to_date("tpep_pickup_datetime")).distinct().collect()]
+        trips = conform(batch, BRONZE_TRIPS.columns)
+        days = [row[0] for row in trips.select(F.to_date("tpep_pickup_datetime")).distinct().collect()]
         touched = F.col("pickup_date").isin(days) | (F.isnull("pickup_date") & F.lit(None in days))
         held = change.read(DISTINCT_TRIPS, with_partition=True).where(touched)
-        change.append(DISTINCT_TRIPS, match_offered_rows(held, batch).where("old_copies = 0"))
+        change.append(DISTINCT_TRIPS, match_offered_rows(held, trips).where("old_copies = 0"))
 
     warehouse.create(DISTINCT_TRIPS)
-    return runner.start(warehouse, "deduplicate", conform(raw_trips, BRONZE_TRIPS.columns), append_new, every=every)
+    return runner.start(warehouse, "deduplicate", raw_trips, append_new, every=every)
 
 
 def route_uploads(

@@ -8,6 +8,8 @@ import pytest
 from farehouse.session import build_session
 from farehouse.sources.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.comparing")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
