@@ -62,29 +62,33 @@ def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def frequent_routes(trips: DataFrame, min_share: float = 0.002, error: float = 0.0005) -> DataFrame:
-    """The routes with at least `min_share` of all trips, from a frequent-items sketch whose size depends on `error` only.
+    """The routes with at least `min_share` of all trips, from frequent-items sketches whose size depends on `error` only.
 
     Estimates are off by at most `error` of all trips, in any row order. No route above `min_share` is missed, and none
-    below `min_share - 2 * error` is reported. The tasks' sketches are merged in two steps, so that no single task
-    receives them all.
+    below `min_share - 2 * error` is reported. The tasks' sketches are merged in groups, whose estimates are then added
+    up, so that no single task receives them all.
     """
-    # The sketch is off by at most 3.5 / slots of its input, and fills three quarters of its slots with items.
-    tracked = math.ceil(0.75 * 3.5 / error)
-    reportable = min(tracked, math.ceil(1 / (min_share - 2 * error)) if min_share > 2 * error else tracked)
-    mergers = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not 0 < 2 * error < min_share:
+        raise ValueError("The error must be above 0 and below half of min_share")
+    # A sketch fills 3/4 of its slots, is off by at most 3.5 / slots of its input, and omits counts up to twice that.
+    tracked = math.ceil(0.75 * 2 * 3.5 / error)
+    most_routes = math.floor(1 / (min_share - 2 * error))
+    group = F.expr(f"pmod(spark_partition_id(), {trips.sparkSession.sparkContext.defaultParallelism})")
     return (
-        trips.selectExpr(
-            "concat(pulocation_id, ' ', dolocation_id) AS route", f"pmod(spark_partition_id(), {mergers}) AS merger"
-        )
-        .groupBy("merger")
-        .agg(F.expr("count(1) AS trips"), F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"))
-        .agg(F.expr("sum(trips) AS all_trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr("all_trips", f"inline(approx_top_k_estimate(sketch, {reportable}))")
-        .where(f"count >= {min_share - error} * all_trips")
+        trips.select(group.alias("group"), F.concat_ws(" ", *ROUTE).alias("route"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k(route, {tracked}, {tracked}) AS routes"), F.expr("count(1) AS trips"))
+        # The exact total travels along as the count of a null route, and so is always among the largest counts.
+        .selectExpr("inline(array_append(routes, struct(string(NULL) AS item, trips AS count)))")
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimated_trips"))
+        .orderBy(F.desc("estimated_trips"))
+        .limit(most_routes + 1)
         .selectExpr(
             "bigint(split(item, ' ')[0]) AS pickup_zone_id",
             "bigint(split(item, ' ')[1]) AS dropoff_zone_id",
-            "count AS estimated_trips",
-            "all_trips",
+            "estimated_trips",
+            "max(if(item IS NULL, estimated_trips, NULL)) OVER () AS all_trips",
         )
+        .where(f"pickup_zone_id IS NOT NULL AND estimated_trips >= {min_share - error} * all_trips")
     )

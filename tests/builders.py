@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.rows import ddl
 from farehouse.operators.conform import conform
 from farehouse.operators.silver import clean_trips
 from farehouse.sources.feeds import TRIP_FILE
@@ -78,7 +79,7 @@ def arrow(records: Iterable[Mapping | tuple], columns: Mapping[str, str]) -> pa.
 
 
 def frame(spark: SparkSession, records: Iterable[Mapping | tuple], columns: Mapping[str, str] = TRIP_FILE) -> DataFrame:
-    return spark.createDataFrame(arrow(records, columns))
+    return spark.createDataFrame(arrow(records, columns), ddl(columns))
 
 
 def write(path: Path, records: Iterable[Mapping | tuple], columns: Mapping[str, str] = TRIP_FILE) -> str:
