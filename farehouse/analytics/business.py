@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions import clock
@@ -80,7 +80,7 @@ def key_metrics(views: Mapping[str, DataFrame], top: int = 5) -> DataFrame:
     A headline figure has place 1 and no subject.
     """
 
-    def per_day(days: str):
+    def per_day(days: str) -> Column:
         return exact_ratio(f"sum(if({days}, total_trips, 0))", f"count_if({days})", TOTAL)
 
     figures = {
@@ -98,7 +98,7 @@ def key_metrics(views: Mapping[str, DataFrame], top: int = 5) -> DataFrame:
         .selectExpr("metric", "CAST(NULL AS string) AS subject", "value")
     )
     rankings = (
-        views[view].selectExpr(f"'{name}' AS metric", f"string({subject}) AS subject", f"CAST({value} AS {TOTAL}) value")
+        views[view].selectExpr(f"'{name}'", f"string({subject})", f"CAST({value} AS {TOTAL})").toDF(*headlines.columns)
         for name, view, subject, value in _RANKINGS
     )
     ranked = top_per_group(union_all([headlines, *rankings]), ["metric"], [F.desc("value"), "subject"], top, "place")

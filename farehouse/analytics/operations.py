@@ -137,12 +137,19 @@ def stage_reliability(attempts: DataFrame) -> DataFrame:
     """Per stage: how its attempts end, how many runs a retry rescued, and exact quantiles of a success's duration."""
     seconds = seconds_between("started_at", "finished_at").alias("seconds")
     attempts = materialize(attempts.select("audit_id", "run_id", "stage", "status", seconds))
-    counts = {"attempts": "true", "succeeded": f"status = '{SUCCESS}'", "failed": f"status = '{FAILED}'"}
-    counts["unfinished"] = f"status = '{STARTED}'"
+    counts = {
+        "attempts": "true",
+        "succeeded": f"status = '{SUCCESS}'",
+        "failed": f"status = '{FAILED}'",
+        "unfinished": f"status = '{STARTED}'",
+    }
     recovered = f"min(if({counts['failed']}, audit_id, NULL)) < max(if({counts['succeeded']}, audit_id, NULL))"
     outcomes = (
         attempts.groupBy("stage", "run_id")
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()), F.expr(f"{recovered} recovered"))
+        .agg(
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()),
+            F.expr(f"{recovered} AS recovered"),
+        )
         .groupBy("stage")
         .agg(
             *(F.sum(name).alias(name) for name in counts),

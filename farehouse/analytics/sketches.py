@@ -62,7 +62,7 @@ def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def frequent_routes(trips: DataFrame, min_share: float = 0.002, error: float = 0.0005) -> DataFrame:
-    """The routes with at least `min_share` of all trips, from frequent-items sketches whose size depends on `error` only.
+    """The routes with at least `min_share` of all trips, from frequent-items sketches of a fixed size.
 
     Estimates are off by at most `error` of all trips, in any row order. No route above `min_share` is missed, and none
     below `min_share - 2 * error` is reported. The tasks' sketches are merged in groups, whose estimates are then added

@@ -225,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(start=lambda spark, args, job=function: job(Warehouse(spark, args.warehouse), args))
 
     queries = all_queries()
-    command = commands.add_parser("query", parents=[shared], help="Run a ready-made query on a folder of source tables.")
+    command = commands.add_parser("query", parents=[shared], help="Run a ready-made query on the source tables.")
     command.add_argument("name", choices=queries, metavar="name", help=", ".join(queries))
     command.add_argument("--data-dir", required=True, help="the folder with the source tables")
     command.set_defaults(start=lambda spark, args: queries[args.name](spark, args.data_dir))

@@ -30,8 +30,7 @@ def row_from_json(json: str, columns: Mapping[str, str]) -> Column:
     return F.from_json(json, ddl(columns), {**_LOSSLESS, "mode": "FAILFAST"})
 
 
-def row_hash(columns: Iterable[str], *salt: Column) -> Column:
-    """A 64-bit hash of the columns. Spark's hashes skip nulls, so which of the columns are null is hashed too."""
-    names = [quoted(name) for name in columns]
-    nulls = " + ".join(f"if({name} IS NULL, {1 << place % 48}L, 0L)" for place, name in enumerate(names))
-    return F.xxhash64(*salt, *names, F.expr(nulls))
+def row_hash(columns: Iterable[str], seed: int) -> Column:
+    """A 64-bit hash of the columns. Spark's hashes skip nulls, so whether each column is null is hashed too."""
+    parts = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns)
+    return F.expr(f"xxhash64({seed}L, {parts})")

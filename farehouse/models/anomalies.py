@@ -96,7 +96,8 @@ def score_trips(trips: DataFrame, ordinary: DataFrame, threshold: float = 6.0) -
         f"WHEN abs({name}) THEN if({name} < 0, '{each.too_low}', '{each.too_high}')"
         for name, each in zip(deviations, _SIGNALS)
     )
-    return scored.selectExpr(*trips.columns, *deviations, f"{score} AS anomaly_score", f"{largest} AS largest").selectExpr(
+    scored = scored.selectExpr(*trips.columns, *deviations, f"{score} AS anomaly_score", f"{largest} AS largest")
+    return scored.selectExpr(
         "* EXCEPT (largest)",
         f"anomaly_score >= {threshold} AS is_anomaly",
         f"if(anomaly_score >= {threshold}, CASE largest {reasons} END, NULL) AS reason",

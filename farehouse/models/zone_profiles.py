@@ -45,7 +45,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 6, se
         return clusters - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
     estimators = [KMeans(k=clusters, seed=seed + start, tol=0.0, maxIter=1000) for start in range(starts)]
-    best = min(run_together(profiles.sparkSession, *(partial(each.fit, points) for each in estimators)), key=shortcomings)
+    fitted = run_together(profiles.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+    best = min(fitted, key=shortcomings)
 
     assigned = best.transform(points)
     first_zones = dict(assigned.groupBy("prediction").min("pulocation_id").collect())

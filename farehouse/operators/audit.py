@@ -1,4 +1,9 @@
-"""Folding a log of stage events into one row per attempt."""
+"""Folding a log of stage events into one row per attempt.
+
+Only two events decide an attempt: its first start and its last end, by `event_id`. They are kept as a *pair*, with the
+columns `audit_id`, `opening` and `closing`, of which one may be null. Pairs merge in any order and on the map side, so
+copies, late events and attempts with very many events need no special care.
+"""
 
 from __future__ import annotations
 
@@ -20,36 +25,55 @@ STAGES = {
 DEFAULT_MESSAGE = "Stage execution completed successfully"
 MAX_ERROR_LENGTH = 1000
 
+PAIR_COLUMNS = {
+    "audit_id": "bigint",
+    "opening": "struct<event_id:bigint,run_id:string,stage:string,object_name:string,logged_at:timestamp_ntz>",
+    "closing": "struct<event_id:bigint,status:string,rows_affected:bigint,message:string,logged_at:timestamp_ntz>",
+}
 
-def fold_attempts(events: DataFrame) -> DataFrame:
-    """One row per started attempt, with the columns of `audit.load_audit`.
 
-    The first start and the last end count, by `event_id`. Events with an unknown status or a negative row count are
-    ignored. This is a single aggregation that keeps two events per attempt, so order, copies and attempts with very
-    many events do not matter, and it works on a stream as well.
-    """
-    is_start = f"status = '{STARTED}'"
-    opening = f"min_by(struct(run_id, stage, object_name, logged_at), if({is_start}, event_id, NULL))"
-    closing = f"max_by(struct(status, rows_affected, message, logged_at), if({is_start}, NULL, event_id))"
-    message = f"""CASE status
-        WHEN '{SUCCESS}' THEN coalesce(nullif(message, ''), '{DEFAULT_MESSAGE}')
-        WHEN '{FAILED}' THEN left(message, {MAX_ERROR_LENGTH}) END"""
+def half_pairs(events: DataFrame) -> DataFrame:
+    """Each event as a pair with one side. Events with an unknown status or a negative row count are left out."""
+    rows = f"if(status = '{SUCCESS}', coalesce(rows_affected, 0), 0)"
+    success_note = f"coalesce(nullif(message, ''), '{DEFAULT_MESSAGE}')"
+    message = f"if(status = '{FAILED}', left(message, {MAX_ERROR_LENGTH}), {success_note})"
+    opening = "struct(event_id, run_id, stage, object_name, logged_at)"
+    closing = f"struct(event_id, status, {rows} AS rows_affected, {message} AS message, logged_at)"
     return (
         events.where(F.col("status").isin(*STATUSES))
         .where("rows_affected IS NULL OR rows_affected >= 0")
-        .withColumn("message", F.expr(message))
-        .groupBy("audit_id")
-        .agg(F.expr(f"{opening} AS opening"), F.expr(f"{closing} AS closing"))
-        .where("opening IS NOT NULL")
         .selectExpr(
             "audit_id",
-            "opening.run_id",
-            "opening.stage",
-            "opening.object_name",
-            f"coalesce(if(closing.status = '{SUCCESS}', closing.rows_affected, NULL), 0) AS rows_affected",
-            f"coalesce(closing.status, '{STARTED}') AS status",
-            "closing.message",
-            "opening.logged_at AS started_at",
-            "closing.logged_at AS finished_at",
+            f"if(status = '{STARTED}', {opening}, NULL) AS opening",
+            f"if(status = '{STARTED}', NULL, {closing}) AS closing",
         )
     )
+
+
+def merge_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("audit_id").agg(
+        F.min_by("opening", "opening.event_id").alias("opening"),
+        F.max_by("closing", "closing.event_id").alias("closing"),
+    )
+
+
+def attempts_of(pairs: DataFrame) -> DataFrame:
+    """The merged pairs that have a start, with the columns of `audit.load_audit`."""
+    return pairs.where("opening IS NOT NULL").selectExpr(
+        "audit_id",
+        "opening.run_id",
+        "opening.stage",
+        "opening.object_name",
+        "coalesce(closing.rows_affected, 0) AS rows_affected",
+        f"coalesce(closing.status, '{STARTED}') AS status",
+        "closing.message",
+        "opening.logged_at AS started_at",
+        "closing.logged_at AS finished_at",
+    )
+
+
+def fold_attempts(events: DataFrame, messages: bool = True) -> DataFrame:
+    """One row per started attempt. Without `messages`, the bulk of the log is neither read nor shuffled."""
+    if messages:
+        return attempts_of(merge_pairs(half_pairs(events)))
+    return fold_attempts(events.withColumn("message", F.lit("-"))).drop("message")

@@ -55,7 +55,8 @@ def judge_files(typed: DataFrame, register: DataFrame, zones: DataFrame, period:
     Adds `outcome`, the `failed_stage` if any, `source_rows` and, for accepted files, `clean_rows`.
     """
     decimals = {name: kind for name, kind in SILVER_TRIPS.columns.items() if kind.startswith("decimal")}
-    violation = breaks_any(SILVER_TRIPS.constraints + fits_decimal(**decimals))
+    misfit = breaks_any(SILVER_TRIPS.constraints + fits_decimal(**decimals))
+    unlisted = "pickup_listed IS NULL OR dropoff_listed IS NULL"
 
     rows = silver_columns(typed.withColumn("clean", rules.is_clean(period)), keep=["file_id", LOADABLE, "clean"])
     rows = look_up_zone(rows, zones, "pulocation_id", pickup_listed="true")
@@ -64,7 +65,7 @@ def judge_files(typed: DataFrame, register: DataFrame, zones: DataFrame, period:
         F.expr("count(1) AS source_rows"),
         F.expr(f"count_if(NOT {LOADABLE}) AS unloadable_rows"),
         F.expr("count_if(pickup_datetime IS NULL OR dropoff_datetime IS NULL) AS untimed_rows"),
-        F.expr(f"count_if(clean AND (pickup_listed IS NULL OR dropoff_listed IS NULL OR {violation})) AS violating_rows"),
+        F.expr(f"count_if(clean AND ({unlisted} OR {misfit})) AS violating_rows"),
         F.expr("count_if(clean) AS clean_rows"),
     )
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.rows import quoted, row_hash
+from farehouse.functions.rows import quoted
 from farehouse.sources.scratch import materialize
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -23,7 +23,7 @@ def _stack(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _copies() -> list:
+def _copies() -> list[Column]:
     return [F.expr("count_if(NOT is_new) AS old_copies"), F.expr("count_if(is_new) AS new_copies")]
 
 
@@ -60,13 +60,14 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return _stack(old, new).groupBy(*new.columns).agg(*_copies())
 
 
-def match_offered_rows(held: DataFrame, offered: DataFrame) -> DataFrame:
+def match_offered_rows(held: DataFrame, offered: DataFrame, probe: Sequence[str]) -> DataFrame:
     """Every distinct offered row, with how often it is held (`old_copies`) and offered (`new_copies`).
 
-    `held` is usually far larger, so it is first narrowed to the rows whose hash is on offer. While those hashes are
-    few enough to broadcast, `held` is only scanned. The comparison itself is on the values, so collisions do no harm.
+    `held` is usually far larger, so it is first narrowed by a hash of the `probe` columns, which should tell most rows
+    apart. While the offered hashes are few enough to broadcast, `held` is only scanned and never shuffled. The
+    comparison itself is on all values, so a collision does no harm.
     """
-    fingerprint = row_hash(offered.columns).alias("fingerprint")
+    fingerprint = F.xxhash64(*probe).alias("fingerprint")
     on_offer = materialize(offered.select(fingerprint).distinct())
     similar = held.select(*offered.columns, fingerprint).join(on_offer, "fingerprint", "left_semi").drop("fingerprint")
     return compare_rows(similar, offered).where("new_copies > 0")

@@ -31,11 +31,12 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int
     columns, same_stratum = rows.columns, F.expr(f"{stratum} <=> stratum_key")
 
     def draw(copy_no: Column) -> Column:
-        return F.shiftrightunsigned(row_hash(columns, F.lit(seed), copy_no), 11) / 2.0**53
+        return F.shiftrightunsigned(F.xxhash64("row_hash", copy_no), 11) / 2.0**53
 
     in_play = materialize(
         rows.groupBy(*columns)
         .agg(F.count("*").alias("copies"))
+        .withColumn("row_hash", row_hash(columns, seed))
         .join(materialize(_quotas(rows, stratum, fraction)), same_stratum)
         .where(F.expr("copies > 1") | (draw(F.expr("0L")) < F.col("lose_from")))
         .drop("stratum_key")

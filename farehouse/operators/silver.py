@@ -13,7 +13,7 @@ from farehouse.functions.rows import row_from_json, row_to_json
 from farehouse.operators import rules
 from farehouse.operators.conform import convert
 from farehouse.period import DEFAULT_PERIOD, Period
-from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
+from farehouse.tables import BRONZE_TIMES, BRONZE_TRIPS, SILVER_TRIPS
 
 ISSUE_DESCRIPTION = "Row violates business rules"
 
@@ -31,7 +31,7 @@ def silver_columns(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Decimals have Silver's places but stay wide, so that a value too large for Silver can be found without failing.
     """
-    pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+    pickup, dropoff = BRONZE_TIMES
     derived = {
         **{silver: F.expr(name) for name, silver in SILVER_NAMES.items()},
         "trip_distance": F.expr("CAST(trip_distance AS decimal(12,2))"),

@@ -26,10 +26,8 @@ def snake_case_columns(frame: DataFrame) -> DataFrame:
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
-    floats = {name for name, kind in frame.dtypes if kind in ("float", "double")}
-    return frame.selectExpr(
-        *(f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in floats else quoted(name) for name in frame.columns)
-    )
+    columns = [(quoted(name), kind in ("float", "double")) for name, kind in frame.dtypes]
+    return frame.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if floating else name for name, floating in columns))
 
 
 def fill_unknown(frame: DataFrame, columns: Iterable[str] = ZONE_TEXTS, value: str = UNKNOWN) -> DataFrame:

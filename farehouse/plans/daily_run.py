@@ -106,7 +106,7 @@ def finished_stages(warehouse: Warehouse, run_id: str) -> tuple[str, ...]:
 
     Once another run has replaced a layer, the earlier successes no longer describe the tables and do not count.
     """
-    if not warehouse.has(LOAD_AUDIT):
+    if warehouse.state(LOAD_AUDIT) is None:
         return ()
     latest = (
         warehouse.read(LOAD_AUDIT)

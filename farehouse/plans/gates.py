@@ -21,6 +21,7 @@ from farehouse.operators.marts import MIN_ROUTE_TRIPS
 from farehouse.plans.auditing import audited
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import (
+    BRONZE_TIMES,
     BRONZE_TRIPS,
     BRONZE_ZONES,
     DAILY_MART,
@@ -84,7 +85,7 @@ BRONZE_GATE = Gate(
     checks=(
         check_not_empty(BRONZE_TRIPS),
         check_not_empty(BRONZE_ZONES),
-        check_not_null(BRONZE_TRIPS, "timestamps_not_null", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+        check_not_null(BRONZE_TRIPS, "timestamps_not_null", *BRONZE_TIMES),
     ),
 )
 

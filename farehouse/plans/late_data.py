@@ -20,6 +20,7 @@ from farehouse.session import run_together
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import (
+    BRONZE_TIMES,
     BRONZE_TRIPS,
     DAILY_MART,
     HOUR_TOTALS,
@@ -68,7 +69,7 @@ def merge_late_trips(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """
     with warehouse.transaction() as change:
         offered = _loadable_rows(change, uploads).drop("file_id")
-        matched = materialize(match_offered_rows(change.read(BRONZE_TRIPS), offered))
+        matched = materialize(match_offered_rows(change.read(BRONZE_TRIPS), offered, probe=BRONZE_TIMES))
         change.append(BRONZE_TRIPS, matched.where("old_copies = 0"))
     return matched
 
@@ -87,7 +88,7 @@ def reload_days(warehouse: Warehouse, extracts: DataFrame, days: Iterable[date]
         extracts = extracts.where(F.col("run_date").isin(*days))
     days = sorted(available if days is None else days)
     with warehouse.transaction() as change:
-        change.replace_days(BRONZE_TRIPS, extracts.withColumnRenamed("run_date", BRONZE_TRIPS.partition_by), days)
+        change.replace_partitions(BRONZE_TRIPS, extracts.withColumnRenamed("run_date", "load_date"), days)
     return days
 
 

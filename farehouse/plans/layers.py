@@ -5,7 +5,6 @@ A job reads the stored layer below its own, unless it is handed those rows as Da
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,7 +22,7 @@ from farehouse.operators.totals import MEASURES, totals
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans.auditing import audited
 from farehouse.session import run_together
-from farehouse.sources.files import save, scan_csv, scan_parquet
+from farehouse.sources.files import scan_csv, scan_parquet
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import (
     BRONZE_TRIPS,
@@ -50,35 +49,20 @@ STAGED_TRIPS = "trips.parquet"
 STAGED_ZONES = "zones.csv"
 
 
-def stage(warehouse: Warehouse, rows: DataFrame, name: str) -> None:
-    """Write a dataset to the staging area. Once it is complete, it takes the place of any earlier one of that name."""
-    path = f"staging/{uuid.uuid4().hex}/{name}"
-    save(rows, warehouse.path(path))
-    with warehouse.transaction() as change:
-        change.bookmarks[f"staging/{name}"] = path
-
-
-def staged_path(warehouse: Warehouse, name: str) -> str:
-    path = warehouse.bookmark(f"staging/{name}")
-    if path is None:
-        raise FileNotFoundError(f"{name} has not been staged under {warehouse.root}")
-    return warehouse.path(path)
-
-
 def stage_inputs(warehouse: Warehouse, trips_file: str | None = None, zones_file: str | None = None) -> None:
     """Tidy the raw trips (Parquet) and the zone lookup (CSV), whichever are given, into the staging area."""
     if zones_file:
-        stage(warehouse, tidy_zones(scan_csv(warehouse.spark, zones_file)), STAGED_ZONES)
+        warehouse.stage(tidy_zones(scan_csv(warehouse.spark, zones_file)), STAGED_ZONES)
     if trips_file:
-        stage(warehouse, tidy_trips(scan_parquet(warehouse.spark, trips_file)), STAGED_TRIPS)
+        warehouse.stage(tidy_trips(scan_parquet(warehouse.spark, trips_file)), STAGED_TRIPS)
 
 
 def staged_trips(warehouse: Warehouse) -> DataFrame:
-    return scan_parquet(warehouse.spark, staged_path(warehouse, STAGED_TRIPS))
+    return scan_parquet(warehouse.spark, warehouse.staged_path(STAGED_TRIPS))
 
 
 def staged_zones(warehouse: Warehouse) -> DataFrame:
-    return scan_csv(warehouse.spark, staged_path(warehouse, STAGED_ZONES))
+    return scan_csv(warehouse.spark, warehouse.staged_path(STAGED_ZONES))
 
 
 def set_up(warehouse: Warehouse) -> None:

@@ -33,7 +33,9 @@ def verify_integrity(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES
 
     unlisted = (
         orphan_keys(warehouse.read(table), table.zone_keys, warehouse.read(SILVER_ZONES), "location_id").selectExpr(
-            f"'{table.name}' AS table_name", "'zones_listed' AS check_name", "coalesce(sum(violations), 0) AS violations"
+            f"'{table.name}' AS table_name",
+            "'zones_listed' AS check_name",
+            "coalesce(sum(violations), 0) AS violations",
         )
         for table in tables
         if table.zone_keys

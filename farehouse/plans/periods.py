@@ -62,12 +62,13 @@ def backfill(
             .where(f"{PERIOD_START} IS NOT NULL")
         )
         days = [day for period in periods for day in period.days()]
-        clean = change.replace_days(HISTORY[SILVER_TRIPS], clean, days).read()
+        clean = change.replace_partitions(HISTORY[SILVER_TRIPS], clean, days).read()
 
         spark, by = warehouse.spark, [PERIOD_START]
         routes, hours = run_together(spark, *(partial(materialize, totals_for(table, clean, by)) for table in TOTALS))
         marts = marts_from_totals(routes, hours, zones.withColumn(PERIOD_START, F.explode(F.lit(starts))), by)
-        run_together(spark, *(partial(change.replace_days, HISTORY[mart], rows, starts) for mart, rows in marts.items()))
+        writes = (partial(change.replace_partitions, HISTORY[mart], rows, starts) for mart, rows in marts.items())
+        run_together(spark, *writes)
 
 
 def replay_quarantine(warehouse: Warehouse, period: Period) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from farehouse.functions.clock import timestamp_literal
 from farehouse.operators.merge import upsert_by_key
 from farehouse.operators.zone_releases import check_releases, latest_versions, passing_rows
+from farehouse.sources.batches import partitions_of
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import SILVER_ZONES, UPDATED_AT, ZONE_MART, ZONE_TEXTS, Table
@@ -32,27 +33,36 @@ REFUSED_RELEASES = Table(
 ZONE_MEASURES = tuple(name for name in ZONE_MART.columns if name not in (*ZONE_MART.key, *ZONE_TEXTS, UPDATED_AT))
 
 
-def _merged(change: Transaction, table: Table, updates: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    columns = [name for name in table.columns if name in updates.columns] if columns is None else list(columns)
+def _merged(
+    change: Transaction, table: Table, stored: DataFrame, updates: DataFrame, columns: Sequence[str] | None
+) -> DataFrame:
+    columns = updates.columns if columns is None else columns
     updates = updates.withColumn(UPDATED_AT, timestamp_literal(change.stamp))
-    return upsert_by_key(change.read(table), updates, table.key, [*columns, UPDATED_AT])
+    return upsert_by_key(stored, updates, table.key, [*columns, UPDATED_AT])
 
 
 def upsert(change: Transaction, table: Table, updates: DataFrame, columns: Sequence[str] | None = None) -> None:
     """Insert the new keys of `updates` into the table, and replace `columns` (by default all given) for known keys.
 
     Only written rows get a new `updated_at`, and only inserted rows a new generated id. Repeated keys fail the job.
+    Of a partitioned table, only the partitions with updates are read and rewritten, so a key must keep its partition.
     """
-    change.replace(table, _merged(change, table, updates, columns))
+    if table.partition_by:
+        updates = materialize(updates)
+        touched = partitions_of(table, updates)
+        stored = change.read_partitions(table, touched)
+        change.replace_partitions(table, _merged(change, table, stored, updates, columns), touched)
+    else:
+        change.replace(table, _merged(change, table, change.read(table), updates, columns))
 
 
 def merge_into(
-    warehouse: Warehouse, table: Table, updates: DataFrame, columns: Sequence[str] | None = None
+    warehouse: Warehouse, mart: Table, updates: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """`upsert` in a transaction of its own. Returns the rows now stored, each with its `merge_action`."""
+    """Upsert into a mart in a transaction of its own. Returns the rows now stored, each with its `merge_action`."""
     with warehouse.transaction() as change:
-        merged = materialize(_merged(change, table, updates, columns))
-        change.replace(table, merged)
+        merged = materialize(_merged(change, mart, change.read(mart), updates, columns))
+        change.replace(mart, merged)
     return merged
 
 

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of source tables. Each is a function of `(spark, data_dir)` that returns a DataFrame.
+"""Ready-made queries over a folder of source tables. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 They run one job or report from the raw data up, for trying it out or for a one-off answer. A query that has to store
 tables does so in a temporary warehouse under `spark.checkpoint.dir`. For a lasting warehouse, use `farehouse.plans`.

@@ -12,7 +12,8 @@ from farehouse.tables import LOAD_AUDIT
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log folded to one row per attempt and stored as `audit.load_audit`, faulty attempts included."""
-    return Warehouse.temporary(spark).replace(LOAD_AUDIT.unconstrained(), Inputs(spark, data_dir).attempts())
+    attempts = Inputs(spark, data_dir).attempts(messages=True)
+    return Warehouse.temporary(spark).replace(LOAD_AUDIT.unconstrained(), attempts)
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

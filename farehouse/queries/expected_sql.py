@@ -1,4 +1,4 @@
-"""What the queries should return, stated a second time in DuckDB's SQL. The tests compare each query with its statement.
+"""What the queries should return, stated a second time in DuckDB's SQL, for the tests to compare with.
 
 `sql/<query>.sql` holds the statement of the query with that name. It reads the source tables as views, and may use
 the terms that `sql/_shared_terms.sql` defines, such as `bronze` and `clean`.

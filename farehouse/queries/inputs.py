@@ -43,8 +43,8 @@ class Inputs:
     def typed_uploads(self) -> DataFrame:
         return type_uploads(self.table("late_trips"))
 
-    def attempts(self) -> DataFrame:
-        return fold_attempts(self.table("audit_events"))
+    def attempts(self, messages: bool = False) -> DataFrame:
+        return fold_attempts(self.table("audit_events"), messages)
 
     def zones(self) -> DataFrame:
         return tidy_zone_cells(self.table("raw_zones"))

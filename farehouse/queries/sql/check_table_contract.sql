@@ -10,8 +10,8 @@ counts AS (
         count(if(COLUMNS('^(trip_distance|fare_amount|total_amount)$') < 0, 1, NULL)) AS 'non_negative \0',
         count(*) FILTER (hour(tpep_pickup_datetime) > 23) AS "in_range pickup_hour",
         count(*) FILTER (length(store_and_fwd_flag) > 1) AS "max_length store_and_fwd_flag",
-        count(if(abs(COLUMNS('^(trip_distance|.*_amount|extra|mta_tax|.*_surcharge|airport_fee)$')) >= 100000000, 1, NULL))
-            AS 'fits_decimal \0'
+        count(if(abs(COLUMNS('^(trip_distance|.*_amount|extra|mta_tax|.*_surcharge|airport_fee)$')) >= 100000000,
+                 1, NULL)) AS 'fits_decimal \0'
     FROM trips
 )
 SELECT split_part(name, ' ', 1) AS rule_name, split_part(name, ' ', 2) AS column_name, rows_checked, violations,

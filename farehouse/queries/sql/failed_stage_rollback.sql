@@ -2,8 +2,9 @@ WITH load AS (SELECT NOT EXISTS (FROM uploads WHERE NOT loadable) AS succeeds),
 held AS (SELECT * FROM judged WHERE source = (SELECT if(succeeds, 'late', 'raw') FROM load)),
 offered AS (FROM held UNION ALL FROM judged WHERE file_id IN (SELECT file_id FROM loadable_uploads)),
 rebuild AS (
-    SELECT NOT EXISTS (FROM offered o JOIN misfits m ON o.source = m.source AND o.file_id IS NOT DISTINCT FROM m.file_id)
-        AS succeeds
+    SELECT NOT EXISTS (
+        FROM offered o JOIN misfits m ON o.source = m.source AND o.file_id IS NOT DISTINCT FROM m.file_id
+    ) AS succeeds
 ),
 silver AS (
     SELECT total_amount FROM offered WHERE valid AND (FROM rebuild)

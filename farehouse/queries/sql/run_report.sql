@@ -9,7 +9,11 @@ stopped AS (
     WHERE status IS DISTINCT FROM 'SUCCESS'
     ORDER BY place
 ),
-spans AS (SELECT run_id, count(*) AS tries, greatest(max(started_at), max(finished_at)) AS last_seen FROM attempts GROUP BY ALL)
+spans AS (
+    SELECT run_id, count(*) AS tries, greatest(max(started_at), max(finished_at)) AS last_seen
+    FROM attempts
+    GROUP BY ALL
+)
 SELECT run_name, run_id, run_date, coalesce(tries, 0) AS attempts,
     started_at + INTERVAL 7 HOUR AS start_time, last_seen + INTERVAL 7 HOUR AS end_time,
     (epoch_us(last_seen) - epoch_us(started_at)) // 1000000 AS duration_seconds,

@@ -6,7 +6,8 @@ FROM (
         count(DISTINCT run_id) FILTER (status = 'FAILED' AND EXISTS (
             FROM attempts retry WHERE retry.status = 'SUCCESS' AND retry.run_id = a.run_id
                 AND retry.stage IS NOT DISTINCT FROM a.stage AND retry.audit_id > a.audit_id)) AS recovered_runs,
-        list_sort(list((epoch_us(finished_at) - epoch_us(started_at)) // 1000000) FILTER (status = 'SUCCESS')) AS seconds
+        list_sort(list((epoch_us(finished_at) - epoch_us(started_at)) // 1000000) FILTER (status = 'SUCCESS'))
+            AS seconds
     FROM attempts a
     GROUP BY stage
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from farehouse.functions.rows import quoted
+from farehouse.sources.batches import select_no_rows
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import CORE_TABLES, Table
 
@@ -15,16 +16,15 @@ def register_views(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES)
     A view shows the table as it is now. Register again after a run to move the views on.
     """
     for table in tables:
-        entry = warehouse.entry(table)
-        if entry is None:
+        state = warehouse.state(table)
+        if state is None:
             continue
         layer = table.name.split(".")[0]
         # A schema's folder is deleted when the schema is dropped, so it must not be the one that holds the data.
         home = warehouse.path("_catalog", layer).replace("'", "\\'")
         warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{home}'")
-        selects = [_select_folder(warehouse, table, entry["columns"], folder) for folder in entry["folders"]]
-        typed_nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in entry["columns"].items())
-        body = " UNION ALL ".join([f"SELECT {typed_nulls} WHERE false", *selects])
+        selects = [_select_folder(warehouse, table, state.columns, folder) for folder in state.folders]
+        body = " UNION ALL ".join([select_no_rows(state.columns), *selects])
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {body}")
 
 
@@ -32,4 +32,4 @@ def _select_folder(warehouse: Warehouse, table: Table, columns: Iterable[str], f
     """A folder is a whole batch, or one day of a batch. The files of a day do not hold its date."""
     day = folder.partition(f"/{table.partition_by}=")[2]
     values = (f"try_cast('{day}' AS date)" if day and name == table.partition_by else quoted(name) for name in columns)
-    return f"SELECT {', '.join(values)} FROM parquet.{quoted(warehouse.table_path(table, folder))}"
+    return f"SELECT {', '.join(values)} FROM parquet.{quoted(f'{warehouse.home(table)}/{folder}')}"

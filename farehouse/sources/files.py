@@ -37,6 +37,7 @@ MISSING_TOKENS = (
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -47,7 +48,7 @@ def _require_content(spark: SparkSession, path: str) -> None:
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"No such file: {path}")
-    if location.size() == 0:
+    if location.is_empty_file():
         raise ValueError(f"The file has no content: {path}")
 
 

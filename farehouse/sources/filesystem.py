@@ -22,32 +22,20 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
-    def count(self, pattern: str) -> int:
-        """How many of the folder's entries match a glob pattern."""
-        return len(self._matching(pattern))
+    def is_empty_file(self) -> bool:
+        status = self._fs.getFileStatus(self._path)
+        return status.isFile() and status.getLen() == 0
 
     def names(self, pattern: str = "*") -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
-
-    def _matching(self, pattern: str):
+        """The folder's entries that match a glob pattern."""
         if not self.exists():
             return []
-        return self._fs.listStatus(self._path, getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+        matches = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path, matches))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder under this one, which is removed again when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        folder._fs.deleteOnExit(folder._path)
-        return folder
-
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
@@ -69,3 +57,16 @@ class Location:
             raise FileExistsError(target.uri)
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder, which goes when the application ends. The library deletes nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/farehouse-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from farehouse.sources.filesystem import Location
+from farehouse.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir`, kept until the application ends.
+    """A new folder under `spark.checkpoint.dir`, kept until the application or the enclosing `scratch_scope` ends.
 
     Only a local session may leave that setting out, since its executors share the machine's temporary folder.
     """
@@ -21,7 +26,22 @@ def scratch_folder(spark: SparkSession) -> str:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = f"file://{tempfile.gettempdir()}"
-    return Location(spark, shared).make_temporary_folder("farehouse").uri
+    folder = TemporaryFolder(spark, shared)
+    _scoped_folders.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block when it ends. A stream would pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

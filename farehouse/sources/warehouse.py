@@ -1,8 +1,8 @@
 """Parquet tables that change all together or not at all.
 
 Overwriting a Parquet folder deletes its rows before the new ones are known to be good, and cannot span tables. So
-every write goes to a fresh folder, is checked, and only then is published by adding a small JSON manifest that says
-which folders now make up each table:
+every write goes to a fresh folder, is checked, and only then is published by adding a small manifest that says which
+folders now make up each table:
 
     <root>/silver/taxi_trips_cleaned/batch=<id>/pickup_date=2026-01-05/part-*.parquet
     <root>/_manifests/0000000007.json
@@ -14,28 +14,23 @@ what a retention policy may remove. A warehouse takes one writing job at a time
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from farehouse.constraints import ConstraintError
-from farehouse.functions.clock import timestamp_literal, utc_now
-from farehouse.functions.identifiers import surrogate_key
-from farehouse.functions.rows import ddl, quoted
+from farehouse.functions.clock import utc_now
+from farehouse.sources.batches import Batch, partition_name, read_folders, write_batch, write_records
+from farehouse.sources.files import save
 from farehouse.sources.filesystem import Location
+from farehouse.sources.manifests import Manifest, ManifestFolder, TableState
 from farehouse.sources.scratch import scratch_folder
-from farehouse.tables import UPDATED_AT, Table
+from farehouse.tables import Table
+
+_STAGING = "staging"
 
 
 class MissingTableError(LookupError):
@@ -47,14 +42,13 @@ class WriteConflictError(RuntimeError):
 
 
 class Warehouse:
-    """The tables stored under one root folder."""
+    """The tables and staged files under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._manifests = Location(spark, self.path("_manifests"))
-        self._last_manifest = (0, b'{"tables": {}, "bookmarks": {}}')
-        self._last_scan: dict[str, tuple[tuple, DataFrame]] = {}
+        self._manifests = ManifestFolder(Location(spark, self.path("_manifests")))
+        self._last_scan: dict[str, tuple[TableState, DataFrame]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -64,231 +58,155 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
-    def table_path(self, table: Table, *parts: str) -> str:
-        return self.path(*table.name.split("."), *parts)
+    def home(self, table: Table) -> str:
+        return self.path(*table.name.split("."))
 
-    def has(self, table: Table) -> bool:
-        return self.entry(table) is not None
+    def state(self, table: Table) -> TableState | None:
+        return self._manifests.latest().tables.get(table.name)
 
-    def create(self, *tables: Table) -> None:
-        """Create those of the tables that are missing, without rows."""
-        existing = self._latest()[1]["tables"]
-        with self.transaction() as change:
-            change.truncate(*(table for table in tables if table.name not in existing))
+    def bookmark(self, name: str) -> Any:
+        """A value that a transaction published along with its tables, or None."""
+        return self._manifests.latest().bookmarks.get(name)
 
     def read(self, table: Table, with_partition: bool = False) -> DataFrame:
         """The table's published rows. `with_partition` adds a partition column that is not among its columns."""
-        return self.scan(table, self.entry(table), with_partition)
+        return self.scan(table, self.state(table), with_partition)
 
-    def bookmark(self, name: str) -> Any:
-        """A value that was published along with tables, such as a stream's last batch. None if there is none."""
-        return self._latest()[1]["bookmarks"].get(name)
+    def scan(self, table: Table, state: TableState | None, with_partition: bool = False) -> DataFrame:
+        """The table's rows in a given state."""
+        if state is None:
+            raise MissingTableError(f"There is no table {table.name} under {self.root}")
+        # Folders never change once written, so one file listing serves every read of the same state.
+        listed, rows = self._last_scan.get(table.name, (None, None))
+        if listed != state:
+            rows = read_folders(self.spark, self.home(table), state.folders, {**state.columns, **table.hidden_columns})
+            self._last_scan[table.name] = (state, rows)
+        return rows if with_partition or not table.hidden_columns else rows.drop(*table.hidden_columns)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them together unless the block raises."""
         change = Transaction(self)
         yield change
-        if change.entries or change.bookmarks:
+        if change.tables or change.bookmarks:
             self.publish(change)
 
+    def publish(self, change: Transaction) -> None:
+        latest = self._manifests.latest()
+        for name in change.tables:
+            if latest.tables.get(name) != change.started_from[name]:
+                raise WriteConflictError(f"{name} was changed by another job")
+        tables, bookmarks = {**latest.tables, **change.tables}, {**latest.bookmarks, **change.bookmarks}
+        self._manifests.add(Manifest(latest.version + 1, tables, bookmarks))
+
+    def create(self, *tables: Table) -> None:
+        """Create those of the tables that are missing, without rows."""
+        with self.transaction() as change:
+            change.truncate(*(table for table in tables if change.state(table) is None))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table's rows in a transaction of its own, and return the given columns as stored."""
         with self.transaction() as change:
             change.replace(table, rows)
-        return self.read(table).select(*rows.columns)
+        return self.read(table, with_partition=True).select(*rows.columns)
+
+    def stage(self, rows: DataFrame, name: str) -> None:
+        """Write a `.parquet` or `.csv` dataset. Once it is complete, it replaces any staged earlier under that name."""
+        folder = uuid.uuid4().hex
+        save(rows, self.path(_STAGING, folder, name))
+        with self.transaction() as change:
+            change.bookmarks[f"{_STAGING}/{name}"] = folder
+
+    def staged_path(self, name: str) -> str:
+        folder = self.bookmark(f"{_STAGING}/{name}")
+        if folder is None:
+            raise FileNotFoundError(f"{name} has not been staged under {self.root}")
+        return self.path(_STAGING, folder, name)
 
     def unused_folders(self) -> list[str]:
-        """Batch folders that were superseded or never published. Ask only while no job is writing."""
+        """Batches and staged datasets that were replaced or never published. Ask only while no job is writing."""
+        latest = self._manifests.latest()
+        used = {name.replace(".", "/"): state.folders for name, state in latest.tables.items()}
+        used[_STAGING] = [folder for name, folder in latest.bookmarks.items() if name.startswith(f"{_STAGING}/")]
         unused = []
-        for name, entry in self._latest()[1]["tables"].items():
-            home = Location(self.spark, self.path(*name.split(".")))
-            used = {folder.split("/")[0] for folder in entry["folders"]}
-            unused += [f"{home.uri}/{batch}" for batch in home.names("batch=*") if batch not in used]
+        for home, folders in used.items():
+            found = set(Location(self.spark, self.path(home)).names())
+            unused += [self.path(home, name) for name in sorted(found - {folder.split("/")[0] for folder in folders})]
         return unused
 
-    def entry(self, table: Table) -> dict | None:
-        """The manifest's record of a table: its `columns`, its `folders` and the `next_id` to generate."""
-        return self._latest()[1]["tables"].get(table.name)
-
-    def scan(self, table: Table, entry: dict | None, with_partition: bool = False) -> DataFrame:
-        """The rows that a manifest record stands for."""
-        if entry is None:
-            raise MissingTableError(f"There is no table {table.name} under {self.root}")
-        columns = dict(entry["columns"])
-        partition = {table.partition_by: "date"} if table.partition_by else {}
-        # Folders never change once written, so one file listing serves every read of the same folders.
-        identity = (ddl({**columns, **partition, "batch": "string"}), *entry["folders"])
-        listed, rows = self._last_scan.get(table.name, (None, None))
-        if listed != identity:
-            reader = self.spark.read.schema(identity[0]).option("basePath", self.table_path(table))
-            folders = [self.table_path(table, folder) for folder in entry["folders"]]
-            rows = reader.parquet(*folders) if folders else self._no_rows({**columns, **partition})
-            self._last_scan[table.name] = (identity, rows)
-        return rows.selectExpr(*map(quoted, {**columns, **partition} if with_partition else columns))
-
-    def publish(self, change: Transaction) -> None:
-        """Add the next manifest. It is written under another name first, so that no reader sees half of it."""
-        version, manifest = self._latest()
-        for name in change.entries:
-            if manifest["tables"].get(name) != change.started_from[name]:
-                raise WriteConflictError(f"{name} was changed by another job")
-        manifest["tables"].update(change.entries)
-        manifest["bookmarks"].update(change.bookmarks)
-        content = json.dumps(manifest).encode()
-        draft = self._manifests / f"{uuid.uuid4().hex}.draft"
-        draft.write_bytes(content)
-        draft.move_to(self._manifest(version + 1))
-        self._last_manifest = (version + 1, content)
-
-    def _no_rows(self, columns: Mapping[str, str]) -> DataFrame:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
-
-    def _manifest(self, version: int) -> Location:
-        return self._manifests / f"{version:010d}.json"
-
-    def _latest(self) -> tuple[int, dict]:
-        version = self._manifests.count("*.json")
-        known, content = self._last_manifest
-        if known != version:
-            content = self._manifest(version).read_bytes()
-            self._last_manifest = (version, content)
-        return version, json.loads(content)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """The rows that one write added to a table."""
-
-    warehouse: Warehouse
-    table: Table
-    folder: str
-    row_count: int
-    highest_id: int
-
-    def read(self) -> DataFrame:
-        return self.warehouse.scan(self.table, {"columns": self.table.columns, "folders": self.folders})
-
-    @property
-    def folders(self) -> list[str]:
-        return [self.folder] if self.row_count else []
-
 
 class Transaction:
     """Changes that are written at once but stay invisible until `Warehouse.transaction` publishes them.
 
-    Different tables may be written from different threads. Rows bound for a partitioned table are shuffled by their
-    date first, in pieces of even size, so that neither a busy day nor many tasks spoil the file sizes. Pass
-    `clustered=True` to skip that for rows that were read from a table with the same layout.
+    All its rows get the same `updated_at`. Different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.stamp = utc_now()
-        self.started_from: dict[str, dict | None] = {}
-        self.entries: dict[str, dict] = {}
+        self.started_from: dict[str, TableState | None] = {}
+        self.tables: dict[str, TableState] = {}
         self.bookmarks: dict[str, Any] = {}
 
+    def state(self, table: Table) -> TableState | None:
+        if table.name not in self.started_from:
+            self.started_from[table.name] = self.warehouse.state(table)
+        return self.tables.get(table.name, self.started_from[table.name])
+
     def read(self, table: Table, with_partition: bool = False) -> DataFrame:
         """The table with this transaction's changes."""
-        return self.warehouse.scan(table, self._entry(table), with_partition)
+        return self.warehouse.scan(table, self.state(table), with_partition)
+
+    def read_partitions(self, table: Table, partitions: Sequence[str]) -> DataFrame:
+        rows = self.read(table, with_partition=True)
+        return rows.where(F.expr(partition_name(table)).isin(list(partitions))).select(*table.columns)
 
     def next_id(self, table: Table) -> int:
-        """A number above every id that the table has ever held."""
-        entry = self._entry(table)
-        return entry["next_id"] if entry else 1
+        state = self.state(table)
+        return state.next_id if state else 1
 
     def batch_count(self, table: Table) -> int:
         return len(self._folders(table))
 
     def truncate(self, *tables: Table) -> None:
         for table in tables:
-            self._record(table, [])
+            self.tables[table.name] = TableState(dict(table.columns), [], self.next_id(table))
 
     def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> Batch:
-        return self._record(table, [], self._write(table, rows, clustered))
+        return self._write(table, [], rows, clustered)
 
-    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> Batch:
-        return self._record(table, self._folders(table), self._write(table, rows, clustered))
+    def append(self, table: Table, rows: DataFrame) -> Batch:
+        return self._write(table, self._folders(table), rows)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date], clustered: bool = False) -> Batch:
-        """Drop the partitions of `days` and add the rows. The files of other days are neither read nor rewritten."""
-        dropped = {f"{table.partition_by}={day}" for day in days}
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable) -> Batch:
+        """Drop the given partitions and add the rows. The files of other partitions are neither read nor rewritten."""
+        dropped = {f"{table.partition_by}={value}" for value in partitions}
         kept = []
         for folder in self._folders(table):
-            batch, _, day = folder.partition("/")
-            held = [day] if day else Location(self.spark, self.warehouse.table_path(table, batch)).names("*=*")
-            kept += [folder] if dropped.isdisjoint(held) else [f"{batch}/{day}" for day in held if day not in dropped]
-        return self._record(table, kept, self._write(table, rows, clustered))
+            batch, _, only = folder.partition("/")
+            held = [only] if only else Location(self.spark, f"{self.warehouse.home(table)}/{batch}").names("*=*")
+            remaining = [f"{batch}/{name}" for name in held if name not in dropped]
+            kept += [folder] if len(remaining) == len(held) else remaining
+        return self._write(table, kept, rows)
 
     def append_records(self, table: Table, records: Sequence[Mapping], instead_of: Batch | None = None) -> Batch:
-        """Append a job's few bookkeeping rows, optionally withdrawing an earlier batch.
-
-        This takes no Spark job, so a failure can be recorded even when the cluster can no longer run tasks.
-        """
-        content = pa.BufferOutputStream()
-        schema = to_arrow_schema(StructType.fromDDL(ddl(table.columns)))
-        pq.write_table(pa.Table.from_pylist(list(records), schema), content)
-        highest_id = max((record[table.generated_id] for record in records if table.generated_id), default=0)
-        batch = Batch(self.warehouse, table, _new_folder(), len(records), highest_id)
-        file = Location(self.spark, self.warehouse.table_path(table, batch.folder, "part-0.parquet"))
-        file.write_bytes(content.getvalue().to_pybytes())
-        withdrawn = instead_of.folders if instead_of else []
-        return self._record(table, [folder for folder in self._folders(table) if folder not in withdrawn], batch)
-
-    def _write(self, table: Table, rows: DataFrame, clustered: bool) -> Batch:
-        """Write a new batch. Rows are numbered, counted and checked in the writing tasks, so it takes one pass."""
-        partition = [table.partition_by] if table.partition_by else []
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in table.defaults.items() if name not in rows.columns})
-        if partition and not clustered:
-            rows = rows.hint("rebalance", *partition)
-
-        generated = {table.generated_id: surrogate_key(self.next_id(table)), UPDATED_AT: timestamp_literal(self.stamp)}
-        given = rows.columns
-        rows = rows.withColumns(
-            {
-                name: F.coalesce(name, value) if name in given else value
-                for name, value in generated.items()
-                if name in table.columns
-            }
-        )
-        types = {**table.columns, **dict.fromkeys(partition, "date")}
-        rows = rows.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
-
-        rules = {f"{rule.rule}({rule.column})": f"count_if({rule.violated_when})" for rule in table.constraints}
-        metrics = {"row_count": "count(1)", "highest_id": f"max({table.generated_id or 0})", **rules}
-        observation, folder = Observation(), _new_folder()
-        rows = rows.observe(observation, *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in metrics.items()))
-        rows.write.partitionBy(*partition).parquet(self.warehouse.table_path(table, folder))
-
-        seen = observation.get
-        broken = [f"{seen[rule]} break {rule}" for rule in rules if seen[rule]]
-        if broken:
-            raise ConstraintError(f"Of {seen['row_count']} rows for {table.name}, {' and '.join(broken)}")
-        return Batch(self.warehouse, table, folder, seen["row_count"], seen["highest_id"] or 0)
-
-    def _entry(self, table: Table) -> dict | None:
-        if table.name not in self.started_from:
-            self.started_from[table.name] = self.warehouse.entry(table)
-        return self.entries.get(table.name, self.started_from[table.name])
+        """Append a few bookkeeping rows without a Spark job, optionally withdrawing an earlier batch."""
+        kept = [folder for folder in self._folders(table) if not instead_of or folder != instead_of.folder]
+        return self._add(kept, write_records(self.spark, table, self.warehouse.home(table), records))
 
-    def _folders(self, table: Table) -> list[str]:
-        """The folders to keep beside a new batch, which must have the same columns."""
-        entry = self._entry(table)
-        if entry and entry["folders"] and entry["columns"] != dict(table.columns):
-            raise ValueError(f"{table.name} is stored with other columns than it now declares; replace it whole")
-        return entry["folders"] if entry else []
-
-    def _record(self, table: Table, kept: list[str], batch: Batch | None = None) -> Batch | None:
-        self.entries[table.name] = {
-            "columns": dict(table.columns),
-            "folders": kept + (batch.folders if batch else []),
-            "next_id": max(self.next_id(table), batch.highest_id + 1 if batch else 1),
-        }
-        return batch
+    def _write(self, table: Table, kept: Sequence[str], rows: DataFrame, clustered: bool = False) -> Batch:
+        home = self.warehouse.home(table)
+        return self._add(kept, write_batch(table, home, rows, self.next_id(table), self.stamp, clustered))
 
+    def _add(self, kept: Sequence[str], batch: Batch) -> Batch:
+        next_id = max(self.next_id(batch.table), batch.highest_id + 1)
+        self.tables[batch.table.name] = TableState(dict(batch.table.columns), [*kept, *batch.folders], next_id)
+        return batch
 
-def _new_folder() -> str:
-    return f"batch={utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def _folders(self, table: Table) -> Sequence[str]:
+        """The folders to keep beside a new batch, which must have the same columns."""
+        state = self.state(table)
+        if state and state.folders and state.columns != table.columns:
+            raise ValueError(f"{table.name} is stored with other columns than it now declares; replace it whole")
+        return state.folders if state else []

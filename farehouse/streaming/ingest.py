@@ -18,17 +18,13 @@ from farehouse.operators.merge import match_offered_rows
 from farehouse.operators.silver import quarantine_rows
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.session import run_together
+from farehouse.sources.batches import partitions_of
 from farehouse.sources.feeds import UPLOAD_FILE
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.streaming import runner
-from farehouse.tables import BRONZE_TRIPS, QUARANTINE, Table
+from farehouse.tables import BRONZE_TIMES, BRONZE_TRIPS, QUARANTINE, Table
 
-DISTINCT_TRIPS = replace(
-    BRONZE_TRIPS,
-    name="stream.distinct_trips",
-    partition_by="pickup_date",
-    defaults={"pickup_date": "to_date(tpep_pickup_datetime)"},
-)
+DISTINCT_TRIPS = replace(BRONZE_TRIPS, name="stream.distinct_trips", partition_by="pickup_date")
 
 _TYPED_UPLOAD = {"file_id": "bigint", **BRONZE_TRIPS.columns}
 CLEAN_UPLOADS = Table("stream.clean_trips", _TYPED_UPLOAD)
@@ -58,10 +54,8 @@ def deduplicate_trips(warehouse: Warehouse, raw_trips: DataFrame, every: str | N
 
     def append_new(change: Transaction, batch: DataFrame) -> None:
         trips = conform(batch, BRONZE_TRIPS.columns)
-        days = [row[0] for row in trips.select(F.to_date("tpep_pickup_datetime")).distinct().collect()]
-        touched = F.col("pickup_date").isin(days) | (F.isnull("pickup_date") & F.lit(None in days))
-        held = change.read(DISTINCT_TRIPS, with_partition=True).where(touched)
-        change.append(DISTINCT_TRIPS, match_offered_rows(held, trips).where("old_copies = 0"))
+        held = change.read_partitions(DISTINCT_TRIPS, partitions_of(DISTINCT_TRIPS, trips))
+        change.append(DISTINCT_TRIPS, match_offered_rows(held, trips, probe=BRONZE_TIMES).where("old_copies = 0"))
 
     warehouse.create(DISTINCT_TRIPS)
     return runner.start(warehouse, "deduplicate", raw_trips, append_new, every=every)

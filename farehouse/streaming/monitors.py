@@ -1,21 +1,19 @@
 """Streams that keep summaries and alerts current.
 
-Trips arrive days late and must still count, so nothing here has a watermark. That is affordable because state is kept
-per day, window or attempt, never per trip. Each job takes a stream of raw rows and the `every` interval of
+Trips arrive days late and must still count, so nothing here has a watermark. That is affordable because the state
+store holds one row per window, never one per trip. Each job takes a stream of raw rows and the `every` interval of
 `runner.start`.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.money import TOTAL, money_sum
 from farehouse.operators import rules
-from farehouse.operators.audit import fold_attempts
+from farehouse.operators.audit import PAIR_COLUMNS, half_pairs, merge_pairs
 from farehouse.operators.conform import conform
 from farehouse.operators.joins import with_borough
 from farehouse.operators.marts import daily_summary
@@ -23,9 +21,10 @@ from farehouse.operators.silver import clean_trips
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans.late_data import add_to_totals, only_touched
 from farehouse.plans.upserts import upsert
+from farehouse.sources.batches import partitions_of
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.streaming import runner
-from farehouse.tables import BRONZE_TRIPS, DAILY_MART, LOAD_AUDIT, ROUTE_TOTALS, Table
+from farehouse.tables import BRONZE_TRIPS, DAILY_MART, ROUTE_TOTALS, Table
 
 ZONE_DEMAND_WINDOWS = Table(
     "stream.zone_demand_windows",
@@ -38,6 +37,8 @@ ZONE_DEMAND_WINDOWS = Table(
         "total_revenue": TOTAL,
     },
     key=("window_start", "pulocation_id"),
+    partition_by="window_date",
+    partition_default="to_date(window_start)",
 )
 
 VENDOR_QUALITY_WINDOWS = Table(
@@ -53,7 +54,15 @@ VENDOR_QUALITY_WINDOWS = Table(
     key=("window_start", "vendor_id"),
 )
 
-STAGE_ATTEMPTS = replace(LOAD_AUDIT.unconstrained(), name="stream.stage_attempts", generated_id=None)
+# Attempts are numbered in order, so the events of one batch fall into only a few ranges of ids.
+STAGE_ATTEMPTS = Table(
+    "stream.stage_attempts",
+    PAIR_COLUMNS,
+    key=("audit_id",),
+    partition_by="id_range",
+    partition_type="int",
+    partition_default="pmod(audit_id div 1000000, 256)",
+)
 
 
 def _keep_current(warehouse: Warehouse, table: Table, updates: DataFrame, every: str | None) -> StreamingQuery:
@@ -126,5 +135,15 @@ def watch_vendor_quality(
 
 
 def track_stage_attempts(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the current state of every stage attempt. An end that comes before its start waits in the state store."""
-    return _keep_current(warehouse, STAGE_ATTEMPTS, fold_attempts(events), every)
+    """Keep the deciding start and end of every stage attempt. `operators.audit.attempts_of` reads them as attempts.
+
+    Attempts never stop coming, so the table is the only state: an end that arrives before its start waits there.
+    """
+
+    def merge(change: Transaction, batch: DataFrame) -> None:
+        touched = partitions_of(STAGE_ATTEMPTS, batch)
+        known = change.read_partitions(STAGE_ATTEMPTS, touched)
+        change.replace_partitions(STAGE_ATTEMPTS, merge_pairs(known.unionByName(batch)), touched)
+
+    warehouse.create(STAGE_ATTEMPTS)
+    return runner.start(warehouse, "stage_attempts", half_pairs(events), merge, every=every)

@@ -14,14 +14,16 @@ from farehouse.sources.filesystem import Location
 from farehouse.sources.scratch import scratch_folder
 from farehouse.streaming.runner import watch_folder
 
+_MIN_FILE_ROWS = 25_000
+
 
 def replay(
     rows: DataFrame, columns: Mapping[str, str], start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
 ) -> None:
-    """Deal the rows out into several deliveries of files, and run the job to a stop after each has landed.
+    """Cut the rows into several deliveries of files, and run the job to a stop after each has landed.
 
-    Every row is in exactly one delivery, and each delivery has rows from all over the table. The job therefore sees
-    late rows, and copies that are batches apart, and has to resume from its checkpoint each time.
+    Each source file is cut in the order of its rows, so rows that were late in it are late in the stream. The job has
+    to resume from its checkpoint for every delivery.
 
     Args:
         rows: A plain scan of Parquet files.
@@ -33,10 +35,19 @@ def replay(
     landing = scratch / "landing"
     landing.make_folder()
 
-    dealt_to = F.expr(f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {deliveries})")
-    parts = {f"delivery-{number}": rows.where(dealt_to == number).toDF(*columns) for number in range(deliveries)}
-    run_together(spark, *(partial(part.write.parquet, (scratch / name).uri) for name, part in parts.items()))
+    positions = rows.select("_metadata.row_index")
+    total, longest = positions.selectExpr("count(1)", "coalesce(max(row_index), 0) + 1").first()
+    delivery = F.expr(f"_metadata.row_index * {deliveries} div {longest}")
+    # A delivery has enough files to keep every core busy.
+    file_rows = max(total // (deliveries * spark.sparkContext.defaultParallelism) + 1, _MIN_FILE_ROWS)
+
+    def write(number: int) -> str:
+        name = f"delivery-{number}"
+        writer = rows.where(delivery == number).toDF(*columns).write
+        writer.option("maxRecordsPerFile", file_rows).parquet((scratch / name).uri)
+        return name
 
+    parts = run_together(spark, *(partial(write, number) for number in range(deliveries)))
     stream = watch_folder(spark, landing.uri, columns)
     for name in parts:
         (scratch / name).move_to(landing / name)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.functions.identifiers import run_id_for
 from farehouse.functions.rows import ddl
 from farehouse.plans.auditing import audited
+from farehouse.sources.scratch import scratch_scope
 from farehouse.sources.warehouse import Transaction, Warehouse
 
 
@@ -44,7 +45,8 @@ def start(
 
     def write(change: Transaction, batch: DataFrame, batch_no: int) -> int | None:
         change.bookmarks[bookmark] = batch_no
-        return apply(change, batch)
+        with scratch_scope():
+            return apply(change, batch)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         published = warehouse.bookmark(bookmark)

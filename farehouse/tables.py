@@ -6,7 +6,7 @@ Ids, counts and totals are 64-bit or `decimal(20,2)`, so that they hold trillion
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from farehouse.constraints import Constraint, in_range, max_length, non_negative, not_null, one_of, positive
 from farehouse.functions.money import AMOUNT, PERCENT, TOTAL
@@ -25,8 +25,9 @@ class Table:
         constraints: Checked on every write; one violation keeps the whole transaction from being published.
         zone_keys: Columns that must hold a `location_id` of the Silver zones.
         generated_id: A column that gets a unique number on writing where a row has none.
-        partition_by: A date column that divides the table into folders. It need not be among `columns`.
-        defaults: SQL for columns that a writer may leave out.
+        partition_by: A column that divides the table into folders. If it is not among `columns`, it is hidden from
+            readers and has `partition_type`.
+        partition_default: SQL for that column, where a writer leaves it out.
     """
 
     name: str
@@ -36,7 +37,17 @@ class Table:
     zone_keys: tuple[str, ...] = ()
     generated_id: str | None = None
     partition_by: str | None = None
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    partition_type: str = "date"
+    partition_default: str | None = None
+
+    @property
+    def hidden_columns(self) -> dict[str, str]:
+        hidden = self.partition_by and self.partition_by not in self.columns
+        return {self.partition_by: self.partition_type} if hidden else {}
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        return {**self.columns, **self.hidden_columns}
 
     @property
     def data_columns(self) -> list[str]:
@@ -52,6 +63,7 @@ _STAMP = {UPDATED_AT: "timestamp_ntz"}
 _ZONE_COLUMNS = {"location_id": "bigint", "borough": "string", "zone": "string", "service_zone": "string"}
 
 ZONE_TEXTS = ("borough", "zone", "service_zone")
+BRONZE_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 # A trip's money columns, in file order. Silver leaves out the last one.
 BRONZE_AMOUNTS = (
@@ -93,7 +105,7 @@ BRONZE_TRIPS = Table(
         **dict.fromkeys(BRONZE_AMOUNTS, "decimal(12,2)"),
     },
     partition_by="load_date",
-    defaults={"load_date": "to_date(tpep_pickup_datetime)"},
+    partition_default="to_date(tpep_pickup_datetime)",
 )
 
 LOAD_AUDIT = Table(

@@ -22,7 +22,12 @@ COLUMNS = {
     "raw_zones": _ZONE_CELLS,
     "daily_trips": {"run_date": "date", **TRIP_FILE},
     "late_trips": UPLOAD_FILE,
-    "late_files": {"file_id": "bigint", "file_name": "string", "received_at": "timestamp_ntz", "declared_rows": "bigint"},
+    "late_files": {
+        "file_id": "bigint",
+        "file_name": "string",
+        "received_at": "timestamp_ntz",
+        "declared_rows": "bigint",
+    },
     "zone_updates": {"release_date": "date", **_ZONE_CELLS},
     "job_runs": {"run_name": "string", "feed_id": "bigint", "run_date": "date", "started_at": "timestamp_ntz"},
     "audit_events": AUDIT_EVENT_FILE,
@@ -30,7 +35,8 @@ COLUMNS = {
 
 _DAYS = ["2026-01-01", "2026-01-03", "2026-01-09", "2026-01-10", "2026-01-26", "2026-01-31"] * 5
 _DAYS += ["2025-12-31", "2026-02-01", "2026-03-08", "1969-12-31"]
-_TIMES = ["00:00:00", "02:30:00", "04:59:59.999999", "05:00:00", "06:00:00", "06:59:59.999999", "21:45:00", "23:59:59.5"]
+_TIMES = ["00:00:00", "02:30:00", "04:59:59.999999", "05:00:00", "06:00:00", "06:59:59.999999"]
+_TIMES += ["21:45:00", "23:59:59.5"]
 
 _FILE_FAULTS = [
     {"passenger_count": 1.5},
@@ -143,10 +149,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     }
 
     names = [f"feed__{number}__jadwal·定" for number in range(14)]
-    runs = [
-        (name, rng.choice([1, 1, 2]), date(2026, 2, rng.choice([1, 1, 2])), rng.choice([None, datetime(2026, 3, 8, 2, 5)]))
-        for name in names
-    ]
+    starts = [None, datetime(2026, 3, 8, 2, 5)]
+    runs = [(name, rng.choice([1, 1, 2]), date(2026, 2, rng.choice([1, 1, 2])), rng.choice(starts)) for name in names]
     tables = {
         "raw_trips": raw,
         "raw_zones": zones,

@@ -49,7 +49,7 @@ def test_rows_match_by_value_and_by_the_place_of_their_nulls(spark):
     columns = {"a": "bigint", "b": "bigint"}
     held = frame(spark, [(None, 1), (None, 1), (2, 2)], columns)
     offered = frame(spark, [(None, 1), (1, None), (1, None)], columns)
-    assert rows(match_offered_rows(held, offered)) == [(None, 1, 2, 1), (1, None, 0, 2)]
+    assert rows(match_offered_rows(held, offered, probe=["a", "b"])) == [(None, 1, 2, 1), (1, None, 0, 2)]
 
 
 def test_zone_releases_stamp_only_written_rows_and_report_refusals(spark, warehouse):

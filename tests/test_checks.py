@@ -26,7 +26,10 @@ ALL_GATES = (gates.BRONZE_GATE, gates.SILVER_GATE, gates.GOLD_GATE)
 # For each table, how many copies of its rows to store and which values to spoil.
 DAMAGE = {
     BRONZE_TRIPS: (1, {"tpep_pickup_datetime": "NULL", "tpep_dropoff_datetime": "NULL"}),
-    SILVER_TRIPS: (1, {"total_amount": "total_amount - 13", "trip_distance": "NULL", "dolocation_id": "dolocation_id + 2"}),
+    SILVER_TRIPS: (
+        1,
+        {"total_amount": "total_amount - 13", "trip_distance": "NULL", "dolocation_id": "dolocation_id + 2"},
+    ),
     SILVER_ZONES: (3, {}),
     DAILY_MART: (2, {}),
     HOURLY_MART: (1, {"hour_slot": "0"}),

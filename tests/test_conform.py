@@ -45,7 +45,7 @@ def test_any_double_rounds_like_its_printed_form(spark, values):
 def test_invalid_utf8_is_replaced_as_python_replaces_it(spark):
     # Made-up byte strings, most of them deliberately broken.
     rng = random.Random(0)
-    pieces = [b"N", b"\xc3", b"\x91", b"\xe2\x82", b"\xac", b"\xf0\x9f", b"\x9a\x95", b"\xff", b"\xc0", b"\xed\xa0", b"\xf4\x90"]
+    pieces = b"N \xc3 \x91 \xe2\x82 \xac \xf0\x9f \x9a\x95 \xff \xc0 \xed\xa0 \xf4\x90".split()
     flags = [b"".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(2000)]
     decoded = convert(frame(spark, enumerate(flags), {"number": "bigint", "flag": "binary"}), {"flag": "string"})
     assert rows(decoded) == [(number, flag.decode("utf-8", "replace")) for number, flag in enumerate(flags)]

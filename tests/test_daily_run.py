@@ -105,10 +105,10 @@ def test_a_failure_keeps_the_first_thousand_characters_of_its_error(warehouse):
     ids=["infinite distance", "null zone id", "repeated zone id", "overlong zone"],
 )
 def test_a_failed_load_changes_no_table(spark, finished, trip_fault, zone):
-    before = [finished.entry(table) for table in DATA_TABLES]
+    before = [finished.state(table) for table in DATA_TABLES]
     with pytest.raises(StageError):
         layers.load_bronze(finished, trips=frame(spark, [trip(**trip_fault)]), zones=zones(spark, [*ZONES, zone]))
-    assert [finished.entry(table) for table in DATA_TABLES] == before
+    assert [finished.state(table) for table in DATA_TABLES] == before
     assert finished.read(BRONZE_TRIPS).count() == len(SMALL_MONTH)
 
 
@@ -123,10 +123,10 @@ def test_a_failed_load_changes_no_table(spark, finished, trip_fault, zone):
     ids=["unlisted zone", "overlong flag", "overflowing fare", "overlong borough"],
 )
 def test_a_failed_silver_build_changes_no_table(spark, finished, trip_fault, zone):
-    before = [finished.entry(table) for table in DATA_TABLES]
+    before = [finished.state(table) for table in DATA_TABLES]
     with pytest.raises(StageError):
         layers.build_silver(finished, trips=bronze(spark, [trip(**trip_fault)]), zones=zones(spark, [*ZONES, zone]))
-    assert [finished.entry(table) for table in DATA_TABLES] == before
+    assert [finished.state(table) for table in DATA_TABLES] == before
     assert finished.read(SILVER_TRIPS).count() == len(SMALL_MONTH)
 
 

@@ -26,7 +26,11 @@ WORKED_BY_HAND = {
         "3, Unknown, Outskirts, 0, 1, 0.00, 0.00, 0.00",
         "4, West, Unknown, 0, 0, 0.00, 0.00, 0.00",
     ],
-    PAYMENT_MART: ["Cash, 9, 189.00, 0.00, 42.86", "Credit Card, 11, 161.00, 1.82, 52.38", "Other, 1, 7.00, 1.00, 4.76"],
+    PAYMENT_MART: [
+        "Cash, 9, 189.00, 0.00, 42.86",
+        "Credit Card, 11, 161.00, 1.82, 52.38",
+        "Other, 1, 7.00, 1.00, 4.76",
+    ],
     ROUTE_MART: ["1, 2, 10, 10.00, 10.00"],
 }
 

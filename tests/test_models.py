@@ -39,7 +39,8 @@ def test_durations_beat_the_training_median(spark, folder, trips):
 def test_tip_scores_rank_well_and_are_calibrated(spark, folder):
     found = models.predict_generous_tip(spark, folder).toPandas()
     generous, others = found.generous.sum(), (~found.generous).sum()
-    area_under_roc = (found.probability.rank()[found.generous].sum() - generous * (generous + 1) / 2) / generous / others
+    rank_sum = found.probability.rank()[found.generous].sum()
+    area_under_roc = (rank_sum - generous * (generous + 1) / 2) / (generous * others)
     assert found.probability.between(0, 1).all()
     assert area_under_roc >= 0.7
     assert found.probability.mean() == pytest.approx(found.generous.mean(), abs=0.02)
@@ -66,7 +67,9 @@ def test_a_regular_week_is_forecast_exactly_whatever_comes_later(spark):
     ]
 
 
-@pytest.mark.parametrize("training", [[trip()], [trip(minutes=9000, tip_amount=0.0)] * 2], ids=["one trip", "only faults"])
+@pytest.mark.parametrize(
+    "training", [[trip()], [trip(minutes=9000, tip_amount=0.0)] * 2], ids=["one trip", "only faults"]
+)
 def test_models_cope_with_next_to_no_training_and_with_absurd_trips(spark, training):
     strange = [trip(route=(-7, 2**62), VendorID=None, trip_distance=9e7, fare_amount=9e7), trip(trip_distance=0.0)]
     training, strange = clean(spark, training), clean(spark, strange)
@@ -78,7 +81,9 @@ def test_models_cope_with_next_to_no_training_and_with_absurd_trips(spark, train
     assert len(chances) == 2 and all(0 <= value <= 1 for (value,) in chances)
 
 
-@pytest.mark.parametrize("query", [models.predict_trip_duration, models.predict_generous_tip, models.forecast_zone_demand])
+@pytest.mark.parametrize(
+    "query", [models.predict_trip_duration, models.predict_generous_tip, models.forecast_zone_demand]
+)
 def test_nothing_is_learned_from_the_week_that_is_predicted(spark, tmp_path, query):
     write_tables(tmp_path, {"raw_trips": [trip("2026-01-25 00:00")] * 30})
     assert query(spark, str(tmp_path)).count() == 0

@@ -12,7 +12,7 @@ from tests.comparing import rows
 
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
     rng = random.Random(0)
-    groups = {size: [rng.choice([*range(-5, 60), 7, 7, 7]) for _ in range(size)] for size in (1, 2, 10, 20, 21, 100, 300)}
+    groups = {size: rng.choices([*range(-5, 60), 7, 7, 7], k=size) for size in (1, 2, 10, 20, 21, 100, 300)}
     groups[None] = [1, 2]
     records = [(key, value) for key, values in groups.items() for value in [*values, None]]
     shares = {"low": 0.07, "median": 0.5, "high": 0.95, "top": 1.0}

@@ -70,7 +70,6 @@ def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, in
     busy = "if(hash(tpep_dropoff_datetime) % 2 = 0, DATE '2026-01-05', to_date(tpep_pickup_datetime)) AS load_date"
     trips = materialize(inputs.bronze_trips().repartition(8)).selectExpr("*", busy)
     with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "48k"):
-        with warehouse.transaction() as change:
-            change.replace(BRONZE_TRIPS, trips)
+        warehouse.replace(BRONZE_TRIPS, trips)
     days = [re.search("load_date=([^/]*)", file)[1] for file in warehouse.read(BRONZE_TRIPS).inputFiles()]
     assert days.count("2026-01-05") > 1 and days.count("2026-01-20") == 1

@@ -11,7 +11,8 @@ from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
 from tests.builders import bronze, clean, frame, trip
 from tests.comparing import rows
 
-HOURS = {4: "Night", 5: "Morning", 11: "Morning", 12: "Afternoon", 16: "Afternoon", 17: "Evening", 21: "Evening", 22: "Night"}
+HOURS = {4: "Night", 5: "Morning", 11: "Morning", 12: "Afternoon"}
+HOURS |= {16: "Afternoon", 17: "Evening", 21: "Evening", 22: "Night"}
 PAYMENTS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute", 5: "Unknown", 6: "Voided Trip"}
 
 CLEAN = [
@@ -82,7 +83,8 @@ def test_the_quarantines_json_loses_nothing(spark):
 
 
 def test_durations_follow_the_wall_clock_across_a_daylight_saving_change(spark):
-    trips = clean_trips(bronze(spark, [trip("2026-03-08 01:30", 120), trip("2026-03-08 02:30", 5)]), Period.month(2026, 3))
+    around_the_change = bronze(spark, [trip("2026-03-08 01:30", 120), trip("2026-03-08 02:30", 5)])
+    trips = clean_trips(around_the_change, Period.month(2026, 3))
     assert rows(trips, "pickup_hour", "trip_duration_minutes") == [(1, 120), (2, 5)]
 
 

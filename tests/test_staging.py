@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from farehouse.operators.staging import fill_unknown, snake_case, tidy_trips
@@ -42,7 +44,10 @@ def test_fill_unknown_skips_absent_columns(spark):
 
 
 def test_csv_keeps_text_exactly(spark, tmp_path):
-    cells = [" a ", 'say "hi"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "東é🚕", "007", " ", "#x"]
+    cells = [" a ", 'say "hi"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "東é🚕", "007", " "]
+    # Made-up jumbles of the characters that mean something to a CSV parser.
+    rng = random.Random(0)
+    cells += ["".join(rng.choices('a ,"\\\n\r\t#\0\ufeff\u2028', k=rng.randint(1, 6))) for _ in range(3000)]
     path = str(tmp_path / "cells.csv")
     save(frame(spark, [(cell, cell) for cell in cells], {"first": "string", "last": "string"}), path)
     assert rows(scan_csv(spark, path)) == sorted((cell, cell) for cell in cells)
@@ -75,7 +80,7 @@ def test_missing_and_zero_byte_files_are_refused(spark, tmp_path, scan):
 
 def test_staging_refuses_an_unknown_suffix(spark, warehouse):
     with pytest.raises(ValueError, match="suffix"):
-        layers.stage(warehouse, frame(spark, [trip()]), "trips.json")
+        warehouse.stage(frame(spark, [trip()]), "trips.json")
 
 
 def test_staging_again_replaces_the_staged_files(warehouse, tmp_path):
@@ -84,3 +89,4 @@ def test_staging_again_replaces_the_staged_files(warehouse, tmp_path):
     layers.stage_inputs(warehouse, write(tmp_path / "next.parquet", [trip()] * 2))
     assert layers.staged_trips(warehouse).count() == 2
     assert rows(layers.staged_zones(warehouse)) == [(str(number), *texts) for number, *texts in ZONES]
+    assert len(warehouse.unused_folders()) == 1

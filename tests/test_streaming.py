@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from farehouse.analytics.operations import attempts_needing_attention
+from farehouse.operators.audit import attempts_of
 from farehouse.plans import layers
 from farehouse.sources.feeds import AUDIT_EVENT_FILE, TRIP_FILE, UPLOAD_FILE
 from farehouse.sources.warehouse import Warehouse
@@ -94,7 +96,20 @@ def test_events_pair_up_across_restarts_in_either_order(warehouse, deliver):
 
     def alerts_after(*events: dict) -> list[tuple]:
         deliver(monitors.track_stage_attempts, warehouse, events, AUDIT_EVENT_FILE)
-        return rows(attempts_needing_attention(warehouse.read(monitors.STAGE_ATTEMPTS)), "audit_id", "alert")
-
-    assert alerts_after(event(1, 1, "STARTED"), event(4, 2, "FAILED")) == [(1, "UNFINISHED")]
-    assert alerts_after(event(2, 1, "SUCCESS"), event(3, 2, "STARTED")) == [(2, "FAILED")]
+        attempts = attempts_of(warehouse.read(monitors.STAGE_ATTEMPTS))
+        return rows(attempts_needing_attention(attempts), "audit_id", "alert")
+
+    far_off = (5_000_000, "UNFINISHED")
+    first = event(1, 1, "STARTED"), event(4, 2, "FAILED"), event(5, far_off[0], "STARTED")
+    assert alerts_after(*first) == [(1, "UNFINISHED"), far_off]
+    assert alerts_after(event(2, 1, "SUCCESS"), event(3, 2, "STARTED")) == [(2, "FAILED"), far_off]
+
+
+def test_a_late_trip_rewrites_only_its_own_days_windows(spark, warehouse, deliver):
+    job = partial(monitors.track_zone_demand, zones=zones(spark))
+    deliver(job, warehouse, [trip("2026-01-05 08:00"), trip("2026-01-20 08:00")])
+    untouched = {file for file in warehouse.read(monitors.ZONE_DEMAND_WINDOWS).inputFiles() if "2026-01-20" in file}
+    deliver(job, warehouse, [trip("2026-01-05 08:30")])
+    windows = warehouse.read(monitors.ZONE_DEMAND_WINDOWS)
+    assert [trips for _, trips in rows(windows, "window_start", "total_trips")] == [1, 1, 2, 2, 1, 1, 1, 1, 1, 1]
+    assert untouched and untouched < set(windows.inputFiles())

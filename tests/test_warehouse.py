@@ -10,7 +10,8 @@ import pytest
 from farehouse.constraints import ConstraintError, non_negative
 from farehouse.plans.maintenance import compact
 from farehouse.sources.catalog import register_views
-from farehouse.sources.scratch import scratch_folder
+from farehouse.sources.filesystem import Location
+from farehouse.sources.scratch import scratch_folder, scratch_scope
 from farehouse.sources.warehouse import MissingTableError, Warehouse, WriteConflictError
 from farehouse.tables import Table
 from tests.builders import frame
@@ -87,7 +88,7 @@ def test_replacing_days_leaves_other_days_files_in_place(spark, warehouse):
     untouched = {file for file in warehouse.read(BY_DAY).inputFiles() if str(MONDAY) not in file}
     for value in (4, 5):
         with warehouse.transaction() as change:
-            change.replace_days(BY_DAY, frame(spark, [(MONDAY, value)], BY_DAY.columns), [MONDAY])
+            change.replace_partitions(BY_DAY, frame(spark, [(MONDAY, value)], BY_DAY.columns), [MONDAY])
     expected = [(None, 3), (MONDAY, 5), (TUESDAY, 2)]
     assert rows(warehouse.read(BY_DAY)) == expected
     assert untouched < set(warehouse.read(BY_DAY).inputFiles())
@@ -97,7 +98,7 @@ def test_replacing_days_leaves_other_days_files_in_place(spark, warehouse):
 
     compact(warehouse, BY_DAY)
     assert rows(warehouse.read(BY_DAY)) == expected
-    assert len(warehouse.entry(BY_DAY)["folders"]) == 1
+    assert len(warehouse.state(BY_DAY).folders) == 1
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
@@ -106,6 +107,21 @@ def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
     assert first != second and Path(first).parent == Path(shared)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = Location(spark, scratch_folder(spark))
+    with scratch_scope():
+        inside = Location(spark, scratch_folder(spark))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
+def test_a_new_reader_finds_the_latest_manifest(spark, warehouse):
+    for number in range(20):
+        with warehouse.transaction() as change:
+            change.bookmarks["number"] = number
+        assert Warehouse(spark, warehouse.root).bookmark("number") == number
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
