@@ -148,6 +148,42 @@ def match_reversals(bronze: DataFrame, period: Period = DEFAULT_PERIOD) -> DataF
     )
 
 
+def revenue_bridge(bronze: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per pickup date, the steps from the money in Bronze to the marts' revenue, and on to what was really earned.
+
+    `bronze_amount` less `quarantined_amount` and `dropped_amount` is `mart_revenue`. From that go the charges that a
+    refund cancels, as `reversed_revenue`, and all but the dearest remaining charge of each ride, as
+    `duplicate_revenue`. What is left is `net_revenue`. A copy that was refunded is taken off only once.
+    """
+    per_amount = (
+        bronze.withColumn("rejected", rules.is_rejected(period))
+        .withColumnsRenamed(SILVER_NAMES)
+        .groupBy(*RIDE, F.abs("total_amount").alias("amount"))
+        .agg(
+            F.expr("count_if(total_amount < 0) AS refunds"),
+            F.expr("count_if(total_amount > 0 AND rejected) AS rejected_charges"),
+            F.expr("count_if(rejected IS NULL) AS dropped_charges"),
+            F.expr("count_if(NOT rejected) AS charges"),
+        )
+    )
+    parts = {
+        "quarantined_amount": "rejected_charges - refunds",
+        "dropped_amount": "dropped_charges",
+        "mart_revenue": "charges",
+        "reversed_revenue": "least(refunds, charges)",
+    }
+    per_ride = per_amount.groupBy(*RIDE).agg(
+        *(money_sum(f"amount * ({times})").alias(name) for name, times in parts.items()),
+        F.expr("max(if(charges > refunds, amount, 0)) AS net_revenue"),
+    )
+    return per_ride.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+        money_sum("quarantined_amount + dropped_amount + mart_revenue").alias("bronze_amount"),
+        *(money_sum(name).alias(name) for name in parts),
+        money_sum("mart_revenue - reversed_revenue - net_revenue").alias("duplicate_revenue"),
+        money_sum("net_revenue").alias("net_revenue"),
+    )
+
+
 def reconcile_fare_totals(bronze: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per vendor and day, how far billed totals are from the sum of their charges. Silver lacks one of the charges."""
     charges = " + ".join(f"coalesce({name}, 0)" for name in BRONZE_AMOUNTS if name != "total_amount")

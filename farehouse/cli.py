@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import operations
 from farehouse.functions.identifiers import run_id_for
-from farehouse.operators.conform import conform
+from farehouse.operators.bronze import type_trips
 from farehouse.operators.staging import tidy_zone_cells
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans import daily_run, gates, late_data, layers, maintenance, periods, upserts
@@ -26,7 +26,7 @@ from farehouse.sources.files import save, scan_parquet
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import ingest, monitors
 from farehouse.streaming.runner import watch_folder
-from farehouse.tables import BRONZE_TRIPS, CORE_TABLES, LOAD_AUDIT, SILVER_ZONES
+from farehouse.tables import CORE_TABLES, LOAD_AUDIT, SILVER_ZONES
 
 Arguments = argparse.Namespace
 
@@ -160,7 +160,7 @@ def refresh(warehouse: Warehouse, args: Arguments) -> None:
 @_command("--extracts", "--days")
 def reload(warehouse: Warehouse, args: Arguments) -> None:
     """Replace days of Bronze with their reissued extracts."""
-    extracts = conform(scan_parquet(warehouse.spark, args.extracts), BRONZE_TRIPS.columns, keep=["run_date"])
+    extracts = type_trips(scan_parquet(warehouse.spark, args.extracts), keep=["run_date"])
     late_data.reload_days(warehouse, extracts, args.days)
 
 

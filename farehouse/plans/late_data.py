@@ -17,6 +17,7 @@ from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans.layers import marts_from_totals, totals_for
 from farehouse.plans.upserts import upsert
 from farehouse.session import run_together
+from farehouse.sources.batches import by_partition
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import (
@@ -70,7 +71,7 @@ def merge_late_trips(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     with warehouse.transaction() as change:
         offered = _loadable_rows(change, uploads).drop("file_id")
         matched = materialize(match_offered_rows(change.read(BRONZE_TRIPS), offered, probe=BRONZE_TIMES))
-        change.append(BRONZE_TRIPS, matched.where("old_copies = 0"))
+        change.append(BRONZE_TRIPS, by_partition(BRONZE_TRIPS, matched.where("old_copies = 0")))
     return matched
 
 

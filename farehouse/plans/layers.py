@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.constraints import ConstraintError
 from farehouse.functions.identifiers import run_id_for
 from farehouse.operators import marts
+from farehouse.operators.bronze import cluster_by_day, type_trips
 from farehouse.operators.checks import check_unique_key, orphan_keys, run_checks
 from farehouse.operators.conform import conform
 from farehouse.operators.silver import clean_trips, quarantine_rows
@@ -84,10 +85,11 @@ def load_bronze(
     """Load the staged files into the typed Bronze tables, and return the number of trips loaded.
 
     One unloadable trip, or a zone with a null or repeated id or an overlong text, fails the load of both tables.
+    This is the only time that a run shuffles whole trips: Silver inherits Bronze's layout by day.
     """
     with audited(warehouse, "bronze_load", run_id) as attempt:
         change = attempt.change
-        trips = conform(staged_trips(warehouse) if trips is None else trips, BRONZE_TRIPS.columns)
+        trips = type_trips(cluster_by_day(staged_trips(warehouse) if trips is None else trips))
         zones = conform(staged_zones(warehouse) if zones is None else zones, BRONZE_ZONES.columns)
 
         def load(table: Table, rows: DataFrame, append: bool) -> int:
@@ -119,13 +121,11 @@ def build_silver(
     """
     with audited(warehouse, "silver_transform", run_id) as attempt:
         change = attempt.change
-        # Stored Bronze is already laid out by day, so Silver can be written from it without a shuffle.
-        clustered = trips is None
         trips = change.read(BRONZE_TRIPS) if trips is None else trips
         zones = change.read(BRONZE_ZONES) if zones is None else zones
         clean, rejected, _ = run_together(
             warehouse.spark,
-            lambda: change.replace(SILVER_TRIPS, clean_trips(trips, period), clustered),
+            lambda: change.replace(SILVER_TRIPS, clean_trips(trips, period)),
             lambda: change.replace(QUARANTINE, quarantine_rows(trips, period)),
             lambda: change.replace(SILVER_ZONES, zones),
         )

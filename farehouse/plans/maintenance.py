@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from farehouse.operators.checks import Check, check_unique_key, orphan_keys, run_checks, union_all
+from farehouse.sources.batches import by_partition
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import CORE_TABLES, SILVER_ZONES, Table
 
@@ -15,8 +16,7 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a table that many appends have split up as one batch of well-sized files. Ids and stamps stay."""
     with warehouse.transaction() as change:
         if change.batch_count(table) > 1:
-            rows = change.read(table, with_partition=True)
-            change.replace(table.unconstrained(), rows if table.partition_by else rows.hint("rebalance"))
+            change.replace(table.unconstrained(), by_partition(table, change.read(table, with_partition=True)))
 
 
 def verify_integrity(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:

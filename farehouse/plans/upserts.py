@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from farehouse.functions.clock import timestamp_literal
 from farehouse.operators.merge import upsert_by_key
 from farehouse.operators.zone_releases import check_releases, latest_versions, passing_rows
-from farehouse.sources.batches import partitions_of
+from farehouse.sources.batches import by_partition, partitions_of
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import SILVER_ZONES, UPDATED_AT, ZONE_MART, ZONE_TEXTS, Table
@@ -50,8 +50,8 @@ def upsert(change: Transaction, table: Table, updates: DataFrame, columns: Seque
     if table.partition_by:
         updates = materialize(updates)
         touched = partitions_of(table, updates)
-        stored = change.read_partitions(table, touched)
-        change.replace_partitions(table, _merged(change, table, stored, updates, columns), touched)
+        merged = _merged(change, table, change.read_partitions(table, touched), updates, columns)
+        change.replace_partitions(table, by_partition(table, merged), touched)
     else:
         change.replace(table, _merged(change, table, change.read(table), updates, columns))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.audit import fold_attempts
-from farehouse.operators.conform import conform
+from farehouse.operators.bronze import type_trips
 from farehouse.operators.late_files import type_uploads
 from farehouse.operators.silver import clean_trips
 from farehouse.operators.staging import tidy_zone_cells
@@ -15,7 +15,6 @@ from farehouse.plans import layers
 from farehouse.sources.files import save, scan_parquet
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.warehouse import Warehouse
-from farehouse.tables import BRONZE_TRIPS
 
 
 @dataclass(frozen=True)
@@ -32,13 +31,13 @@ class Inputs:
         return scan_parquet(self.spark, self.path(name))
 
     def bronze_trips(self) -> DataFrame:
-        return conform(self.table("raw_trips"), BRONZE_TRIPS.columns)
+        return type_trips(self.table("raw_trips"))
 
     def clean_trips(self) -> DataFrame:
         return clean_trips(self.bronze_trips())
 
     def extracts(self) -> DataFrame:
-        return conform(self.table("daily_trips"), BRONZE_TRIPS.columns, keep=["run_date"])
+        return type_trips(self.table("daily_trips"), keep=["run_date"])
 
     def typed_uploads(self) -> DataFrame:
         return type_uploads(self.table("late_trips"))

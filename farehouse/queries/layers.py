@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import TOTAL, money_sum
-from farehouse.operators.checks import union_all
+from farehouse.operators import checks
 from farehouse.operators.conform import conform
 from farehouse.operators.silver import quarantine_rows
 from farehouse.plans import gates, layers
 from farehouse.plans.auditing import StageError
+from farehouse.plans.maintenance import verify_integrity
 from farehouse.queries.inputs import Inputs
 from farehouse.sources.warehouse import Warehouse
-from farehouse.tables import BRONZE_TRIPS, BRONZE_ZONES, MARTS, QUARANTINE, SILVER_TRIPS, Table
+from farehouse.tables import BRONZE, BRONZE_TRIPS, BRONZE_ZONES, MARTS, QUARANTINE, SILVER_TRIPS, Table
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,12 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(BRONZE_TRIPS)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each stored Bronze table, as a quick look after a load."""
+    warehouse = Inputs(spark, data_dir).bronze_warehouse()
+    return checks.table_row_counts({table.name: warehouse.read(table) for table in BRONZE})
+
+
 def bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze gate's checks: neither table is empty, and every trip has both timestamps."""
     return _gate_results(Inputs(spark, data_dir).bronze_warehouse(), gates.BRONZE_GATE)
@@ -72,7 +79,7 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
             revenue.alias("total_revenue"),
         )
 
-    return union_all(map(control_totals, MARTS))
+    return checks.union_all(map(control_totals, MARTS))
 
 
 def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +87,13 @@ def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gate_results(Inputs(spark, data_dir).gold_warehouse(), gates.GOLD_GATE)
 
 
+def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three layers, then test the eleven stored tables against every constraint and key that they declare."""
+    warehouse = Inputs(spark, data_dir).bronze_warehouse()
+    layers.build_silver_and_gold(warehouse)
+    return verify_integrity(warehouse)
+
+
 def _gate_results(warehouse: Warehouse, gate: gates.Gate) -> DataFrame:
     """Run a gate as an audited stage, and return its checks whether or not they pass."""
     try:

@@ -93,6 +93,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_reversals(Inputs(spark, data_dir).bronze_trips())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how Bronze's money becomes the marts' revenue, and what is left of that after refunds and copies."""
+    return quality.revenue_bridge(Inputs(spark, data_dir).bronze_trips())
+
+
 def fare_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor and day, whether billed totals equal the sum of their charges."""
     return quality.reconcile_fare_totals(Inputs(spark, data_dir).bronze_trips())

@@ -44,17 +44,14 @@ class Batch:
         return read_folders(self.spark, self.home, self.folders, self.table.stored_columns).select(*self.table.columns)
 
 
-def write_batch(table: Table, home: str, rows: DataFrame, first_id: int, stamp: datetime, clustered: bool) -> Batch:
+def write_batch(table: Table, home: str, rows: DataFrame, first_id: int, stamp: datetime) -> Batch:
     """Write rows to a new folder, and raise `ConstraintError` if any breaks a constraint of the table.
 
-    Rows are numbered, counted and checked in the writing tasks, so all of that takes one pass. For a partitioned table
-    they are first shuffled into pieces of even size, so that a busy partition gets many writers and a quiet one gets
-    one file. `clustered` skips that for rows that were read from a table with the same layout.
+    Rows are numbered, counted and checked in the writing tasks, so all of that takes one pass and no shuffle. Each task
+    writes one file per partition that it has rows of, which is few for trips in about their order of arrival. Pass rows
+    that a shuffle has scattered through `by_partition` first.
     """
     rows = _with_partition(table, rows)
-    if table.partition_by and not clustered:
-        rows = rows.hint("rebalance", table.partition_by)
-
     given = rows.columns
     generated = {table.generated_id: surrogate_key(first_id), UPDATED_AT: timestamp_literal(stamp)}
     filled = {name: F.coalesce(name, value) if name in given else value for name, value in generated.items()}
@@ -74,6 +71,12 @@ def write_batch(table: Table, home: str, rows: DataFrame, first_id: int, stamp:
     return Batch(rows.sparkSession, table, home, folder, seen["row_count"], seen["highest_id"] or 0)
 
 
+def by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each partition's rows into pieces of even size, so that a busy one gets many writers."""
+    partition = [table.partition_by] if table.partition_by else []
+    return _with_partition(table, rows).hint("rebalance", *partition)
+
+
 def write_records(spark: SparkSession, table: Table, home: str, records: Sequence[Mapping]) -> Batch:
     """Write a job's few bookkeeping rows to a new folder.
 

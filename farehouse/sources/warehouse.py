@@ -173,8 +173,8 @@ class Transaction:
         for table in tables:
             self.tables[table.name] = TableState(dict(table.columns), [], self.next_id(table))
 
-    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> Batch:
-        return self._write(table, [], rows, clustered)
+    def replace(self, table: Table, rows: DataFrame) -> Batch:
+        return self._write(table, [], rows)
 
     def append(self, table: Table, rows: DataFrame) -> Batch:
         return self._write(table, self._folders(table), rows)
@@ -195,9 +195,9 @@ class Transaction:
         kept = [folder for folder in self._folders(table) if not instead_of or folder != instead_of.folder]
         return self._add(kept, write_records(self.spark, table, self.warehouse.home(table), records))
 
-    def _write(self, table: Table, kept: Sequence[str], rows: DataFrame, clustered: bool = False) -> Batch:
+    def _write(self, table: Table, kept: Sequence[str], rows: DataFrame) -> Batch:
         home = self.warehouse.home(table)
-        return self._add(kept, write_batch(table, home, rows, self.next_id(table), self.stamp, clustered))
+        return self._add(kept, write_batch(table, home, rows, self.next_id(table), self.stamp))
 
     def _add(self, kept: Sequence[str], batch: Batch) -> Batch:
         next_id = max(self.next_id(batch.table), batch.highest_id + 1)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators import rules
-from farehouse.operators.conform import LOADABLE, conform, try_conform
+from farehouse.operators.bronze import type_trips
+from farehouse.operators.conform import LOADABLE, try_conform
 from farehouse.operators.merge import match_offered_rows
 from farehouse.operators.silver import quarantine_rows
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.session import run_together
-from farehouse.sources.batches import partitions_of
+from farehouse.sources.batches import by_partition, partitions_of
 from farehouse.sources.feeds import UPLOAD_FILE
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.streaming import runner
@@ -41,7 +42,7 @@ def ingest_bronze(warehouse: Warehouse, raw_trips: DataFrame, every: str | None
         return change.append(BRONZE_TRIPS, batch).row_count
 
     warehouse.create(BRONZE_TRIPS)
-    trips = conform(raw_trips, BRONZE_TRIPS.columns)
+    trips = type_trips(raw_trips)
     return runner.start(warehouse, "bronze_ingest", trips, append, every=every, audit_as="bronze_load")
 
 
@@ -53,9 +54,10 @@ def deduplicate_trips(warehouse: Warehouse, raw_trips: DataFrame, every: str | N
     """
 
     def append_new(change: Transaction, batch: DataFrame) -> None:
-        trips = conform(batch, BRONZE_TRIPS.columns)
+        trips = type_trips(batch)
         held = change.read_partitions(DISTINCT_TRIPS, partitions_of(DISTINCT_TRIPS, trips))
-        change.append(DISTINCT_TRIPS, match_offered_rows(held, trips, probe=BRONZE_TIMES).where("old_copies = 0"))
+        new = match_offered_rows(held, trips, probe=BRONZE_TIMES).where("old_copies = 0")
+        change.append(DISTINCT_TRIPS, by_partition(DISTINCT_TRIPS, new))
 
     warehouse.create(DISTINCT_TRIPS)
     return runner.start(warehouse, "deduplicate", raw_trips, append_new, every=every)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.functions.money import TOTAL, money_sum
 from farehouse.operators import rules
 from farehouse.operators.audit import PAIR_COLUMNS, half_pairs, merge_pairs
-from farehouse.operators.conform import conform
+from farehouse.operators.bronze import type_trips
 from farehouse.operators.joins import with_borough
 from farehouse.operators.marts import daily_summary
 from farehouse.operators.silver import clean_trips
@@ -24,7 +24,7 @@ from farehouse.plans.upserts import upsert
 from farehouse.sources.batches import partitions_of
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.streaming import runner
-from farehouse.tables import BRONZE_TRIPS, DAILY_MART, ROUTE_TOTALS, Table
+from farehouse.tables import DAILY_MART, ROUTE_TOTALS, Table
 
 ZONE_DEMAND_WINDOWS = Table(
     "stream.zone_demand_windows",
@@ -82,7 +82,7 @@ def maintain_daily_summary(
     """
 
     def update(change: Transaction, batch: DataFrame) -> None:
-        added = add_to_totals(change, ROUTE_TOTALS, clean_trips(conform(batch, BRONZE_TRIPS.columns), period))
+        added = add_to_totals(change, ROUTE_TOTALS, clean_trips(type_trips(batch), period))
         days = daily_summary(change.read(ROUTE_TOTALS))
         upsert(change, DAILY_MART, only_touched(days, DAILY_MART, added, ["pickup_date"]))
 
@@ -99,7 +99,7 @@ def track_zone_demand(
 ) -> StreamingQuery:
     """Keep each zone's pickups and revenue over the last hour, for every quarter of an hour of the period."""
     windows = (
-        clean_trips(conform(raw_trips, BRONZE_TRIPS.columns), period)
+        clean_trips(type_trips(raw_trips), period)
         .groupBy(F.window("pickup_datetime", "60 minutes", "15 minutes"), "pulocation_id")
         .agg(F.count("*").alias("total_trips"), money_sum("total_amount").alias("total_revenue"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
@@ -117,7 +117,7 @@ def watch_vendor_quality(
 ) -> StreamingQuery:
     """Count each vendor's rejected trips per six hours, and alert where they reach both thresholds."""
     windows = (
-        conform(raw_trips, BRONZE_TRIPS.columns)
+        type_trips(raw_trips)
         .withColumn("severity", rules.issue_severity(period))
         .groupBy(F.window("tpep_pickup_datetime", "6 hours"), "vendor_id")
         .agg(

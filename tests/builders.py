@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.rows import ddl
-from farehouse.operators.conform import conform
+from farehouse.operators.bronze import type_trips
 from farehouse.operators.silver import clean_trips
 from farehouse.sources.feeds import TRIP_FILE
-from farehouse.tables import BRONZE_TRIPS, BRONZE_ZONES
+from farehouse.tables import BRONZE_ZONES
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -89,7 +89,7 @@ def write(path: Path, records: Iterable[Mapping | tuple], columns: Mapping[str,
 
 
 def bronze(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
-    return conform(frame(spark, trips), BRONZE_TRIPS.columns)
+    return type_trips(frame(spark, trips))
 
 
 def clean(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:

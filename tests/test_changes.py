@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from farehouse.operators.conform import conform
+from farehouse.operators.bronze import type_trips
 from farehouse.operators.merge import match_offered_rows, upsert_by_key
 from farehouse.operators.staging import tidy_zone_cells
 from farehouse.period import Period
@@ -86,7 +86,7 @@ def test_merging_late_trips_again_inserts_nothing(spark, warehouse):
 
 def test_reloading_days(spark, warehouse):
     def reload(trips, days=None):
-        extracts = conform(frame(spark, trips, COLUMNS["daily_trips"]), BRONZE_TRIPS.columns, keep=["run_date"])
+        extracts = type_trips(frame(spark, trips, COLUMNS["daily_trips"]), keep=["run_date"])
         late_data.reload_days(warehouse, extracts, days)
 
     warehouse.replace(BRONZE_TRIPS, bronze(spark, SMALL_MONTH))

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from farehouse.operators import marts
 from farehouse.operators.silver import quarantine_rows
+from farehouse.plans import layers
 from farehouse.queries import audit, quality, reports
 from farehouse.queries.directory import all_queries
 from farehouse.queries.inputs import Inputs
-from farehouse.sources.scratch import materialize
 from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
+from tests.builders import frame, trip, zones
 from tests.comparing import session_setting
 
 REPORTS = {
@@ -66,10 +67,9 @@ def test_a_filter_on_the_pickup_date_prunes_silvers_partitions(inputs):
     assert re.search(r"PartitionFilters: \[[^]]*= 2026-01-05", _plan(one_day))
 
 
-def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, inputs, warehouse):
-    busy = "if(hash(tpep_dropoff_datetime) % 2 = 0, DATE '2026-01-05', to_date(tpep_pickup_datetime)) AS load_date"
-    trips = materialize(inputs.bronze_trips().repartition(8)).selectExpr("*", busy)
-    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "48k"):
-        warehouse.replace(BRONZE_TRIPS, trips)
+def test_a_day_of_copies_is_loaded_by_several_tasks_and_a_quiet_day_by_one(spark, warehouse):
+    trips = frame(spark, [trip("2026-01-05 08:00")] * 4000 + [trip("2026-01-20 08:00")] * 10)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        layers.load_bronze(warehouse, trips=trips, zones=zones(spark))
     days = [re.search("load_date=([^/]*)", file)[1] for file in warehouse.read(BRONZE_TRIPS).inputFiles()]
-    assert days.count("2026-01-05") > 1 and days.count("2026-01-20") == 1
+    assert days.count("2026-01-05") >= 6 and days.count("2026-01-20") == 1
