@@ -121,7 +121,7 @@ def validate(warehouse: Warehouse, args: Arguments) -> None:
 
 @_command()
 def report(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Compute the key business metrics from the marts."""
+    """Rebuild the dashboard tables from the marts, and show the key metrics."""
     return publish_business_report(warehouse).orderBy("metric", "place")
 
 
@@ -134,7 +134,7 @@ def status(warehouse: Warehouse, args: Arguments) -> DataFrame:
 @_command("statement")
 def sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Query the warehouse with Spark SQL."""
-    register_views(warehouse)
+    register_views(warehouse, [name for name in warehouse.stored_tables() if name in args.statement.lower()])
     return warehouse.spark.sql(args.statement)
 
 

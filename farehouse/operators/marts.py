@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.money import exact_ratio, money_sum, percentage
 from farehouse.operators.joins import join_either_key
-from farehouse.operators.totals import ROUTE, totals
+from farehouse.operators.totals import MEASURES, ROUTE, totals
+from farehouse.tables import DAILY_MART, HOURLY_MART, PAYMENT_MART, ROUTE_MART, ZONE_MART, Table
 
 MIN_ROUTE_TRIPS = 10
 
@@ -104,3 +105,27 @@ def route_summary(source: DataFrame, min_trips: int = MIN_ROUTE_TRIPS, by: Seque
             exact_ratio("minutes", "trips").alias("avg_duration"),
         )
     )
+
+
+def totals_for(table: Table, source: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of one of the two totals tables, from clean trips or finer totals."""
+    keys = [name for name in table.columns if name not in MEASURES]
+    return totals(source, *by, *keys).select(*by, *table.columns)
+
+
+def marts_from_totals(
+    route_totals: DataFrame, hour_totals: DataFrame, zones: DataFrame, by: Sequence[str] = ()
+) -> dict[Table, DataFrame]:
+    """The rows of each mart, from those of the two totals tables."""
+    return {
+        DAILY_MART: daily_summary(route_totals, by=by),
+        HOURLY_MART: hourly_summary(hour_totals, by=by),
+        ZONE_MART: zone_summary(route_totals, zones, by=by),
+        PAYMENT_MART: payment_summary(hour_totals, by=by),
+        ROUTE_MART: route_summary(route_totals, by=by),
+    }
+
+
+def only_touched(mart: DataFrame, table: Table, added: DataFrame, added_keys: Sequence[str]) -> DataFrame:
+    """The mart's rows whose key occurs in the `added_keys` columns of the added totals."""
+    return mart.join(added.select(*added_keys).toDF(*table.key).distinct(), list(table.key), "left_semi")

@@ -10,11 +10,15 @@ from dataclasses import dataclass
 from farehouse.functions.clock import utc_now
 from farehouse.functions.identifiers import run_id_for
 from farehouse.operators.audit import DEFAULT_MESSAGE, MAX_ERROR_LENGTH, STAGES
+from farehouse.plans.maintenance import compact
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import FAILED, LOAD_AUDIT, STARTED, SUCCESS
 
 log = logging.getLogger(__name__)
 
+# Every attempt adds a file to the audit table. This many are merged into one.
+MAX_AUDIT_BATCHES = 32
+
 
 class StageError(RuntimeError):
     """A stage failed. Its tables are as they were, and the audit table has the error."""
@@ -41,6 +45,7 @@ def audited(warehouse: Warehouse, stage: str, run_id: str | None = None) -> Iter
     The STARTED row is published first, so it outlives a crash. SUCCESS is published in the same transaction as the
     stage's tables, so the two cannot disagree. Any error becomes a FAILED row and is raised again as `StageError`.
     """
+    compact(warehouse, LOAD_AUDIT, MAX_AUDIT_BATCHES)
     with warehouse.transaction() as change:
         row = {
             "audit_id": change.next_id(LOAD_AUDIT),

@@ -1,31 +1,36 @@
-"""The report that ends a run: views for dashboards, and the key metrics in a table and in the log."""
+"""The report that ends a run: tables for dashboards to read, and the key metrics in the log."""
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from farehouse.analytics.business import dashboard_views, key_metrics
 from farehouse.functions.money import TOTAL
+from farehouse.session import run_together
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import MARTS, UPDATED_AT, Table
 
 log = logging.getLogger(__name__)
 
-BUSINESS_METRICS = Table(
-    "gold.business_metrics",
+KEY_METRICS = Table(
+    "report.key_metrics",
     {"metric": "string", "place": "int", "subject": "string", "value": TOTAL, UPDATED_AT: "timestamp_ntz"},
     key=("metric", "place"),
 )
 
 
 def publish_business_report(warehouse: Warehouse, top: int = 5) -> DataFrame:
-    """Register the dashboard views in the session, then store, log and return the key metrics."""
-    views = dashboard_views({mart: warehouse.read(mart) for mart in MARTS})
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    metrics = warehouse.replace(BUSINESS_METRICS, key_metrics(views, top))
+    """Store the dashboard views and the key metrics together under `report`, and log and return the metrics."""
+    with warehouse.transaction() as change:
+        views = dashboard_views({mart: change.read(mart) for mart in MARTS})
+        contents = {Table(f"report.{name}", dict(view.dtypes)): view for name, view in views.items()}
+        contents[KEY_METRICS] = key_metrics(views, top)
+        run_together(warehouse.spark, *(partial(change.replace, table, rows) for table, rows in contents.items()))
+
+    metrics = warehouse.read(KEY_METRICS).drop(UPDATED_AT)
     for row in sorted(metrics.collect(), key=lambda row: (row.subject is not None, row.metric, row.place)):
         entry = "" if row.subject is None else f" {row.place}. {row.subject}"
         log.info("%s%s: %s", row.metric, entry, row.value)

@@ -18,7 +18,8 @@ from farehouse.operators.checks import (
     run_checks,
 )
 from farehouse.operators.marts import MIN_ROUTE_TRIPS
-from farehouse.plans.auditing import audited
+from farehouse.plans.auditing import MAX_AUDIT_BATCHES, audited
+from farehouse.plans.maintenance import compact
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import (
     BRONZE_TIMES,
@@ -67,6 +68,7 @@ class Gate:
 
     def enforce(self, warehouse: Warehouse, run_id: str | None = None) -> None:
         """Run the checks and store their results, then fail the stage on the first one that did not pass."""
+        compact(warehouse, GATE_RESULTS, MAX_AUDIT_BATCHES)
         with audited(warehouse, self.stage, run_id) as attempt:
             results = sorted(self.report(warehouse).collect(), key=lambda result: result.check_no)
             with warehouse.transaction() as change:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators import late_files
+from farehouse.operators.marts import marts_from_totals, only_touched, totals_for
 from farehouse.operators.merge import match_offered_rows
 from farehouse.operators.totals import ROUTE
 from farehouse.period import DEFAULT_PERIOD, Period
-from farehouse.plans.layers import marts_from_totals, totals_for
 from farehouse.plans.upserts import upsert
 from farehouse.session import run_together
 from farehouse.sources.batches import by_partition
@@ -101,11 +101,6 @@ def add_to_totals(change: Transaction, table: Table, trips: DataFrame) -> DataFr
     return added
 
 
-def only_touched(mart: DataFrame, table: Table, added: DataFrame, added_keys: Sequence[str]) -> DataFrame:
-    """The mart's rows whose key occurs in the `added_keys` columns of the added totals."""
-    return mart.join(added.select(*added_keys).toDF(*table.key).distinct(), list(table.key), "left_semi")
-
-
 def refresh_with_late_files(
     warehouse: Warehouse, uploads: DataFrame, register: DataFrame, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

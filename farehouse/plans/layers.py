@@ -5,7 +5,6 @@ A job reads the stored layer below its own, unless it is handed those rows as Da
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 
 from farehouse.constraints import ConstraintError
 from farehouse.functions.identifiers import run_id_for
-from farehouse.operators import marts
 from farehouse.operators.bronze import cluster_by_day, type_trips
 from farehouse.operators.checks import check_unique_key, orphan_keys, run_checks
 from farehouse.operators.conform import conform
+from farehouse.operators.marts import marts_from_totals, totals_for
 from farehouse.operators.silver import clean_trips, quarantine_rows
 from farehouse.operators.staging import tidy_trips, tidy_zones
-from farehouse.operators.totals import MEASURES, totals
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans.auditing import audited
 from farehouse.session import run_together
@@ -29,20 +27,15 @@ from farehouse.tables import (
     BRONZE_TRIPS,
     BRONZE_ZONES,
     CORE_TABLES,
-    DAILY_MART,
     HOUR_TOTALS,
-    HOURLY_MART,
     MARTS,
-    PAYMENT_MART,
     QUARANTINE,
-    ROUTE_MART,
     ROUTE_TOTALS,
     SILVER,
     SILVER_FILES,
     SILVER_TRIPS,
     SILVER_ZONES,
     TOTALS,
-    ZONE_MART,
     Table,
 )
 
@@ -52,10 +45,12 @@ STAGED_ZONES = "zones.csv"
 
 def stage_inputs(warehouse: Warehouse, trips_file: str | None = None, zones_file: str | None = None) -> None:
     """Tidy the raw trips (Parquet) and the zone lookup (CSV), whichever are given, into the staging area."""
-    if zones_file:
-        warehouse.stage(tidy_zones(scan_csv(warehouse.spark, zones_file)), STAGED_ZONES)
+    spark, jobs = warehouse.spark, []
     if trips_file:
-        warehouse.stage(tidy_trips(scan_parquet(warehouse.spark, trips_file)), STAGED_TRIPS)
+        jobs.append(lambda: warehouse.stage(tidy_trips(scan_parquet(spark, trips_file)), STAGED_TRIPS))
+    if zones_file:
+        jobs.append(lambda: warehouse.stage(tidy_zones(scan_csv(spark, zones_file)), STAGED_ZONES))
+    run_together(spark, *jobs)
 
 
 def staged_trips(warehouse: Warehouse) -> DataFrame:
@@ -136,24 +131,6 @@ def build_silver(
     return attempt.rows_affected
 
 
-def totals_for(table: Table, source: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of one of the two totals tables, from clean trips or finer totals."""
-    keys = [name for name in table.columns if name not in MEASURES]
-    return totals(source, *by, *keys).select(*by, *table.columns)
-
-
-def marts_from_totals(
-    route_totals: DataFrame, hour_totals: DataFrame, zones: DataFrame, by: Sequence[str] = ()
-) -> dict[Table, DataFrame]:
-    return {
-        DAILY_MART: marts.daily_summary(route_totals, by=by),
-        HOURLY_MART: marts.hourly_summary(hour_totals, by=by),
-        ZONE_MART: marts.zone_summary(route_totals, zones, by=by),
-        PAYMENT_MART: marts.payment_summary(hour_totals, by=by),
-        ROUTE_MART: marts.route_summary(route_totals, by=by),
-    }
-
-
 def build_gold(warehouse: Warehouse, run_id: str | None = None) -> int:
     """Rebuild the five marts from stored Silver, all or none, and return their number of rows.
 

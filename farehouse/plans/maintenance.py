@@ -12,10 +12,10 @@ from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import CORE_TABLES, SILVER_ZONES, Table
 
 
-def compact(warehouse: Warehouse, table: Table) -> None:
+def compact(warehouse: Warehouse, table: Table, min_batches: int = 2) -> None:
     """Rewrite a table that many appends have split up as one batch of well-sized files. Ids and stamps stay."""
     with warehouse.transaction() as change:
-        if change.batch_count(table) > 1:
+        if change.batch_count(table) >= min_batches:
             change.replace(table.unconstrained(), by_partition(table, change.read(table, with_partition=True)))
 
 

@@ -32,14 +32,14 @@ _WINTER_MONTHS = (Period.month(2025, 12), Period.month(2026, 1), Period.month(20
 def append_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the late files to Bronze, each whole or not at all; the appended rows."""
     inputs = Inputs(spark, data_dir)
-    return late_data.append_late_files(inputs.bronze_warehouse(), inputs.table("late_trips"))
+    return late_data.append_late_files(inputs.trips_warehouse(), inputs.table("late_trips"))
 
 
 def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to Bronze only the late trips that it does not hold yet; what became of the offered rows, by pickup date."""
     inputs = Inputs(spark, data_dir)
     return (
-        late_data.merge_late_trips(inputs.bronze_warehouse(), inputs.table("late_trips"))
+        late_data.merge_late_trips(inputs.trips_warehouse(), inputs.table("late_trips"))
         .groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
         .agg(
             F.expr("sum(new_copies) AS offered_rows"),
@@ -54,7 +54,7 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace single days of Bronze with their reissued extracts; what each stored day holds afterwards."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.bronze_warehouse()
+    warehouse = inputs.trips_warehouse()
     days = late_data.reload_days(warehouse, inputs.extracts())
     return (
         warehouse.read(BRONZE_TRIPS, with_partition=True)
@@ -77,7 +77,7 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lookup's sound releases into the stored zones; each zone with the release that last wrote it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.replace(SILVER_ZONES, inputs.zones())
+    warehouse.replace(SILVER_ZONES.unconstrained(), inputs.zones())
     written = upserts.apply_zone_releases(warehouse, inputs.zone_releases())
     zones = warehouse.read(SILVER_ZONES).drop(UPDATED_AT)
     return zones.join(written.select("location_id", "release_date"), "location_id", "left")

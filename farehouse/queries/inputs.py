@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.audit import fold_attempts
-from farehouse.operators.bronze import type_trips
+from farehouse.operators.bronze import cluster_by_day, type_trips
 from farehouse.operators.late_files import type_uploads
 from farehouse.operators.silver import clean_trips
 from farehouse.operators.staging import tidy_zone_cells
@@ -15,6 +15,7 @@ from farehouse.plans import layers
 from farehouse.sources.files import save, scan_parquet
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.warehouse import Warehouse
+from farehouse.tables import BRONZE_TRIPS
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,13 @@ class Inputs:
         save(self.table("raw_zones"), path)
         return path
 
+    def trips_warehouse(self) -> Warehouse:
+        """A temporary warehouse with nothing but the Bronze trips."""
+        warehouse = Warehouse.temporary(self.spark)
+        with warehouse.transaction() as change:
+            change.replace(BRONZE_TRIPS, type_trips(cluster_by_day(self.table("raw_trips"))))
+        return warehouse
+
     def bronze_warehouse(self) -> Warehouse:
         """A temporary warehouse with the raw trips and the zones in Bronze."""
         warehouse = Warehouse.temporary(self.spark)

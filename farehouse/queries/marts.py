@@ -42,5 +42,5 @@ def route_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Gold, register the dashboard views, and log and return the headline figures and top-five rankings."""
+    """Build Gold, store the dashboard views, and log and return the headline figures and top-five rankings."""
     return publish_business_report(Inputs(spark, data_dir).gold_warehouse())

@@ -32,7 +32,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the source file's rows against stored Bronze's, each of them clean, quarantined or dropped."""
     inputs = Inputs(spark, data_dir)
     source = bind_by_position(inputs.table("raw_trips"), list(BRONZE_TRIPS.columns))
-    return quality.reconcile_row_counts(source, inputs.bronze_warehouse().read(BRONZE_TRIPS))
+    return quality.reconcile_row_counts(source, inputs.trips_warehouse().read(BRONZE_TRIPS))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ T = TypeVar("T")
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A run or a stream's batch generates more classes than the default of 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No join in this library carries a broadcast hint. Adaptive execution picks broadcasts by measured size and
     # splits the hot keys of the joins that it has to shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -46,6 +48,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     Waits for all of them, then returns their results in order or raises the first one's error.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -103,14 +103,10 @@ def select_no_rows(columns: Mapping[str, str]) -> str:
     return f"SELECT {nulls} WHERE false"
 
 
-def partition_name(table: Table) -> str:
-    """SQL for a row's partition value as it stands in the folder name."""
-    return f"coalesce(string({table.partition_by}), '{_NULL_PARTITION}')"
-
-
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The names of the table's partitions that the rows belong in."""
-    return [name for (name,) in _with_partition(table, rows).selectExpr(partition_name(table)).distinct().collect()]
+    """The table's partitions that the rows belong in, as their values stand in folder names."""
+    values = _with_partition(table, rows).selectExpr(f"coalesce(string({table.partition_by}), '{_NULL_PARTITION}')")
+    return [value for (value,) in values.distinct().collect()]
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:

@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from farehouse.functions.rows import quoted
 from farehouse.sources.batches import select_no_rows
 from farehouse.sources.warehouse import Warehouse
-from farehouse.tables import CORE_TABLES, Table
 
 
-def register_views(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES) -> None:
-    """Create a view such as `gold.daily_trip_summary` in the session's catalog for each of the tables that exists.
+def register_views(warehouse: Warehouse, names: Iterable[str] | None = None) -> None:
+    """Create a view such as `gold.daily_trip_summary` in the session's catalog for the named tables, by default all.
 
     A view shows the table as it is now. Register again after a run to move the views on.
     """
-    for table in tables:
-        state = warehouse.state(table)
-        if state is None:
-            continue
-        layer = table.name.split(".")[0]
-        # A schema's folder is deleted when the schema is dropped, so it must not be the one that holds the data.
-        home = warehouse.path("_catalog", layer).replace("'", "\\'")
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{home}'")
-        selects = [_select_folder(warehouse, table, state.columns, folder) for folder in state.folders]
-        body = " UNION ALL ".join([select_no_rows(state.columns), *selects])
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {body}")
-
-
-def _select_folder(warehouse: Warehouse, table: Table, columns: Iterable[str], folder: str) -> str:
-    """A folder is a whole batch, or one day of a batch. The files of a day do not hold its date."""
-    day = folder.partition(f"/{table.partition_by}=")[2]
-    values = (f"try_cast('{day}' AS date)" if day and name == table.partition_by else quoted(name) for name in columns)
-    return f"SELECT {', '.join(values)} FROM parquet.{quoted(f'{warehouse.home(table)}/{folder}')}"
+    stored = warehouse.stored_tables()
+    for name in stored if names is None else names:
+        layer, table = name.split(".")
+        state, home = stored[name], warehouse.path(layer, table)
+        # Spark deletes a schema's folder when the schema is dropped, so it must not be the one that holds the data.
+        schema_folder = warehouse.path("_catalog", layer).replace("'", "\\'")
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{schema_folder}'")
+        selects = [select_no_rows(state.columns), *(_select(state.columns, home, folder) for folder in state.folders)]
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+
+
+def _select(columns: Mapping[str, str], home: str, folder: str) -> str:
+    """A folder is a whole batch or one partition of a batch. The files of a partition do not hold its value."""
+    partition, _, value = folder.partition("/")[2].partition("=")
+    cells = (f"try_cast('{value}' AS {kind})" if name == partition else quoted(name) for name, kind in columns.items())
+    return f"SELECT {', '.join(cells)} FROM parquet.{quoted(f'{home}/{folder}')}"

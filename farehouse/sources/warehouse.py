@@ -14,16 +14,16 @@ what a retention policy may remove. A warehouse takes one writing job at a time
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farehouse.functions.clock import utc_now
-from farehouse.sources.batches import Batch, partition_name, read_folders, write_batch, write_records
+from farehouse.sources.batches import Batch, read_folders, write_batch, write_records
 from farehouse.sources.files import save
 from farehouse.sources.filesystem import Location
 from farehouse.sources.manifests import Manifest, ManifestFolder, TableState
@@ -48,6 +48,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = ManifestFolder(Location(spark, self.path("_manifests")))
+        self._publishing = threading.Lock()
         self._last_scan: dict[str, tuple[TableState, DataFrame]] = {}
 
     @classmethod
@@ -61,8 +62,11 @@ class Warehouse:
     def home(self, table: Table) -> str:
         return self.path(*table.name.split("."))
 
+    def stored_tables(self) -> Mapping[str, TableState]:
+        return self._manifests.latest().tables
+
     def state(self, table: Table) -> TableState | None:
-        return self._manifests.latest().tables.get(table.name)
+        return self.stored_tables().get(table.name)
 
     def bookmark(self, name: str) -> Any:
         """A value that a transaction published along with its tables, or None."""
@@ -92,12 +96,13 @@ class Warehouse:
             self.publish(change)
 
     def publish(self, change: Transaction) -> None:
-        latest = self._manifests.latest()
-        for name in change.tables:
-            if latest.tables.get(name) != change.started_from[name]:
-                raise WriteConflictError(f"{name} was changed by another job")
-        tables, bookmarks = {**latest.tables, **change.tables}, {**latest.bookmarks, **change.bookmarks}
-        self._manifests.add(Manifest(latest.version + 1, tables, bookmarks))
+        with self._publishing:
+            latest = self._manifests.latest()
+            for name in change.tables:
+                if latest.tables.get(name) != change.started_from[name]:
+                    raise WriteConflictError(f"{name} was changed by another job")
+            tables, bookmarks = {**latest.tables, **change.tables}, {**latest.bookmarks, **change.bookmarks}
+            self._manifests.add(Manifest(latest.version + 1, tables, bookmarks))
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are missing, without rows."""
@@ -159,8 +164,10 @@ class Transaction:
         return self.warehouse.scan(table, self.state(table), with_partition)
 
     def read_partitions(self, table: Table, partitions: Sequence[str]) -> DataFrame:
-        rows = self.read(table, with_partition=True)
-        return rows.where(F.expr(partition_name(table)).isin(list(partitions))).select(*table.columns)
+        """Some partitions of the table. The files of the others are not even listed."""
+        folders, _ = self._split(table, partitions)
+        rows = read_folders(self.spark, self.warehouse.home(table), folders, table.stored_columns)
+        return rows.select(*table.columns)
 
     def next_id(self, table: Table) -> int:
         state = self.state(table)
@@ -181,13 +188,7 @@ class Transaction:
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable) -> Batch:
         """Drop the given partitions and add the rows. The files of other partitions are neither read nor rewritten."""
-        dropped = {f"{table.partition_by}={value}" for value in partitions}
-        kept = []
-        for folder in self._folders(table):
-            batch, _, only = folder.partition("/")
-            held = [only] if only else Location(self.spark, f"{self.warehouse.home(table)}/{batch}").names("*=*")
-            remaining = [f"{batch}/{name}" for name in held if name not in dropped]
-            kept += [folder] if len(remaining) == len(held) else remaining
+        _, kept = self._split(table, partitions)
         return self._write(table, kept, rows)
 
     def append_records(self, table: Table, records: Sequence[Mapping], instead_of: Batch | None = None) -> Batch:
@@ -204,6 +205,17 @@ class Transaction:
         self.tables[batch.table.name] = TableState(dict(batch.table.columns), [*kept, *batch.folders], next_id)
         return batch
 
+    def _split(self, table: Table, partitions: Iterable) -> tuple[list[str], list[str]]:
+        """The table's folders inside and outside the partitions. A batch with both kinds is taken apart."""
+        wanted = {f"{table.partition_by}={value}" for value in partitions}
+        inside, outside = [], []
+        for folder in self._folders(table):
+            batch, _, only = folder.partition("/")
+            held = {only} if only else set(Location(self.spark, f"{self.warehouse.home(table)}/{batch}").names("*=*"))
+            for side, names in ((inside, held & wanted), (outside, held - wanted)):
+                side += [folder] if names == held else [f"{batch}/{name}" for name in sorted(names)]
+        return inside, outside
+
     def _folders(self, table: Table) -> Sequence[str]:
         """The folders to keep beside a new batch, which must have the same columns."""
         state = self.state(table)

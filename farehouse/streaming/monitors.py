@@ -16,10 +16,10 @@ from farehouse.operators import rules
 from farehouse.operators.audit import PAIR_COLUMNS, half_pairs, merge_pairs
 from farehouse.operators.bronze import type_trips
 from farehouse.operators.joins import with_borough
-from farehouse.operators.marts import daily_summary
+from farehouse.operators.marts import daily_summary, only_touched
 from farehouse.operators.silver import clean_trips
 from farehouse.period import DEFAULT_PERIOD, Period
-from farehouse.plans.late_data import add_to_totals, only_touched
+from farehouse.plans.late_data import add_to_totals
 from farehouse.plans.upserts import upsert
 from farehouse.sources.batches import partitions_of
 from farehouse.sources.warehouse import Transaction, Warehouse

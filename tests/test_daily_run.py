@@ -7,7 +7,7 @@ import pytest
 from farehouse.functions.identifiers import run_id_column, run_id_for
 from farehouse.operators.audit import STAGES
 from farehouse.period import Period
-from farehouse.plans import layers
+from farehouse.plans import auditing, layers
 from farehouse.plans.auditing import StageError, audited
 from farehouse.plans.daily_run import finished_stages, run_daily
 from farehouse.sources.warehouse import Warehouse
@@ -88,6 +88,15 @@ def test_a_restart_starts_over_once_another_run_has_replaced_a_layer(warehouse):
     assert finished_stages(warehouse, "ours") == ()
 
 
+def test_the_audit_tables_files_are_merged_as_it_grows(warehouse, monkeypatch):
+    monkeypatch.setattr(auditing, "MAX_AUDIT_BATCHES", 3)
+    for _ in range(7):
+        with audited(warehouse, "gold_build"):
+            pass
+    assert rows(warehouse.read(LOAD_AUDIT), "audit_id", "status") == [(number, "SUCCESS") for number in range(1, 8)]
+    assert len(warehouse.read(LOAD_AUDIT).inputFiles()) <= 3
+
+
 def test_a_failure_keeps_the_first_thousand_characters_of_its_error(warehouse):
     with pytest.raises(StageError), audited(warehouse, "gold_build"):
         raise ValueError("🚕" * 1500)

@@ -8,6 +8,7 @@ from farehouse.operators import marts
 from farehouse.operators.joins import join_either_key
 from farehouse.plans import layers
 from farehouse.plans.business_report import publish_business_report
+from farehouse.sources.catalog import register_views
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import DAILY_MART, HOURLY_MART, MARTS, PAYMENT_MART, ROUTE_MART, SILVER, ZONE_MART
 from tests.builders import SMALL_MONTH, bronze, clean, frame, trip, zones
@@ -72,7 +73,8 @@ def test_business_report(spark, built, caplog):
     } <= set(report)
     assert not any(", 3, " in line for line in report)
     assert "total_revenue: 357.00" in caplog.text
-    assert texts(spark.table("daily_performance"), "day_name", "revenue_per_trip")[0] == "Monday, 13.00"
+    register_views(built, ["report.daily_performance"])
+    assert texts(spark.table("report.daily_performance"), "day_name", "revenue_per_trip")[0] == "Monday, 13.00"
 
 
 def test_a_mean_is_rounded_only_once(spark):

@@ -9,6 +9,7 @@ import pytest
 
 from farehouse.constraints import ConstraintError, non_negative
 from farehouse.plans.maintenance import compact
+from farehouse.sources.batches import partitions_of
 from farehouse.sources.catalog import register_views
 from farehouse.sources.filesystem import Location
 from farehouse.sources.scratch import scratch_folder, scratch_scope
@@ -92,8 +93,10 @@ def test_replacing_days_leaves_other_days_files_in_place(spark, warehouse):
     expected = [(None, 3), (MONDAY, 5), (TUESDAY, 2)]
     assert rows(warehouse.read(BY_DAY)) == expected
     assert untouched < set(warehouse.read(BY_DAY).inputFiles())
+    touched = partitions_of(BY_DAY, frame(spark, [(None, 0), (MONDAY, 0)], BY_DAY.columns))
+    assert rows(change.read_partitions(BY_DAY, touched)) == expected[:2]
 
-    register_views(warehouse, [BY_DAY, PLAIN])
+    register_views(warehouse)
     assert rows(spark.table("test.by_day")) == expected
 
     compact(warehouse, BY_DAY)
