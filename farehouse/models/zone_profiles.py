@@ -35,7 +35,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 6, se
     Several starts run side by side until no zone moves, and the tightest result wins. There are fewer clusters only if
     there are fewer distinct profiles. Clusters are numbered from 1 in the order of their smallest zone id.
     """
-    profiles = materialize(profiles)
+    profiles = materialize(profiles.sortWithinPartitions("pulocation_id"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:

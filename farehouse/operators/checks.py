@@ -117,8 +117,8 @@ def orphan_keys(
 ) -> DataFrame:
     """The non-null values of the child's `columns` that are no `key` of the parent.
 
-    One row per `column_name`, value and `per` columns, with its number of `violations`. Values are counted before they
-    are looked up, so a popular one costs the join nothing.
+    One row per `column_name`, value and `per` columns, with its number of `violations`. A join that has to shuffle gets
+    only counted values, so a popular one costs it nothing.
     """
     return (
         child.unpivot(list(per), list(columns), "column_name", key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,16 @@ from farehouse.functions.money import money_sum
 from farehouse.operators.merge import compare_rows
 from farehouse.operators.silver import clean_trips
 from farehouse.period import ANY_DATE
-from farehouse.sources.scratch import materialize
 
 
-def _match_days(bronze: DataFrame, extracts: DataFrame, how: str) -> DataFrame:
-    days = materialize(extracts.select("run_date").distinct())
-    return bronze.withColumn("run_date", F.to_date("tpep_pickup_datetime")).join(days, "run_date", how)
+def extract_days(extracts: DataFrame) -> list[date]:
+    return sorted(day for (day,) in extracts.select("run_date").distinct().collect())
 
 
 def apply_extracts(bronze: DataFrame, extracts: DataFrame) -> DataFrame:
     """The Bronze trips as reloading the extracts would leave them, without storing anything."""
-    return _match_days(bronze, extracts, "left_anti").unionByName(extracts).drop("run_date")
+    replaced = F.to_date("tpep_pickup_datetime").isin(extract_days(extracts))
+    return bronze.where(~replaced.eqNullSafe(True)).unionByName(extracts.drop("run_date"))
 
 
 def clean_extract_trips(extracts: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def clean_extract_trips(extracts: DataFrame) -> DataFrame:
 
 def diff_extracts(bronze: DataFrame, extracts: DataFrame) -> DataFrame:
     """Per extract, the rows that it would keep, remove and add. Repeats count, and a corrected trip is one of each."""
+    dated = bronze.withColumn("run_date", F.to_date("tpep_pickup_datetime"))
     return (
-        compare_rows(_match_days(bronze, extracts, "left_semi"), extracts)
+        compare_rows(dated.where(F.col("run_date").isin(extract_days(extracts))), extracts)
         .groupBy("run_date")
         .agg(
             F.expr("sum(least(old_copies, new_copies)) AS unchanged_rows"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farehouse.operators import late_files
 from farehouse.operators.marts import marts_from_totals, only_touched, totals_for
 from farehouse.operators.merge import match_offered_rows
+from farehouse.operators.reissues import extract_days
 from farehouse.operators.totals import ROUTE
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans.upserts import upsert
@@ -81,7 +82,7 @@ def reload_days(warehouse: Warehouse, extracts: DataFrame, days: Iterable[date]
     `extracts` holds Bronze trips with the `run_date` to store them under. By default all its days are reloaded. Asking
     for a day without rows raises, since an empty extract is far more often a failed export than an empty day.
     """
-    available = {row.run_date for row in extracts.select("run_date").distinct().collect()}
+    available = set(extract_days(extracts))
     if days is not None:
         days = set(days)
         if missing := sorted(days - available):

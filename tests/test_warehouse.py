@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from farehouse.constraints import ConstraintError, non_negative
 from farehouse.plans.maintenance import compact
@@ -64,6 +65,18 @@ def test_generated_ids_stay_unique_across_appends(warehouse, values):
     assert warehouse.read(PLAIN).select("id").dropna().distinct().count() == 60
 
 
+def test_tasks_that_die_midway_and_are_retried_leave_exact_rows_counts_and_ids(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    flaky = spark.range(60_000, numPartitions=2).toDF("value").mapInArrow(die_on_first_attempt, "value bigint")
+    with warehouse.transaction() as change:
+        assert change.replace(PLAIN, flaky).row_count == 60_000
+    assert rows(warehouse.read(PLAIN), "count(1)", "count(DISTINCT id)", "count(DISTINCT value)") == [(60_000,) * 3]
+
+
 def test_a_competing_change_is_not_lost(warehouse, values):
     with pytest.raises(WriteConflictError), warehouse.transaction() as change:
         change.append(PLAIN, values(1))
