@@ -49,9 +49,10 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def fare_quantiles(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each pickup zone's median, 90th and 99th percentile fare: fares that occur, within `rank_error` of the rank."""
-    fares = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
+    # Merging the tasks' summaries costs some accuracy, so twice as much is asked for.
+    fares = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], math.ceil(2 / rank_error))
     return (
         trips.groupBy("pulocation_id")
         .agg(F.count("*").alias("total_trips"), fares.alias("fares"))

@@ -16,6 +16,9 @@ _SATURDAY = DAY_NAMES.index("Saturday")
 # A zone's own daily pattern outweighs the city's once it has this many trips.
 _PRIOR_TRIPS = 150
 
+# An hour is a burst beyond this many times its median plus this many trips.
+_BURST_FACTOR, _BURST_MARGIN = 3, 10
+
 
 def _slot(day: str, hour: str) -> str:
     """One of 48 slots: the hour on a weekday, or the hour on a weekend."""
@@ -30,8 +33,7 @@ def forecast_pickups(trips: DataFrame, training: Period, horizon: Period) -> Dat
     of the week usually is. Only trips of the training period go into the forecast.
     """
     counts = materialize(trips.groupBy("pulocation_id", "pickup_date", "pickup_hour").agg(F.count("*").alias("trips")))
-    history = counts.where(F.col("pickup_date").between(training.first, training.last))
-    history = history.selectExpr("*", _slot("pickup_date", "pickup_hour"))
+    history = materialize(_history(counts, training))
     city_shares, day_shares = _city_rhythm(history, training)
 
     own_pattern = history.groupBy("pulocation_id", "slot").agg(F.sum("trips").alias("slot_trips"))
@@ -57,6 +59,24 @@ def forecast_pickups(trips: DataFrame, training: Period, horizon: Period) -> Dat
     )
 
 
+def _history(counts: DataFrame, training: Period) -> DataFrame:
+    """The training period's hourly counts with their `slot`.
+
+    A burst far above the median of its zone and slot, such as a one-off event or a flood of resent rows, is cut down.
+    It would otherwise be forecast for every week to come.
+    """
+    weekend_days = sum(day.weekday() >= _SATURDAY for day in training.days())
+    middle = f"(if(slot >= 24, {weekend_days}, {len(training.days()) - weekend_days}) - 1) div 2"
+    # Hours without trips have no row. They would be at the end of this list, which has at most one entry per day.
+    busiest_first = "sort_array(collect_list(trips) OVER (PARTITION BY pulocation_id, slot), false)"
+    ceiling = f"{_BURST_FACTOR} * coalesce(get({busiest_first}, int({middle})), 0) + {_BURST_MARGIN}"
+    return (
+        counts.where(F.col("pickup_date").between(training.first, training.last))
+        .selectExpr("*", _slot("pickup_date", "pickup_hour"))
+        .withColumn("trips", F.expr(f"least(trips, {ceiling})"))
+    )
+
+
 def _city_rhythm(history: DataFrame, training: Period) -> tuple[list[float], list[float]]:
     """Each slot's share of all trips, and each day of the week's usual share of the trips on all days of its kind.
 

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import takewhile
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
@@ -64,7 +63,7 @@ def run_daily(
 ) -> RunSummary:
     """Take the raw trips and zone lookup through staging, Bronze, Silver and Gold, with a gate after each layer.
 
-    The first stage that fails stops the run with a `StageError`, and readers keep the tables of the last good run.
+    The first stage that fails stops the run with a `StageError`, and later layers stay as they were.
     Starting again under the same name resumes at that stage. A new name rebuilds everything, without doubling rows.
 
     Args:
@@ -104,7 +103,8 @@ def run_daily(
 def finished_stages(warehouse: Warehouse, run_id: str) -> tuple[str, ...]:
     """The leading stages that a restart of the run may skip, going by the audit table alone.
 
-    Once another run has replaced a layer, the earlier successes no longer describe the tables and do not count.
+    A success counts only if it came after that of the stage before it, and after the last time that another run or a
+    setup replaced a layer. Otherwise it does not describe the tables as they are now.
     """
     if warehouse.state(LOAD_AUDIT) is None:
         return ()
@@ -116,6 +116,13 @@ def finished_stages(warehouse: Warehouse, run_id: str) -> tuple[str, ...]:
         .where(F.col("stage").isin(*STAGES))
         .collect()
     )
-    overwritten_at = max((row.audit_id for row in latest if not row.own and row.stage in _WRITING_STAGES), default=0)
-    succeeded = {row.stage for row in latest if row.own and row.audit_id > overwritten_at}
-    return tuple(takewhile(lambda stage: stage in succeeded, STAGES))
+    other_writes = (row.audit_id for row in latest if not row.own and row.stage in _WRITING_STAGES)
+    must_follow = max([warehouse.bookmark(layers.LAST_ATTEMPT_BEFORE_SETUP) or 0, *other_writes])
+    own = {row.stage: row.audit_id for row in latest if row.own}
+    done = []
+    for stage in STAGES:
+        if own.get(stage, 0) <= must_follow:
+            break
+        done.append(stage)
+        must_follow = own[stage]
+    return tuple(done)

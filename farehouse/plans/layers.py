@@ -28,6 +28,7 @@ from farehouse.tables import (
     BRONZE_ZONES,
     CORE_TABLES,
     HOUR_TOTALS,
+    LOAD_AUDIT,
     MARTS,
     QUARANTINE,
     ROUTE_TOTALS,
@@ -42,6 +43,8 @@ from farehouse.tables import (
 STAGED_TRIPS = "trips.parquet"
 STAGED_ZONES = "zones.csv"
 
+LAST_ATTEMPT_BEFORE_SETUP = "setup/last_audit_id"
+
 
 def stage_inputs(warehouse: Warehouse, trips_file: str | None = None, zones_file: str | None = None) -> None:
     """Tidy the raw trips (Parquet) and the zone lookup (CSV), whichever are given, into the staging area."""
@@ -66,6 +69,7 @@ def set_up(warehouse: Warehouse) -> None:
     warehouse.create(*CORE_TABLES)
     with warehouse.transaction() as change:
         change.truncate(*SILVER, SILVER_FILES, *MARTS, *TOTALS)
+        change.bookmarks[LAST_ATTEMPT_BEFORE_SETUP] = change.next_id(LOAD_AUDIT) - 1
 
 
 def load_bronze(

@@ -193,7 +193,11 @@ class Transaction:
 
     def append_records(self, table: Table, records: Sequence[Mapping], instead_of: Batch | None = None) -> Batch:
         """Append a few bookkeeping rows without a Spark job, optionally withdrawing an earlier batch."""
-        kept = [folder for folder in self._folders(table) if not instead_of or folder != instead_of.folder]
+        kept = list(self._folders(table))
+        if instead_of:
+            if instead_of.folder not in kept:
+                raise WriteConflictError(f"The rows to withdraw from {table.name} were already replaced")
+            kept.remove(instead_of.folder)
         return self._add(kept, write_records(self.spark, table, self.warehouse.home(table), records))
 
     def _write(self, table: Table, kept: Sequence[str], rows: DataFrame) -> Batch:

@@ -15,6 +15,7 @@ from farehouse.sources.feeds import AUDIT_EVENT_FILE, TRIP_FILE, UPLOAD_FILE
 from tests.builders import trip, write
 
 NAN, INF = float("nan"), float("inf")
+UNLISTED_ZONE = 7
 
 _ZONE_CELLS = {"LocationID": "bigint", "Borough": "string", "Zone": "string", "service_zone": "string"}
 COLUMNS = {
@@ -114,7 +115,7 @@ def _audit_log(rng: random.Random, run_names: list[str]) -> list[dict]:
 def awkward_tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     listed = [1, 1, 2, 3, 4]
-    raw = [_random_trip(rng, [*listed, 7]) for _ in range(700)]
+    raw = [_random_trip(rng, [*listed, UNLISTED_ZONE]) for _ in range(700)]
     raw += [{**row, "total_amount": -row["total_amount"]} for row in rng.choices(raw, k=60) if row["total_amount"]]
     raw += [{**row, "total_amount": 99.0} for row in rng.choices(raw, k=30)] + rng.choices(raw, k=60)
     raw += [trip("2026-01-09 12:00")] * (len(raw) // 2)

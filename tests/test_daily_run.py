@@ -75,7 +75,7 @@ def test_a_restart_resumes_and_ends_like_an_undisturbed_run(spark, warehouse, fi
         assert rows(warehouse.read(table), *table.data_columns) == rows(finished.read(table), *table.data_columns)
 
 
-def test_a_restart_starts_over_once_another_run_has_replaced_a_layer(warehouse):
+def test_a_restart_starts_over_once_another_run_or_a_setup_has_replaced_a_layer(warehouse):
     def succeed(run_id: str, stage: str) -> None:
         with audited(warehouse, stage, run_id):
             pass
@@ -85,7 +85,9 @@ def test_a_restart_starts_over_once_another_run_has_replaced_a_layer(warehouse):
     succeed("theirs", "bronze_validation")
     assert finished_stages(warehouse, "ours") == ("bronze_load", "bronze_validation")
     succeed("theirs", "bronze_load")
-    assert finished_stages(warehouse, "ours") == ()
+    assert (finished_stages(warehouse, "ours"), finished_stages(warehouse, "theirs")) == ((), ("bronze_load",))
+    layers.set_up(warehouse)
+    assert finished_stages(warehouse, "theirs") == ()
 
 
 def test_the_audit_tables_files_are_merged_as_it_grows(warehouse, monkeypatch):

@@ -67,6 +67,14 @@ def test_a_regular_week_is_forecast_exactly_whatever_comes_later(spark):
     ]
 
 
+def test_a_burst_of_copies_is_not_forecast_to_come_back(spark):
+    training, horizon = Period(date(2026, 1, 1), date(2026, 1, 24)), Period(date(2026, 1, 25), date(2026, 1, 31))
+    regular = [trip(f"{day} 08:00") for day in training.days()] * 20
+    found = forecast.forecast_pickups(clean(spark, regular + [trip("2026-01-09 15:00")] * 5000), training, horizon)
+    predicted = dict(rows(found.where("day(hour_start) = 30"), "hour(hour_start)", "predicted_trips"))
+    assert predicted[8] == pytest.approx(20, abs=1) and predicted[15] < 1
+
+
 @pytest.mark.parametrize(
     "training", [[trip()], [trip(minutes=9000, tip_amount=0.0)] * 2], ids=["one trip", "only faults"]
 )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from farehouse.plans.auditing import StageError
 from farehouse.queries.directory import all_queries
 from farehouse.queries.expected_sql import statements
-from tests.awkward_tables import awkward_tables, write_tables
+from farehouse.tables import BRONZE_TIMES
+from tests.awkward_tables import UNLISTED_ZONE, awkward_tables, write_tables
 from tests.comparing import assert_matches_sql
 
 QUERIES, STATEMENTS = all_queries(), statements()
@@ -24,13 +26,22 @@ NEED_LISTED_ZONES = {
     "incremental_gold_refresh",
 }
 
+CASES = [
+    *product(["sample", "awkward"], STATEMENTS),
+    *product(["awkward_but_passing"], [*sorted(NEED_LISTED_ZONES), "restart_after_failure"]),
+]
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_root, tmp_path_factory):
     """The selected comparisons, run a few at a time, since such small jobs leave most cores idle."""
+    listed = awkward_tables(seed=2)
+    listed["raw_zones"].append((UNLISTED_ZONE, "East", "Now listed", "x"))
+    listed["raw_trips"] = [row for row in listed["raw_trips"] if all(row[name] for name in BRONZE_TIMES)]
     folders = {
         "sample": data_root / "sf0.001",
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward_but_passing": write_tables(tmp_path_factory.mktemp("passing"), listed),
     }
 
     def compare(tables: str, name: str) -> None:
@@ -46,8 +57,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query_matches_its_sql(outcomes, tables, name):
     outcomes[tables, name].result()
 
