@@ -6,7 +6,7 @@ and `started_at`. `events` is the raw log that `fold_attempts` takes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import from_utc, seconds_between
@@ -24,7 +24,7 @@ NOT_RUN = "NOT_RUN"
 _IDS_PER_BLOCK = 1_000_000
 
 
-def _local_span(time_zone: str) -> list:
+def _local_span(time_zone: str) -> list[Column]:
     return [
         from_utc("start_time", time_zone).alias("start_time"),
         from_utc("end_time", time_zone).alias("end_time"),

@@ -113,6 +113,12 @@ def transform(warehouse: Warehouse, args: Arguments) -> None:
     layers.build_silver_and_gold(warehouse, run_id_for(args.run_name), args.period)
 
 
+@_command("--run-name")
+def build_gold(warehouse: Warehouse, args: Arguments) -> None:
+    """Rebuild only the marts, from Silver as it is."""
+    layers.build_gold(warehouse, run_id_for(args.run_name))
+
+
 @_command("--run-name")
 def validate(warehouse: Warehouse, args: Arguments) -> None:
     """Run the Bronze, Silver and Gold gates."""

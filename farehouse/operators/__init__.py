@@ -1 +1,4 @@
-"""The warehouse's transformations, as functions from DataFrames to DataFrames."""
+"""The warehouse's transformations, as functions from DataFrames to DataFrames.
+
+None changes a stored table. Most are lazy; a few first run a small job, or write a result that they reuse to scratch.
+"""

@@ -59,7 +59,10 @@ def upsert(change: Transaction, table: Table, updates: DataFrame, columns: Seque
 def merge_into(
     warehouse: Warehouse, mart: Table, updates: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Upsert into a mart in a transaction of its own. Returns the rows now stored, each with its `merge_action`."""
+    """Upsert into a mart in a transaction of its own. Returns the rows now stored, each with its `merge_action`.
+
+    Only the mart changes. A later rebuild or refresh recomputes its rows from Silver's trips.
+    """
     with warehouse.transaction() as change:
         merged = materialize(_merged(change, mart, change.read(mart), updates, columns))
         change.replace(mart, merged)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ def stream_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts_needing_attention(attempts_of(warehouse.read(monitors.STAGE_ATTEMPTS)))
 
 
-def _replay_trips(spark: SparkSession, data_dir: str, job) -> Warehouse:
+def _replay_trips(spark: SparkSession, data_dir: str, job: Callable) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     replay(Inputs(spark, data_dir).table("raw_trips"), TRIP_FILE, partial(job, warehouse))
     return warehouse

@@ -59,6 +59,8 @@ def test_a_warehouses_life_from_the_command_line(spark, warehouse, command, tmp_
     succeeds("refresh", *uploads, "--register", uploads[1])
     succeeds("replay-quarantine", "--period", "2026-01-01..2026-02-28")
     assert trips_held() == (23, 23) and warehouse.read(SILVER_ZONES).count() == 5
+    succeeds("build-gold")
+    assert rows(warehouse.read(DAILY_MART), "sum(total_trips)") == [(23,)]
 
     extract = [trip("2026-01-06 08:00", run_date=date(2026, 1, 6))]
     succeeds("reload", "--extracts", write(tmp_path / "extracts.parquet", extract, COLUMNS["daily_trips"]))
