@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.totals import ROUTE
+from farehouse.sources.scratch import materialize_and_measure
 from farehouse.tables import UPDATED_AT, Table
 
 ROUTE_SKETCHES = Table(
@@ -73,23 +74,22 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.002, error: float = 0
         raise ValueError("The error must be above 0 and below half of min_share")
     # A sketch fills 3/4 of its slots, is off by at most 3.5 / slots of its input, and omits counts up to twice that.
     tracked = math.ceil(0.75 * 2 * 3.5 / error)
-    most_routes = math.floor(1 / (min_share - 2 * error))
     group = F.expr(f"pmod(spark_partition_id(), {trips.sparkSession.sparkContext.defaultParallelism})")
-    return (
+    sketches, seen = materialize_and_measure(
         trips.select(group.alias("group"), F.concat_ws(" ", *ROUTE).alias("route"))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k(route, {tracked}, {tracked}) AS routes"), F.expr("count(1) AS trips"))
-        # The exact total travels along as the count of a null route, and so is always among the largest counts.
-        .selectExpr("inline(array_append(routes, struct(string(NULL) AS item, trips AS count)))")
+        .agg(F.expr(f"approx_top_k(route, {tracked}, {tracked}) AS routes"), F.expr("count(1) AS trips")),
+        trips=F.sum("trips"),
+    )
+    return (
+        sketches.select(F.inline("routes"))
         .groupBy("item")
         .agg(F.sum("count").alias("estimated_trips"))
-        .orderBy(F.desc("estimated_trips"))
-        .limit(most_routes + 1)
         .selectExpr(
             "bigint(split(item, ' ')[0]) AS pickup_zone_id",
             "bigint(split(item, ' ')[1]) AS dropoff_zone_id",
             "estimated_trips",
-            "max(if(item IS NULL, estimated_trips, NULL)) OVER () AS all_trips",
+            f"{seen['trips'] or 0}L AS all_trips",
         )
-        .where(f"pickup_zone_id IS NOT NULL AND estimated_trips >= {min_share - error} * all_trips")
+        .where(f"estimated_trips >= {min_share - error} * all_trips")
     )

@@ -1,12 +1,15 @@
 """Scoring clean trips by how unlike their peers they are, to find meter faults and fraud.
 
-Three things are compared with what is usual: the fare for that distance and tariff, the duration for that distance and
-time of day, and the distance for that route. "Usual" is the peers' median and interquartile range on a logarithmic
-scale, which the anomalies themselves cannot shift.
+Three things are compared with what is usual: the fare per mile for that distance and tariff, the minutes per mile for
+that distance and time of day, and the distance for that route. "Usual" is the peers' median and interquartile range on
+a logarithmic scale, which the anomalies themselves cannot shift.
+
+The fewer peers a trip has, the more it is judged by a wider group, and that by all trips. So every trip gets a score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,83 +24,107 @@ _IQR_OF_STANDARD_NORMAL = 1.349
 # No peer group counts as tighter than 8%. Otherwise a flat fare would make any other amount infinitely odd.
 _MIN_SPREAD_STEPS = 8
 
-# Distances within about a tenth of each other share a band, and so do all beyond about 50 miles.
-_DISTANCE_BAND = "least(floor(distance_level / 10), 39)"
+# The wider group has the say of this many peers. It fits a trip less well, so its spread is taken to be larger.
+_PRIOR_PEERS, _BORROWED_SPREAD = 10, 1.5
+
+
+def _level(column: str) -> str:
+    return f"{_STEPS_PER_LOG_UNIT} * ln(double({column}) + 0.25)"
 
 
 @dataclass(frozen=True)
 class _Signal:
-    """A measure, and what a deviation in it is called.
-
-    A trip's peers share its `wide` and `narrow` numbers. Where those are few, all that share `wide` stand in.
-    """
+    """A measure's `level`, and what a deviation in it is called. Peers share both the `wide` and `narrow` numbers."""
 
-    name: str
-    column: str
+    level: str
     wide: str
     narrow: str
     too_low: str
     too_high: str
 
 
-_SIGNALS = (
-    _Signal("fare", "fare_amount", _DISTANCE_BAND, "coalesce(ratecode_id, 0)", "fare too low", "fare too high"),
-    _Signal("duration", "trip_duration_minutes", _DISTANCE_BAND, "pickup_hour div 3", "too fast", "too slow"),
-    _Signal("distance", "trip_distance", "pulocation_id", "dolocation_id", "distance too short", "distance too long"),
-)
+_FARE, _MINUTES, _MILES = map(_level, ("fare_amount", "trip_duration_minutes", "trip_distance"))
+# Distances within about a tenth of each other share a band.
+_BAND = f"floor({_MILES} / 10)"
+_SIGNALS = {
+    "fare": _Signal(f"{_FARE} - {_MILES}", _BAND, "coalesce(ratecode_id, 0)", "fare too low", "fare too high"),
+    "duration": _Signal(f"{_MINUTES} - {_MILES}", _BAND, "pickup_hour div 3", "too fast", "too slow"),
+    "distance": _Signal(_MILES, "pulocation_id", "dolocation_id", "distance too short", "distance too long"),
+}
 
 
-def _with_levels(trips: DataFrame) -> DataFrame:
-    levels = (f"{_STEPS_PER_LOG_UNIT} * ln(double({each.column}) + 0.25) AS {each.name}_level" for each in _SIGNALS)
-    return trips.selectExpr("*", *levels)
+@dataclass(frozen=True)
+class OrdinaryTrips:
+    """Each signal's `usual` level and `spread`: among all trips, as SQL, and in every wide and narrow group."""
+
+    overall: Mapping[str, str]
+    wide: DataFrame
+    narrow: DataFrame
 
 
-def learn_ordinary_trips(trips: DataFrame, min_peers: int = 20) -> DataFrame:
-    """The `usual` level and the `spread` of each measure in every peer group, from one pass over the trips."""
+def learn_ordinary_trips(trips: DataFrame) -> OrdinaryTrips:
+    """Learn what is usual, in one pass over the trips."""
     readings = ", ".join(
-        f"{number}, bigint({each.wide}), bigint({each.narrow}), int(rint({each.name}_level))"
-        for number, each in enumerate(_SIGNALS)
+        f"'{name}', bigint({each.wide}), bigint({each.narrow}), int(rint({each.level}))"
+        for name, each in _SIGNALS.items()
     )
-    levels = _with_levels(trips).selectExpr(f"stack({len(_SIGNALS)}, {readings}) AS (signal, wide, narrow, level)")
+    levels = trips.selectExpr(f"stack({len(_SIGNALS)}, {readings}) AS (signal, wide, narrow, level)")
     histogram = materialize(levels.groupBy(*levels.columns).agg(F.count("*").alias("trips")))
 
-    def profiles(name: str, *keys: str) -> DataFrame:
-        spread = f"greatest((q3 - q1) / {_IQR_OF_STANDARD_NORMAL}D, {_MIN_SPREAD_STEPS})"
-        return exact_quantiles(histogram, keys, "level", weight="trips", q1=0.25, usual=0.5, q3=0.75).selectExpr(
-            *keys, f"if(group_size >= {min_peers}, struct(usual, {spread} AS spread), NULL) AS {name}"
-        )
-
-    return materialize(
-        profiles("own", "signal", "wide", "narrow")
-        .join(profiles("wider", "signal", "wide"), ["signal", "wide"])
-        .selectExpr("signal", "xxhash64(wide, narrow) AS peer_group", "inline(array(coalesce(own, wider)))")
-        .where("usual IS NOT NULL")
+    def profiles(*keys: str) -> DataFrame:
+        spread = f"greatest((q3 - q1) / {_IQR_OF_STANDARD_NORMAL}D, {_MIN_SPREAD_STEPS}) AS spread"
+        # A trip is no peer of itself, so a group of one has no say.
+        trust = f"(group_size - 1) / (group_size - 1 + {_PRIOR_PEERS}) AS trust"
+        quartiles = exact_quantiles(histogram, keys, "level", weight="trips", q1=0.25, usual=0.5, q3=0.75)
+        return quartiles.selectExpr(*keys, "usual", spread, trust)
+
+    def shrunk_toward(wider: str) -> str:
+        usual = f"trust * usual + (1 - trust) * {wider}.usual"
+        spread = f"pow(spread, trust) * pow({_BORROWED_SPREAD} * {wider}.spread, 1 - trust)"
+        return f"struct({usual} AS usual, {spread} AS spread)"
+
+    overall = dict.fromkeys(_SIGNALS, "struct(double(NULL) AS usual, double(NULL) AS spread)")
+    for row in profiles("signal").collect():
+        overall[row.signal] = f"struct({row.usual}D AS usual, {row.spread}D AS spread)"
+    of_all = " ".join(f"WHEN '{name}' THEN {profile}" for name, profile in overall.items())
+    wide = materialize(
+        profiles("signal", "wide")
+        .selectExpr("*", f"CASE signal {of_all} END AS of_all")
+        .selectExpr("signal", "wide", f"{shrunk_toward('of_all')} AS of_wide")
+    )
+    narrow = materialize(
+        profiles("signal", "wide", "narrow")
+        .join(wide, ["signal", "wide"])
+        .selectExpr("signal", "wide", "narrow", f"{shrunk_toward('of_wide')} AS of_narrow")
     )
+    return OrdinaryTrips(overall, wide, narrow)
 
 
-def score_trips(trips: DataFrame, ordinary: DataFrame, threshold: float = 6.0) -> DataFrame:
+def score_trips(trips: DataFrame, ordinary: OrdinaryTrips, threshold: float = 6.0) -> DataFrame:
     """The trips with a deviation per measure, in spreads, and their combined length as `anomaly_score`.
 
-    A trip at or above `threshold` has `is_anomaly` set, and its largest deviation as `reason`. A measure for which
-    `ordinary` knows no peers has a null deviation and does not count.
+    A trip at or above `threshold` has `is_anomaly` set, and its largest deviation as `reason`. A trip from a group that
+    `ordinary` has never seen is judged by the next wider one.
     """
-    scored = _with_levels(trips)
-    for number, each in enumerate(_SIGNALS):
+    scored = trips
+    for name, each in _SIGNALS.items():
+        wide, narrow = (groups.where(f"signal = '{name}'").drop("signal") for groups in (ordinary.wide, ordinary.narrow))
         scored = (
-            scored.selectExpr("*", f"xxhash64(bigint({each.wide}), bigint({each.narrow})) AS peer_group")
-            .join(ordinary.where(f"signal = {number}").drop("signal"), "peer_group", "left")
-            .selectExpr(*scored.columns, f"({each.name}_level - usual) / spread AS {each.name}_deviation")
+            scored.selectExpr("*", f"bigint({each.wide}) AS wide", f"bigint({each.narrow}) AS narrow")
+            .join(narrow, ["wide", "narrow"], "left")
+            .join(wide, "wide", "left")
+            .selectExpr("*", f"coalesce(of_narrow, of_wide, {ordinary.overall[name]}) AS peers")
+            .selectExpr(*scored.columns, f"({each.level} - peers.usual) / peers.spread AS {name}_deviation")
         )
 
-    deviations = [f"{each.name}_deviation" for each in _SIGNALS]
-    score = f"sqrt({' + '.join(f'coalesce({name} * {name}, 0)' for name in deviations)})"
+    deviations = [f"{name}_deviation" for name in _SIGNALS]
+    score = f"sqrt({' + '.join(f'{name} * {name}' for name in deviations)})"
     largest = f"greatest({', '.join(f'abs({name})' for name in deviations)})"
     reasons = " ".join(
         f"WHEN abs({name}) THEN if({name} < 0, '{each.too_low}', '{each.too_high}')"
-        for name, each in zip(deviations, _SIGNALS)
+        for name, each in zip(deviations, _SIGNALS.values())
     )
-    scored = scored.selectExpr(*trips.columns, *deviations, f"{score} AS anomaly_score", f"{largest} AS largest")
-    return scored.selectExpr(
+    return scored.selectExpr("*", f"{score} AS anomaly_score", f"{largest} AS largest").selectExpr(
         "* EXCEPT (largest)",
         f"anomaly_score >= {threshold} AS is_anomaly",
         f"if(anomaly_score >= {threshold}, CASE largest {reasons} END, NULL) AS reason",

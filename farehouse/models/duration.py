@@ -1,7 +1,8 @@
 """How long a trip will take, from its distance, zones and start time.
 
 A ridge regression on the logarithm of the duration, so that traffic and zones act as factors. Similar trips are first
-merged into weighted cells. That is the only pass over the trips, and the number of cells has a fixed upper bound.
+merged into weighted cells, in the only pass over the trips. No trip is set aside as a meter fault: a cell's median is
+not moved by absurd durations, and absurd distances fall into bands that have weights of their own.
 """
 
 from __future__ import annotations
@@ -10,48 +11,40 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.linear import DROPOFF_ZONE, HOUR_OF_WEEK, PICKUP_ZONE, LinearModel, fit_linear
+from farehouse.models.linear import HOUR_OF_WEEK, LinearModel, category_columns, fit_linear
 from farehouse.sources.scratch import materialize_and_measure
 
-# Outside these bounds a reading is taken for a meter fault.
-_PLAUSIBLE_MILES = "double(trip_distance) BETWEEN 0.05 AND 200"
-_PLAUSIBLE_MINUTES = "minutes BETWEEN 1 AND 240"
+# Both measures are stored in hundredths. Half of one is added so that zero has a logarithm.
+_LOG_MILES = "ln(double(trip_distance) + 0.005)"
+_LOG_MINUTES = "ln(double(trip_duration_minutes) + 0.005)"
 
-_CATEGORIES = (HOUR_OF_WEEK, PICKUP_ZONE, DROPOFF_ZONE)
-_NUMBERS = {
-    "log_miles": f"if({_PLAUSIBLE_MILES}, ln(double(trip_distance)), 0D)",
-    "log_miles_squared": f"if({_PLAUSIBLE_MILES}, pow(ln(double(trip_distance)), 2), 0D)",
-    "no_distance": f"if({_PLAUSIBLE_MILES}, 0D, 1D)",
+_NUMBERS = {"log_miles": _LOG_MILES}
+_CATEGORIES = {
+    "hour": HOUR_OF_WEEK,
+    "pickup_zone": "pulocation_id",
+    "dropoff_zone": "dolocation_id",
+    "distance_band": f"floor(3 * {_LOG_MILES})",
 }
 
-# Trips with a faulty duration keep a tiny weight, so that there is a model even if there are no others.
-_FAULT_WEIGHT = 1e-6
-
-# A zone or hour starts out as if it had this many average trips.
+# A zone, hour or band starts out as if it had this many average trips.
 _PRIOR_TRIPS = 5.0
 
 
 def fit_duration_model(trips: DataFrame) -> LinearModel | None:
     """Learn from clean trips. Returns None if there are none."""
-    examples = trips.selectExpr("*", "double(trip_duration_minutes) AS minutes").select(
-        *(feature.column() for feature in _CATEGORIES),
-        *(F.expr(f"{value} AS {name}") for name, value in _NUMBERS.items()),
-        F.expr("ln(greatest(minutes, 0.01)) AS label"),
-        F.expr(f"if({_PLAUSIBLE_MINUTES}, 1D, {_FAULT_WEIGHT}D) AS weight"),
-    )
-    distance_band = F.expr("if(no_distance = 1, NULL, floor(2 * log_miles)) AS distance_band")
-    means = (F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in (*_NUMBERS, "label"))
     cells, seen = materialize_and_measure(
-        examples.groupBy(*(feature.name for feature in _CATEGORIES), distance_band).agg(
-            *means, F.sum("weight").alias("weight")
+        trips.groupBy(*category_columns(_CATEGORIES)).agg(
+            F.expr(f"avg({_LOG_MILES}) AS log_miles"),
+            F.expr(f"percentile_approx({_LOG_MINUTES}, 0.5, 200) AS label"),
+            F.expr("count(1) AS trips"),
         ),
-        weight=F.sum("weight"),
+        trips=F.sum("trips"),
     )
-    if not seen["weight"]:
+    if not seen["trips"]:
         return None
-    # A trace of L1 selects the solver that copes with the slots that no trip uses.
+    # A trace of L1 selects the solver that copes with features that never vary.
     regression = LinearRegression(
-        weightCol="weight", regParam=_PRIOR_TRIPS / seen["weight"], elasticNetParam=0.001, standardization=False
+        weightCol="trips", regParam=_PRIOR_TRIPS / seen["trips"], elasticNetParam=0.001, standardization=False
     )
     return fit_linear(regression, cells, _NUMBERS, _CATEGORIES)
 
@@ -60,4 +53,4 @@ def predict_durations(model: LinearModel | None, trips: DataFrame) -> DataFrame:
     """The trips with `predicted_minutes`. An unseen zone counts as average. Without a model there are no rows."""
     if model is None:
         return trips.where("false").selectExpr("*", "0D AS predicted_minutes")
-    return trips.withColumn("predicted_minutes", F.exp(model.score()))
+    return model.with_score(trips).select(*trips.columns, F.exp("score").alias("predicted_minutes"))

@@ -16,8 +16,8 @@ _SATURDAY = DAY_NAMES.index("Saturday")
 # A zone's own daily pattern outweighs the city's once it has this many trips.
 _PRIOR_TRIPS = 150
 
-# An hour is a burst beyond this many times its median plus this many trips.
-_BURST_FACTOR, _BURST_MARGIN = 3, 10
+# An hour of the week departs from its zone's pattern once its own mean is this many standard errors away.
+_STANDARD_ERRORS = 2.5
 
 
 def _slot(day: str, hour: str) -> str:
@@ -30,51 +30,49 @@ def forecast_pickups(trips: DataFrame, training: Period, horizon: Period) -> Dat
 
     A zone's training trips are spread over the hours of a weekday and of a weekend day. The spread blends the zone's
     own pattern with the city's, so that quiet zones are not forecast from noise. It is then scaled by how busy each day
-    of the week usually is. Only trips of the training period go into the forecast.
+    of the week usually is. The zone's own mean for that weekday and hour takes over as far as it differs by more than
+    chance, which is how a weekly rush is found. All trips of the training period count, and no others.
     """
     counts = materialize(trips.groupBy("pulocation_id", "pickup_date", "pickup_hour").agg(F.count("*").alias("trips")))
-    history = materialize(_history(counts, training))
+    calendar = (_slot("pickup_date", "pickup_hour"), "weekday(pickup_date) AS weekday")
+    history = counts.where(F.col("pickup_date").between(training.first, training.last)).selectExpr("*", *calendar)
     city_shares, day_shares = _city_rhythm(history, training)
 
     own_pattern = history.groupBy("pulocation_id", "slot").agg(F.sum("trips").alias("slot_trips"))
+    weekly = history.groupBy("pulocation_id", "weekday", "pickup_hour").agg(
+        F.expr("sum(trips) AS weekly_trips"), F.expr("sum(pow(trips, 2)) AS weekly_squares")
+    )
     slot_share = (F.col("slot_trips") + _PRIOR_TRIPS * F.lit(city_shares)[F.col("slot")]) / F.expr(
         f"zone_trips + {_PRIOR_TRIPS}"
     )
-    day_share = F.lit(day_shares)[F.weekday("pickup_date")]
+    pattern = F.col("zone_trips") * slot_share * F.lit(day_shares)[F.col("weekday")]
     return (
         history.groupBy("pulocation_id")
         .agg(F.sum("trips").alias("zone_trips"))
         .withColumn("pickup_date", horizon.each_day())
         .selectExpr("*", "explode(sequence(0, 23)) AS pickup_hour")
-        .selectExpr("*", _slot("pickup_date", "pickup_hour"))
+        .selectExpr("*", *calendar)
         .join(own_pattern, ["pulocation_id", "slot"], "left")
+        .join(weekly, ["pulocation_id", "weekday", "pickup_hour"], "left")
         .join(counts, ["pulocation_id", "pickup_date", "pickup_hour"], "left")
-        .fillna(0, ["slot_trips", "trips"])
+        .fillna(0, ["slot_trips", "weekly_trips", "weekly_squares", "trips"])
         .select(
             "pulocation_id",
             hour_start("pickup_date", "pickup_hour").alias("hour_start"),
             F.col("trips").alias("actual_trips"),
-            (F.col("zone_trips") * slot_share * day_share).alias("predicted_trips"),
+            _weekly_mean_shrunk_toward(pattern, training).alias("predicted_trips"),
         )
     )
 
 
-def _history(counts: DataFrame, training: Period) -> DataFrame:
-    """The training period's hourly counts with their `slot`.
-
-    A burst far above the median of its zone and slot, such as a one-off event or a flood of resent rows, is cut down.
-    It would otherwise be forecast for every week to come.
-    """
-    weekend_days = sum(day.weekday() >= _SATURDAY for day in training.days())
-    middle = f"(if(slot >= 24, {weekend_days}, {len(training.days()) - weekend_days}) - 1) div 2"
-    # Hours without trips have no row. They would be at the end of this list, which has at most one entry per day.
-    busiest_first = "sort_array(collect_list(trips) OVER (PARTITION BY pulocation_id, slot), false)"
-    ceiling = f"{_BURST_FACTOR} * coalesce(get({busiest_first}, int({middle})), 0) + {_BURST_MARGIN}"
-    return (
-        counts.where(F.col("pickup_date").between(training.first, training.last))
-        .selectExpr("*", _slot("pickup_date", "pickup_hour"))
-        .withColumn("trips", F.expr(f"least(trips, {ceiling})"))
-    )
+def _weekly_mean_shrunk_toward(pattern: Column, training: Period) -> Column:
+    """Chance is the scatter between the weeks, and at least that of a Poisson count."""
+    weekdays = [day.weekday() for day in training.days()]
+    weeks = F.lit([weekdays.count(weekday) for weekday in range(7)])[F.col("weekday")]
+    mean, mean_square = (F.try_divide(total, weeks) for total in ("weekly_trips", "weekly_squares"))
+    gap = mean - pattern
+    by_chance = F.try_divide(_STANDARD_ERRORS**2 * F.greatest(pattern, mean_square - mean**2), weeks * gap**2)
+    return F.when(by_chance < 1, mean - by_chance * gap).otherwise(pattern)
 
 
 def _city_rhythm(history: DataFrame, training: Period) -> tuple[list[float], list[float]]:

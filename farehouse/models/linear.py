@@ -1,79 +1,62 @@
-"""Linear models of trips: fitted by Spark ML, and applied as a plain SQL expression."""
+"""Linear models of trips: fitted by Spark ML, and applied as lookups and a plain SQL expression.
+
+Features are given as SQL by name. Numbers get a slope. A category gets a weight for each value seen in training.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import islice
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Zone ids are folded into this many weights, so a model has a fixed size and needs no list of zones. It exceeds the
-# ids of the lookup; raise it if the lookup outgrows it, or some zones will share a weight.
-ZONE_SLOTS = 320
-
-
-@dataclass(frozen=True)
-class Category:
-    """A categorical feature: SQL for a whole number, which is folded into `slots` weights."""
-
-    name: str
-    number: str
-    slots: int
-
-    @property
-    def slot(self) -> str:
-        return f"int(pmod({self.number}, {self.slots}))"
+HOUR_OF_WEEK = "pickup_hour + if(is_weekend, 24, 0)"
 
-    def column(self) -> Column:
-        """The slot as a column. Declaring the number of slots saves Spark ML a pass to find it."""
-        declared = {"ml_attr": {"type": "nominal", "num_vals": self.slots}}
-        return F.expr(f"double({self.slot})").alias(self.name, metadata=declared)
 
-
-HOUR_OF_WEEK = Category("hour_slot", "pickup_hour + if(is_weekend, 24, 0)", 48)
-PICKUP_ZONE = Category("pickup_slot", "pulocation_id", ZONE_SLOTS)
-DROPOFF_ZONE = Category("dropoff_slot", "dolocation_id", ZONE_SLOTS)
+def category_columns(categories: Mapping[str, str]) -> list[Column]:
+    """Each category's value as text, with null as a value of its own."""
+    return [F.expr(f"coalesce(concat('=', string({sql})), 'null') AS {name}") for name, sql in categories.items()]
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a slope for each numeric SQL expression, and a weight for each slot of each category."""
+    """An intercept, and by each feature's SQL its slope or the weights of its values."""
 
     intercept: float
     slopes: Mapping[str, float]
-    weights: Mapping[Category, Sequence[float]]
-
-    def score(self) -> Column:
-        """The linear predictor. It stays in generated code, where Spark ML would build a vector for every row."""
-
-        def number(value: float) -> str:
-            return f"double('{value}')"
-
-        terms = [number(self.intercept), *(f"{number(slope)} * ({value})" for value, slope in self.slopes.items())]
-        terms += [f"array({', '.join(map(number, each))})[{feature.slot}]" for feature, each in self.weights.items()]
-        return F.expr(" + ".join(terms))
+    weights: Mapping[str, Mapping[str, float]]
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add the linear predictor as `score`. A value that training never saw weighs nothing, and so is average."""
+        score = sum((slope * F.expr(sql) for sql, slope in self.slopes.items()), F.lit(self.intercept))
+        scored = rows.withColumn("score", score)
+        for sql, weights in self.weights.items():
+            lookup = rows.sparkSession.createDataFrame(pa.table({"level": [*weights], "weight": [*weights.values()]}))
+            scored = (
+                scored.select("*", *category_columns({"level": sql}))
+                .join(lookup, "level", "left")
+                .select(*rows.columns, F.expr("score + coalesce(weight, 0) AS score"))
+            )
+        return scored
 
 
 def fit_linear(
-    regression: Estimator, cells: DataFrame, numbers: Mapping[str, str], categories: Sequence[Category]
+    regression: Estimator, cells: DataFrame, numbers: Mapping[str, str], categories: Mapping[str, str]
 ) -> LinearModel:
-    """Fit a linear or logistic regression to rows that have a column for each feature.
-
-    `numbers` maps the name of each numeric feature to the SQL that computes it for a trip.
-    """
-    names = [feature.name for feature in categories]
-    encoded = [f"{name}_vector" for name in names]
+    """Fit a linear or logistic regression to rows that have the `category_columns` and a column for each number."""
+    indexed, encoded = ([f"{name}_{step}" for name in categories] for step in ("index", "vector"))
     stages = [
-        OneHotEncoder(inputCols=names, outputCols=encoded, dropLast=False),
+        StringIndexer(inputCols=list(categories), outputCols=indexed, stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=False),
         VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
         regression,
     ]
-    fitted = Pipeline(stages=stages).fit(cells).stages[-1]
+    indexer, *_, fitted = Pipeline(stages=stages).fit(cells).stages
     coefficients = iter(fitted.coefficients.toArray().tolist())
-    slopes = {value: next(coefficients) for value in numbers.values()}
-    weights = {feature: list(islice(coefficients, feature.slots)) for feature in categories}
+    slopes = dict(zip(numbers.values(), coefficients))
+    weights = {sql: dict(zip(values, coefficients)) for sql, values in zip(categories.values(), indexer.labelsArray)}
     return LinearModel(fitted.intercept, slopes, weights)

@@ -11,18 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.labels import CARD_PAYMENT
-from farehouse.models.linear import HOUR_OF_WEEK, PICKUP_ZONE, Category, LinearModel, fit_linear
+from farehouse.models.linear import HOUR_OF_WEEK, LinearModel, category_columns, fit_linear
 from farehouse.operators.joins import with_borough
 from farehouse.sources.scratch import materialize_and_measure
 
-_CATEGORIES = (
-    Category("vendor_slot", "coalesce(vendor_id, 0)", 32),
-    Category("borough_slot", "hash(borough)", 251),
-    PICKUP_ZONE,
-    HOUR_OF_WEEK,
-)
-_NUMBERS = {"log_fare": "rint(4 * ln(least(greatest(double(fare_amount), 2), 250))) / 4"}
-_LABEL = Category("label", "int(generous)", 2)
+_CATEGORIES = {"vendor": "vendor_id", "district": "borough", "pickup_zone": "pulocation_id", "hour": HOUR_OF_WEEK}
+_NUMBERS = {"log_fare": "rint(4 * log1p(double(fare_amount))) / 4"}
 
 # The precision of the normal prior on every weight. It keeps rarely seen zones close to their borough.
 _PRIOR_PRECISION = 5.0
@@ -36,7 +30,7 @@ def tippable_trips(trips: DataFrame) -> DataFrame:
 
 def fit_tip_model(labelled: DataFrame, zones: DataFrame) -> LinearModel | None:
     """Learn from `tippable_trips`. Returns None if there are none."""
-    features = [feature.column() for feature in (*_CATEGORIES, _LABEL)]
+    features = [*category_columns(_CATEGORIES), F.expr("double(generous) AS label")]
     features += [F.expr(f"{value} AS {name}") for name, value in _NUMBERS.items()]
     cells, seen = materialize_and_measure(
         with_borough(labelled, zones, "pulocation_id").groupBy(*features).agg(F.count("*").alias("trips")),
@@ -54,5 +48,5 @@ def score_tips(model: LinearModel | None, trips: DataFrame, zones: DataFrame) ->
     """The trips with the `probability` of a generous tip. Without a model there are no rows."""
     if model is None:
         return trips.where("false").selectExpr("*", "0D AS probability")
-    probability = 1 / (1 + F.exp(-model.score()))
-    return with_borough(trips, zones, "pulocation_id").select(*trips.columns, probability.alias("probability"))
+    scored = model.with_score(with_borough(trips, zones, "pulocation_id"))
+    return scored.select(*trips.columns, F.expr("1 / (1 + exp(-score)) AS probability"))
