@@ -17,6 +17,7 @@ from farehouse.operators.marts import share_of_total
 from farehouse.operators.silver import SILVER_NAMES, unpack_quarantine
 from farehouse.operators.totals import totals
 from farehouse.period import DEFAULT_PERIOD, Period
+from farehouse.sources.scratch import materialize
 from farehouse.tables import BRONZE_AMOUNTS
 
 # Trips that agree in these Silver columns describe the same ride.
@@ -118,18 +119,26 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_rides(trips: DataFrame) -> DataFrame:
-    """The rides that Silver holds more than once, and the revenue that all but their dearest copy add."""
-    return (
-        trips.groupBy(*RIDE, "total_amount")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*RIDE)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("distinct_totals"),
-            round_money("sum(total_amount * copies) - max(total_amount)", TOTAL).alias("surplus_revenue"),
-        )
-        .where("copies > 1")
-    )
+    """The rides that Silver holds more than once, and the revenue that all but their dearest copy add.
+
+    One aggregate per ride settles nearly all. Only rides with over two copies and unequal totals are looked at again.
+    """
+
+    def per_ride(trips: DataFrame, distinct_totals: str) -> DataFrame:
+        surplus = round_money(money_sum("total_amount") - F.max("total_amount"), TOTAL).alias("surplus_revenue")
+        counts = F.count("*").alias("copies"), F.expr(f"{distinct_totals} AS distinct_totals")
+        return trips.groupBy(*RIDE).agg(*counts, surplus).where("copies > 1")
+
+    unsettled = F.expr("copies > 2 AND distinct_totals > 1")
+    repeated = materialize(per_ride(trips, "if(min(total_amount) < max(total_amount), 2L, 1L)"))
+    recounted = per_ride(_trips_of_rides(trips, repeated.where(unsettled)), "count(DISTINCT total_amount)")
+    return repeated.where(~unsettled).unionByName(recounted.where(unsettled))
+
+
+def _trips_of_rides(trips: DataFrame, rides: DataFrame) -> DataFrame:
+    """All trips of the given rides, and of any other ride that happens to have the same hash."""
+    ride = F.xxhash64(*RIDE).alias("ride_hash")
+    return trips.select("*", ride).join(materialize(rides.select(ride)), "ride_hash", "left_semi")
 
 
 def match_reversals(bronze: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -154,29 +163,44 @@ def revenue_bridge(bronze: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
     `bronze_amount` less `quarantined_amount` and `dropped_amount` is `mart_revenue`. From that go the charges that a
     refund cancels, as `reversed_revenue`, and all but the dearest remaining charge of each ride, as
     `duplicate_revenue`. What is left is `net_revenue`. A copy that was refunded is taken off only once.
+
+    One aggregate per ride settles those with a single amount. Only the few others are regrouped by amount.
     """
-    per_amount = (
-        bronze.withColumn("rejected", rules.is_rejected(period))
-        .withColumnsRenamed(SILVER_NAMES)
-        .groupBy(*RIDE, F.abs("total_amount").alias("amount"))
-        .agg(
-            F.expr("count_if(total_amount < 0) AS refunds"),
-            F.expr("count_if(total_amount > 0 AND rejected) AS rejected_charges"),
-            F.expr("count_if(rejected IS NULL) AS dropped_charges"),
-            F.expr("count_if(NOT rejected) AS charges"),
-        )
+    trips = bronze.select("*", rules.is_rejected(period).alias("rejected")).withColumnsRenamed(SILVER_NAMES)
+    amount, day = F.expr("coalesce(abs(total_amount), 0)"), F.to_date("pickup_datetime").alias("pickup_date")
+    # A refund is always rejected, and takes its amount off what the quarantine holds.
+    counts = (
+        F.expr("sum(if(total_amount < 0, -1, if(rejected, 1, 0))) AS quarantined"),
+        F.expr("count_if(rejected IS NULL) AS dropped"),
+        F.expr("count_if(NOT rejected) AS charges"),
+        F.expr("count_if(total_amount < 0) AS refunds"),
     )
     parts = {
-        "quarantined_amount": "rejected_charges - refunds",
-        "dropped_amount": "dropped_charges",
+        "quarantined_amount": "quarantined",
+        "dropped_amount": "dropped",
         "mart_revenue": "charges",
         "reversed_revenue": "least(refunds, charges)",
     }
-    per_ride = per_amount.groupBy(*RIDE).agg(
-        *(money_sum(f"amount * ({times})").alias(name) for name, times in parts.items()),
-        F.expr("max(if(charges > refunds, amount, 0)) AS net_revenue"),
+    sums = [money_sum(f"amount * {times}").alias(name) for name, times in parts.items()]
+    remaining = "if(charges > refunds, amount, 0)"
+
+    # The rides with a single amount are summed up by day. Each of the others keeps a row of its own.
+    settled = materialize(
+        trips.groupBy(*RIDE)
+        .agg(*counts, F.min(amount).alias("amount"), F.max(amount).alias("highest"))
+        .groupBy(day, F.when(F.expr("amount < highest"), F.struct(*RIDE)).alias("mixed"))
+        .agg(*sums, money_sum(remaining).alias("net_revenue"))
+    )
+    regrouped = (
+        _trips_of_rides(trips, settled.where("mixed IS NOT NULL").select("mixed.*"))
+        .groupBy(*RIDE, amount.alias("amount"))
+        .agg(*counts)
+        .groupBy(day, *RIDE)
+        .agg(*sums, F.expr(f"max({remaining}) AS net_revenue"), F.count("*").alias("amounts"))
+        .where("amounts > 1")
     )
-    return per_ride.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+    both = settled.where("mixed IS NULL").unionByName(regrouped, allowMissingColumns=True)
+    return both.groupBy("pickup_date").agg(
         money_sum("quarantined_amount + dropped_amount + mart_revenue").alias("bronze_amount"),
         *(money_sum(name).alias(name) for name in parts),
         money_sum("mart_revenue - reversed_revenue - net_revenue").alias("duplicate_revenue"),

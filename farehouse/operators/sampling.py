@@ -25,6 +25,8 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int
     below one bound are certain to win and all above another to lose, and only the waiting list between the two, of
     about the square root of the stratum's size, is ranked (Meng, "Scalable Simple Random Sampling and Stratified
     Sampling", 2013).
+
+    Copies are counted on a 128-bit hash, so that whole rows are kept only if they are repeated or may win.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
@@ -33,15 +35,18 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int
     def draw(copy_no: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64("row_hash", copy_no), 11) / 2.0**53
 
+    hashes = {"row_hash": row_hash(columns, seed), "second_hash": row_hash(columns, ~seed)}
+    hashed = rows.withColumns(hashes)
+    repeated = materialize(hashed.groupBy(*hashes).agg(F.count("*").alias("copies")).where("copies > 1"))
     in_play = materialize(
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("row_hash", row_hash(columns, seed))
+        hashed.join(repeated, list(hashes), "left")
+        .fillna(1, ["copies"])
         .join(materialize(_quotas(rows, stratum, fraction)), same_stratum)
         .where(F.expr("copies > 1") | (draw(F.expr("0L")) < F.col("lose_from")))
-        .drop("stratum_key")
+        .drop("stratum_key", "second_hash")
     )
-    candidates = _each_copy(in_play).withColumn("draw", draw(F.col("copy_no"))).where("draw < lose_from")
+    counted = in_play.where("copies = 1").unionByName(materialize(in_play.where("copies > 1").distinct()))
+    candidates = _each_copy(counted).withColumn("draw", draw(F.col("copy_no"))).where("draw < lose_from")
 
     open_places = "quota - count_if(draw < win_below)"
     missed = "raise_error('The sample fell outside its waiting list; use another seed')"
