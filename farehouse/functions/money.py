@@ -23,9 +23,12 @@ def round_money(value: Column | str, as_type: str = AMOUNT, default: int | None
 def money_sum(amount: str) -> Column:
     """Aggregate: the sum of a SQL expression with at most two places, 0 if it has no values.
 
-    It adds whole cents, up to 92 quadrillion in all. Spark's decimal sum would allocate big integers for every row.
+    It adds whole cents, because Spark's decimal sum would allocate big integers for every row. A total beyond 92
+    quadrillion fails the job. A rough sum stands guard, since without ANSI mode the cents would silently wrap around.
     """
-    return F.expr(f"CAST(coalesce(sum(bigint(({amount}) * 100)), 0) * 0.01 AS {TOTAL})")
+    cents = f"coalesce(sum(bigint(({amount}) * 100)), 0)"
+    overflow = "raise_error('A sum of money overflows 92 quadrillion')"
+    return F.expr(f"CAST(if(abs(sum(double({amount}))) > 9.2E16, {overflow}, {cents}) * 0.01 AS {TOTAL})")
 
 
 def exact_ratio(total: Column | str, count: Column | str, as_type: str = AMOUNT, default: int | None = None) -> Column:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import random
-from decimal import Decimal
 from itertools import permutations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from farehouse.models.districts import find_districts
 from farehouse.models.zone_graph import fastest_paths, rank_zones
-from farehouse.queries.models import zone_communities
+from farehouse.queries.expected_sql import with_shared_terms
+from farehouse.queries.models import zone_communities, zone_flow_rank, zone_travel_times
 from tests.builders import frame
-from tests.comparing import rows
+from tests.comparing import duckdb_over, rows
 
 FLOWS = {"source": "bigint", "target": "bigint", "trips": "bigint"}
 
@@ -23,38 +24,59 @@ def _random_edges(seed: int, zones: int, edges: int, weights: list[int]) -> list
     return [(*pair, rng.choice(weights)) for pair in rng.sample(list(product(range(-1, zones), repeat=2)), edges)]
 
 
-@pytest.mark.parametrize(
-    "flows",
-    [_random_edges(1, 25, 70, [1, 2, 500]), [(0, target, 1) for target in range(1, 30)], [(5, 5, 3)]],
-    ids=["random", "only dead ends", "one zone"],
-)
-def test_ranks_solve_the_pagerank_equations(spark, flows):
+def _sample(data_root, select: str) -> list[tuple]:
+    with duckdb_over(data_root / "sf0.001") as connection:
+        return connection.sql(with_shared_terms(select)).fetchall()
+
+
+def _assert_solves_pagerank(ranks: DataFrame, flows: list[tuple]) -> None:
     zones = sorted({zone for flow in flows for zone in flow[:2]})
     trips = np.zeros((len(zones), len(zones)))
     for source, target, count in flows:
         trips[zones.index(source), zones.index(target)] = count
     pickups = trips.sum(axis=1, keepdims=True)
     shares = np.where(pickups > 0, trips / np.maximum(pickups, 1), 1 / len(zones))
-    exact = np.linalg.solve(np.eye(len(zones)) - 0.85 * shares.T, np.full(len(zones), 0.15 / len(zones)))
+    exact = np.linalg.pinv(np.eye(len(zones)) - 0.85 * shares.T) @ np.full(len(zones), 0.15 / len(zones))
 
-    found = rows(rank_zones(frame(spark, flows, FLOWS)))
+    found = rows(ranks)
     assert [row[:2] for row in found] == list(zip(zones, pickups[:, 0]))
     assert [row[2] for row in found] == pytest.approx(exact, abs=1e-8)
 
 
-def test_fastest_paths_equal_floyd_warshall(spark):
-    legs = _random_edges(2, 18, 42, [0, 100, 100, 200, 333])
-    direct = {(source, target): Decimal(cents) / 100 for source, target, cents in legs if source != target}
+def _floyd_warshall(legs: list[tuple]) -> list[tuple]:
+    direct = {(source, target): minutes for source, target, minutes in legs if source != target}
     best = {pair: (minutes, 1) for pair, minutes in direct.items()}
-    for via, source, target in permutations(range(-1, 18), 3):
+    for via, source, target in permutations({zone for pair in direct for zone in pair}, 3):
         if (source, via) in best and (via, target) in best:
             joined = tuple(a + b for a, b in zip(best[source, via], best[via, target]))
             best[source, target] = min(joined, best.get((source, target), joined))
+    return [(*pair, *best[pair], direct.get(pair)) for pair in sorted(best)]
 
-    routes = frame(spark, legs, FLOWS).selectExpr(
+
+@pytest.mark.parametrize(
+    "flows",
+    [_random_edges(1, 25, 70, [1, 2, 500]), [(0, target, 1) for target in range(1, 30)], [(5, 5, 3)]],
+    ids=["random", "only dead ends", "one zone"],
+)
+def test_ranks_solve_the_pagerank_equations(spark, flows):
+    _assert_solves_pagerank(rank_zones(frame(spark, flows, FLOWS)), flows)
+
+
+def test_the_sample_trips_ranks_solve_them_too(spark, data_root):
+    flows = _sample(data_root, "SELECT pickup_zone_id, dropoff_zone_id, trip_count FROM routes")
+    _assert_solves_pagerank(zone_flow_rank(spark, str(data_root / "sf0.001")), flows)
+
+
+def test_fastest_paths_equal_floyd_warshall(spark):
+    routes = frame(spark, _random_edges(2, 18, 42, [0, 100, 100, 200, 333]), FLOWS).selectExpr(
         "source AS pickup_zone_id", "target AS dropoff_zone_id", "CAST(trips / 100 AS decimal(10,2)) AS avg_duration"
     )
-    assert rows(fastest_paths(routes)) == [(*pair, *best[pair], direct.get(pair)) for pair in sorted(best)]
+    assert rows(fastest_paths(routes)) == _floyd_warshall(rows(routes))
+
+
+def test_the_sample_trips_travel_times_equal_floyd_warshall(spark, data_root):
+    legs = _sample(data_root, "SELECT pickup_zone_id, dropoff_zone_id, avg_duration FROM routes WHERE trip_count >= 10")
+    assert rows(zone_travel_times(spark, str(data_root / "sf0.001"))) == _floyd_warshall(legs) != []
 
 
 def test_planted_districts_are_found(spark):

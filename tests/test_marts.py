@@ -4,15 +4,19 @@ from decimal import Decimal
 
 import pytest
 
+from farehouse.functions.money import money_sum
 from farehouse.operators import marts
 from farehouse.operators.joins import join_either_key
 from farehouse.plans import layers
 from farehouse.plans.business_report import publish_business_report
+from farehouse.queries.expected_sql import with_shared_terms
+from farehouse.queries.layers import verify_warehouse
+from farehouse.queries.marts import business_analytics_report
 from farehouse.sources.catalog import register_views
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import DAILY_MART, HOURLY_MART, MARTS, PAYMENT_MART, ROUTE_MART, SILVER, ZONE_MART
 from tests.builders import SMALL_MONTH, bronze, clean, frame, trip, zones
-from tests.comparing import rows, texts
+from tests.comparing import assert_matches_sql, rows, session_setting, texts
 
 WORKED_BY_HAND = {
     DAILY_MART: [
@@ -77,6 +81,37 @@ def test_business_report(spark, built, caplog):
     assert texts(spark.table("report.daily_performance"), "day_name", "revenue_per_trip")[0] == "Monday, 13.00"
 
 
+def test_the_sample_trips_key_metrics_equal_independent_figures(spark, data_root):
+    report = business_analytics_report(spark, str(data_root / "sf0.001"))
+    statement = """
+        SELECT metric, row_number() OVER (PARTITION BY metric ORDER BY value DESC, subject)::INTEGER AS place,
+            subject, value::DECIMAL(20, 2) AS value
+        FROM (SELECT 'total_trips' AS metric, NULL AS subject, count(*) AS value FROM clean
+            UNION ALL SELECT 'total_revenue', NULL, sum(total_amount) FROM clean
+            UNION ALL SELECT 'days_by_trips', pickup_date::VARCHAR, count(*) FROM clean GROUP BY ALL
+            UNION ALL SELECT 'boroughs_by_revenue', borough, sum(total_amount)
+                FROM clean JOIN zones ON pulocation_id = location_id GROUP BY ALL)
+        QUALIFY place <= 5"""
+    checked = report.where("metric IN ('total_trips', 'total_revenue', 'days_by_trips', 'boroughs_by_revenue')")
+    assert_matches_sql(checked, data_root / "sf0.001", with_shared_terms(statement))
+
+
+def test_a_warehouse_built_from_the_sample_trips_keeps_every_rule(spark, data_root):
+    found = verify_warehouse(spark, str(data_root / "sf0.001"))
+    assert rows(found, "violations", "passed") == [(0, True)] * 52
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_of_money_never_wraps_around(spark, ansi):
+    def total(copies: int) -> list[tuple]:
+        return rows(spark.range(copies).agg(money_sum("CAST(id + 4E16BD AS decimal(20,2))")))
+
+    with session_setting(spark, "spark.sql.ansi.enabled", ansi):
+        assert total(2) == [(8 * 10**16 + 1,)]
+        with pytest.raises(Exception, match="(?i)overflow"):
+            total(3)
+
+
 def test_a_mean_is_rounded_only_once(spark):
     """The mean is 0.00499975. Rounding it to six places first would end in 0.01."""
     trips = clean(spark, [trip(fare_amount=100.0)] + [trip(fare_amount=0.0)] * 20_000)

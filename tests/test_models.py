@@ -67,12 +67,35 @@ def test_a_regular_week_is_forecast_exactly_whatever_comes_later(spark):
     ]
 
 
-def test_a_burst_of_copies_is_not_forecast_to_come_back(spark):
+@pytest.mark.parametrize("size", [10, 1000])
+def test_a_weekly_rush_is_forecast_at_its_full_size(spark, size):
     training, horizon = Period(date(2026, 1, 1), date(2026, 1, 24)), Period(date(2026, 1, 25), date(2026, 1, 31))
     regular = [trip(f"{day} 08:00") for day in training.days()] * 20
-    found = forecast.forecast_pickups(clean(spark, regular + [trip("2026-01-09 15:00")] * 5000), training, horizon)
-    predicted = dict(rows(found.where("day(hour_start) = 30"), "hour(hour_start)", "predicted_trips"))
-    assert predicted[8] == pytest.approx(20, abs=1) and predicted[15] < 1
+    fridays = [trip(f"2026-01-{day:02d} 22:00") for day in (2, 9, 16, 23)] * size
+    found = forecast.forecast_pickups(clean(spark, regular + fridays), training, horizon)
+    predicted = {row[:2]: row[2] for row in rows(found, "day(hour_start)", "hour(hour_start)", "predicted_trips")}
+    assert predicted[30, 22] == pytest.approx(size, rel=0.1)
+    assert predicted[29, 22] < 3 and predicted[29, 8] == pytest.approx(20, abs=3)
+
+
+def test_every_zone_and_vendor_gets_a_weight_of_its_own(spark):
+    examples = [trip(route=(1, 2), minutes=5, VendorID=1), trip(route=(321, 2), minutes=60, VendorID=1)]
+    model = duration.fit_duration_model(clean(spark, examples * 300))
+    found = duration.predict_durations(model, clean(spark, [*examples, trip(route=(641, 2))]))
+    expected = {1: 5, 321: 60, 641: (5 * 60) ** 0.5}
+    assert dict(rows(found, "pulocation_id", "predicted_minutes")) == pytest.approx(expected, rel=0.05)
+
+    payers = clean(spark, [trip(VendorID=1), trip(VendorID=33, tip_amount=0.0)] * 300)
+    model = tipping.fit_tip_model(tipping.tippable_trips(payers), zones(spark))
+    found = tipping.score_tips(model, payers, zones(spark))
+    assert dict(rows(found, "vendor_id", "probability")) == pytest.approx({1: 1, 33: 0}, abs=0.1)
+
+
+def test_unusual_trips_are_learned_and_stray_faults_are_outvoted(spark):
+    tour, hop = trip(minutes=600, trip_distance=400.0), trip(minutes=0.5, trip_distance=0.02)
+    model = duration.fit_duration_model(clean(spark, [tour, hop, trip()] * 200 + [trip(minutes=9000)] * 40))
+    found = rows(duration.predict_durations(model, clean(spark, [tour, hop, trip()])), "predicted_minutes")
+    assert [minutes for (minutes,) in found] == pytest.approx([0.5, 10, 600], rel=0.1)
 
 
 @pytest.mark.parametrize(
@@ -93,8 +116,15 @@ def test_models_cope_with_next_to_no_training_and_with_absurd_trips(spark, train
     "query", [models.predict_trip_duration, models.predict_generous_tip, models.forecast_zone_demand]
 )
 def test_nothing_is_learned_from_the_week_that_is_predicted(spark, tmp_path, query):
-    write_tables(tmp_path, {"raw_trips": [trip("2026-01-25 00:00")] * 30})
-    assert query(spark, str(tmp_path)).count() == 0
+    def predictions(name: str, trips: list[dict]) -> set[float]:
+        folder = write_tables(tmp_path / name, {"raw_trips": trips})
+        return {round(row[-1], 9) for row in rows(query(spark, str(folder)))}
+
+    training = [trip(f"2026-01-{day:02d} 08:00", 5 + day, tip_amount=day % 4.0) for day in range(1, 25)]
+    last_week = [trip("2026-01-25 08:00")] * 30
+    relabelled = [trip("2026-01-25 08:00", minutes=500, tip_amount=0.0)] * 300
+    assert predictions("first", training + last_week) == predictions("second", training + relabelled) != set()
+    assert predictions("untrained", last_week) == set()
 
 
 def test_clusters_are_a_tight_fixed_point_of_k_means(spark, folder, trips):
@@ -139,3 +169,22 @@ def test_planted_faults_are_the_only_anomalies_and_are_explained(spark):
     scored = anomalies.score_trips(trips, anomalies.learn_ordinary_trips(trips))
     assert scored.where("anomaly_score >= 0").count() == trips.count()
     assert rows(scored.where("is_anomaly"), "vendor_id", "reason") == list(enumerate(faults, start=10))
+
+
+def test_a_trip_without_peers_is_judged_against_all_trips(spark):
+    rng = random.Random(0)
+    distances = [rng.uniform(2, 4) for _ in range(600)]
+    ordinary = [trip(minutes=5 * miles, trip_distance=miles, fare_amount=3 + 3 * miles) for miles in distances]
+    fraud = trip(minutes=1, route=(3, 4), trip_distance=30.0, fare_amount=90_000.0)
+    for seen in ([*ordinary, fraud], ordinary):
+        scored = anomalies.score_trips(clean(spark, [fraud]), anomalies.learn_ordinary_trips(clean(spark, seen)))
+        assert rows(scored, "is_anomaly", "reason") == [(True, "fare too high")]
+
+
+def test_every_sample_trip_is_scored_and_the_absurd_ones_are_flagged(spark, folder, trips):
+    found = models.trip_anomaly_scores(spark, folder).toPandas()
+    assert len(found) == len(trips)
+    assert np.isfinite(found[["fare_deviation", "duration_deviation", "distance_deviation"]]).all(axis=None)
+    absurd = found[(found.trip_distance > 1000) | (found.trip_duration_minutes > 1440) | (found.fare_amount > 2000)]
+    assert len(absurd) and absurd.is_anomaly.all()
+    assert found.is_anomaly.mean() < 0.03
