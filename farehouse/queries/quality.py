@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.analytics import quality
+from farehouse.analytics import drift, quality
 from farehouse.constraints import fits_decimal
 from farehouse.operators import checks, late_files, zone_releases
 from farehouse.operators.conform import LOADABLE, bind_by_position
@@ -83,6 +83,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(Inputs(spark, data_dir).bronze_trips())
 
 
+def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's passengers, distances, amounts, vendors, codes and zones have shifted from the week before."""
+    return drift.distribution_drift(Inputs(spark, data_dir).bronze_trips())
+
+
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that Silver holds more than once, and the revenue that the extra copies add."""
     return quality.duplicate_rides(Inputs(spark, data_dir).clean_trips())
