@@ -16,7 +16,7 @@ from farehouse.operators.bronze import type_trips
 from farehouse.operators.staging import tidy_zone_cells
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans import daily_run, gates, late_data, layers, maintenance, periods, upserts
-from farehouse.plans.auditing import StageError
+from farehouse.plans.auditing import StageError, import_attempts
 from farehouse.plans.business_report import publish_business_report
 from farehouse.queries.directory import all_queries
 from farehouse.session import build_session
@@ -30,15 +30,6 @@ from farehouse.tables import CORE_TABLES, LOAD_AUDIT, SILVER_ZONES
 
 Arguments = argparse.Namespace
 
-
-def parse_period(text: str) -> Period:
-    """A month such as `2026-01`, or two dates such as `2026-01-05..2026-01-11`."""
-    if ".." in text:
-        return Period(*map(date.fromisoformat, text.split("..", 1)))
-    month = datetime.strptime(text, "%Y-%m")
-    return Period.month(month.year, month.month)
-
-
 # Each streaming job with the columns of the files that it watches.
 _STREAMS = {
     "bronze": (ingest.ingest_bronze, feeds.TRIP_FILE),
@@ -53,17 +44,19 @@ _STREAMS = {
 _OPTIONS = {
     "--raw-dir": {"required": True, "help": "the folder with raw_trips.parquet and raw_zones.csv"},
     "--run-name": {"help": "names the run in the audit table; repeat a name to resume that run"},
-    "--period": {"type": parse_period, "default": DEFAULT_PERIOD, "help": "2026-01, or 2026-01-05..2026-01-11"},
+    "--period": {"type": Period.parse, "default": DEFAULT_PERIOD, "help": "2026-01, or 2026-01-05..2026-01-11"},
     "--append": {"action": "store_true", "help": "keep the trips that Bronze already has"},
     "--uploads": {"required": True, "help": "Parquet with file_id and the trip columns"},
     "--register": {"required": True, "help": "Parquet with the file_id of every registered upload"},
     "--extracts": {"required": True, "help": "Parquet with run_date and the trip columns"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "by default, every run_date of the extracts"},
+    "--day": {"type": date.fromisoformat, "required": True, "help": "the run_date of the extract to load"},
+    "--events": {"required": True, "help": "Parquet with the start and end events of stages"},
     "--releases": {"required": True, "help": "Parquet with release_date and the zone columns"},
     "--landing": {"required": True, "help": "the folder to watch for Parquet files"},
     "--every": {"help": "a trigger interval such as '1 minute'; by default, stop once caught up"},
     "--max-batch-bytes": {"type": int, "help": "work through a backlog in batches of about this size"},
-    "periods": {"type": parse_period, "nargs": "+"},
+    "periods": {"type": Period.parse, "nargs": "+"},
     "job": {"choices": _STREAMS},
     "statement": {"help": "Spark SQL over tables such as gold.daily_trip_summary"},
 }
@@ -88,6 +81,12 @@ def run(warehouse: Warehouse, args: Arguments) -> None:
     daily_run.run_daily(warehouse.spark, args.raw_dir, warehouse, name, args.period)
 
 
+@_command("--extracts", "--day", "--period")
+def run_day(warehouse: Warehouse, args: Arguments) -> None:
+    """Take one day's extract through all layers and gates, building only the dates that it changes."""
+    daily_run.run_day(warehouse, scan_parquet(warehouse.spark, args.extracts), args.day, args.period)
+
+
 @_command("--raw-dir")
 def stage(warehouse: Warehouse, args: Arguments) -> None:
     """Stage the raw trips and zones."""
@@ -137,6 +136,12 @@ def status(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return operations.stage_report(warehouse.read(LOAD_AUDIT)).orderBy("start_time", ascending=False)
 
 
+@_command("--events")
+def import_audit(warehouse: Warehouse, args: Arguments) -> None:
+    """Fold a log of stage events into the audit table."""
+    import_attempts(warehouse, scan_parquet(warehouse.spark, args.events))
+
+
 @_command("statement")
 def sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Query the warehouse with Spark SQL."""

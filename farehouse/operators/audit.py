@@ -7,7 +7,7 @@ copies, late events and attempts with very many events need no special care.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.tables import FAILED, STARTED, STATUSES, SUCCESS
@@ -32,6 +32,11 @@ PAIR_COLUMNS = {
 }
 
 
+def stage_number() -> Column:
+    """The place of `stage` in running order, from 1."""
+    return F.array_position(F.lit(list(STAGES)), F.col("stage")).cast("int").alias("stage_no")
+
+
 def half_pairs(events: DataFrame) -> DataFrame:
     """Each event as a pair with one side. Events with an unknown status or a negative row count are left out."""
     rows = f"if(status = '{SUCCESS}', coalesce(rows_affected, 0), 0)"

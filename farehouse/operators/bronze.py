@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.conform import bind_by_position, conform
+from farehouse.period import Period
 from farehouse.tables import BRONZE_TRIPS
 
 _PIECES_PER_CORE = 4
@@ -18,17 +20,25 @@ def type_trips(raw_trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return conform(raw_trips, BRONZE_TRIPS.columns, keep)
 
 
+def pickup_days(bronze: DataFrame, period: Period) -> list[date]:
+    """The dates of the period on which any of the trips was picked up."""
+    days = bronze.where(period.contains("tpep_pickup_datetime")).select(F.to_date("tpep_pickup_datetime"))
+    return [day for (day,) in days.distinct().collect()]
+
+
 def cluster_by_day(raw_trips: DataFrame) -> DataFrame:
     """Bring each pickup date's rows together, so that they are written as few files of a good size.
 
     The dates are counted first, from that one column, and a busy date is salted into several pieces. The salt is a
-    row's position in the files. It splits even a date of nothing but copies, and as long as `raw_trips` is a plain
-    scan, a task that is run again sends every row to the same place.
+    row's position, which splits even a date of nothing but copies. A scan repeats its positions when a task is run
+    again; for any other frame, the shuffle checksums that `build_session` turns on make Spark redo the stage.
     """
     trips = bind_by_position(raw_trips, list(BRONZE_TRIPS.columns))
     day = "coalesce(unix_date(to_date(tpep_pickup_datetime)), 0)"
-    sizes = dict(trips.groupBy(F.expr(day)).count().collect())
-    piece_size = sum(sizes.values()) / (_PIECES_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism)
+    pieces = _PIECES_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism
+    # Fewer dates than pieces can be busy, so only the largest are fetched, however many stray dates there are.
+    sizes = dict(trips.groupBy(F.expr(day)).count().orderBy(F.desc("count")).take(pieces))
+    piece_size = sum(sizes.values()) / pieces
     busy = [f"WHEN {number} THEN {int(size / piece_size)}" for number, size in sizes.items() if size >= 2 * piece_size]
     salt = f"pmod(monotonically_increasing_id(), CASE {day} {' '.join(busy)} ELSE 1 END)" if busy else "0"
     return trips.selectExpr("*", f"hash({day}, {salt}) AS piece").hint("rebalance", "piece").drop("piece")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.constraints import Constraint
+from farehouse.operators.joins import look_up_zone
 from farehouse.tables import Table
 
 
@@ -129,6 +130,16 @@ def orphan_keys(
     )
 
 
+def count_unlisted_rows(table: Table, rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row: how many rows for the table were checked, and how many have one or more zone ids that `zones` lacks."""
+    for key in table.zone_keys:
+        rows = look_up_zone(rows, zones, key, **{f"{key}_listed": "true"})
+    unlisted = " OR ".join(f"{key} IS NOT NULL AND {key}_listed IS NULL" for key in table.zone_keys)
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name", "count(1) AS rows_checked", f"count_if({unlisted}) AS violating_rows"
+    )
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table with its `total_rows`. Counting Parquet rows decodes no column."""
     return union_all(

@@ -14,7 +14,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from farehouse.functions.rows import quoted
-from farehouse.session import limit_generated_methods
 
 LOADABLE = "loadable"
 
@@ -73,7 +72,6 @@ def _conversion(name: str, source: str, target: str) -> _Conversion:
 
 
 def _conversions(frame: DataFrame, types: Mapping[str, str]) -> dict[str, _Conversion]:
-    limit_generated_methods(frame.sparkSession)
     return {
         name: _conversion(name, source, types[name]) if name in types else _Conversion(quoted(name))
         for name, source in frame.dtypes

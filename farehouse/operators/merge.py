@@ -67,7 +67,19 @@ def match_offered_rows(held: DataFrame, offered: DataFrame, probe: Sequence[str]
     apart. While the offered hashes are few enough to broadcast, `held` is only scanned and never shuffled. The
     comparison itself is on all values, so a collision does no harm.
     """
+    return compare_rows(_similar(held.select(*offered.columns), offered, probe), offered).where("new_copies > 0")
+
+
+def files_with_matches(held: DataFrame, offered: DataFrame, probe: Sequence[str]) -> DataFrame:
+    """Narrow a scan to the files with a row whose `probe` columns may equal an offered row's, reading only those."""
+    if not held.inputFiles():
+        return held
+    file = F.col("_metadata.file_path")
+    matching = _similar(held.select(*probe, file), offered, probe).select("file_path").distinct()
+    return held.where(file.isin([path for (path,) in matching.collect()]))
+
+
+def _similar(held: DataFrame, offered: DataFrame, probe: Sequence[str]) -> DataFrame:
     fingerprint = F.xxhash64(*probe).alias("fingerprint")
     on_offer = materialize(offered.select(fingerprint).distinct())
-    similar = held.select(*offered.columns, fingerprint).join(on_offer, "fingerprint", "left_semi").drop("fingerprint")
-    return compare_rows(similar, offered).where("new_copies > 0")
+    return held.select("*", fingerprint).join(on_offer, "fingerprint", "left_semi").drop("fingerprint")

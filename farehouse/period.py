@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,17 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"A period cannot end on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """A month such as `2026-01`, or two dates such as `2026-01-05..2026-01-11`."""
+        if ".." in text:
+            return cls(*map(date.fromisoformat, text.split("..", 1)))
+        month = datetime.strptime(text, "%Y-%m")
+        return cls.month(month.year, month.month)
+
     @classmethod
     def month(cls, year: int, month: int) -> Period:
         return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))

@@ -7,10 +7,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from farehouse.functions.clock import utc_now
 from farehouse.functions.identifiers import run_id_for
-from farehouse.operators.audit import DEFAULT_MESSAGE, MAX_ERROR_LENGTH, STAGES
+from farehouse.operators.audit import DEFAULT_MESSAGE, MAX_ERROR_LENGTH, STAGES, fold_attempts
 from farehouse.plans.maintenance import compact
+from farehouse.sources.catalog import register_views
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import FAILED, LOAD_AUDIT, STARTED, SUCCESS
 
@@ -74,3 +77,17 @@ def audited(warehouse: Warehouse, stage: str, run_id: str | None = None) -> Iter
         log.error("%s failed: %s", stage, reason)
         raise StageError(stage, reason) from error
     log.info("%s succeeded with %d rows: %s", stage, attempt.rows_affected, attempt.message)
+
+
+def import_attempts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Fold a log of stage events into the audit table, make that readable as `audit.load_audit`, and return it.
+
+    Faulty attempts are kept as they are. A stored attempt gives way to the log's attempt with the same `audit_id`, so a
+    log that has grown can be imported again. Use a warehouse of its own for a log that is numbered independently.
+    """
+    attempts = fold_attempts(events)
+    if warehouse.state(LOAD_AUDIT):
+        attempts = attempts.unionByName(warehouse.read(LOAD_AUDIT).join(attempts, "audit_id", "left_anti"))
+    stored = warehouse.replace(LOAD_AUDIT.unconstrained(), attempts)
+    register_views(warehouse, [LOAD_AUDIT.name])
+    return stored

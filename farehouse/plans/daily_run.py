@@ -1,25 +1,26 @@
-"""The whole flow, from raw files to checked marts."""
+"""Whole runs through the six audited stages: from the raw files, or from one day's extract."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.analytics.operations import REPORT_TIME_ZONE
+from farehouse.analytics.operations import REPORT_TIME_ZONE, stage_report
 from farehouse.functions.identifiers import run_id_for
-from farehouse.operators.audit import STAGES
+from farehouse.operators.audit import STAGES, stage_number
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans import layers
 from farehouse.plans.business_report import publish_business_report
 from farehouse.plans.gates import BRONZE_GATE, GOLD_GATE, SILVER_GATE
 from farehouse.sources.warehouse import Warehouse
-from farehouse.tables import CORE_TABLES, FAILED, LOAD_AUDIT, SUCCESS
+from farehouse.tables import CORE_TABLES, FAILED, LOAD_AUDIT, LOAD_COUNTS, SUCCESS
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +28,19 @@ RAW_TRIPS_FILE = "raw_trips.parquet"
 RAW_ZONES_FILE = "raw_zones.csv"
 
 _WRITING_STAGES = ("bronze_load", "silver_transform", "gold_build")
+_LATEST_START = "run/latest_start"
+
+
+class ResumeError(ValueError):
+    """A run was started again with another period or other files than those that its finished stages used."""
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """One start of a run. Times are in the reporting time zone."""
+    """The closing report of one start of a run. Times are in the reporting time zone.
+
+    `stages` has a row of `analytics.operations.stage_report` for each stage that the run has attempted.
+    """
 
     run_name: str
     run_id: str
@@ -39,16 +48,22 @@ class RunSummary:
     start_time: datetime
     end_time: datetime
     skipped_stages: tuple[str, ...]
+    stages: tuple[Row, ...]
 
     @property
     def duration_seconds(self) -> int:
         return int((self.end_time - self.start_time).total_seconds())
 
     def __str__(self) -> str:
-        return (
+        headline = (
             f"Run {self.run_name} ({self.run_id}): {self.status} after {self.duration_seconds} s, "
             f"from {self.start_time:%Y-%m-%d %H:%M:%S} to {self.end_time:%Y-%m-%d %H:%M:%S %Z}"
         )
+        lines = (
+            f"{row.stage}: {row.status}, {row.rows_affected} rows, {row.duration_seconds} s from {row.start_time:%X}"
+            for row in self.stages
+        )
+        return "\n  ".join((headline, *lines))
 
 
 def run_daily(
@@ -63,8 +78,9 @@ def run_daily(
 ) -> RunSummary:
     """Take the raw trips and zone lookup through staging, Bronze, Silver and Gold, with a gate after each layer.
 
-    The first stage that fails stops the run with a `StageError`, and later layers stay as they were.
-    Starting again under the same name resumes at that stage. A new name rebuilds everything, without doubling rows.
+    The first stage that fails stops the run with a `StageError`, and later layers stay as they were. Starting again
+    under the same name resumes at that stage, and raises `ResumeError` if the period or the paths have changed. A new
+    name rebuilds everything, without doubling rows.
 
     Args:
         raw_dir: The folder with `raw_trips.parquet` and `raw_zones.csv`.
@@ -72,30 +88,81 @@ def run_daily(
         zones_file: The zone lookup, if it is not in `raw_dir`.
         business_report: Whether to end with the dashboard views and key metrics.
     """
-    warehouse = root if isinstance(root, Warehouse) else Warehouse(spark, root)
-    run_id = run_id_for(run_name)
-    jobs = {
-        "bronze_load": layers.load_bronze,
-        "bronze_validation": BRONZE_GATE.enforce,
-        "silver_transform": partial(layers.build_silver, period=period),
-        "silver_validation": SILVER_GATE.enforce,
-        "gold_build": layers.build_gold,
-        "gold_validation": GOLD_GATE.enforce,
-    }
-    clock = partial(datetime.now, ZoneInfo(REPORT_TIME_ZONE))
-    start_time, status = clock(), FAILED
-    done = finished_stages(warehouse, run_id)
-    try:
+    warehouse, run_id = root if isinstance(root, Warehouse) else Warehouse(spark, root), run_id_for(run_name)
+    raw_dir = str(raw_dir).rstrip("/")
+    files = [f"{raw_dir}/{RAW_TRIPS_FILE}", str(zones_file or f"{raw_dir}/{RAW_ZONES_FILE}")]
+    start, latest = {"run_id": run_id, "period": str(period), "files": files}, warehouse.bookmark(_LATEST_START)
+    done = finished_stages(warehouse, run_id) if latest and latest["run_id"] == run_id else ()
+    if done and start != latest:
+        raise ResumeError(f"Run {run_name} was started for {latest['period']} on {latest['files']}; use a new name")
+
+    def work() -> None:
         if not done:
-            layers.stage_inputs(warehouse, f"{raw_dir}/{RAW_TRIPS_FILE}", zones_file or f"{raw_dir}/{RAW_ZONES_FILE}")
-            warehouse.create(*CORE_TABLES)
-        for stage in list(STAGES)[len(done) :]:
-            jobs[stage](warehouse, run_id)
+            with warehouse.transaction() as change:
+                change.bookmarks[_LATEST_START] = start
+            layers.stage_inputs(warehouse, *files)
+        _run_stages(warehouse, run_id, layers.load_bronze, period, skip=len(done))
         if business_report:
             publish_business_report(warehouse)
+
+    return _reported(warehouse, run_name, work, done)
+
+
+def run_day(warehouse: Warehouse, extracts: DataFrame, day: date, period: Period = DEFAULT_PERIOD) -> RunSummary:
+    """Replace one day of Bronze with its extract, and bring Silver and Gold up to date, with a gate after each layer.
+
+    The tables come out as a rebuild from all of Bronze would leave them, but only the pickup dates that changed are
+    built again. Running a day twice doubles nothing. The first stage that fails stops the run with a `StageError`.
+
+    Args:
+        extracts: Raw trips, each with the `run_date` of the extract that it came in.
+        period: The pickup dates that Silver admits. It is extended through `day` if it ends earlier.
+    """
+    name, load = day_run_name(day), partial(layers.load_day, extracts=extracts, day=day)
+    period = Period(period.first, max(period.last, day))
+    return _reported(warehouse, name, lambda: _run_stages(warehouse, run_id_for(name), load, period, only_stale=True))
+
+
+def day_run_name(day: date) -> str:
+    return f"daily__{day}"
+
+
+def closing_reports(warehouse: Warehouse) -> DataFrame:
+    """Every stage of every run as `stage_report` gives it, with the two row counts of a load that succeeded."""
+    attempts = warehouse.read(LOAD_AUDIT)
+    latest = attempts.groupBy("run_id", "stage").agg(F.max("audit_id").alias("audit_id"))
+    counts = latest.join(warehouse.read(LOAD_COUNTS), "audit_id").drop("audit_id")
+    return stage_report(attempts).join(counts, ["run_id", "stage"], "left").select(stage_number(), "*")
+
+
+def _run_stages(
+    warehouse: Warehouse, run_id: str, load: Callable, period: Period, skip: int = 0, only_stale: bool = False
+) -> None:
+    jobs = (
+        load,
+        BRONZE_GATE.enforce,
+        partial(layers.build_silver, period=period, only_stale=only_stale),
+        SILVER_GATE.enforce,
+        partial(layers.build_gold, only_stale=only_stale),
+        GOLD_GATE.enforce,
+    )
+    for job in jobs[skip:]:
+        job(warehouse, run_id)
+
+
+def _reported(warehouse: Warehouse, run_name: str, work: Callable, skipped: tuple[str, ...] = ()) -> RunSummary:
+    """Do a run's work and log its closing report, also if it fails. A run that starts over reports only this start."""
+    run_id, clock = run_id_for(run_name), partial(datetime.now, ZoneInfo(REPORT_TIME_ZONE))
+    start_time, status = clock(), FAILED
+    warehouse.create(*CORE_TABLES, LOAD_COUNTS)
+    own = f"run_id = '{run_id}' AND audit_id >= {0 if skipped else warehouse.state(LOAD_AUDIT).next_id}"
+    try:
+        work()
         status = SUCCESS
     finally:
-        summary = RunSummary(run_name, run_id, status, start_time, clock(), done)
+        end_time, attempts = clock(), warehouse.read(LOAD_AUDIT).where(own).coalesce(1)
+        stages = tuple(stage_report(attempts).orderBy(stage_number()).collect())
+        summary = RunSummary(run_name, run_id, status, start_time, end_time, skipped, stages)
         log.info("%s", summary)
     return summary
 

@@ -16,6 +16,8 @@ from farehouse.operators.merge import match_offered_rows
 from farehouse.operators.reissues import extract_days
 from farehouse.operators.totals import ROUTE
 from farehouse.period import DEFAULT_PERIOD, Period
+from farehouse.plans.freshness import GOLD_FRESHNESS
+from farehouse.plans.layers import replace_gold
 from farehouse.plans.upserts import upsert
 from farehouse.session import run_together
 from farehouse.sources.batches import by_partition
@@ -60,7 +62,7 @@ def append_late_files(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Append uploaded files to Bronze, each whole or not at all. Returns the appended rows with their `file_id`."""
     with warehouse.transaction() as change:
         rows = _loadable_rows(change, uploads)
-        change.append(BRONZE_TRIPS, rows)
+        change.append(BRONZE_TRIPS, by_partition(BRONZE_TRIPS, rows))
     return rows
 
 
@@ -108,21 +110,29 @@ def refresh_with_late_files(
     """Add the clean trips of the accepted files to Silver and bring all five marts up to date. Returns those trips.
 
     The marts come out as a full rebuild would leave them, but the work grows only with the added trips: they are added
-    to the stored totals, and the old trips are not read. A file that was applied before is passed over.
+    to the stored totals, and the old trips are not read. Only if another job has changed Silver's trips or a mart since
+    Gold was built is all of Gold rebuilt. A file that was applied before is passed over.
     """
-    spark, typed = warehouse.spark, late_files.type_uploads(uploads)
+    typed = late_files.type_uploads(uploads)
     with warehouse.transaction() as change:
-        zones = change.read(SILVER_ZONES)
-        accepted = late_files.accepted_files(typed, register, zones, period)
+        gold_is_current = GOLD_FRESHNESS.stale_days(change) == set()
+        accepted = late_files.accepted_files(typed, register, change.read(SILVER_ZONES), period)
         files = change.append(SILVER_FILES, accepted.join(change.read(SILVER_FILES), "file_id", "left_anti")).read()
         trips = late_files.clean_trips_of_files(typed, files.select("file_id"), period)
-        trips = change.append(SILVER_TRIPS, trips).read()
-
-        routes, hours = run_together(spark, *(partial(add_to_totals, change, table, trips) for table in TOTALS))
-        marts = marts_from_totals(change.read(ROUTE_TOTALS), change.read(HOUR_TOTALS), zones)
-        # The other two marts are merged whole: any trip shifts every payment share, and zones may have been renamed.
-        marts[DAILY_MART] = only_touched(marts[DAILY_MART], DAILY_MART, hours, ["pickup_date"])
-        marts[HOURLY_MART] = only_touched(marts[HOURLY_MART], HOURLY_MART, hours, ["pickup_hour"])
-        marts[ROUTE_MART] = only_touched(marts[ROUTE_MART], ROUTE_MART, routes, ROUTE)
-        run_together(spark, *(partial(upsert, change, table, rows) for table, rows in marts.items()))
+        trips = change.append(SILVER_TRIPS, by_partition(SILVER_TRIPS, trips)).read()
+        if gold_is_current:
+            _add_to_gold(change, trips)
+        else:
+            replace_gold(change)
     return trips
+
+
+def _add_to_gold(change: Transaction, trips: DataFrame) -> None:
+    routes, hours = run_together(change.spark, *(partial(add_to_totals, change, table, trips) for table in TOTALS))
+    marts = marts_from_totals(change.read(ROUTE_TOTALS), change.read(HOUR_TOTALS), change.read(SILVER_ZONES))
+    # The other two marts are merged whole: any trip shifts every payment share, and zones may have been renamed.
+    marts[DAILY_MART] = only_touched(marts[DAILY_MART], DAILY_MART, hours, ["pickup_date"])
+    marts[HOURLY_MART] = only_touched(marts[HOURLY_MART], HOURLY_MART, hours, ["pickup_hour"])
+    marts[ROUTE_MART] = only_touched(marts[ROUTE_MART], ROUTE_MART, routes, ROUTE)
+    run_together(change.spark, *(partial(upsert, change, table, rows) for table, rows in marts.items()))
+    GOLD_FRESHNESS.mark_current(change)

@@ -5,6 +5,7 @@ A job reads the stored layer below its own, unless it is handed those rows as Da
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,19 @@ from pyspark.sql import functions as F
 
 from farehouse.constraints import ConstraintError
 from farehouse.functions.identifiers import run_id_for
-from farehouse.operators.bronze import cluster_by_day, type_trips
-from farehouse.operators.checks import check_unique_key, orphan_keys, run_checks
+from farehouse.operators.bronze import cluster_by_day, pickup_days, type_trips
+from farehouse.operators.checks import check_unique_key, run_checks
 from farehouse.operators.conform import conform
 from farehouse.operators.marts import marts_from_totals, totals_for
-from farehouse.operators.silver import clean_trips, quarantine_rows
+from farehouse.operators.silver import clean_trips, quarantine_rows, unpack_quarantine
 from farehouse.operators.staging import tidy_trips, tidy_zones
 from farehouse.period import DEFAULT_PERIOD, Period
-from farehouse.plans.auditing import audited
+from farehouse.plans.auditing import MAX_AUDIT_BATCHES, Attempt, audited
+from farehouse.plans.freshness import GOLD_FRESHNESS, SILVER_FRESHNESS
+from farehouse.plans.maintenance import compact
+from farehouse.plans.zone_keys import require_listed_zones
 from farehouse.session import run_together
+from farehouse.sources.batches import by_partition
 from farehouse.sources.files import scan_csv, scan_parquet
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.tables import (
@@ -29,13 +34,16 @@ from farehouse.tables import (
     CORE_TABLES,
     HOUR_TOTALS,
     LOAD_AUDIT,
+    LOAD_COUNTS,
     MARTS,
     QUARANTINE,
+    ROUTE_MART,
     ROUTE_TOTALS,
     SILVER,
     SILVER_FILES,
     SILVER_TRIPS,
     SILVER_ZONES,
+    STREAMED_TOTALS,
     TOTALS,
     Table,
 )
@@ -44,6 +52,7 @@ STAGED_TRIPS = "trips.parquet"
 STAGED_ZONES = "zones.csv"
 
 LAST_ATTEMPT_BEFORE_SETUP = "setup/last_audit_id"
+_SILVER_PERIOD = "silver/period"
 
 
 def stage_inputs(warehouse: Warehouse, trips_file: str | None = None, zones_file: str | None = None) -> None:
@@ -68,7 +77,7 @@ def set_up(warehouse: Warehouse) -> None:
     """Create the missing tables, and empty Silver and Gold. Bronze and the audit trail keep their rows."""
     warehouse.create(*CORE_TABLES)
     with warehouse.transaction() as change:
-        change.truncate(*SILVER, SILVER_FILES, *MARTS, *TOTALS)
+        change.truncate(*SILVER, SILVER_FILES, *MARTS, *TOTALS, STREAMED_TOTALS)
         change.bookmarks[LAST_ATTEMPT_BEFORE_SETUP] = change.next_id(LOAD_AUDIT) - 1
 
 
@@ -83,26 +92,51 @@ def load_bronze(
 ) -> int:
     """Load the staged files into the typed Bronze tables, and return the number of trips loaded.
 
-    One unloadable trip, or a zone with a null or repeated id or an overlong text, fails the load of both tables.
+    One unloadable trip, or a zone with a null or repeated id or an overlong text, fails the load of both tables. So
+    does any difference between the trips in the source and those found in the written files.
     This is the only time that a run shuffles whole trips: Silver inherits Bronze's layout by day.
     """
     with audited(warehouse, "bronze_load", run_id) as attempt:
         change = attempt.change
-        trips = type_trips(cluster_by_day(staged_trips(warehouse) if trips is None else trips))
+        trips = staged_trips(warehouse) if trips is None else trips
         zones = conform(staged_zones(warehouse) if zones is None else zones, BRONZE_ZONES.columns)
 
-        def load(table: Table, rows: DataFrame, append: bool) -> int:
-            batch = change.append(table, rows) if append else change.replace(table, rows)
-            if table.key:
-                _require_unique_key(change, table)
-            return batch.row_count
+        def load_trips() -> int:
+            write = change.append if append_trips else change.replace
+            return write(BRONZE_TRIPS, type_trips(cluster_by_day(trips))).read().count()
 
-        attempt.rows_affected, zone_count = run_together(
+        def load_zones() -> None:
+            write = change.append if append_zones else change.replace
+            write(BRONZE_ZONES, zones)
+            _require_unique_key(change, BRONZE_ZONES)
+
+        source_rows, loaded_rows, _ = run_together(warehouse.spark, trips.count, load_trips, load_zones)
+        _prove_load(attempt, source_rows, loaded_rows)
+        attempt.rows_affected = loaded_rows
+    return attempt.rows_affected
+
+
+def load_day(warehouse: Warehouse, run_id: str | None = None, *, extracts: DataFrame, day: date) -> int:
+    """Replace one day of Bronze with the raw trips that have it as `run_date`, and return Bronze's number of trips.
+
+    An unloadable trip, an empty extract or a difference in the row counts fails the load. No other day is rewritten.
+    """
+    with audited(warehouse, "bronze_load", run_id) as attempt, SILVER_FRESHNESS.tracking(attempt.change) as touched:
+        change = attempt.change
+        source = extracts.where(F.col("run_date") == day).withColumnRenamed("run_date", "load_date")
+        if not (source_rows := source.count()):
+            raise ValueError(f"The extract is empty for {day}")
+        old = change.read_partitions(BRONZE_TRIPS, [day])
+        change.replace_partitions(BRONZE_TRIPS, type_trips(source, keep=["load_date"]), [day])
+        new = change.read_partitions(BRONZE_TRIPS, [day])
+        loaded_rows, attempt.rows_affected, days = run_together(
             warehouse.spark,
-            partial(load, BRONZE_TRIPS, trips, append_trips),
-            partial(load, BRONZE_ZONES, zones, append_zones),
+            new.count,
+            change.read(BRONZE_TRIPS).count,
+            partial(pickup_days, old.unionByName(new), _silver_period(warehouse)),
         )
-        attempt.message = f"Loaded {attempt.rows_affected} trips and {zone_count} zones"
+        _prove_load(attempt, source_rows, loaded_rows)
+        touched.update(days)
     return attempt.rows_affected
 
 
@@ -113,44 +147,68 @@ def build_silver(
     *,
     trips: DataFrame | None = None,
     zones: DataFrame | None = None,
+    only_stale: bool = False,
 ) -> int:
     """Rebuild the zones, the clean trips and the quarantine from Bronze, and return the number of clean trips.
 
     A clean trip that breaks a constraint or has an unlisted zone fails the build, and none of the three changes.
+    With `only_stale`, the dates that are known to be current keep their rows. The outcome is the same.
     """
+    from_stored = trips is None and zones is None
     with audited(warehouse, "silver_transform", run_id) as attempt:
         change = attempt.change
-        trips = change.read(BRONZE_TRIPS) if trips is None else trips
-        zones = change.read(BRONZE_ZONES) if zones is None else zones
-        clean, rejected, _ = run_together(
-            warehouse.spark,
-            lambda: change.replace(SILVER_TRIPS, clean_trips(trips, period)),
-            lambda: change.replace(QUARANTINE, quarantine_rows(trips, period)),
-            lambda: change.replace(SILVER_ZONES, zones),
-        )
-        _require_listed_zones(change, SILVER_TRIPS)
+        stale = SILVER_FRESHNESS.stale_days(change) if only_stale and from_stored else None
+        if stale is None:
+            trips = change.read(BRONZE_TRIPS) if trips is None else by_partition(BRONZE_TRIPS, trips)
+            zones = change.read(BRONZE_ZONES) if zones is None else zones
+            attempt.rows_affected, rejected = _replace_silver(change, period, trips, zones)
+        else:
+            attempt.rows_affected, rejected = _update_silver(change, period, stale)
         change.truncate(SILVER_FILES)
-        attempt.rows_affected = clean.row_count
-        attempt.message = f"Kept {clean.row_count} clean trips and quarantined {rejected.row_count}"
+        change.bookmarks[_SILVER_PERIOD] = str(period)
+        if from_stored:
+            SILVER_FRESHNESS.mark_current(change)
+        attempt.message = f"Kept {attempt.rows_affected} clean trips and quarantined {rejected}"
     return attempt.rows_affected
 
 
-def build_gold(warehouse: Warehouse, run_id: str | None = None) -> int:
+def build_gold(warehouse: Warehouse, run_id: str | None = None, *, only_stale: bool = False) -> int:
     """Rebuild the five marts from stored Silver, all or none, and return their number of rows.
 
-    Silver is read only for the two totals tables. The marts are then cut from those, which are small.
+    With `only_stale`, the trips of the dates whose totals are known to be current are not read again.
     """
     with audited(warehouse, "gold_build", run_id) as attempt:
-        change, spark = attempt.change, warehouse.spark
-        trips = change.read(SILVER_TRIPS)
-        run_together(spark, *(partial(change.replace, table, totals_for(table, trips)) for table in TOTALS))
-        built = marts_from_totals(change.read(ROUTE_TOTALS), change.read(HOUR_TOTALS), change.read(SILVER_ZONES))
-        batches = run_together(spark, *(partial(change.replace, table, rows) for table, rows in built.items()))
-        attempt.rows_affected = sum(batch.row_count for batch in batches)
-        attempt.message = f"Built {len(batches)} marts"
+        stale = GOLD_FRESHNESS.stale_days(attempt.change) if only_stale else None
+        attempt.rows_affected = replace_gold(attempt.change, stale)
+        attempt.message = f"Built {len(MARTS)} marts"
     return attempt.rows_affected
 
 
+def replace_gold(change: Transaction, days: set[date] | None = None) -> int:
+    """Sum up Silver's trips, or only the given dates', into the two totals tables, and cut the marts from those.
+
+    Returns the marts' number of rows. A route with an unlisted zone raises.
+    """
+    trips = change.read(SILVER_TRIPS) if days is None else change.read_partitions(SILVER_TRIPS, days)
+
+    def sum_up(table: Table) -> None:
+        sums = totals_for(table, trips)
+        if days is not None:
+            sums = sums.unionByName(change.read(table).where(~F.col("pickup_date").isin(*days)))
+        change.replace(table, sums)
+
+    run_together(change.spark, *(partial(sum_up, table) for table in TOTALS))
+    built = marts_from_totals(change.read(ROUTE_TOTALS), change.read(HOUR_TOTALS), change.read(SILVER_ZONES))
+    _, *batches = run_together(
+        change.spark,
+        partial(require_listed_zones, change, ROUTE_MART, built[ROUTE_MART]),
+        *(partial(change.replace, table, rows) for table, rows in built.items()),
+    )
+    change.truncate(STREAMED_TOTALS)
+    GOLD_FRESHNESS.mark_current(change)
+    return sum(batch.row_count for batch in batches)
+
+
 def build_silver_and_gold(
     warehouse: Warehouse, run_id: str | None = None, period: Period = DEFAULT_PERIOD, **bronze: DataFrame
 ) -> None:
@@ -166,8 +224,48 @@ def _require_unique_key(change: Transaction, table: Table) -> None:
         raise ConstraintError(f"{repeated} values of {', '.join(table.key)} would repeat in {table.name}")
 
 
-def _require_listed_zones(change: Transaction, table: Table) -> None:
-    orphans = orphan_keys(change.read(table), table.zone_keys, change.read(SILVER_ZONES), "location_id")
-    violations, example = orphans.agg(F.sum("violations"), F.min("location_id")).first()
-    if violations:
-        raise ConstraintError(f"{violations} zone ids for {table.name} are not in the lookup, such as {example}")
+def _prove_load(attempt: Attempt, source_rows: int, loaded_rows: int) -> None:
+    attempt.message = f"Stored {loaded_rows} of the source's {source_rows} trips"
+    if loaded_rows != source_rows:
+        raise ConstraintError(attempt.message)
+    compact(attempt.change.warehouse, LOAD_COUNTS, MAX_AUDIT_BATCHES)
+    counts = {"audit_id": attempt.audit_id, "source_rows": source_rows, "loaded_rows": loaded_rows}
+    attempt.change.append_records(LOAD_COUNTS, [counts])
+
+
+def _silver_period(warehouse: Warehouse) -> Period:
+    return Period.parse(warehouse.bookmark(_SILVER_PERIOD) or str(DEFAULT_PERIOD))
+
+
+def _replace_silver(change: Transaction, period: Period, trips: DataFrame, zones: DataFrame) -> tuple[int, int]:
+    """Build all of Silver, and return the numbers of clean and of rejected trips."""
+    kept, rejected, _ = run_together(
+        change.spark,
+        lambda: change.replace(SILVER_TRIPS, clean_trips(trips, period)),
+        lambda: change.replace(QUARANTINE, quarantine_rows(trips, period)),
+        lambda: change.replace(SILVER_ZONES, zones),
+    )
+    require_listed_zones(change, SILVER_TRIPS, change.read(SILVER_TRIPS))
+    return kept.row_count, rejected.row_count
+
+
+def _update_silver(change: Transaction, period: Period, stale: set[date]) -> tuple[int, int]:
+    """`_replace_silver` for only the stale dates, those that join or leave the period, and the trips outside it.
+
+    The test on the pickup time reaches the scan, so Parquet's statistics skip the files of all other days.
+    """
+    days, pickup = stale | (set(period.days()) ^ set(_silver_period(change.warehouse).days())), "tpep_pickup_datetime"
+    outside = f"{pickup} IS NULL OR NOT {period.contains(pickup)}"
+    affected = F.expr(" OR ".join([outside, *(Period(day, day).contains(pickup) for day in sorted(days))]))
+    trips = change.read(BRONZE_TRIPS).where(affected)
+    still_rejected = unpack_quarantine(change.read(QUARANTINE), [pickup]).where(~affected)
+    quarantine = still_rejected.unionByName(quarantine_rows(trips, period), allowMissingColumns=True)
+    with GOLD_FRESHNESS.tracking(change) as touched:
+        kept, rejected = run_together(
+            change.spark,
+            lambda: change.replace_partitions(SILVER_TRIPS, clean_trips(trips, period), days),
+            lambda: change.replace(QUARANTINE, quarantine),
+        )
+        touched.update(days)
+    require_listed_zones(change, SILVER_TRIPS, kept.read())
+    return change.read(SILVER_TRIPS).count(), rejected.row_count

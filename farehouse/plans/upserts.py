@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from farehouse.functions.clock import timestamp_literal
 from farehouse.operators.merge import upsert_by_key
 from farehouse.operators.zone_releases import check_releases, latest_versions, passing_rows
+from farehouse.plans.zone_keys import require_listed_zones
+from farehouse.session import run_together
 from farehouse.sources.batches import by_partition, partitions_of
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Transaction, Warehouse
@@ -41,19 +44,31 @@ def _merged(
     return upsert_by_key(stored, updates, table.key, [*columns, UPDATED_AT])
 
 
+def _replace(change: Transaction, table: Table, rows: DataFrame) -> None:
+    require_listed_zones(change, table, change.replace(table, rows).read())
+
+
 def upsert(change: Transaction, table: Table, updates: DataFrame, columns: Sequence[str] | None = None) -> None:
     """Insert the new keys of `updates` into the table, and replace `columns` (by default all given) for known keys.
 
-    Only written rows get a new `updated_at`, and only inserted rows a new generated id. Repeated keys fail the job.
-    Of a partitioned table, only the partitions with updates are read and rewritten, so a key must keep its partition.
+    Only written rows get a new `updated_at`, and only inserted rows a new generated id. Repeated keys and unlisted
+    zones fail the job. Of a partitioned table, only the partitions with updates are read and rewritten, so a key must
+    keep its partition.
     """
     if table.partition_by:
         updates = materialize(updates)
         touched = partitions_of(table, updates)
         merged = _merged(change, table, change.read_partitions(table, touched), updates, columns)
-        change.replace_partitions(table, by_partition(table, merged), touched)
+        written = change.replace_partitions(table, by_partition(table, merged), touched)
+        require_listed_zones(change, table, written.read())
     else:
-        change.replace(table, _merged(change, table, change.read(table), updates, columns))
+        _replace(change, table, _merged(change, table, change.read(table), updates, columns))
+
+
+def replace_marts(warehouse: Warehouse, marts: Mapping[Table, DataFrame]) -> None:
+    """Replace the marts together. An unlisted zone in one of them raises `ConstraintError`, and none changes."""
+    with warehouse.transaction() as change:
+        run_together(warehouse.spark, *(partial(_replace, change, mart, rows) for mart, rows in marts.items()))
 
 
 def merge_into(
@@ -61,11 +76,11 @@ def merge_into(
 ) -> DataFrame:
     """Upsert into a mart in a transaction of its own. Returns the rows now stored, each with its `merge_action`.
 
-    Only the mart changes. A later rebuild or refresh recomputes its rows from Silver's trips.
+    An unlisted zone fails the job. Only the mart changes; a later rebuild or refresh recomputes it from Silver.
     """
     with warehouse.transaction() as change:
         merged = materialize(_merged(change, mart, change.read(mart), updates, columns))
-        change.replace(mart, merged)
+        _replace(change, mart, merged)
     return merged
 
 

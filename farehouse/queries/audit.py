@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import operations
+from farehouse.plans.auditing import import_attempts
 from farehouse.queries.inputs import Inputs
 from farehouse.sources.warehouse import Warehouse
-from farehouse.tables import LOAD_AUDIT
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log folded to one row per attempt and stored as `audit.load_audit`, faulty attempts included."""
-    attempts = Inputs(spark, data_dir).attempts(messages=True)
-    return Warehouse.temporary(spark).replace(LOAD_AUDIT.unconstrained(), attempts)
+    """The event log folded to one row per attempt and readable as `audit.load_audit`, faulty attempts included."""
+    return import_attempts(Warehouse.temporary(spark), Inputs(spark, data_dir).table("audit_events"))
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.constraints import ConstraintError
 from farehouse.functions.money import money_sum
-from farehouse.operators import marts, reissues, zone_releases
+from farehouse.operators import late_files, marts, reissues, rules, zone_releases
+from farehouse.operators.checks import count_unlisted_rows, table_row_counts, union_all
 from farehouse.operators.merge import upsert_by_key
-from farehouse.operators.silver import clean_trips, quarantine_rows
-from farehouse.period import Period
+from farehouse.operators.silver import clean_trips, quarantine_rows, silver_columns
+from farehouse.operators.totals import ROUTE, totals
+from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans import late_data, periods, upserts
 from farehouse.queries.inputs import Inputs
 from farehouse.session import run_together
+from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import (
     BRONZE_TRIPS,
     DAILY_MART,
+    FAILED,
     HOURLY_MART,
     QUARANTINE,
     ROUTE_MART,
     SILVER_TRIPS,
     SILVER_ZONES,
+    SUCCESS,
     UPDATED_AT,
     ZONE_MART,
 )
@@ -97,12 +105,44 @@ def upsert_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, zones = inputs.bronze_trips(), inputs.zones()
     warehouse.replace(ZONE_MART, marts.zone_summary(clean_trips(bronze), zones))
 
-    released = zone_releases.latest_versions(zone_releases.passing_rows(inputs.zone_releases()))
     trips = clean_trips(reissues.apply_extracts(bronze, inputs.extracts()))
-    updates = marts.zone_summary(trips, upsert_by_key(zones, released, SILVER_ZONES.key))
+    updates = marts.zone_summary(trips, _released_zones(inputs))
     return upserts.merge_into(warehouse, ZONE_MART, updates, upserts.ZONE_MEASURES).drop(UPDATED_AT)
 
 
+def enforce_mart_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer zone and route marts with the late trips and new zones, before and after the stored lookup is updated.
+
+    For each attempt and mart: the rows offered, those with an unlisted zone, the outcome, and the rows stored after it.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, uploads = inputs.gold_warehouse(), inputs.typed_uploads()
+    late = late_files.without_files(uploads, materialize(late_files.unloadable_files(uploads))).drop("file_id")
+    trips = silver_columns(warehouse.read(BRONZE_TRIPS).unionByName(late).where(rules.is_clean(DEFAULT_PERIOD)))
+    routes = materialize(totals(trips, *ROUTE))
+    offer = {ZONE_MART: marts.zone_summary(routes, _released_zones(inputs)), ROUTE_MART: marts.route_summary(routes)}
+    offer = {mart: materialize(rows) for mart, rows in offer.items()}
+
+    def attempt(number: int) -> DataFrame:
+        zones, status = warehouse.read(SILVER_ZONES), FAILED
+        with suppress(ConstraintError):
+            upserts.replace_marts(warehouse, offer)
+            status = SUCCESS
+        offered = union_all(count_unlisted_rows(mart, rows, zones) for mart, rows in offer.items())
+        return offered.join(table_row_counts({mart.name: warehouse.read(mart) for mart in offer}), "table_name").select(
+            F.lit(number).alias("attempt"),
+            "table_name",
+            F.col("rows_checked").alias("offered_rows"),
+            "violating_rows",
+            F.lit(status).alias("status"),
+            F.col("total_rows").alias("rows_after"),
+        )
+
+    first = attempt(1)
+    upserts.apply_zone_releases(warehouse, inputs.zone_releases())
+    return first.unionByName(attempt(2))
+
+
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the accepted late files to Silver and all five marts; the route mart, with each route's added trips."""
     inputs = Inputs(spark, data_dir)
@@ -145,3 +185,9 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickup_date",
         "trip_duration_minutes",
     )
+
+
+def _released_zones(inputs: Inputs) -> DataFrame:
+    """The zones as merging all sound releases leaves them."""
+    released = zone_releases.latest_versions(zone_releases.passing_rows(inputs.zone_releases()))
+    return upsert_by_key(inputs.zones(), released, SILVER_ZONES.key)

@@ -12,6 +12,7 @@ from farehouse.operators.late_files import type_uploads
 from farehouse.operators.silver import clean_trips
 from farehouse.operators.staging import tidy_zone_cells
 from farehouse.plans import layers
+from farehouse.session import limit_generated_methods
 from farehouse.sources.files import save, scan_parquet
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.warehouse import Warehouse
@@ -25,6 +26,9 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        limit_generated_methods(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -72,13 +76,13 @@ class Inputs:
         return warehouse
 
     def silver_warehouse(self) -> Warehouse:
-        """A temporary warehouse with Silver, built straight from the source tables."""
-        warehouse = Warehouse.temporary(self.spark)
-        layers.build_silver(warehouse, trips=self.bronze_trips(), zones=self.zones())
+        """A temporary warehouse with Bronze, and Silver built from it."""
+        warehouse = self.bronze_warehouse()
+        layers.build_silver(warehouse)
         return warehouse
 
     def gold_warehouse(self) -> Warehouse:
-        """A temporary warehouse with Silver and Gold, built straight from the source tables."""
-        warehouse = Warehouse.temporary(self.spark)
-        layers.build_silver_and_gold(warehouse, trips=self.bronze_trips(), zones=self.zones())
+        """A temporary warehouse with all three layers."""
+        warehouse = self.bronze_warehouse()
+        layers.build_silver_and_gold(warehouse)
         return warehouse

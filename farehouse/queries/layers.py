@@ -89,9 +89,7 @@ def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers, then test the eleven stored tables against every constraint and key that they declare."""
-    warehouse = Inputs(spark, data_dir).bronze_warehouse()
-    layers.build_silver_and_gold(warehouse)
-    return verify_integrity(warehouse)
+    return verify_integrity(Inputs(spark, data_dir).gold_warehouse())
 
 
 def _gate_results(warehouse: Warehouse, gate: gates.Gate) -> DataFrame:

@@ -221,11 +221,12 @@ attempts AS (
     LEFT JOIN (SELECT DISTINCT ON (audit_id) * FROM usable_events
                WHERE status IN ('SUCCESS', 'FAILED') ORDER BY event_id DESC) e USING (audit_id)
 ),
--- The scheduler's runs, and the two that the drills start, with their version 5 UUIDs in the OID namespace.
+-- The scheduler's runs, the daily runs and the two that the drills start, with their version 5 UUIDs (OID namespace).
 run_ids AS (
     SELECT run_name, sha1(unhex('6ba7b8129dad11d180b400c04fd430c8') || encode(run_name)) AS digest,
         concat_ws('-', digest[1:8], digest[9:12], '5' || digest[14:16],
                   lower(hex(8 + ('0x' || digest[17])::INTEGER % 4)) || digest[18:20], digest[21:32]) AS run_id
-    FROM (SELECT run_name FROM job_runs UNION VALUES ('scheduled__2026-02-01T00:00:00+00:00'), ('manual__restart'))
+    FROM (SELECT run_name FROM job_runs UNION SELECT 'daily__' || run_date FROM daily_trips
+          UNION VALUES ('scheduled__2026-02-01T00:00:00+00:00'), ('manual__restart'))
 ),
 runs AS (SELECT job_runs.*, run_id FROM job_runs JOIN run_ids USING (run_name))

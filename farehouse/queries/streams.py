@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics.operations import attempts_needing_attention
 from farehouse.functions.money import money_sum
-from farehouse.operators.audit import attempts_of
 from farehouse.operators.checks import union_all
 from farehouse.operators.silver import unpack_quarantine
 from farehouse.queries.inputs import Inputs
@@ -78,7 +77,7 @@ def stream_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage attempts that failed, hang or ran slowly, once the whole audit stream has been paired up."""
     warehouse, events = Warehouse.temporary(spark), Inputs(spark, data_dir).table("audit_events")
     replay(events, AUDIT_EVENT_FILE, partial(monitors.track_stage_attempts, warehouse))
-    return attempts_needing_attention(attempts_of(warehouse.read(monitors.STAGE_ATTEMPTS)))
+    return attempts_needing_attention(monitors.current_attempts(warehouse))
 
 
 def _replay_trips(spark: SparkSession, data_dir: str, job: Callable) -> Warehouse:

@@ -16,11 +16,13 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A run or a stream's batch generates more classes than the default of 100, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No join in this library carries a broadcast hint. Adaptive execution picks broadcasts by measured size and
-    # splits the hot keys of the joins that it has to shuffle.
+    # Adaptive execution picks broadcasts by measured size and splits the hot keys of the joins that it has to shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # If a task that is run again deals out its rows differently, the stages that read them start over.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -30,14 +32,16 @@ _LARGEST_JIT_METHOD_BYTES = "8000"
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Under spark-submit, leave `master` to the launcher."""
     builder = SparkSession.builder.appName("farehouse").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    limit_generated_methods(spark)
+    return spark
 
 
 def limit_generated_methods(spark: SparkSession) -> None:
     """Have Spark split generated methods that the JVM would refuse to compile, unless the session sets its own limit.
 
     Converting twenty columns in one fused stage passes HotSpot's size limit, and the stage then runs as interpreted
-    bytecode, about eight times slower. The setting affects speed only.
+    bytecode, about eight times slower. The setting affects speed only. Entry points make it; operators never do.
     """
     if spark.conf.get(_METHOD_LIMIT, None) is None:
         spark.conf.set(_METHOD_LIMIT, _LARGEST_JIT_METHOD_BYTES)

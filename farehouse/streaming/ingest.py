@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.operators import rules
 from farehouse.operators.bronze import type_trips
 from farehouse.operators.conform import LOADABLE, try_conform
-from farehouse.operators.merge import match_offered_rows
+from farehouse.operators.merge import files_with_matches, match_offered_rows
 from farehouse.operators.silver import quarantine_rows
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.session import run_together
@@ -39,7 +39,7 @@ def ingest_bronze(warehouse: Warehouse, raw_trips: DataFrame, every: str | None
     """Append arriving trips to Bronze, and record each batch in the audit table as a `bronze_load`."""
 
     def append(change: Transaction, batch: DataFrame) -> int:
-        return change.append(BRONZE_TRIPS, batch).row_count
+        return change.append(BRONZE_TRIPS, by_partition(BRONZE_TRIPS, batch)).row_count
 
     warehouse.create(BRONZE_TRIPS)
     trips = type_trips(raw_trips)
@@ -51,12 +51,14 @@ def deduplicate_trips(warehouse: Warehouse, raw_trips: DataFrame, every: str | N
 
     With no bound on lateness, `dropDuplicates` would keep every trip ever seen in the state store. The table itself
     is the memory instead: copies share their pickup date, so a batch is compared only with the days that it touches.
+    Of those, only the two timestamps are read, and whole rows only from the files in which both times match.
     """
 
     def append_new(change: Transaction, batch: DataFrame) -> None:
         trips = type_trips(batch)
         held = change.read_partitions(DISTINCT_TRIPS, partitions_of(DISTINCT_TRIPS, trips))
-        new = match_offered_rows(held, trips, probe=BRONZE_TIMES).where("old_copies = 0")
+        similar = files_with_matches(held, trips, probe=BRONZE_TIMES)
+        new = match_offered_rows(similar, trips, probe=BRONZE_TIMES).where("old_copies = 0")
         change.append(DISTINCT_TRIPS, by_partition(DISTINCT_TRIPS, new))
 
     warehouse.create(DISTINCT_TRIPS)

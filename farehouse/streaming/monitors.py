@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.money import TOTAL, money_sum
 from farehouse.operators import rules
-from farehouse.operators.audit import PAIR_COLUMNS, half_pairs, merge_pairs
+from farehouse.operators.audit import PAIR_COLUMNS, attempts_of, half_pairs, merge_pairs
 from farehouse.operators.bronze import type_trips
 from farehouse.operators.joins import with_borough
 from farehouse.operators.marts import daily_summary, only_touched
@@ -21,10 +21,9 @@ from farehouse.operators.silver import clean_trips
 from farehouse.period import DEFAULT_PERIOD, Period
 from farehouse.plans.late_data import add_to_totals
 from farehouse.plans.upserts import upsert
-from farehouse.sources.batches import partitions_of
 from farehouse.sources.warehouse import Transaction, Warehouse
 from farehouse.streaming import runner
-from farehouse.tables import DAILY_MART, ROUTE_TOTALS, Table
+from farehouse.tables import DAILY_MART, ROUTE_TOTALS, STREAMED_TOTALS, Table
 
 ZONE_DEMAND_WINDOWS = Table(
     "stream.zone_demand_windows",
@@ -54,15 +53,10 @@ VENDOR_QUALITY_WINDOWS = Table(
     key=("window_start", "vendor_id"),
 )
 
-# Attempts are numbered in order, so the events of one batch fall into only a few ranges of ids.
-STAGE_ATTEMPTS = Table(
-    "stream.stage_attempts",
-    PAIR_COLUMNS,
-    key=("audit_id",),
-    partition_by="id_range",
-    partition_type="int",
-    partition_default="pmod(audit_id div 1000000, 256)",
-)
+# The starts and ends of attempts. Each batch adds small files to the second table, which are later moved to the first.
+STAGE_ATTEMPTS = Table("stream.stage_attempts", PAIR_COLUMNS)
+RECENT_ATTEMPTS = Table("stream.recent_stage_attempts", PAIR_COLUMNS)
+_MAX_RECENT_BATCHES = 64
 
 
 def _keep_current(warehouse: Warehouse, table: Table, updates: DataFrame, every: str | None) -> StreamingQuery:
@@ -77,16 +71,17 @@ def maintain_daily_summary(
 ) -> StreamingQuery:
     """Keep the daily mart current, correcting earlier days when late trips arrive.
 
-    Exact distinct counts cannot be a streaming aggregate. Each batch is added to the stored totals instead, and the
-    dates that it touches are recomputed from those. So the stream also carries on from a batch build of Gold.
+    Exact distinct counts cannot be a streaming aggregate. Each batch is added to the stream's own totals instead, and
+    the dates that it touches are recomputed from those and from Gold's. So the stream carries on from a batch build.
+    Its trips do not enter Silver, and leave the mart again when a rebuild or refresh brings that in line with Silver.
     """
 
     def update(change: Transaction, batch: DataFrame) -> None:
-        added = add_to_totals(change, ROUTE_TOTALS, clean_trips(type_trips(batch), period))
-        days = daily_summary(change.read(ROUTE_TOTALS))
+        added = add_to_totals(change, STREAMED_TOTALS, clean_trips(type_trips(batch), period))
+        days = daily_summary(change.read(ROUTE_TOTALS).unionByName(change.read(STREAMED_TOTALS)))
         upsert(change, DAILY_MART, only_touched(days, DAILY_MART, added, ["pickup_date"]))
 
-    warehouse.create(DAILY_MART)
+    warehouse.create(DAILY_MART, ROUTE_TOTALS)
     return runner.start(warehouse, "daily_summary", raw_trips, update, every=every)
 
 
@@ -135,15 +130,23 @@ def watch_vendor_quality(
 
 
 def track_stage_attempts(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the deciding start and end of every stage attempt. `operators.audit.attempts_of` reads them as attempts.
+    """Store the deciding start and end of every stage attempt, for `current_attempts` to read.
 
-    Attempts never stop coming, so the table is the only state: an end that arrives before its start waits there.
+    Attempts never stop coming, so the tables are the only state: an end that arrives before its start waits there. A
+    batch, however late, only appends what it knows of its own attempts, so its cost does not grow with the history.
     """
 
-    def merge(change: Transaction, batch: DataFrame) -> None:
-        touched = partitions_of(STAGE_ATTEMPTS, batch)
-        known = change.read_partitions(STAGE_ATTEMPTS, touched)
-        change.replace_partitions(STAGE_ATTEMPTS, merge_pairs(known.unionByName(batch)), touched)
+    def add(change: Transaction, batch: DataFrame) -> None:
+        table = RECENT_ATTEMPTS
+        if change.batch_count(RECENT_ATTEMPTS) >= _MAX_RECENT_BATCHES:
+            table, batch = STAGE_ATTEMPTS, batch.unionByName(change.read(RECENT_ATTEMPTS))
+            change.truncate(RECENT_ATTEMPTS)
+        change.append(table, merge_pairs(batch))
+
+    warehouse.create(STAGE_ATTEMPTS, RECENT_ATTEMPTS)
+    return runner.start(warehouse, "stage_attempts", half_pairs(events), add, every=every)
+
 
-    warehouse.create(STAGE_ATTEMPTS)
-    return runner.start(warehouse, "stage_attempts", half_pairs(events), merge, every=every)
+def current_attempts(warehouse: Warehouse) -> DataFrame:
+    """The state of every attempt that `track_stage_attempts` has seen start, with the columns of the audit table."""
+    return attempts_of(merge_pairs(warehouse.read(RECENT_ATTEMPTS).unionByName(warehouse.read(STAGE_ATTEMPTS))))

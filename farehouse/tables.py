@@ -265,7 +265,7 @@ SILVER = (SILVER_ZONES, SILVER_TRIPS, QUARANTINE)
 MARTS = (DAILY_MART, HOURLY_MART, ZONE_MART, PAYMENT_MART, ROUTE_MART)
 CORE_TABLES = (*BRONZE, LOAD_AUDIT, *SILVER, *MARTS)
 
-# The widest decimal that Spark and Parquet keep in 64 bits.
+# The widest decimal that Spark and Parquet keep in 64 bits. Without ANSI mode a larger sum turns null, and is refused.
 _SUBTOTAL = "decimal(18,2)"
 
 # The marts hold rounded means, which cannot be added to. These two tables keep the exact sums behind them, so that
@@ -284,6 +284,7 @@ ROUTE_TOTALS = Table(
         "tips": _SUBTOTAL,
         "tip_count": "bigint",
     },
+    constraints=not_null("revenue", "fares", "miles", "minutes", "tips"),
 )
 
 HOUR_TOTALS = Table(
@@ -297,9 +298,18 @@ HOUR_TOTALS = Table(
         "tips": _SUBTOTAL,
         "tip_count": "bigint",
     },
+    constraints=not_null("revenue", "tips"),
 )
 
 TOTALS = (ROUTE_TOTALS, HOUR_TOTALS)
 
+# The totals of the trips that a stream has added to the daily mart, and not to Silver, since Gold was last built.
+STREAMED_TOTALS = replace(ROUTE_TOTALS, name="stream.route_day_totals")
+
+# For each load that succeeded: the rows in its source, and those found in Bronze afterwards.
+LOAD_COUNTS = Table(
+    "audit.load_counts", {"audit_id": "bigint", "source_rows": "bigint", "loaded_rows": "bigint"}, key=("audit_id",)
+)
+
 # The late files whose trips were added to Silver since it was last rebuilt, so that none is added twice.
 SILVER_FILES = Table("silver.applied_files", {"file_id": "bigint", **_STAMP}, key=("file_id",))

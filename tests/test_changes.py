@@ -6,14 +6,25 @@ from datetime import date
 
 import pytest
 
+from farehouse.constraints import ConstraintError
 from farehouse.operators.bronze import type_trips
 from farehouse.operators.merge import match_offered_rows, upsert_by_key
 from farehouse.operators.staging import tidy_zone_cells
 from farehouse.period import Period
 from farehouse.plans import late_data, layers, periods, upserts
+from farehouse.plans.auditing import StageError
 from farehouse.sources.feeds import UPLOAD_FILE
 from farehouse.sources.warehouse import Warehouse
-from farehouse.tables import BRONZE_TRIPS, DAILY_MART, MARTS, QUARANTINE, ROUTE_MART, SILVER_TRIPS, SILVER_ZONES
+from farehouse.tables import (
+    BRONZE_TRIPS,
+    DAILY_MART,
+    MARTS,
+    QUARANTINE,
+    ROUTE_MART,
+    SILVER_TRIPS,
+    SILVER_ZONES,
+    ZONE_MART,
+)
 from tests.awkward_tables import COLUMNS
 from tests.builders import SMALL_MONTH, bronze, frame, trip, zones
 from tests.comparing import rows, texts
@@ -124,6 +135,41 @@ def test_a_refresh_equals_a_rebuild_and_applies_each_file_once(spark, monkeypatc
     assert old_route[:3] == route_before[:3] and new_route[0] > old_route[0]
 
 
+@pytest.mark.parametrize("other_job", ["rebuild of Silver", "quarantine replay"])
+def test_a_refresh_equals_a_rebuild_after_another_job_has_changed_silver(spark, other_job):
+    month, late = [*SMALL_MONTH, trip("2026-02-03 08:00")], frame(spark, [trip(file_id=1)] * 3, UPLOAD_FILE)
+    warehouse = _gold(spark, month)
+    if other_job == "rebuild of Silver":
+        late_data.refresh_with_late_files(warehouse, late, late.select("file_id").distinct())
+        layers.build_silver(warehouse, trips=bronze(spark, month), zones=zones(spark))
+    else:
+        periods.replay_quarantine(warehouse, Period(date(2026, 1, 1), date(2026, 2, 28)))
+
+    late_data.refresh_with_late_files(warehouse, late, late.select("file_id").distinct())
+    refreshed = [rows(warehouse.read(mart), *mart.data_columns) for mart in MARTS]
+    layers.build_gold(warehouse)
+    assert refreshed == [rows(warehouse.read(mart), *mart.data_columns) for mart in MARTS]
+
+
+def test_no_job_publishes_a_mart_with_an_unlisted_zone(spark):
+    warehouse = _gold(spark, [*SMALL_MONTH, *[trip("2026-02-03 08:00", route=(1, 999))] * 10])
+    before = [warehouse.state(mart) for mart in MARTS]
+    route = warehouse.read(ROUTE_MART).drop("route_id").replace(2, 999, "dropoff_zone_id")
+    zone = warehouse.read(ZONE_MART).replace(2, 999, "location_id")
+
+    with pytest.raises(ConstraintError, match=r"gold\.zone_performance_summary\.location_id"):
+        upserts.merge_into(warehouse, ZONE_MART, zone)
+    at_fault = r"gold\.route_performance_summary\.dropoff_zone_id"
+    with pytest.raises(ConstraintError, match=at_fault), warehouse.transaction() as change:
+        upserts.upsert(change, ROUTE_MART, route)
+    with pytest.raises(ConstraintError, match=at_fault):
+        upserts.replace_marts(warehouse, {ZONE_MART: warehouse.read(ZONE_MART), ROUTE_MART: route})
+    periods.replay_quarantine(warehouse, Period(date(2026, 1, 1), date(2026, 2, 28)))
+    with pytest.raises(StageError, match=at_fault):
+        layers.build_gold(warehouse)
+    assert [warehouse.state(mart) for mart in MARTS] == before
+
+
 def test_backfill_builds_each_period_on_its_own(spark, warehouse):
     january, march = Period.month(2026, 1), Period.month(2026, 3)
     trips = [*SMALL_MONTH, trip("2026-02-10 08:00"), *[trip("2026-03-31 23:59", route=(3, 4), payment_type=2)] * 10]

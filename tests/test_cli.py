@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from farehouse.cli import main, parse_period
+from farehouse.cli import main
 from farehouse.period import Period
 from farehouse.plans.periods import HISTORY
 from farehouse.sources.feeds import UPLOAD_FILE
@@ -22,10 +22,10 @@ def command(spark, warehouse):
 
 
 def test_periods_are_months_or_date_ranges():
-    assert parse_period("2028-02") == Period(date(2028, 2, 1), date(2028, 2, 29))
-    assert parse_period("2026-01-05..2026-01-05").days() == [date(2026, 1, 5)]
+    assert Period.parse("2028-02") == Period(date(2028, 2, 1), date(2028, 2, 29))
+    assert Period.parse("2026-01-05..2026-01-05").days() == [date(2026, 1, 5)]
     with pytest.raises(ValueError):
-        parse_period("2026-01-06..2026-01-05")
+        Period.parse("2026-01-06..2026-01-05")
 
 
 def test_a_failed_stage_gives_exit_code_one(command, tmp_path):

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import logging
 import uuid
+from datetime import date
 
 import pytest
 
@@ -9,9 +11,12 @@ from farehouse.operators.audit import STAGES
 from farehouse.period import Period
 from farehouse.plans import auditing, layers
 from farehouse.plans.auditing import StageError, audited
-from farehouse.plans.daily_run import finished_stages, run_daily
+from farehouse.plans.daily_run import ResumeError, closing_reports, finished_stages, run_daily, run_day
+from farehouse.queries import audit
+from farehouse.queries import layers as layer_queries
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tables import BRONZE, BRONZE_TRIPS, BRONZE_ZONES, LOAD_AUDIT, MARTS, SILVER, SILVER_TRIPS
+from tests.awkward_tables import COLUMNS, write_tables
 from tests.builders import SMALL_MONTH, ZONES, bronze, frame, raw_folder, trip, zones
 from tests.comparing import rows
 
@@ -73,6 +78,78 @@ def test_a_restart_resumes_and_ends_like_an_undisturbed_run(spark, warehouse, fi
     assert [status for _, status, _ in _attempts(warehouse, "run")] == ["SUCCESS"] * 4 + ["STARTED"] + ["SUCCESS"] * 2
     for table in DATA_TABLES:
         assert rows(warehouse.read(table), *table.data_columns) == rows(finished.read(table), *table.data_columns)
+    assert [(row.stage, row.status, row.rows_affected) for row in summary.stages] == _attempts(finished, "good run")
+    assert all(row.duration_seconds >= 0 for row in summary.stages)
+
+
+def test_a_failed_run_is_reported_and_cannot_be_resumed_for_another_period_or_input(spark, warehouse, tmp_path, caplog):
+    raw = raw_folder(tmp_path / "raw", [trip(), trip(tpep_dropoff_datetime=None)])
+    with caplog.at_level(logging.INFO, "farehouse"), pytest.raises(StageError):
+        run_daily(spark, raw, warehouse, "run")
+    assert "bronze_load: SUCCESS, 2 rows" in caplog.text and "bronze_validation: FAILED, 0 rows" in caplog.text
+
+    with pytest.raises(ResumeError, match="2026-01-01..2026-01-31"):
+        run_daily(spark, raw, warehouse, "run", Period(date(2026, 1, 5), date(2026, 1, 11)))
+    with pytest.raises(ResumeError):
+        run_daily(spark, raw_folder(tmp_path / "other"), warehouse, "run")
+    assert len(_attempts(warehouse, "run")) == 2
+
+
+def test_a_load_that_loses_rows_fails(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layers, "cluster_by_day", lambda trips: trips.limit(20))
+    with pytest.raises(StageError, match="Stored 20 of the source's 21"):
+        layers.load_bronze(warehouse, trips=frame(spark, SMALL_MONTH), zones=zones(spark))
+    assert warehouse.state(BRONZE_TRIPS) is None
+
+
+def test_daily_runs_equal_a_rebuild_but_leave_other_days_files_alone(spark, warehouse, tmp_path):
+    tuesday, february = date(2026, 1, 6), date(2026, 2, 2)
+    month = [*SMALL_MONTH, trip("2026-02-01 08:00"), trip("2026-01-05 09:00", 0), trip("2026-01-06 09:00", 0)]
+    run_daily(spark, raw_folder(tmp_path / "raw", month), warehouse, "month", business_report=False)
+    monday = {file for file in warehouse.read(SILVER_TRIPS).inputFiles() if "2026-01-05" in file}
+
+    def run(day: date, *trips: dict) -> None:
+        run_day(warehouse, frame(spark, [{**row, "run_date": day} for row in trips], COLUMNS["daily_trips"]), day)
+
+    run(tuesday, trip("2026-01-06 10:00"), trip("2026-01-20 10:00"))
+    with pytest.raises(StageError, match="silver_transform"):
+        run(tuesday, trip("2026-01-06 10:00", route=(1, 999)))
+    with pytest.raises(StageError, match="empty for 2026-01-06"):
+        run(tuesday)
+    run(tuesday, trip("2026-01-06 11:00"), trip("2026-01-07 11:00"), trip("2026-01-06 12:00", 0))
+    run(february, trip("2026-02-02 08:00"), trip("2026-02-03 08:00"))
+
+    loads = closing_reports(warehouse).where("stage_no = 1")
+    assert rows(loads, "source_rows", "loaded_rows", "rows_affected") == [(2, 2, 18), (3, 3, 16), (24, 24, 24)]
+    assert monday and monday < set(warehouse.read(SILVER_TRIPS).inputFiles())
+    updated = [rows(warehouse.read(table), *table.data_columns) for table in DATA_TABLES]
+    layers.build_silver_and_gold(warehouse, period=Period(date(2026, 1, 1), february))
+    assert updated == [rows(warehouse.read(table), *table.data_columns) for table in DATA_TABLES]
+
+
+@pytest.mark.parametrize("query", [layer_queries.build_silver, layer_queries.build_gold])
+@pytest.mark.parametrize(
+    "fault",
+    [{"cbd_congestion_fee": float("inf")}, {"RatecodeID": 1.5, "passenger_count": None}],
+    ids=["clean trip", "dropped trip"],
+)
+def test_an_unloadable_value_that_silver_never_uses_still_fails_its_build(spark, tmp_path, query, fault):
+    write_tables(tmp_path, {"raw_trips": [trip(), trip(**fault)], "raw_zones": ZONES})
+    with pytest.raises(StageError, match="bronze_load"):
+        query(spark, str(tmp_path))
+
+
+def test_the_folded_log_is_readable_by_the_audit_tables_name(spark, data_root):
+    for scale in ("sf0.01", "sf0.001"):
+        attempts = audit.audit_trail(spark, str(data_root / scale))
+        assert rows(spark.sql("SELECT * FROM audit.load_audit")) == rows(attempts) != []
+
+
+def test_importing_a_log_that_has_grown_updates_its_attempts(spark, warehouse, data_root):
+    events = spark.read.parquet(str(data_root / "sf0.001" / "audit_events.parquet"))
+    auditing.import_attempts(warehouse, events.where("status = 'STARTED' OR audit_id % 2 = 0"))
+    grown = auditing.import_attempts(warehouse, events.where("audit_id % 2 = 1"))
+    assert rows(grown) == rows(audit.audit_trail(spark, str(data_root / "sf0.001")))
 
 
 def test_a_restart_starts_over_once_another_run_or_a_setup_has_replaced_a_layer(warehouse):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from farehouse.operators import marts
+from farehouse.operators.bronze import type_trips
 from farehouse.operators.silver import quarantine_rows
-from farehouse.plans import layers
+from farehouse.plans import late_data, layers
 from farehouse.queries import audit, quality, reports
 from farehouse.queries.directory import all_queries
 from farehouse.queries.inputs import Inputs
@@ -73,3 +75,22 @@ def test_a_day_of_copies_is_loaded_by_several_tasks_and_a_quiet_day_by_one(spark
         layers.load_bronze(warehouse, trips=trips, zones=zones(spark))
     days = [re.search("load_date=([^/]*)", file)[1] for file in warehouse.read(BRONZE_TRIPS).inputFiles()]
     assert days.count("2026-01-05") >= 6 and days.count("2026-01-20") == 1
+
+
+def test_scrambled_input_and_late_appends_leave_few_files_per_day(spark, inputs, tmp_path):
+    for name in ("raw_trips", "late_trips", "raw_zones"):
+        inputs.table(name).repartition(8).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scrambled = Inputs(spark, str(tmp_path))
+    warehouse = scrambled.gold_warehouse()
+    late_data.append_late_files(warehouse, scrambled.table("late_trips"))
+    late_data.refresh_with_late_files(warehouse, scrambled.table("late_trips"), inputs.table("late_files"))
+    for table in (BRONZE_TRIPS, SILVER_TRIPS):
+        files = Counter(re.search("_date=([^/]*)", file)[1] for file in warehouse.read(table).inputFiles())
+        assert max(files.values()) <= 2
+
+
+def test_building_a_frame_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    type_trips(frame(session, [trip()]))
+    assert session.conf.getAll == before

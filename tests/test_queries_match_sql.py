@@ -24,11 +24,12 @@ NEED_LISTED_ZONES = {
     "gold_gate",
     "failed_stage_rollback",
     "incremental_gold_refresh",
+    "enforce_mart_zone_keys",
 }
 
 CASES = [
     *product(["sample", "awkward"], STATEMENTS),
-    *product(["awkward_but_passing"], [*sorted(NEED_LISTED_ZONES), "restart_after_failure"]),
+    *product(["awkward_but_passing"], [*sorted(NEED_LISTED_ZONES), "restart_after_failure", "scheduled_daily_runs"]),
 ]
 
 

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farehouse.analytics.operations import attempts_needing_attention
-from farehouse.operators.audit import attempts_of
-from farehouse.plans import layers
+from farehouse.operators.merge import match_offered_rows
+from farehouse.plans import late_data, layers
 from farehouse.sources.feeds import AUDIT_EVENT_FILE, TRIP_FILE, UPLOAD_FILE
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import ingest, monitors
 from farehouse.streaming.runner import watch_folder
-from farehouse.tables import BRONZE_TRIPS, DAILY_MART, LOAD_AUDIT
-from tests.builders import bronze, trip, write, zones
+from farehouse.tables import BRONZE_TRIPS, DAILY_MART, HOURLY_MART, LOAD_AUDIT, PAYMENT_MART, ZONE_MART
+from tests.builders import bronze, frame, trip, write, zones
 from tests.comparing import rows, texts
 
 
@@ -73,6 +73,21 @@ def test_resent_trips_are_recognized_after_a_restart(warehouse, deliver):
     assert warehouse.read(ingest.DISTINCT_TRIPS).count() == 4
 
 
+def test_a_small_batch_reads_whole_rows_only_from_the_files_that_it_matches(warehouse, deliver, monkeypatch):
+    days = [f"2026-01-{day:02d}" for day in range(5, 12)]
+    deliver(ingest.deduplicate_trips, warehouse, [trip(f"{day} {hour}:00") for day in days for hour in (10, 11)])
+    compared = []
+
+    def match(held, offered, probe):
+        compared.extend(texts(held, "tpep_pickup_datetime"))
+        return match_offered_rows(held, offered, probe)
+
+    monkeypatch.setattr(ingest, "match_offered_rows", match)
+    deliver(ingest.deduplicate_trips, warehouse, [trip("2026-01-07 10:00"), *(trip(f"{day} 12:00") for day in days)])
+    assert compared == ["2026-01-07 10:00:00", "2026-01-07 11:00:00"]
+    assert warehouse.read(ingest.DISTINCT_TRIPS).count() == 21
+
+
 def test_the_daily_stream_carries_on_from_a_batch_build(spark, warehouse, deliver):
     layers.build_silver_and_gold(warehouse, trips=bronze(spark, [trip(), trip("2026-01-09 08:00")]), zones=zones(spark))
     untouched = rows(warehouse.read(DAILY_MART))[1]
@@ -81,6 +96,11 @@ def test_the_daily_stream_carries_on_from_a_batch_build(spark, warehouse, delive
     assert texts(days, *DAILY_MART.data_columns)[0] == "2026-01-05, 2, 26.00, 10.01, 2.00, 10.00, 1, 2"
     assert rows(days)[1] == untouched
 
+    late = frame(spark, [trip("2026-01-09 09:00", file_id=1)], UPLOAD_FILE)
+    late_data.refresh_with_late_files(warehouse, late, late.select("file_id"))
+    for mart in (DAILY_MART, HOURLY_MART, ZONE_MART, PAYMENT_MART):
+        assert rows(warehouse.read(mart), "sum(total_revenue)") == [(3 * 13,)]
+
 
 def test_an_unloadable_row_keeps_its_raw_values(warehouse, deliver):
     # The flag is a made-up byte that is no valid text.
@@ -90,20 +110,26 @@ def test_an_unloadable_row_keeps_its_raw_values(warehouse, deliver):
     assert rows(warehouse.read(ingest.UNLOADABLE_UPLOADS), "passenger_count", "store_and_fwd_flag") == [(1.5, b"\xff")]
 
 
-def test_events_pair_up_across_restarts_in_either_order(warehouse, deliver):
+def test_events_pair_up_across_restarts_in_either_order(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(monitors, "_MAX_RECENT_BATCHES", 1)
+
     def event(event_id: int, audit_id: int, status: str) -> dict:
         return {"event_id": event_id, "audit_id": audit_id, "status": status, "logged_at": datetime(2026, 2, 1)}
 
     def alerts_after(*events: dict) -> list[tuple]:
         deliver(monitors.track_stage_attempts, warehouse, events, AUDIT_EVENT_FILE)
-        attempts = attempts_of(warehouse.read(monitors.STAGE_ATTEMPTS))
-        return rows(attempts_needing_attention(attempts), "audit_id", "alert")
+        return rows(attempts_needing_attention(monitors.current_attempts(warehouse)), "audit_id", "alert")
 
     far_off = (5_000_000, "UNFINISHED")
     first = event(1, 1, "STARTED"), event(4, 2, "FAILED"), event(5, far_off[0], "STARTED")
     assert alerts_after(*first) == [(1, "UNFINISHED"), far_off]
     assert alerts_after(event(2, 1, "SUCCESS"), event(3, 2, "STARTED")) == [(2, "FAILED"), far_off]
 
+    history = warehouse.state(monitors.STAGE_ATTEMPTS)
+    assert alerts_after(event(6, 2, "SUCCESS")) == [far_off]
+    assert history.folders and warehouse.state(monitors.STAGE_ATTEMPTS) == history
+    assert rows(warehouse.read(monitors.RECENT_ATTEMPTS), "audit_id") == [(2,)]
+
 
 def test_a_late_trip_rewrites_only_its_own_days_windows(spark, warehouse, deliver):
     job = partial(monitors.track_zone_demand, zones=zones(spark))
