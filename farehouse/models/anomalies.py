@@ -108,7 +108,7 @@ def score_trips(trips: DataFrame, ordinary: OrdinaryTrips, threshold: float = 6.
     """
     scored = trips
     for name, each in _SIGNALS.items():
-        wide, narrow = (groups.where(f"signal = '{name}'").drop("signal") for groups in (ordinary.wide, ordinary.narrow))
+        wide, narrow = (peers.where(f"signal = '{name}'").drop("signal") for peers in (ordinary.wide, ordinary.narrow))
         scored = (
             scored.selectExpr("*", f"bigint({each.wide}) AS wide", f"bigint({each.narrow}) AS narrow")
             .join(narrow, ["wide", "narrow"], "left")
