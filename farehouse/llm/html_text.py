@@ -70,13 +70,14 @@ class BlockRules:
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits: its place, the block it is in, and that block's parent."""
+    """An open element, with what it inherits: the block it is in, that block's place, and that block's parent."""
 
     name: str
     place: int
     block: str
     block_number: int
     parent_number: int
+    is_unread: bool = False
 
 
 class _Block(NamedTuple):
@@ -191,16 +192,14 @@ def _cut_into_blocks(source: str) -> list[_Block]:
 
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
-            element = next(element for element in reversed(stack) if element.name == element.block)
-            if element.place == FORM:
-                element = element._replace(place=FURNITURE)
+            element = stack[-1]._replace(place=FURNITURE) if stack[-1].place == FORM else stack[-1]
             blocks.append(_Block(text, len(" ".join("".join(linked).split())) / len(text), element))
         pieces.clear()
         linked.clear()
 
     def close(name: str) -> None:
         while True:
-            if pieces and stack[-1].name in _BLOCKS:
+            if pieces and stack[-1].name in _BLOCKS and not stack[-1].is_unread:
                 end_block()
             is_open[closed := stack.pop().name] -= 1
             if closed == name:
@@ -209,7 +208,7 @@ def _cut_into_blocks(source: str) -> list[_Block]:
     parts = [*_MARKUP.split(source), None, None, None, None]
     after_break = False
     for number, (text, slash, name, attributes) in enumerate(zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]), 1):
-        if text and stack[-1].place != HIDDEN:
+        if text and not stack[-1].is_unread:
             pieces.append(html.unescape(_ENDLESS_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             after_break = after_break and text.isspace()
             if is_open["a"]:
@@ -217,7 +216,7 @@ def _cut_into_blocks(source: str) -> list[_Block]:
         if not name:
             continue
         name = name.lower()
-        if pieces and (name in _BLOCKS or name == "br" and after_break) and stack[-1].place != HIDDEN:
+        if pieces and (name in _BLOCKS or name == "br" and after_break) and not stack[-1].is_unread:
             end_block()
         if name == "br":
             pieces.append(" ")
@@ -247,13 +246,13 @@ def _has_content(name: str, attributes: str) -> bool:
 def _open(name: str, attributes: str, number: int, parent: _Element, in_code: bool) -> _Element:
     hints = {} if name == "a" or in_code else {k: v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes.lower())}
     place = parent.place if name in ("html", "body") else _place(name, hints, parent.place)
-    if name in _BLOCKS:
+    if name in _BLOCKS and not (parent.is_unread or place == HIDDEN):
         return _Element(name, place, name, 0 if name in ("html", "body") else number, parent.block_number)
-    return parent._replace(name=name, place=HIDDEN if place > max(parent.place, FORM) else parent.place)
+    return parent._replace(name=name, is_unread=parent.is_unread or place > max(parent.place, FORM))
 
 
 def _place(name: str, hints: dict[str, str], around: int) -> int:
-    if around == HIDDEN or name in _UNREAD_TAGS or "hidden" in hints or _INVISIBLE.search(hints.get("style", "")):
+    if name in _UNREAD_TAGS or "hidden" in hints or _INVISIBLE.search(hints.get("style", "")):
         return HIDDEN
     if name == "main" or hints.get("role") == "main" or hints.get("itemprop") == "articlebody":
         return ARTICLE
