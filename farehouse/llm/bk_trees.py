@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import map_last_column
-from farehouse.llm.spreading import broadcast_if_small, store_and_weigh
+from farehouse.llm.spreading import broadcast_if_small
 
 DEFAULT_TREE_SIZE = 1024
 _USUAL_SHARD_SIZE = 16
@@ -33,11 +33,11 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tree_size: int = DEF
     """
     if not 0 <= radius < 32 or tree_size < 1:
         raise ValueError("radius must be from 0 to 31 and tree_size at least 1")
-    forest, fits = store_and_weigh(_plant_forest(fingerprints, radius, tree_size))
+    forest = broadcast_if_small(_plant_forest(fingerprints, radius, tree_size))
     visits = forest.select(
         "shard", F.col("nodes").alias("visitors"), F.explode(F.sequence(F.lit(0), "tree")).alias("tree")
     ).repartition("shard", "tree", F.col("visitors")[0])
-    searches = visits.join(F.broadcast(forest) if fits else forest, ["shard", "tree"])
+    searches = visits.join(forest, ["shard", "tree"])
 
     def search(rows: pa.Array) -> list[list]:
         return [[_spanning_links(pairs_within(radius, **row)) for row in rows.to_pylist()]]

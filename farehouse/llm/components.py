@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.spreading import store_and_weigh
+from farehouse.llm.spreading import broadcast_if_small
 from farehouse.sources.scratch import materialize, materialize_and_measure
 
 
@@ -21,11 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining:
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merge, fits = store_and_weigh(neighbours.groupBy("node").agg(lowest.alias("label")))
-        merges.append(merge)
+        merges.append(broadcast_if_small(neighbours.groupBy("node").agg(lowest.alias("label"))))
         for end in ("a", "b"):
-            renames = (F.broadcast(merge) if fits else merge).toDF(end, "label")
-            links = links.join(renames, end).drop(end).withColumnRenamed("label", end)
+            links = links.join(merges[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         links, remaining = _store_distinct(links)
 
     labels = merges.pop() if merges else links.toDF("node", "label")

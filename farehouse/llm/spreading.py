@@ -15,16 +15,19 @@ _SALTS = 512
 
 
 def store_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a frame, and tell whether its uncompressed rows fit within `spark.farehouse.broadcastBytes`."""
+    """Store one side of a join, and tell whether its uncompressed rows fit within `spark.farehouse.broadcastBytes`.
+
+    It is marked for a broadcast if they do. If not, it is marked for a shuffle, since Spark would go by the file size.
+    """
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     stored, measured = materialize_and_measure(frame, size=F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))))
-    return stored, (measured["size"] or 0) <= limit
+    fits = (measured["size"] or 0) <= limit
+    return stored.hint("broadcast" if fits else "merge"), fits
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Store one side of a join. It is broadcast if its measured size allows that, and shuffled otherwise."""
-    stored, fits = store_and_weigh(frame)
-    return F.broadcast(stored) if fits else stored
+    """`store_and_weigh`, for a join that is written the same way at any size."""
+    return store_and_weigh(frame)[0]
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
