@@ -45,3 +45,17 @@ SELECT doc_id,
 FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+# Sorted as text, a conversation that another one continues comes right before one that does.
+MAXIMAL_CHATS = r"""
+SELECT min(conv_id) AS conv_id, count(*) AS copies, n_turns, text
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(concat('<|im_start|>', role, E'\n', text, E'<|im_end|>\n'), '' ORDER BY turn) AS text
+    FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+          FROM conversations)
+    GROUP BY conv_id
+)
+GROUP BY n_turns, text
+QUALIFY NOT starts_with(lead(text, 1, '') OVER (ORDER BY text), text)
+"""
