@@ -70,6 +70,8 @@ def frequent_candidates(rows: DataFrame, column: str, counters: int) -> DataFram
     return (
         rows.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
         .agg(F.expr(f"approx_top_k_accumulate({column}, {counters}) AS summary"))
+        # Without a group, a task that has no rows would send an empty summary, which Spark fails to serialize.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"))
         .select(F.explode(F.expr(f"approx_top_k_estimate(summary, {counters}).item")).alias(column))
     )
@@ -83,8 +85,7 @@ def _ranks_and_frequent_winners(
     ranks, measured = materialize_and_measure(
         docs.select(_digest(docs, text_col), entry.alias("entry")), rows=F.count("*")
     )
-    digests = ranks.select("text_sha256")
-    candidates = frequent_candidates(digests, "text_sha256", counters) if measured["rows"] else digests
+    candidates = frequent_candidates(ranks, "text_sha256", counters)
     winners = (
         ranks.join(F.broadcast(candidates), "text_sha256", "left_semi")
         .groupBy("text_sha256")
