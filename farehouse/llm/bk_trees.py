@@ -4,119 +4,158 @@ In a BK-tree each child hangs on an edge that is its Hamming distance to the par
 search at distance `d` from a node need only follow the edges from `d - radius` to `d + radius`.
 
 One tree over a corpus would fit nowhere, and sending every fingerprint to every tree would be quadratic. So the bits
-are cut into `radius + k` blocks, of which two linked fingerprints must share `k`, and each choice of `k` blocks with
-their values is a shard. A crowded shard is split into several trees, and its fingerprints visit all of them.
+are cut into `radius + 1` blocks. Two linked fingerprints agree on at least one, and each value of a block is a shard.
+A crowded shard is cut again in the same way on its remaining bits, until a few trees hold it. That deals with a large
+corpus and with a dense group of near copies alike, and loses no link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, pairwise
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import map_last_column
-from farehouse.llm.spreading import broadcast_if_small
+from farehouse.llm.batches import map_last_column, slices
+from farehouse.llm.spreading import Lookup, broadcast_if_small
+from farehouse.sources.scratch import materialize
 
-DEFAULT_TREE_SIZE = 1024
-_USUAL_SHARD_SIZE = 16
-_ALL_BITS = (1 << 64) - 1
+DEFAULT_TREE_SIZE = 256
+MAX_RADIUS = 15
+_TREES_PER_SHARD = 4
+_VISITORS_AT_ONCE = 2048
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, tree_size: int = DEFAULT_TREE_SIZE) -> DataFrame:
     """Links (`a`, `b`) that connect a stored, distinct `fingerprint` column as all pairs within `radius` would.
 
-    Each search returns a spanning forest of its pairs, so a dense group does not yield all of them. The trees are
-    broadcast while the forest's measured size allows it; a larger forest meets its visitors in a shuffle.
+    The fingerprints of each tree visit that tree and the earlier ones of their shard. The trees are broadcast while the
+    forest's measured size allows it; a larger forest meets its visitors in a shuffle. A search returns only a spanning
+    forest of the pairs that it finds.
     """
-    if not 0 <= radius < 32 or tree_size < 1:
-        raise ValueError("radius must be from 0 to 31 and tree_size at least 1")
-    forest = broadcast_if_small(_plant_forest(fingerprints, radius, tree_size))
+    if not 0 <= radius <= MAX_RADIUS or _TREES_PER_SHARD * tree_size < 2**radius:
+        raise ValueError(f"radius must be from 0 to {MAX_RADIUS}, and tree_size at least 2^radius / {_TREES_PER_SHARD}")
+    forest = broadcast_if_small(plant_forest(fingerprints, radius, tree_size))
     visits = forest.select(
         "shard", F.col("nodes").alias("visitors"), F.explode(F.sequence(F.lit(0), "tree")).alias("tree")
-    ).repartition("shard", "tree", F.col("visitors")[0])
-    searches = visits.join(forest, ["shard", "tree"])
+    ).repartition("shard", "tree")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            for pairs in pairs_within(radius, *part.columns):
+                yield pa.record_batch(_spanning_links(pairs), ["a", "b"])
+
+    searches = visits.join(forest, ["shard", "tree"]).select("visitors", "nodes", "edges")
+    return searches.mapInArrow(search, "a long, b long")
+
+
+def plant_forest(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """One row per tree: its `shard`, its number `tree`, and the `nodes` and `edges` that `grow_trees` gives it."""
+    shard = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("shard")
+    # Two series of cuts can end in the same mask. A shard still has no more distinct members than its free bits allow.
+    trees = F.expr(f"ceil(least(count(1), pow(2, bit_count(~mask))) / {tree_size}) AS trees")
+    is_crowded = F.col("trees") > _TREES_PER_SHARD
+
+    first_masks = fingerprints.sparkSession.range(1).select(_finer_masks(F.col("id"), radius)).first()[0]
+    to_cut, levels = fingerprints.select("fingerprint", F.lit(first_masks).cast("array<long>").alias("masks")), []
+    while True:
+        members = to_cut.select("fingerprint", F.explode("masks").alias("mask")).select("*", shard)
+        large = members.groupBy("shard", "mask").agg(trees).where("trees > 1")
+        large = Lookup(large.select("shard", "trees", _finer_masks(F.col("mask"), radius).alias("masks")))
+        members = large.added_to(members.drop("mask"), "shard", spread_by="fingerprint").fillna(1, ["trees"])
+        levels.append(members.where(~is_crowded))
+        if large.rows.where(is_crowded).isEmpty():
+            break
+        to_cut = materialize(members.where(is_crowded).select("fingerprint", "masks"))
 
-    def search(rows: pa.Array) -> list[list]:
-        return [[_spanning_links(pairs_within(radius, **row)) for row in rows.to_pylist()]]
-
-    packed = searches.select(F.struct("visitors", "nodes", "parents", "edges").alias("search"))
-    return map_last_column(packed, search, "links array<struct<a: long, b: long>>").select(F.inline("links"))
+    seeds = (
+        reduce(lambda above, below: above.unionByName(below), levels)
+        .groupBy("shard", "trees", F.pmod(F.xxhash64("fingerprint"), "trees").alias("tree"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list("fingerprint"))).alias("nodes"))
+        .where("trees > 1 OR size(nodes) > 1")
+    )
+    return map_last_column(seeds.select("shard", "tree", "nodes"), grow_trees, "nodes array<long>, edges array<long>")
 
 
-def shard_masks(radius: int, fingerprints: int) -> list[int]:
-    """Signed bit masks such that two fingerprints within `radius` agree under at least one.
+def grow_trees(members: pa.ListArray) -> list[pa.ListArray]:
+    """Grow a tree from each list of distinct fingerprints, all of them one level at a time.
 
-    A larger corpus gets more and wider masks, which keeps its shards small. The links found are the same.
+    Returns each tree's nodes in breadth-first order, and for each node its edges: bit `d - 1` is set if it has a child
+    at distance `d`. Siblings are ordered by edge, so counting the bits before an edge finds its child.
     """
-    shared = next((k for k in (1, 2) if fingerprints <= _USUAL_SHARD_SIZE << (64 * k // (radius + k))), 3)
-    cuts = [64 * block // (radius + shared) for block in range(radius + shared + 1)]
-    blocks = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
-    return [mask - (mask >> 63 << 64) for mask in map(sum, combinations(blocks, shared))]
-
-
-def build_tree(nodes: Sequence[int]) -> tuple[list[int], list[int]]:
-    """For each node after the root, the index of its parent and the edge (the distance) that it hangs on."""
-    child_on: dict[tuple[int, int], int] = {}
-    for index in range(1, len(nodes)):
-        at = 0
-        while at != index:
-            at = child_on.setdefault((at, ((nodes[at] ^ nodes[index]) & _ALL_BITS).bit_count()), index)
-    return [parent for parent, _ in child_on], [edge for _, edge in child_on]
-
-
-def pairs_within(
-    radius: int, visitors: Sequence[int], nodes: Sequence[int], parents: Sequence[int], edges: Sequence[int]
-) -> Iterator[tuple[int, int]]:
-    """Each visitor with every other fingerprint in a tree that lies within `radius` of it."""
-    children: list[list[tuple[int, int]]] = [[] for _ in nodes]
-    for child, (parent, edge) in enumerate(zip(parents, edges), 1):
-        children[parent].append((edge, child))
-    for visitor in visitors:
-        waiting = [0]
-        while waiting:
-            at = waiting.pop()
-            distance = ((nodes[at] ^ visitor) & _ALL_BITS).bit_count()
-            if 0 < distance <= radius:
-                yield visitor, nodes[at]
-            for edge, child in children[at]:
-                if -radius <= edge - distance <= radius:
-                    waiting.append(child)
-
-
-def _plant_forest(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """One row per tree: `shard`, its number `tree`, about `tree_size` `nodes` at most, `parents` and `edges`."""
-    masks = shard_masks(radius, fingerprints.count())
-    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    crowded = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees")).where("trees > 1")
-    seeds = (
-        members.join(broadcast_if_small(crowded), "shard", "left")
-        .groupBy("shard", "trees", F.pmod(F.xxhash64("fingerprint"), F.coalesce("trees", F.lit(1))).alias("tree"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
-        .where("trees > 1 OR size(nodes) > 1")
+    values, tree_of = members.flatten().to_numpy(), pc.list_parent_indices(members).to_numpy()
+    waiting, branch = np.arange(len(values)), tree_of
+    edges, levels = np.zeros(len(values), np.int64), []
+    while len(waiting):
+        _, first, which = np.unique(branch, return_index=True, return_inverse=True)
+        levels.append(waiting[first])
+        waiting, which = np.delete(waiting, first), np.delete(which, first)
+        edge = _distance(values[waiting], values[levels[-1][which]]) - 1
+        np.bitwise_or.at(edges, levels[-1][which], 1 << edge)
+        branch = 64 * which + edge
+    order = np.concatenate(levels)
+    order = order[np.argsort(tree_of[order], kind="stable")]
+    return [pa.ListArray.from_arrays(_bounds(members), column[order]) for column in (values, edges)]
+
+
+def pairs_within(radius: int, visitors: pa.ListArray, nodes: pa.ListArray, edges: pa.ListArray) -> Iterator[np.ndarray]:
+    """Search each tree for its list of visitors. Yields arrays with a row of visitors over a row of their matches."""
+    roots, tree_of = _bounds(nodes), pc.list_parent_indices(nodes).to_numpy()
+    starts = roots[pc.list_parent_indices(visitors).to_numpy()]
+    visitors, nodes, edges = (lists.flatten().to_numpy() for lists in (visitors, nodes, edges))
+    children = _distance(edges, 0)
+    first_child = np.cumsum(children) - children + tree_of + 1
+    # For each distance to a node, the edges that are too short to lead to a match, and those that are not too long.
+    too_short, within_reach = (
+        np.array([2 ** min(max(distance + shift, 0), 64) - 1 for distance in range(65)], np.uint64).view(np.int64)
+        for shift in (-radius - 1, radius)
     )
 
-    def grow(nodes: pa.Array) -> tuple:
-        return nodes, *zip(*map(build_tree, nodes.to_pylist()))
+    for low in range(0, len(visitors), _VISITORS_AT_ONCE):
+        visitor, at, found = visitors[low : low + _VISITORS_AT_ONCE], starts[low : low + _VISITORS_AT_ONCE], []
+        while len(at):
+            distance = _distance(visitor, nodes[at])
+            found.append([visitor[distance <= radius], nodes[at[distance <= radius]]])
+            skipped, reached = (_distance(edges[at] & bits[distance], 0) for bits in (too_short, within_reach))
+            followed = reached - skipped
+            visitor = np.repeat(visitor, followed)
+            at = np.repeat(first_child[at] + reached - np.cumsum(followed), followed) + np.arange(len(visitor))
+        yield np.hstack(found)
+
 
-    columns = "nodes array<long>, parents array<int>, edges array<byte>"
-    return map_last_column(seeds.select("shard", "tree", "nodes"), grow, columns)
+def _finer_masks(mask: Column, radius: int) -> Column:
+    """The mask with each of `radius + 1` blocks added. The bits outside it are dealt to the blocks in turn."""
+    bits = F.lit([*(1 << bit for bit in range(63)), -1 << 63])
+    free = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
 
+    def with_block(block: Column) -> Column:
+        return F.aggregate(F.filter(free, lambda _, at: at % (radius + 1) == block), mask, lambda a, b: a.bitwiseOR(b))
 
-def _spanning_links(pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    return F.transform(F.sequence(F.lit(0), F.lit(radius)), with_block)
+
+
+def _spanning_links(pairs: np.ndarray) -> list[np.ndarray]:
     """Link each fingerprint only to the smallest one that the pairs connect it with."""
-    above: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := above.get(node, node)) != node:
-            above[node] = node = above.get(parent, parent)
-        return node
-
-    for a, b in pairs:
-        a, b = root(a), root(b)
-        if a != b:
-            above[max(a, b)] = min(a, b)
-    return [(node, root(node)) for node in list(above)]
+    values, ends = np.unique(pairs[:, pairs[0] != pairs[1]], return_inverse=True)
+    root, ends = np.arange(len(values)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = values != values[root]
+    return [values[linked], values[root][linked]]
+
+
+def _distance(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
+
+
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]

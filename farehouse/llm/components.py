@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.spreading import broadcast_if_small
-from farehouse.sources.scratch import materialize, materialize_and_measure
+from farehouse.llm.spreading import Lookup
+from farehouse.sources.scratch import materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,20 +16,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     inside the merged nodes. The hash changes with each pass, so even a chain shrinks by a steady share and the number
     of passes is logarithmic. Passes are stored, and go on until no link is left.
     """
-    merges: list[DataFrame] = []
+    merges: list[Lookup] = []
     links, remaining = _store_distinct(links)
     while remaining:
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merges.append(broadcast_if_small(neighbours.groupBy("node").agg(lowest.alias("label"))))
-        for end in ("a", "b"):
-            links = links.join(merges[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+        merges.append(Lookup(neighbours.groupBy("node").agg(lowest.alias("label"))))
+        for _ in range(2):
+            renamed = merges[-1].added_to(links.toDF("node", "other"), "node", spread_by="other")
+            links = renamed.selectExpr("other AS a", "label AS b")
         links, remaining = _store_distinct(links)
 
-    labels = merges.pop() if merges else links.toDF("node", "label")
+    labels = merges.pop().rows if merges else links.toDF("node", "label")
     for merge in reversed(merges):
-        later = labels.toDF("label", "later")
-        labels = materialize(merge.join(later, "label", "left").selectExpr("node", "coalesce(later, label) AS label"))
+        followed = Lookup(labels.toDF("label", "later")).added_to(merge.rows, "label", spread_by="node")
+        labels = followed.selectExpr("node", "coalesce(later, label) AS label")
     return labels
 
 

@@ -22,7 +22,7 @@ from farehouse.llm.batches import map_last_column
 from farehouse.llm.bk_trees import DEFAULT_TREE_SIZE, link_fingerprints
 from farehouse.llm.components import connected_components
 from farehouse.llm.documents import keyed_texts, row_key, without_rows
-from farehouse.llm.spreading import broadcast_if_small, salted_lookup, store_and_weigh
+from farehouse.llm.spreading import Lookup, broadcast_if_small
 from farehouse.sources.scratch import materialize, materialize_and_measure
 
 HASH_SEED = 42
@@ -105,10 +105,7 @@ def _with_leaders(
         .where("copies > 1 OR label IS NOT NULL")
         .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
     )
-    leaders = broadcast_if_small(shared.groupBy("label").agg(F.min("first")["doc"].alias("leader")))
-    lookup, fits = store_and_weigh(shared.join(leaders, "label").select("fingerprint", "leader"))
-    if fits:
-        led = rows.join(F.broadcast(lookup), "fingerprint", "left")
-    else:
-        led = salted_lookup(rows, lookup, "fingerprint", spread_by="doc")
+    of_label = Lookup(shared.groupBy("label").agg(F.min("first")["doc"].alias("leader")))
+    of_fingerprint = Lookup(of_label.added_to(shared, "label", spread_by="fingerprint").select("fingerprint", "leader"))
+    led = of_fingerprint.added_to(rows, "fingerprint", spread_by="doc")
     return led.withColumn("leader", F.coalesce("leader", "doc"))

@@ -14,30 +14,32 @@ _DEFAULT_BROADCAST_BYTES = 32 << 20
 _SALTS = 512
 
 
-def store_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Store one side of a join, and tell whether its uncompressed rows fit within `spark.farehouse.broadcastBytes`.
-
-    It is marked for a broadcast if they do. If not, it is marked for a shuffle, since Spark would go by the file size.
-    """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    stored, measured = materialize_and_measure(frame, size=F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))))
-    fits = (measured["size"] or 0) <= limit
-    return stored.hint("broadcast" if fits else "merge"), fits
+class Lookup:
+    """One side of a join, stored and weighed. It `fits` if its uncompressed rows are within `BROADCAST_SETTING`."""
 
+    def __init__(self, frame: DataFrame):
+        size = F.sum(F.octet_length(F.to_json(F.struct(*frame.columns))))
+        self.rows, measured = materialize_and_measure(frame, size=size)
+        limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        self.fits = (measured["size"] or 0) <= int(limit)
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """`store_and_weigh`, for a join that is written the same way at any size."""
-    return store_and_weigh(frame)[0]
+    def added_to(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """Left-join the lookup, which has one row per key. If it is too large to broadcast, each key is salted.
 
+        A key's rows are dealt over many tasks by `spread_by`, and read twice for that. A lookup row is copied only for
+        the salts that its key really has, so rare keys cost nothing extra.
+        """
+        if self.fits:
+            return rows.join(F.broadcast(self.rows), key, "left")
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+        per_salt = salted.select(key, "salt").distinct().join(self.rows.hint("merge"), key)
+        return salted.join(per_salt, [key, "salt"], "left").drop("salt")
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a lookup with one row per key. The rows of a key are dealt over many tasks by `spread_by`.
 
-    A lookup row is copied only for the salts that its key really has, so rare keys cost nothing extra.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    per_salt = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(per_salt, [key, "salt"], "left").drop("salt")
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Store one side of a join, and broadcast it if it fits. If not, forbid that, as Spark would go by file sizes."""
+    side = Lookup(frame)
+    return side.rows.hint("broadcast" if side.fits else "merge")
 
 
 def running_sums(rows: DataFrame, group: str, block: str, order: Sequence[str], **values: Column) -> DataFrame:

@@ -3,10 +3,12 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from farehouse.llm.bk_trees import build_tree, link_fingerprints, pairs_within, shard_masks
+from farehouse.llm.bk_trees import grow_trees, link_fingerprints, pairs_within, plant_forest
 from farehouse.llm.components import connected_components
 from farehouse.llm.queries import near_copies, read_table
 from farehouse.llm.simhash import drop_near_copies, find_near_copies
@@ -89,19 +91,19 @@ def test_the_forest_connects_what_all_pairs_would(spark, radius, tree_size, broa
     assert _groups(marks, links) == _groups_within(radius, marks)
 
 
-def test_a_tree_finds_exactly_the_fingerprints_within_the_radius():
+@pytest.mark.parametrize("radius", [0, 3, 40])
+def test_trees_find_exactly_the_fingerprints_within_the_radius(radius):
     marks = _clustered_fingerprints(0)
-    nodes, visitors = marks[::2], marks[::3]
-    expected = [(a, b) for a in visitors for b in nodes if 0 < _distance(a, b) <= 3]
-    assert sorted(pairs_within(3, visitors, nodes, *build_tree(nodes))) == expected != []
+    trees, visitors = [marks[::2], [0, -1, 1, -2], [7]], [marks[::3], [-1, 0, 3], [6]]
+    expected = [(a, b) for nodes, own in zip(trees, visitors) for a in own for b in nodes if _distance(a, b) <= radius]
+    found = np.hstack(list(pairs_within(radius, pa.array(visitors), *grow_trees(pa.array([[], *trees])[1:]))))
+    assert sorted(zip(*found.tolist())) == sorted(expected) != []
 
 
-@pytest.mark.parametrize(("corpus", "masks"), [(10**4, 4), (10**8, 10), (10**11, 20)])
-def test_at_any_corpus_size_three_flipped_bits_spare_one_mask(corpus, masks):
-    found = shard_masks(3, corpus)
-    assert len(found) == masks
-    for bits in combinations(range(64), 3):
-        assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in found)
+def test_a_dense_group_is_cut_until_each_shard_has_a_few_small_trees(spark):
+    forest = plant_forest(spark.range(4096).toDF("fingerprint"), radius=3, tree_size=64)
+    ((most_trees, most_nodes),) = rows(forest, "max(tree) + 1", "max(size(nodes))")
+    assert most_trees <= 4 and most_nodes <= 2 * 64
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import slices
-from farehouse.llm.spreading import broadcast_if_small, running_sums, salted_lookup, sample_per_group
+from farehouse.llm.spreading import Lookup, broadcast_if_small, running_sums, sample_per_group
 from tests.comparing import rows, session_setting
 from tests.llm.corpora import broadcasts
 
@@ -21,11 +21,11 @@ def test_a_side_is_broadcast_by_its_size_in_memory_however_well_it_compresses(sp
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
-def test_a_salted_lookup_deals_a_hot_key_over_all_tasks(spark):
+def test_a_large_lookup_deals_a_hot_key_over_all_tasks(spark):
     facts = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
     lookup = spark.range(8500).selectExpr("id AS key", "-id AS value")
     with broadcasts(spark, False), session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = salted_lookup(facts, lookup, "key", spread_by="id")
+        joined = Lookup(lookup).added_to(facts, "key", spread_by="id")
         assert max(Counter(rows(joined, "spark_partition_id()", "value")).values()) < 2000
         assert rows(joined) == rows(facts.join(lookup, "key", "left"))
 
