@@ -8,7 +8,7 @@ The input has one row per turn: `conv_id`, an integer `turn`, `role` and `text`.
 - Repeated rows count once. A null role is `unknown` and a null text is empty. Null ids form one conversation.
 - Turns are ordered by number, nulls first. Equal numbers go by `ROLE_ORDER`, then by a hash of the turn.
 - Only the order counts when conversations are compared, so their numbering may differ.
-- All work is done in parts of `turns_per_part` turn numbers, so no task or row has to hold an endless conversation.
+- A long conversation is hashed in blocks and rendered in parts, so no task or row has to hold all of it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.spreading import running_sums
+from farehouse.llm.spreading import broadcast_if_small, sorted_in_blocks, with_earlier_totals
 from farehouse.sources.scratch import materialize
 
 ROLE_ORDER = ("system", "user", "assistant", "tool")
@@ -28,7 +28,7 @@ _TURN_ORDER = ("turn", "role_rank", "digest")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is written as `before_role`, role, `after_role`, text, `end_of_turn`, `separator`. The default is ChatML."""
+    """A turn is `before_role`, role, `after_role`, text, `end_of_turn`, `separator`: by default ChatML."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -42,12 +42,19 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations. Of identical ones the smallest id stays, and a null id loses to any other.
 
-    Returns `conv_id`, `part` (0 unless turn numbers reach `turns_per_part`), `copies` (identical conversations, itself
+    Returns `conv_id`, `part` (0 for the first `turns_per_part` turns), `copies` (identical conversations, itself
     included), and the part's `n_turns`, `text` and `trained_spans`. Those are the `start` and `end`, in code points, of
     what the trained role says, with its end-of-turn marker. An empty table gives no rows.
     """
-    tidy = _tidy_turns(turns, turns_per_part)
-    kept = tidy.join(_maximal_parts(tidy), ["chat", "part"]).dropDuplicates()
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    tidy = _tidy_turns(turns)
+    prefixes = _prefix_hashes(tidy)
+    parts = prefixes.selectExpr("chat", *_TURN_ORDER, f"(position - 1) div {turns_per_part} AS part")
+    wanted = _maximal_chats(prefixes).join(parts.select("chat", "part").distinct(), "chat")
+    # Only the turns beyond a conversation's first part need looking up, so texts are usually shuffled just once.
+    placed = tidy.join(broadcast_if_small(parts.where("part > 0")), ["chat", *_TURN_ORDER], "left").fillna(0, ["part"])
+    kept = placed.join(wanted.hint("merge"), ["chat", "part"]).dropDuplicates()
 
     spoken = F.concat("text", F.lit(template.end_of_turn))
     written = F.concat(
@@ -55,26 +62,25 @@ def format_chats(
     )
     in_order = Window.partitionBy("chat", "part").orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct((F.col("end") - F.length(spoken)).alias("start"), "end")
+    pieces = F.sort_array(F.collect_list(F.struct("end", written.alias("text"))))
     return (
         kept.withColumn("end", F.sum(F.length(written)).over(in_order) - len(template.separator))
         .groupBy("chat", "part", "copies")
         .agg(
             F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("end", written.alias("text"))))["text"], "").alias("text"),
+            F.array_join(pieces["text"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
         )
         .select("chat.conv_id", "part", "copies", "n_turns", "text", "trained_spans")
     )
 
 
-def _tidy_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be at least 1")
+def _tidy_turns(turns: DataFrame) -> DataFrame:
+    """The id and the turn number are wrapped in structs, which join even when they hold a null."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.select(
         F.struct(F.col("conv_id").isNull().alias("lacks_id"), "conv_id").alias("chat"),
-        F.expr(f"greatest(bigint(turn), 0) div {turns_per_part}").alias("part"),
-        "turn",
+        F.struct("turn").alias("turn"),
         F.array_position(F.array(*map(F.lit, ROLE_ORDER), role), role).alias("role_rank"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
         role.alias("role"),
@@ -82,40 +88,40 @@ def _tidy_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _maximal_parts(tidy: DataFrame) -> DataFrame:
-    """`chat`, `part` and `copies` for the conversations that stay. Only hashes are shuffled to find them."""
-    prefixes = _prefix_hashes(tidy)
+def _maximal_chats(prefixes: DataFrame) -> DataFrame:
+    """`chat` and `copies` of the conversations that stay. Only hashes are shuffled to find them."""
     whole = prefixes.groupBy("chat").agg(F.max_by("prefix", "position").alias("prefix"))
     continued = prefixes.where("position > 1").select(F.col("previous").alias("prefix")).distinct()
     return (
         whole.groupBy("prefix")
         .agg(F.min("chat").alias("chat"), F.count("*").alias("copies"))
         .join(continued, "prefix", "left_anti")
-        .join(prefixes.select("chat", "part").distinct(), "chat")
-        .select("chat", "part", "copies")
+        .drop("prefix")
     )
 
 
 def _prefix_hashes(tidy: DataFrame) -> DataFrame:
     """For each turn, its `position` and the hash of the conversation with it (`prefix`) and before it (`previous`).
 
-    The hash rolls forward by adding a hash of the next turn and its position, so parts can be summed independently.
+    The hash rolls forward by adding a hash of the next turn and its position, so blocks can be summed independently.
     """
 
     def step(first_digit: int) -> Column:
         placed = F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256)
         return F.conv(F.substring(placed, first_digit, 16), 16, 10).cast("decimal(28,0)")
 
-    distinct = materialize(tidy.select("chat", "part", *_TURN_ORDER).distinct())
-    numbered = running_sums(distinct, "chat", "part", _TURN_ORDER, position=F.lit(1))
-    steps = materialize(numbered.select("chat", "part", "position", step(1).alias("high"), step(17).alias("low")))
-    rolled = running_sums(steps, "chat", "part", ["position"], high_sum=F.col("high"), low_sum=F.col("low"))
-    return materialize(
-        rolled.selectExpr(
-            "chat",
-            "part",
-            "position",
-            "struct(high_sum AS high, low_sum AS low) AS prefix",
-            "struct(high_sum - high AS high, low_sum - low AS low) AS previous",
-        )
+    so_far = Window.partitionBy("chat", "block").orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = sorted_in_blocks(tidy.select("chat", *_TURN_ORDER).distinct(), "chat", *_TURN_ORDER)
+    steps = materialize(
+        with_earlier_totals(blocks, "chat", turns_before=F.count("*"))
+        .withColumn("position", F.col("turns_before") + F.row_number().over(so_far))
+        .withColumns({"high": step(1), "low": step(17)})
+        .withColumns({f"{half}_sum": F.sum(half).over(so_far) for half in ("high", "low")})
+    )
+    return with_earlier_totals(steps, "chat", high_before=F.sum("high"), low_before=F.sum("low")).selectExpr(
+        "chat",
+        *_TURN_ORDER,
+        "position",
+        "struct(high_before + high_sum AS high, low_before + low_sum AS low) AS prefix",
+        "struct(high_before + high_sum - high AS high, low_before + low_sum - low AS low) AS previous",
     )

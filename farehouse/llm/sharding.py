@@ -13,13 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.spreading import running_sums, unit_interval
+from farehouse.llm.spreading import broadcast_if_small, sorted_in_blocks, unit_interval
 from farehouse.sources.scratch import materialize
 
-_BLOCK_BITS = 10
+_SLOT_ORDER = ("shard", "order", "repeat")
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -37,17 +37,23 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(rows: DataFrame, weights: Sequence[float], *, key_col: str = "doc_id") -> DataFrame:
     """Add each row's `shard` and its `slot`, which counts from 0 in every shard without gaps.
 
-    Slots follow a hash of the whole row: the order is mixed, yet the same in every run, and the rows of a hot key are
-    spread out. A shard is numbered in 1,024 independent blocks, never in one task.
+    Slots follow a hash of the whole row: the order is mixed, yet the same in every run. A shard is numbered in sorted
+    blocks of even size, so neither it, nor a hot key, nor the repeats of one row have to pass through one task.
     """
-    placed = materialize(_placed(rows, weights, key_col)).withColumn("block", F.shiftright("order", 64 - _BLOCK_BITS))
-    numbered = running_sums(placed, "shard", "block", ["order"], place=F.lit(1))
-    return _unpacked(numbered, shard=F.col("shard"), slot=F.col("place") - 1)
+    blocks = sorted_in_blocks(_placed(rows, weights, key_col), *_SLOT_ORDER)
+    so_far = F.sum("size").over(Window.partitionBy("shard").orderBy("block"))
+    shifts = (
+        blocks.groupBy("shard", "block")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+        .select("shard", "block", (so_far - 1 - F.col("last")).alias("shift"))
+    )
+    numbered = blocks.join(broadcast_if_small(shifts), ["shard", "block"])
+    return _unpacked(numbered, shard=F.col("shard"), slot=F.col("serial") + F.col("shift"))
 
 
 def write_shards(rows: DataFrame, path: str, weights: Sequence[float], *, key_col: str = "doc_id") -> None:
     """Write Parquet folders `shard=<n>` under a new `path`. Read in name order, a shard's files are in slot order."""
-    ordered = _placed(rows, weights, key_col).orderBy("shard", "order")
+    ordered = _placed(rows, weights, key_col).orderBy(*_SLOT_ORDER)
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() != "shard"]
     ordered.select(*kept, "shard").write.partitionBy("shard").parquet(path)
 
@@ -63,8 +69,10 @@ def plan_moves(
 
 
 def _placed(rows: DataFrame, weights: Sequence[float], key_col: str) -> DataFrame:
+    """Each `row` with the columns of `_SLOT_ORDER`. They are stored, so a repeated row keeps its number on a retry."""
     packed = rows.select(F.struct("*").alias("row"), shard_of(rows[key_col], weights).alias("shard"))
-    return packed.withColumn("order", F.xxhash64(F.col("row").cast("string")))
+    order = F.xxhash64(F.col("row").cast("string"))
+    return materialize(packed.withColumns({"order": order, "repeat": F.monotonically_increasing_id()}))
 
 
 def _unpacked(placed: DataFrame, **added: Column) -> DataFrame:

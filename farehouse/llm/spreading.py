@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialize_and_measure
+from farehouse.sources.scratch import materialize, materialize_and_measure
 
 BROADCAST_SETTING = "spark.farehouse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -42,22 +40,30 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return side.rows.hint("broadcast" if side.fits else "merge")
 
 
-def running_sums(rows: DataFrame, group: str, block: str, order: Sequence[str], **values: Column) -> DataFrame:
-    """Add the running sum of each named value within `group`, ordered by `block` and then by `order`.
+def sorted_in_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Store rows in order, cut into ranges of even size, so that a large group of them spans many.
+
+    `block` numbers the ranges in rising order, and `serial` rises by one from row to row within a block.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+
+
+def with_earlier_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
+    """Add each named aggregate, summed over the earlier blocks of the row's non-null group. It is 0 in the first.
 
-    Each block is sorted on its own, and only its totals are handed on to the later blocks. `rows` is read twice, and
-    must have no null group or block.
+    `rows` come from `sorted_in_blocks` with `group` first. At most one group then crosses into each block, so the
+    broadcast has fewer rows than there are blocks.
     """
-    rows = rows.withColumns(values)
-    earlier = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(group, block)
-        .agg(*(F.sum(name).alias(name) for name in values))
-        .select(group, block, F.struct(*(F.sum(name).over(earlier).alias(name) for name in values)).alias("carried"))
+        rows.groupBy(group, "block")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: F.sum(name).over(earlier) for name in totals})
+        .dropna(subset=list(totals))
     )
-    so_far = Window.partitionBy(group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(name).over(so_far) + F.coalesce(F.col("carried")[name], F.lit(0)) for name in values}
-    return rows.join(carried, [group, block]).withColumns(sums).drop("carried")
+    joined = rows.join(F.broadcast(materialize(carried)), [group, "block"], "left")
+    return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
 
 
 def sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFrame:

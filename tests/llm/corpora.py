@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from random import Random
 
@@ -89,3 +89,8 @@ def broadcasts(spark: SparkSession, allowed: bool) -> Iterator[None]:
             yield
     finally:
         spark.conf.unset(BROADCAST_SETTING)
+
+
+def small_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from merging the partitions of a small table into one."""
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")

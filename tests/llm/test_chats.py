@@ -12,7 +12,7 @@ from farehouse.llm.expected_sql import MAXIMAL_CHATS
 from farehouse.llm.queries import formatted_chats
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, rows
-from tests.llm.corpora import LONG_TEXT, broadcasts
+from tests.llm.corpora import LONG_TEXT, broadcasts, small_partitions
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 PLAIN = ChatTemplate(before_role="", after_role=": ", end_of_turn=";", separator=" ")
@@ -35,7 +35,7 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part, broadcast
     maximal = set(chats) - {chat[:length] for chat in chats for length in range(len(chat))}
 
     found = defaultdict(str)
-    with broadcasts(spark, broadcast):
+    with broadcasts(spark, broadcast), small_partitions(spark):
         parts = format_chats(frame(spark, records + records[::7], TURNS), PLAIN, turns_per_part=turns_per_part)
         for conv_id, _, copies, text in rows(parts, "conv_id", "part", "copies", "text"):
             found[conv_id, copies] += text
@@ -43,6 +43,16 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part, broadcast
     assert found == {(chats.index(chat), chats.count(chat)): text for chat, text in written.items()}
 
 
+def test_endless_conversations_are_compared_whole_and_rendered_in_parts(spark):
+    records = [(1, at, "user", str(at)) for at in range(2000)]
+    records += [(2, at * 10**6, "user", str(at)) for at in range(2001)]
+    records += [(None, None, "user", str(at)) for at in range(1500)] + [(3, 0, "user", "again")] * 2000
+    with small_partitions(spark):
+        parts = format_chats(frame(spark, records, TURNS), PLAIN, turns_per_part=1000)
+        found = rows(parts, "conv_id", "part", "n_turns")
+    assert found == [(None, 0, 1000), (None, 1, 500), (2, 0, 1000), (2, 1, 1000), (2, 2, 1), (3, 0, 1)]
+
+
 def test_the_trained_spans_hold_what_the_assistant_says(spark):
     turns = [("system", "Be 🚕"), ("user", "Hi"), ("assistant", "Héllo 🚕"), ("user", LONG_TEXT), ("assistant", None)]
     (chat,) = format_chats(frame(spark, [(1, at, *turn) for at, turn in enumerate(turns)], TURNS)).collect()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from farehouse.llm.exact_dedup import drop_exact_copies, find_exact_copies, frequent_candidates
 from farehouse.llm.expected_sql import EXACT_COPIES
 from farehouse.llm.queries import exact_copies
-from tests.comparing import assert_matches_sql, rows, session_setting
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order
+from tests.comparing import assert_matches_sql, rows
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, small_partitions
 
 
 def _brute_force(records: list[tuple]) -> tuple[list[tuple], list[tuple]]:
@@ -59,5 +59,5 @@ def test_the_summary_stays_small_and_misses_no_frequent_value(spark):
 
 
 def test_the_summary_copes_with_tasks_that_get_no_rows(spark):
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with small_partitions(spark):
         assert rows(frequent_candidates(spark.range(1).selectExpr("string(id) AS value"), "value", 100)) == [("0",)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.queries import document_shards, read_table
 from farehouse.llm.sharding import assign_shards, plan_moves, shard_of, write_shards
 from tests.comparing import rows
-from tests.llm.corpora import ODD_ROWS, documents, in_order
+from tests.llm.corpora import ODD_ROWS, documents, in_order, small_partitions
 
 
 def _shard(key: int | None, weights: list[float]) -> int:
@@ -58,10 +58,11 @@ def test_a_change_moves_only_the_records_that_it_must(spark, weights, side, shar
 
 
 def test_odd_rows_and_a_hot_key_get_the_same_slots_in_any_row_order(spark):
-    records = ODD_ROWS + [(8, str(number % 900)) for number in range(1000)]
+    records = ODD_ROWS + [(8, str(number)) for number in range(1000)] + [(9, "repeated")] * 1000
     placed = rows(assign_shards(documents(spark, records), [1, 2, 1]))
     assert [row[:3] for row in placed] == in_order((*row, _shard(row[0], [1, 2, 1])) for row in records)
-    assert rows(assign_shards(documents(spark, records[::-1]).repartition(3), [1, 2, 1])) == placed
+    with small_partitions(spark):
+        assert rows(assign_shards(documents(spark, records[::-1]).repartition(3), [1, 2, 1])) == placed
     _assert_gapless([row[2:] for row in placed])
 
 

@@ -1,16 +1,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import slices
-from farehouse.llm.spreading import Lookup, broadcast_if_small, running_sums, sample_per_group
+from farehouse.llm.spreading import Lookup, broadcast_if_small, sample_per_group, sorted_in_blocks, with_earlier_totals
 from tests.comparing import rows, session_setting
-from tests.llm.corpora import broadcasts
+from tests.llm.corpora import broadcasts, small_partitions
 
 
 @pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (20_000, False)])
@@ -30,10 +29,14 @@ def test_a_large_lookup_deals_a_hot_key_over_all_tasks(spark):
         assert rows(joined) == rows(facts.join(lookup, "key", "left"))
 
 
-def test_running_sums_carry_over_from_block_to_block(spark):
-    values = spark.range(100).selectExpr("id", "id % 2 AS parity", "id div 7 AS block")
-    found = rows(running_sums(values, "parity", "block", ["id"], total=F.col("id")), "parity", "total")
-    assert found == [(parity, total) for parity in (0, 1) for total in accumulate(range(parity, 100, 2))]
+def test_a_hot_group_spans_many_blocks_and_its_totals_carry_over(spark):
+    values = spark.range(4000).selectExpr("id", "if(id % 10 = 0, id, 7) AS key")
+    with small_partitions(spark):
+        blocks = sorted_in_blocks(values, "key", "id")
+    found = rows(with_earlier_totals(blocks, "key", before=F.count("*")), "key", "id", "block", "before")
+    sizes = Counter((key, block) for key, _, block, _ in found)
+    assert max(sizes.values()) < 1000 and [row[2] for row in found] == sorted(row[2] for row in found)
+    assert all(before == sum(sizes[key, earlier] for earlier in range(block)) for key, _, block, before in found)
 
 
 def test_a_sample_is_bounded_for_each_group_and_repeatable(spark):
