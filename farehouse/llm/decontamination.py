@@ -20,7 +20,8 @@ from farehouse.llm.documents import keyed_texts, text_of, without_rows
 from farehouse.llm.spreading import broadcast_if_small
 from farehouse.sources.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this class several times faster than the negated class of the separators.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 END_OF_TEXT = ""
 DEFAULT_WINDOW = 10
 _INTERSECTED_LISTS = 2
@@ -174,7 +175,7 @@ def _words(text: Column) -> Column:
     # `lower` is much faster than `translate`, but would also change letters outside A-Z.
     is_ascii = F.octet_length(text) == F.length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from farehouse.llm.decontamination import WORD, build_index, contamination_report, drop_contaminated, find_matches
+from farehouse.llm.decontamination import build_index, contamination_report, drop_contaminated, find_matches
 from farehouse.llm.expected_sql import BENCHMARK_CONTAMINATION
 from farehouse.llm.queries import benchmark_contamination
 from farehouse.sources.scratch import materialize
@@ -14,7 +14,7 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, benchmark, broadcasts, docume
 
 
 def _words(text: str | None) -> list[str]:
-    return re.findall(WORD, (text or "").encode().lower().decode())
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
 def _brute_force(records: list[tuple], items: list[tuple], window: int, slop: int) -> list[tuple]:
@@ -74,6 +74,11 @@ def test_odd_rows_are_each_judged_by_their_own_whole_text(spark):
     assert rows(drop_contaminated(docs, items.limit(0))) == in_order(ODD_ROWS)
 
 
+def test_only_ascii_characters_separate_words_or_change_case(spark):
+    text = "x".join(map(chr, [*range(0x250), 0x212A, 0x2028, 0xFFFF, 0x1F695, 0x10FFFF]))
+    assert rows(build_index(documents(spark, [(1, text)])), "position", "term") == list(enumerate([*_words(text), ""]))
+
+
 def test_a_stored_index_serves_any_benchmark(spark):
     docs = documents(spark, [(number, prose(number)) for number in range(5)])
     index = materialize(build_index(docs))
