@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.batches import flat_bytes, map_last_column, slices
 from farehouse.llm.documents import text_of, valid_texts
 from farehouse.llm.spreading import sample_per_group
+from farehouse.sources.scratch import materialize_and_measure
 
 UNDETERMINED = "und"
 # UTF-8 never has this byte, so it can stand for the context before a text's start.
@@ -84,14 +85,16 @@ def fit_language_model(
     *,
     order: int = 3,
     docs_per_language: int = 2000,
+    max_nodes: int = 4_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from the whole texts of at most `docs_per_language` rows of each language, which bounds the model's size.
+    """Learn from the whole texts of at most `docs_per_language` rows of each language.
 
-    The sample is chosen by hash. Repeated rows count once, rows with a null language are skipped, and a language with
-    nothing but null or empty texts is not learned.
+    The trees travel to every task, so their nodes are counted before they are fetched. If there are more than
+    `max_nodes`, the sample is halved until they fit. It is chosen by hash. Repeated rows count once, rows with a null
+    language are skipped, and a language with nothing but null or empty texts is not learned.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -106,18 +109,22 @@ def fit_language_model(
                 grams, counts = np.unique(grams, return_counts=True)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
-    counts = (
-        sample_per_group(labelled.where("text != ''"), "lang", docs_per_language)
-        .select("lang", F.col("text").cast("binary"))
-        .mapInArrow(count_grams, "lang string, gram long, n long")
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
-        .withColumn("gram", F.expr("gram % shiftleft(1L, 8 * length) + shiftleft(1L, 8 * length)"))
-        .groupBy("lang", "gram", "length")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-        .sort_by("gram")
-    )
-    trees = {}
+    def count_nodes(sample_size: int) -> DataFrame:
+        if sample_size < 1:
+            raise ValueError(f"Not even one text of each language fits into {max_nodes} nodes; lower the order")
+        nodes, measured = materialize_and_measure(
+            sample_per_group(labelled.where("text != ''"), "lang", sample_size)
+            .select("lang", F.col("text").cast("binary"))
+            .mapInArrow(count_grams, "lang string, gram long, n long")
+            .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
+            .withColumn("gram", F.expr("gram % shiftleft(1L, 8 * length) + shiftleft(1L, 8 * length)"))
+            .groupBy("lang", "gram", "length")
+            .agg(F.sum("n").alias("n")),
+            nodes=F.count("*"),
+        )
+        return nodes if measured["nodes"] <= max_nodes else count_nodes(sample_size // 2)
+
+    counts, trees = count_nodes(docs_per_language).toArrow().sort_by("gram"), {}
     for lang in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang] = ContextTree(*(own[name].to_numpy().astype(np.int64) for name in ("gram", "length", "n")))

@@ -81,3 +81,12 @@ def test_the_whole_text_decides(spark):
     model = fit_language_model(frame(spark, [(1, prose(1), "a"), (2, "xyzzy qux " * 50, "b")], LABELLED))
     mixed = documents(spark, [(1, prose(2, 2000) + " xyzzy qux" * 20_000)])
     assert rows(identify_languages(mixed, model), "lang_pred") == [("b",)]
+
+
+def test_a_model_that_is_too_large_to_send_learns_from_a_smaller_sample(spark):
+    docs, texts = frame(spark, [(at, letter, "a") for at, letter in enumerate("abcd")], LABELLED), pa.array([*"abcd"])
+    bounded = fit_language_model(docs, order=0, docs_per_language=4, max_nodes=3)
+    halved = fit_language_model(docs, order=0, docs_per_language=2)
+    assert bounded.code_lengths(texts) == pytest.approx(halved.code_lengths(texts))
+    with pytest.raises(ValueError, match="lower the order"):
+        fit_language_model(docs, docs_per_language=1, max_nodes=3)
