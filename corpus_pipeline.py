@@ -17,13 +17,13 @@ from farehouse.llm.quality import document_statistics, drop_low_quality, fit_qua
 from farehouse.llm.queries import read_table, training_labels
 from farehouse.llm.simhash import drop_near_copies
 from farehouse.llm.tokenizing import encode_texts
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the classifier to the labelled documents, and drop those that it rejects. Without labels, all stay."""
-    statistics = document_statistics(docs)
-    return drop_low_quality(docs, statistics, fit_quality_model(statistics, training_labels(spark, sf_dir)))
+    labels = training_labels(spark, sf_dir)
+    return drop_low_quality(docs, fit_quality_model(document_statistics(docs, labels), labels))
 
 
 def deduplicate_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` table through all stages. Each result is written as Parquet and read back for the next."""
+    """Take the `documents` table through all stages. Each result is written as Parquet and read back for the next.
+
+    What a stage stores on the way, such as its index, is removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import map_last_column, slices
-from farehouse.llm.documents import keyed_texts, without_rows
+from farehouse.llm.documents import text_of
+from farehouse.llm.spreading import Lookup
 from farehouse.llm.stop_words import STOP_WORDS
 from farehouse.sources.scratch import materialize, materialize_and_measure
 
@@ -85,13 +86,18 @@ class QualityModel:
         return np.interp(self.features(statistics) @ self.weights, self.scores, self.probabilities).clip(0, 1)
 
 
-def document_statistics(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's key `doc` and its `statistics`, as named in `STATISTICS`. They are stored, so texts are read once."""
-
-    def measure(texts: pa.Array) -> list[list]:
-        return [list(map(_measure, texts.cast(pa.large_binary()).to_pylist()))]
+def document_statistics(
+    docs: DataFrame, labels: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Every row's `doc_id` and its `statistics`, as named in `STATISTICS`. They are stored, so texts are read once.
 
-    return materialize(map_last_column(keyed_texts(docs, id_col, text_col), measure, "statistics array<double>"))
+    Give `labels` if the statistics are only for fitting. Rows without a label are then passed over where they lie, as
+    long as the labelled ids are few enough to broadcast.
+    """
+    texts = docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).cast("binary").alias("text"))
+    if labels is not None and (labelled := Lookup(labels.select(labels[id_col].alias("doc_id")))).fits:
+        texts = texts.join(F.broadcast(labelled.rows), "doc_id", "left_semi")
+    return materialize(map_last_column(texts, lambda batch: [_measure_all(batch)], "statistics array<double>"))
 
 
 def fit_quality_model(
@@ -114,7 +120,7 @@ def fit_quality_model(
     known = labels.where(label.isin(0, 1)).groupBy(labels[id_col].alias("doc_id")).agg(F.avg(label).alias("label"))
     columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     examples, measured = materialize_and_measure(
-        statistics.select("doc.doc_id", "statistics").join(materialize(known), "doc_id").select("label", "statistics"),
+        statistics.join(materialize(known), "doc_id").select("label", "statistics"),
         prior=F.avg("label"),
     )
     centre, spread = examples.agg(
@@ -139,20 +145,19 @@ def fit_quality_model(
 def score_quality(statistics: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For every row: `doc_id`, its `score` from 0 to 1, and `predicted`, which is 1 at or above the threshold."""
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return _scores(statistics, model).select("doc.doc_id", "score", predicted)
+    return map_last_column(statistics, lambda values: [model(values)], "score double").select("*", predicted)
 
 
 def drop_low_quality(
-    docs: DataFrame,
-    statistics: DataFrame,
-    model: QualityModel,
-    threshold: float = DEFAULT_THRESHOLD,
-    *,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD, *, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that score at or above the threshold, with all their columns. `statistics` are those of `docs`."""
-    return without_rows(docs, _scores(statistics, model).where(F.col("score") < threshold), id_col, text_col)
+    """The rows that score at or above the threshold, with all their columns. They are scored as they are read."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model(_measure_all(texts)))
+
+    return docs.where(score(text_of(docs, text_col).cast("binary")) >= threshold)
 
 
 def normal_equations(examples: DataFrame, features: FourierFeatures, prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -202,8 +207,8 @@ def _calibrate(
     return isotonic_curve(row[1:] for row in steps.collect())
 
 
-def _scores(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    return map_last_column(statistics.select("doc", "statistics"), lambda values: [model(values)], "score double")
+def _measure_all(texts: pa.Array) -> pa.Array:
+    return pa.array([_measure(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
 
 def _measure(text: bytes) -> list[float]:

@@ -8,7 +8,7 @@ from farehouse.llm import quality
 from farehouse.llm.queries import quality_scores, read_table
 from tests.builders import frame
 from tests.comparing import rows
-from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
+from tests.llm.corpora import ODD_ROWS, broadcasts, documents, in_order, prose
 
 LABELS = {"doc_id": "bigint", "quality": "int"}
 GOOD = [(100 + number, prose(number, 40 + number)) for number in range(100)]
@@ -44,12 +44,21 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, data_root, tmp_
 
 
 def test_the_summed_normal_equations_give_the_ridge_solution(statistics, model):
-    by_id = dict(rows(statistics, "doc.doc_id", "statistics"))
+    by_id = dict(rows(statistics, "doc_id", "statistics"))
     mapped = model.features(pa.array([by_id[doc_id] for doc_id, _ in MARKS]))
     errors = np.array([label for _, label in MARKS]) - 0.5 - mapped @ model.weights
     assert mapped.T @ errors == pytest.approx(0.05 * model.weights, abs=1e-8)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_measuring_only_the_labelled_rows_gives_the_same_model(spark, model, broadcast):
+    labels = frame(spark, MARKS, LABELS)
+    with broadcasts(spark, broadcast):
+        statistics = quality.document_statistics(documents(spark, GOOD + JUNK), labels)
+        assert statistics.count() == (100 if broadcast else 200)
+        assert quality.fit_quality_model(statistics, labels).weights == pytest.approx(model.weights, abs=1e-8)
+
+
 def test_the_features_approximate_a_gaussian_kernel():
     random = np.random.default_rng(0)
     points = random.normal(size=(20, 3))
@@ -69,7 +78,7 @@ def test_the_isotonic_curve_equals_the_min_max_formula():
 
 def test_junk_goes_and_every_odd_row_is_scored_by_its_own_text(spark, statistics, model):
     scores = rows(quality.score_quality(statistics, model))
-    kept = rows(quality.drop_low_quality(documents(spark, GOOD + JUNK + ODD_ROWS), statistics, model))
+    kept = rows(quality.drop_low_quality(documents(spark, GOOD + JUNK + ODD_ROWS), model))
     assert len(scores) == 200 + len(ODD_ROWS) and all(0 <= score <= 1 for _, score, _ in scores)
     assert [doc_id for doc_id, _ in kept] == [doc_id for doc_id, _, predicted in scores if predicted]
     assert [row for row in kept if row[0] not in range(1, 6) and row[1]] == in_order(GOOD + ODD_ROWS[5:10])
