@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.spreading import broadcast_if_small, sorted_in_blocks, with_earlier_totals
@@ -24,6 +24,8 @@ from farehouse.sources.scratch import materialize
 ROLE_ORDER = ("system", "user", "assistant", "tool")
 DEFAULT_TURNS_PER_PART = 4096
 _TURN_ORDER = ("turn", "role_rank", "digest")
+_HALVES = ("high", "low")
+_FEW_REPEATS = 16
 
 
 @dataclass(frozen=True)
@@ -48,13 +50,12 @@ def format_chats(
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
-    tidy = _tidy_turns(turns)
+    tidy = _with_turn_order(_tidy_turns(turns))
     prefixes = _prefix_hashes(tidy)
-    parts = prefixes.selectExpr("chat", *_TURN_ORDER, f"(position - 1) div {turns_per_part} AS part")
-    wanted = _maximal_chats(prefixes).join(parts.select("chat", "part").distinct(), "chat")
-    # Only the turns beyond a conversation's first part need looking up, so texts are usually shuffled just once.
-    placed = tidy.join(broadcast_if_small(parts.where("part > 0")), ["chat", *_TURN_ORDER], "left").fillna(0, ["part"])
-    kept = placed.join(wanted.hint("merge"), ["chat", "part"]).dropDuplicates()
+    wanted = _maximal_chats(prefixes).selectExpr(
+        "chat", "copies", f"explode(sequence(0, (length - 1) div {turns_per_part})) AS part"
+    )
+    kept = _with_parts(tidy, prefixes, turns_per_part).join(wanted.hint("merge"), ["chat", "part"]).distinct()
 
     spoken = F.concat("text", F.lit(template.end_of_turn))
     written = F.concat(
@@ -64,7 +65,8 @@ def format_chats(
     span = F.struct((F.col("end") - F.length(spoken)).alias("start"), "end")
     pieces = F.sort_array(F.collect_list(F.struct("end", written.alias("text"))))
     return (
-        kept.withColumn("end", F.sum(F.length(written)).over(in_order) - len(template.separator))
+        _with_turn_order(kept)
+        .withColumn("end", F.sum(F.length(written)).over(in_order) - len(template.separator))
         .groupBy("chat", "part", "copies")
         .agg(
             F.count("*").alias("n_turns"),
@@ -77,51 +79,57 @@ def format_chats(
 
 def _tidy_turns(turns: DataFrame) -> DataFrame:
     """The id and the turn number are wrapped in structs, which join even when they hold a null."""
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.select(
-        F.struct(F.col("conv_id").isNull().alias("lacks_id"), "conv_id").alias("chat"),
+        F.struct("conv_id").alias("chat"),
         F.struct("turn").alias("turn"),
-        F.array_position(F.array(*map(F.lit, ROLE_ORDER), role), role).alias("role_rank"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
+def _with_turn_order(turns: DataFrame) -> DataFrame:
+    rank = F.array_position(F.array(*map(F.lit, ROLE_ORDER), "role"), F.col("role"))
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), 1, 32))
+    return turns.withColumns({"role_rank": rank, "digest": digest})
+
+
+def _with_parts(tidy: DataFrame, prefixes: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with their `part`, and with the much repeated ones merged. Most need no lookup and no shuffle."""
+    key, columns = ["chat", *_TURN_ORDER], ("chat", "part", "turn", "role", "text")
+    parts = prefixes.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
+    unusual = broadcast_if_small(parts.where(f"part > 0 OR repeats > {_FEW_REPEATS}").select(*key, "part"))
+    usual = tidy.join(unusual, key, "left_anti").withColumn("part", F.lit(0))
+    return usual.select(*columns).union(tidy.join(unusual, key).select(*columns).distinct())
+
+
 def _maximal_chats(prefixes: DataFrame) -> DataFrame:
-    """`chat` and `copies` of the conversations that stay. Only hashes are shuffled to find them."""
-    whole = prefixes.groupBy("chat").agg(F.max_by("prefix", "position").alias("prefix"))
-    continued = prefixes.where("position > 1").select(F.col("previous").alias("prefix")).distinct()
+    """`chat`, `copies` and `length` of the conversations that stay. Only hashes are shuffled to find them."""
+    all_steps = (F.bit_xor(half).alias(half) for half in _HALVES)
+    whole = prefixes.groupBy("chat").agg(*all_steps, F.count("*").alias("length"))
+    # Taking a turn's step out again gives the prefix that the turn continues.
+    continued = prefixes.where("position > 1").selectExpr(*(f"prefix_{half} ^ {half} AS {half}" for half in _HALVES))
     return (
-        whole.groupBy("prefix")
-        .agg(F.min("chat").alias("chat"), F.count("*").alias("copies"))
-        .join(continued, "prefix", "left_anti")
-        .drop("prefix")
+        whole.groupBy(*_HALVES)
+        .agg(F.min("chat.conv_id").alias("conv_id"), F.count("*").alias("copies"), F.max("length").alias("length"))
+        .join(continued.distinct(), list(_HALVES), "left_anti")
+        .select(F.struct("conv_id").alias("chat"), "copies", "length")
     )
 
 
 def _prefix_hashes(tidy: DataFrame) -> DataFrame:
-    """For each turn, its `position` and the hash of the conversation with it (`prefix`) and before it (`previous`).
+    """For each turn, its `position`, its step (`high`, `low`) and the hash up to it (`prefix_high`, `prefix_low`).
 
-    The hash rolls forward by adding a hash of the next turn and its position, so blocks can be summed independently.
+    A step is a hash of the turn and its position. The hash rolls forward by an exclusive or with the next step, so the
+    blocks of a conversation can be rolled independently.
     """
-
-    def step(first_digit: int) -> Column:
-        placed = F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256)
-        return F.conv(F.substring(placed, first_digit, 16), 16, 10).cast("decimal(28,0)")
-
     so_far = Window.partitionBy("chat", "block").orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = sorted_in_blocks(tidy.select("chat", *_TURN_ORDER).distinct(), "chat", *_TURN_ORDER)
+    distinct = tidy.groupBy("chat", *_TURN_ORDER).agg(F.count("*").alias("repeats"))
+    blocks = sorted_in_blocks(distinct, "chat", *_TURN_ORDER)
     steps = materialize(
         with_earlier_totals(blocks, "chat", turns_before=F.count("*"))
         .withColumn("position", F.col("turns_before") + F.row_number().over(so_far))
-        .withColumns({"high": step(1), "low": step(17)})
-        .withColumns({f"{half}_sum": F.sum(half).over(so_far) for half in ("high", "low")})
-    )
-    return with_earlier_totals(steps, "chat", high_before=F.sum("high"), low_before=F.sum("low")).selectExpr(
-        "chat",
-        *_TURN_ORDER,
-        "position",
-        "struct(high_before + high_sum AS high, low_before + low_sum AS low) AS prefix",
-        "struct(high_before + high_sum - high AS high, low_before + low_sum - low AS low) AS previous",
+        .withColumns({half: F.xxhash64(F.lit(half), "position", "digest") for half in _HALVES})
+        .withColumns({f"prefix_{half}": F.bit_xor(half).over(so_far) for half in _HALVES})
     )
+    rolled = with_earlier_totals(steps, "chat", F.bit_xor, **{f"earlier_{half}": F.bit_xor(half) for half in _HALVES})
+    return rolled.withColumns({f"prefix_{half}": F.expr(f"earlier_{half} ^ prefix_{half}") for half in _HALVES})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +51,8 @@ def sorted_in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(ranges.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
 
 
-def with_earlier_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
-    """Add each named aggregate, summed over the earlier blocks of the row's non-null group. It is 0 in the first.
+def with_earlier_totals(rows: DataFrame, group: str, combine: Callable = F.sum, **totals: Column) -> DataFrame:
+    """Add each named aggregate, combined over the earlier blocks of the row's non-null group. It is 0 in the first.
 
     `rows` come from `sorted_in_blocks` with `group` first. At most one group then crosses into each block, so the
     broadcast has fewer rows than there are blocks.
@@ -59,7 +61,7 @@ def with_earlier_totals(rows: DataFrame, group: str, **totals: Column) -> DataFr
     carried = (
         rows.groupBy(group, "block")
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: F.sum(name).over(earlier) for name in totals})
+        .withColumns({name: combine(name).over(earlier) for name in totals})
         .dropna(subset=list(totals))
     )
     joined = rows.join(F.broadcast(materialize(carried)), [group, "block"], "left")
