@@ -23,8 +23,9 @@ from farehouse.llm.documents import text_of
 from farehouse.llm.stop_words import STOP_WORDS
 
 # Where the markup places a text, and what the passes make of it.
-UNMARKED, ARTICLE, FORM, ARTICLE_HEADER, FURNITURE, HIDDEN = range(6)
-GOOD, BAD, BORDERLINE, SHORT = "good", "bad", "borderline", "short"
+UNMARKED, MAIN, ARTICLE, FORM, ARTICLE_HEADER, FURNITURE, HIDDEN = range(7)
+GOOD, BAD, BORDERLINE, UNCLEAR = "good", "bad", "borderline", "unclear"
+_IN_ARTICLE = (MAIN, ARTICLE, ARTICLE_HEADER)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -43,6 +44,7 @@ _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hr html legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
+_RUNNING_TEXT = _HEADINGS | frozenset("blockquote dd dt li p pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -114,52 +116,53 @@ def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
 
 def _judge_blocks(blocks: list[_Block], rules: BlockRules) -> list[str]:
     labels = [_judge(block, rules) for block in blocks]
+    titles = {index for index, block in enumerate(blocks) if block.element.block == "h1" and _in_article(block)}
+    for places in ((ARTICLE, ARTICLE_HEADER), _IN_ARTICLE):
+        marked = {index for index, block in enumerate(blocks) if block.element.place in places and labels[index] != BAD}
+        body = {index for index in marked if blocks[index].element.place != ARTICLE_HEADER}
+        # The narrowest markup is believed, unless it holds mere scraps, such as teasers, while the prose lies outside.
+        if body and (GOOD not in labels or marked & titles or any(labels[index] != UNCLEAR for index in body)):
+            return [label if index in marked or index in titles else BAD for index, label in enumerate(labels)]
+        for index in body:
+            labels[index] = BAD
     usable = [index for index, label in enumerate(labels) if label != BAD]
-    marked = [index for index in usable if _in_article(blocks[index])]
-    # Article markup is believed unless it holds mere scraps, such as teasers, while the prose lies outside it.
-    if marked and (GOOD not in labels or any(labels[at] != SHORT or blocks[at].element.block == "h1" for at in marked)):
-        return [label if _in_article(block) else BAD for block, label in zip(blocks, labels)]
-    for index in marked:
-        labels[index] = BAD
     if usable and GOOD not in labels:
-        labels[max(usable, key=lambda index: len(blocks[index].text))] = GOOD
+        labels[max(usable, key=lambda at: (blocks[at].element.block in _RUNNING_TEXT, len(blocks[at].text)))] = GOOD
     return labels
 
 
 def _judge(block: _Block, rules: BlockRules) -> str:
-    place, is_heading = block.element.place, block.element.block in _HEADINGS
-    if place == FURNITURE or place == ARTICLE_HEADER and not is_heading:
+    place, tag = block.element.place, block.element.block
+    if place == FURNITURE or place == ARTICLE_HEADER and tag not in _HEADINGS:
         return BAD
-    if block.link_density > rules.max_link_density and not (_in_article(block) and block.element.block == "h1"):
+    if block.link_density > rules.max_link_density and not (_in_article(block) and tag == "h1"):
+        return BAD
+    if not _in_article(block) and block.text.startswith(("©", "Copyright ©")):
         return BAD
     if len(block.text) < rules.short_length:
-        return SHORT
+        return UNCLEAR
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
-    # Code, tables and unlisted languages have few stop words. Within an article, their neighbours decide.
-    return BORDERLINE if stop_density >= rules.low_stop_density or _in_article(block) else BAD
+    if stop_density >= rules.low_stop_density or _in_article(block):
+        return BORDERLINE
+    # Code and unlisted languages have few stop words too. Where they are set as running text, their neighbours decide.
+    return UNCLEAR if tag in _RUNNING_TEXT else BAD
 
 
 def _inherit_labels(blocks: list[_Block], labels: list[str]) -> list[str]:
-    """Decide the undecided blocks. A borderline block needs one good neighbour, and a short one needs two.
-
-    One is enough for a short block that lies in an article, has the same parent as that neighbour, or is its heading.
-    """
+    """Decide the undecided blocks. They need a good neighbour on both sides, or a single one that they belong with."""
     order = range(len(blocks))
     before, after = _good_neighbours(blocks, labels, order), _good_neighbours(blocks, labels, order[::-1])
     decided = list(labels)
     for index, block in enumerate(blocks):
-        if labels[index] in (BORDERLINE, SHORT):
-            good = [side[index] for side in (before, after) if index in side]
-            one_suffices = (
-                labels[index] == BORDERLINE
-                or _in_article(block)
-                or any(0 < other.element.parent_number == block.element.parent_number for other in good)
-                or (block.element.block in _HEADINGS and index in after)
-            )
-            decided[index] = GOOD if len(good) >= (1 if one_suffices else 2) else BAD
+        if labels[index] in (BORDERLINE, UNCLEAR):
+            good, own = [side[index] for side in (before, after) if index in side], block.element
+            is_sibling = any(other.element.parent_number == own.parent_number for other in good)
+            signs_of_belonging = (labels[index] == BORDERLINE) + is_sibling + (own.block in _RUNNING_TEXT)
+            belongs = signs_of_belonging >= 2 or (own.block in _HEADINGS and index in after)
+            decided[index] = GOOD if len(good) >= (1 if belongs else 2) else BAD
     return decided
 
 
@@ -181,7 +184,7 @@ def _good_neighbours(blocks: list[_Block], labels: list[str], order: range) -> d
 
 
 def _in_article(block: _Block) -> bool:
-    return block.element.place in (ARTICLE, ARTICLE_HEADER)
+    return block.element.place in _IN_ARTICLE
 
 
 def _cut_into_blocks(source: str) -> list[_Block]:
@@ -247,23 +250,25 @@ def _open(name: str, attributes: str, number: int, parent: _Element, in_code: bo
     hints = {} if name == "a" or in_code else {k: v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes.lower())}
     place = parent.place if name in ("html", "body") else _place(name, hints, parent.place)
     if name in _BLOCKS and not (parent.is_unread or place == HIDDEN):
-        return _Element(name, place, name, 0 if name in ("html", "body") else number, parent.block_number)
+        return _Element(name, place, name, number, parent.block_number)
     return parent._replace(name=name, is_unread=parent.is_unread or place > max(parent.place, FORM))
 
 
 def _place(name: str, hints: dict[str, str], around: int) -> int:
     if name in _UNREAD_TAGS or "hidden" in hints or _INVISIBLE.search(hints.get("style", "")):
         return HIDDEN
-    if name == "main" or hints.get("role") == "main" or hints.get("itemprop") == "articlebody":
+    if hints.get("itemprop") == "articlebody":
         return ARTICLE
+    if name == "main" or hints.get("role") == "main":
+        return MAIN
     marks = {name} & _FURNITURE_TAGS
     for label in " ".join(hints.get(key, "") for key in ("class", "id", "role")).split() if hints else ():
         words = re.findall("[a-z]+", label)
         if not _DESCRIBING_WORDS.intersection(words[:-1]):
             marks |= _FURNITURE_WORDS.intersection(words)
     if marks:
-        return ARTICLE_HEADER if marks == {"header"} and around in (ARTICLE, ARTICLE_HEADER) else FURNITURE
+        return ARTICLE_HEADER if marks == {"header"} and around in _IN_ARTICLE else FURNITURE
     if name == "form":
         # Some sites wrap the whole page in a form, so an article within one still counts.
         return FORM if around == UNMARKED else FURNITURE
-    return ARTICLE if name == "article" and around in (UNMARKED, FORM) else around
+    return ARTICLE if name == "article" and around in (UNMARKED, MAIN, FORM) else around

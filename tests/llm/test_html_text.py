@@ -72,6 +72,19 @@ def test_furniture_goes_even_when_it_reads_like_prose(wrapper, furniture):
     assert main_text(page).split("\n") == ["Title", FIRST, SECOND, "End."]
 
 
+@pytest.mark.parametrize(("opening", "closing"), [("<div>", "</div>"), ("<table><tr><td>", "</table>")])
+def test_the_sample_pages_need_no_telling_markup(spark, data_root, opening, closing):
+    for (page,) in rows(read_table(spark, str(data_root / "sf0.01"), "pages"), "html"):
+        unmarked = re.sub(r'(?<=<)div class="ad"|(?<=[</])(nav|footer)(?=>)', "div", page)
+        assert main_text(unmarked.replace("<article>", opening).replace("</article>", closing)) == main_text(page)
+
+
+def test_an_article_is_preferred_to_the_rest_of_the_main_element_but_a_teaser_is_not():
+    title, teaser = "<h1>Title</h1>", "<article><p>Read on</p></article>"
+    assert main_text(f"<main>{title}<article><p>{FIRST}</article><div>{OTHER}</div></main>") == f"Title\n{FIRST}"
+    assert main_text(f"<main>{title}<p>{FIRST}</p>{teaser}</main>") == f"Title\n{FIRST}"
+
+
 def test_references_are_decoded_once_and_white_space_is_squeezed():
     page = '<article><P title="a>b"> caf&eacute;&nbsp;&#x1F695;\n <b>bo</b>ld<br>&amp;lt; 1 < 2 <li>one<li>two'
     assert main_text(page) == "café 🚕 bold &lt; 1 < 2\none\ntwo"
