@@ -16,34 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.llm.batches import map_last_column
 from farehouse.llm.stop_words import STOP_WORDS
 
-# In these templates "|" parts alternatives. "#" is a digit, "^" a capital, "~" a lower-case letter or digit, "{w}" an
-# invented word and "{W}" a capitalised one. Any other name in braces is one of `_PARTS`.
+# In these templates "|" parts alternatives. "#" is a digit, "^" a capital, "~" a lower-case letter or digit, "&" a
+# hexadecimal digit and "*" any sign. "{w}" is an invented word, and "{W}" a capitalised one. Any other name in braces
+# is one of `_PARTS`.
 _PARTS = {
     "month": "January|February|March|April|May|June|July|August|September|October|November|December",
-    "date": "####-##-##|##/##/####|#/##/####|##.##.####|# {month} ####|## {month} ####|{month} ##, ####",
+    "day": "#|##",
+    "date": "####-##-##|{day}/{day}/####|{day}.{day}.####|{day} {month} ####|{month} {day}, ####",
     "street": "Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd",
     "domain": "com|org|net|de|fr|es|edu",
     "user": "{w}|{w}.{w}|{w}##|{w}_{w}",
     "title": "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dr|Herr|Frau|Monsieur|Madame|Sr.|Sra.",
-    "key": "password|Password|passwd|token|secret|api_key|apikey|access_token",
-    "name": "{W} {W}|{W} {W}|{W}|{W} ^. {W}|{W} {W}-{W}",
+    "key": "password|Password|passwd|token|secret|api_key|apikey|access_token|^^^_SECRET|^^^_^^^^^^_KEY",
+    "assigned": "{key}=|{key}: |{key} = |{key} = \"|{key}='|{key} is ",
+    "name": "{W} {W}|{W} {W}|{W}|{W} ^. {W}|{W} {W}-{W}|O'{W}|{W} O'{W}",
     "house": "#|##|##|###|####",
     "spelled": " [at] {w} [dot] |(at){w}.| at {w} dot |[at]{w}[dot]| (at) {w} (dot) | @ {w}.",
     "noise": "~~~~~#~~~~|~~~~~~~#~~~~~~~~~~",
+    "group": "&&&&|&&&&|&&&|&&|#",
     "words": "{W}|{W} {W}|{W} {W} {W}|{W}, {W}|{W} {W} {W} {W} {W} {W}",
+    "sentence": "{W}.|{W} {w}.|{W} {w}, {w} {w}.|{W} {w} {w} {w} {w} {w} {w}.",
+    "code": "{w}|{w}|~|~|{W}|{w}#|{w}_{w}|~#|~###|#~|###~|#x&&|#.#e##|#####|^^^#|{w}##",
+    "glue": " | |*|*|**| * | *|* | = | == |=|: |.|, |(|) | += | = \"|='",
 }
 # A kind of entity, the cues that may come before it, and its forms.
 _ENTITIES = (
     ("person", "{title} ", "{name}"),
     ("person", "my name is |My name is |Name: |signed by |Dear |Regards, |Sincerely, ", "{name}"),
+    ("person", "contact |Contact: |ask for |Author: |patient |customer ", "{W} {W}|{W} ^. {W}"),
     ("address", "||lives at |Address: |send it to ", "{house} {W} {street}|{house} {W} {W} {street}"),
-    ("address", "||Adresse: ", "{house} rue {W}|Calle {W} {house}|{W} Straße {house}"),
+    ("address", "||Adresse: ", "{house} rue {W}|Calle {W} {house}|{W} Straße {house}|{W}straße {house}"),
     ("birthdate", "born |born on |DOB: |date of birth: |Date of birth |geboren am |né le |nacido el ", "{date}"),
     ("telephone", "||call |call me at |phone: |Tel. |fax ", "(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##"),
+    ("telephone", "call |phone: |Tel. |Tel: |fax |mobile ", "0## ########|(###) ### ####|### ### ####|##########"),
+    ("ipv6", "||from |host ", "&&&&:{group}:{group}:{group}:{group}:{group}:{group}:{group}|&&&&:{group}::{group}"),
+    ("mac", "||MAC |device ", "&&:&&:&&:&&:&&:&&|##:#^:^#:#^:##:^^"),
     ("mailbox", "||write to |email: |contact ", "{user}{spelled}{domain}"),
     ("ssn", "||SSN |SSN: |social security number ", "###-##-####"),
     ("iban", "||IBAN |IBAN: |account ", "^^## #### #### #### #### ##|^^## ^^^^ #### #### #### ##"),
-    ("secret", "{key}=|{key}: |{key} = |{key} = \"|{key}='|{key} is ", "{w}##|{W}###|{noise}|{noise}{noise}|^{noise}^"),
+    ("iban", "IBAN |IBAN: |IBAN is ", "^^####################|^^##^^^^##############"),
+    ("secret", "{assigned}", "{w}#|{w}##|{W}###|{W}#{w}|{noise}"),
+    ("secret", "{assigned}", "{noise}|{noise}{noise}|^{noise}^|#^##^^#^^^#^^#^^^^#^^#^^^#|{W}{W}/^#^^^^/{w}{W}^^^"),
     ("secret", "||key ", "AKIA^^^#^^^^#^^^^^^^|AKIA^^^^^^#^^^^^^^^^|ghp_{noise}^{noise}|sk_live_{noise}^{noise}"),
 )
 # Numbers, capitalised words and labels that are not personal.
@@ -54,13 +67,20 @@ _LOOK_ALIKES = (
     "|{w} {words}|{w} {words}|the {words}|by {words}|is {words}|, {words}|{w} ^^^ {words}|{w}. {W}|{W}. {W}. {W}."
     "|{words}, {W} #.#|^^ ^^-^^ #.#|{W}: {w}|{W}: {words}|{w}={w}|{w} = ##|{w}: {w}##|{w}##|the {key} {w}|{key} is {w}"
     "|{w}=~~~~~~#~~~~~~~~~~~|~~~~~#~~~~~~~~~~~~~~~~~~|^^####|^^^^#^^^^^^#^^^^^^^^^^|@{w}|{w} at {w} {w}"
-    "|{w} dot {w}|{w}.{domain}|https://{w}.{domain}/{w}"
-)
-_CHARACTERS = {"#": string.digits, "^": string.ascii_uppercase, "~": string.ascii_lowercase + string.digits}
+    "|{w} dot {w}|{w}.{domain}|https://{w}.{domain}/{w}|##:##:##|# {w} {W}|contact {W}"
+    "|{sentence} {sentence} {sentence}|{w} {sentence} {sentence}|{w}, {sentence} {W}|{words} {sentence} {words}"
+) + "|{code}{glue}{code}|{code}{glue}{code}{glue}{code}{glue}{code}" * 16
+_CHARACTERS = {
+    "#": string.digits,
+    "^": string.ascii_uppercase,
+    "~": string.ascii_lowercase + string.digits,
+    "&": "0123456789abcdef",
+    "*": string.punctuation,
+}
 _COMMON_WORDS = sorted(STOP_WORDS)
 
 
-def starter_examples(spark: SparkSession, count: int = 8000, first_seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 12_000, first_seed: int = 0) -> DataFrame:
     """`count` lines with their `spans`, as `fit_span_tagger` takes them. A seed always gives the same line."""
     seeds = spark.range(first_seed, first_seed + count, numPartitions=1 + count // 4000)
 
@@ -94,7 +114,7 @@ def _fill(template: str, random: Random) -> str:
             return _word(random).capitalize() if match[1] == "W" else _word(random)
         return _fill(_PARTS[match[1]], random) if match[1] else random.choice(_CHARACTERS[match[0]])
 
-    return re.sub(r"\{(\w+)\}|[#^~]", expand, random.choice(template.split("|")))
+    return re.sub(r"\{(\w+)\}|[#^~&*]", expand, random.choice(template.split("|")))
 
 
 def _word(random: Random) -> str:

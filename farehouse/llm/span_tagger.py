@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from farehouse.llm.spreading import sample_per_group
 from farehouse.sources.scratch import materialize
 
-MAX_TOKENS = 12
+MAX_TOKENS = 15
 # The last character of a match is the anchor. The pattern means the same to Python and to Arrow.
 ANCHOR = (
     r"""[0-9]+|@| dot |[\[(](?:at|dot)|[:=] ?["']?\w"""
-    r"|(?:[a-zß-ÿ,]|\b(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.) [A-ZÀ-Þ][a-zß-ÿ]"
+    r"|(?:[a-zß-ÿ,]|\b(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.) [A-ZÀ-Þ][a-zß-ÿ']"
 )
 
 Span = tuple[int, int, str]
@@ -65,6 +65,8 @@ class Lines:
         self._opens, self._closes = opens.astype(bool), is_word.astype(bool)
         self._blocked, self._anchors, self._digits = (np.append(0, x.cumsum()) for x in (blocked, anchored, digits))
         self._touches = np.append(False, self.start[1:] == self.end[:-1])
+        self._touching = np.append(0, self._touches.cumsum())
+        self._plain_words = np.append(0, (self.shape == _traits("word")[2]).cumsum())
         self._last_word = np.maximum.accumulate(np.where(is_word | is_break, np.arange(len(which)), 0))
 
     def tokens_of(self, line: int, start: int, end: int) -> tuple[int, int]:
@@ -91,9 +93,12 @@ class Lines:
         word, shape, last = self.word, self.shape, after - 1
         cue = self._last_word[first - 1]
         columns = (
+            np.zeros_like(first),
             after - first,
+            (after - first) * _MIXER + self._touching[after] - self._touching[first + 1],
             outline,
             self._digits[after] - self._digits[first],
+            np.minimum(self._plain_words[after] - self._plain_words[first], 5),
             shape[first] * _MIXER + shape[last],
             word[first],
             word[last],
@@ -103,6 +108,7 @@ class Lines:
             word[cue] * _MIXER + word[self._last_word[cue - 1]],
             word[cue] * _MIXER + shape[first],
             word[cue] * _MIXER + shape[first - 1],
+            word[cue] * _MIXER + 2 * (after - first) + (self._digits[after] > self._digits[first]),
             2 * shape[first - 1] + self._touches[first],
             2 * shape[after] + self._touches[after],
             (2 * shape[after] + self._touches[after + 1]) * _MIXER + shape[after + 1],
@@ -172,7 +178,7 @@ def best_segmentation(
     return chosen[::-1]
 
 
-def fit_span_tagger(examples: DataFrame, *, shards: int = 4, max_examples: int = 40_000, epochs: int = 3) -> SpanTagger:
+def fit_span_tagger(examples: DataFrame, *, shards: int = 4, max_examples: int = 40_000, epochs: int = 4) -> SpanTagger:
     """Learn from lines (`text`) and their `spans`: structs of `start`, `end` (code points, exclusive) and `kind`.
 
     At most `max_examples` distinct lines are used, chosen by hash. Each of `shards` tasks maximizes the conditional
@@ -293,7 +299,7 @@ def _traits(token: str) -> tuple[int, ...]:
         shape = f"{case}9x{min(len(token), 16).bit_length()}"
     else:
         shape = case + "." * (len(token) == 1) if is_word else token
-    # Long keys are known by their issuer's prefix.
-    word = token[:4] if len(token) >= 20 else shape if digits else token.lower()
+    # A long key is known by its issuer's prefix, a name in code by its last part, and a compound by its ending.
+    word = (token[:4] if len(token) >= 20 else shape) if digits else token.lower().rpartition("_")[2][-6:]
     hashes = (zlib.crc32(name.encode()) for name in (word, shape))
     return len(token), *hashes, digits, is_word, is_word or token == "(", token == "\n"

@@ -124,7 +124,10 @@ def test_masking(spark, tagger):
         "🚕 Ask Dr. Mira Holt,\nor mira@example.org.": "🚕 Ask Dr. <PERSON>,\nor <EMAIL>.",
         "Send it to 12 Birch Hill Road, call (555) 010-0199": "Send it to <ADDRESS>, call <TELEPHONE>",
         "mira [at] example [dot] org from 192.0.2.1": "<MAILBOX> from <IP>",
+        "Mrs. O'Hara was born on May 3, 1961.": "Mrs. <PERSON> was born on <BIRTHDATE>.",
+        "host 2001:db8:85a3:0:0:8a2e:370:7334 with password: meadow7": "host <IPV6> with password: <SECRET>",
         "4111111111111111@example.org": "<EMAIL>",
+        'if x == y: s[i] = f1(0x20, "utf8")': None,
         "Version 2.10 of the Grand Atlas costs $15.99 since 2020-03-04.": None,
     }
     found = rows(mask_personal_data(documents(spark, enumerate(masked)), tagger), "doc_id", "text")
