@@ -11,13 +11,14 @@ Each row is judged by its own text, also when its id is null or repeated. Other
 
 from __future__ import annotations
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.documents import keyed_texts, text_of, without_rows
-from farehouse.llm.spreading import broadcast_if_small
+from farehouse.llm.documents import keyed_texts, row_key, text_of
+from farehouse.llm.spreading import Lookup, broadcast_if_small
 from farehouse.sources.scratch import materialize
 
 # Java matches this class several times faster than the negated class of the separators.
@@ -65,8 +66,9 @@ def find_matches(
     has no gaps. A proximity match has the window's words in order, with up to `slop` other words among them.
     `index` is a stored result of `build_index` for these documents; without it, one is built in scratch space.
     """
-    matches, windows, _ = _search(docs, benchmark, window, slop, index, id_col, text_col)
-    return matches.join(windows, "phrase").select(
+    suspects, windows, _ = _search(docs, benchmark, window, slop, index, id_col, text_col)
+    matches = _confirmed(keyed_texts(docs, id_col, text_col), suspects, slop)
+    return windows.added_to(matches, "phrase", spread_by="doc").select(
         "doc.doc_id",
         "item_id",
         F.array_join("phrase", " ").alias("phrase"),
@@ -91,16 +93,15 @@ def contamination_report(
     An item with a null id counts towards `n_hit` but is not listed. With an empty benchmark every document is clean,
     and an empty corpus gives no rows. The arguments are those of `find_matches`.
     """
-    matches, windows, index = _search(docs, benchmark, window, slop, index, id_col, text_col)
+    suspects, windows, index = _search(docs, benchmark, window, slop, index, id_col, text_col)
+    matches = _confirmed(keyed_texts(docs, id_col, text_col), suspects, slop)
     hits = (
         matches.select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("position"))
         .groupBy("doc")
         .agg(F.count_distinct("position").alias("n_hit"))
     )
     items = (
-        matches.select("doc", "phrase")
-        .distinct()
-        .join(windows, "phrase")
+        windows.added_to(matches.select("doc", "phrase").distinct(), "phrase", spread_by="doc")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -128,47 +129,41 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which `find_matches` finds nothing, with all their columns. Repeats of a clean row all stay."""
-    matches, _, _ = _search(docs, benchmark, window, slop, index, id_col, text_col)
-    return without_rows(docs, matches, id_col, text_col)
+    suspects, _, _ = _search(docs, benchmark, window, slop, index, id_col, text_col)
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs, id_col, text_col).alias("doc"))
+    occurrences = _occurrences(F.col("row")[text_col].cast("string"), slop)
+    is_clean = F.col("candidates").isNull() | F.forall(occurrences, lambda found: F.size(found["spans"]) == 0)
+    return rows.join(suspects, "doc", "left").where(is_clean).select("row.*")
 
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, slop: int, index: DataFrame | None, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The stored matches (`doc`, `phrase`, `start`, `end`), the items' windows, and the index that was used."""
+) -> tuple[DataFrame, Lookup, DataFrame]:
+    """Each suspect `doc` with its `candidates` (a `phrase` and its `starts`), the items' windows, and the index."""
     if window < 1 or slop < 0:
         raise ValueError("window must be at least 1 and slop at least 0")
     if index is None:
         index = materialize(build_index(docs, benchmark, id_col=id_col, text_col=text_col))
-    windows = _windows(benchmark, window)
-    phrases = broadcast_if_small(_with_rarest_terms(windows.select("phrase").distinct(), index))
+    windows = Lookup(_windows(benchmark, window))
+    phrases = Lookup(_with_probes(windows.rows.select("phrase").distinct(), index))
+    found = _intersect_postings(index, phrases.rows, slop).groupBy("doc", "probe")
+
+    def starts(anchor: Column) -> Column:
+        return F.filter(F.sequence(anchor - F.col("lead") - slop, anchor - F.col("lead")), lambda start: start >= 0)
+
     suspects = (
-        _intersect_postings(index, phrases, slop)
-        .groupBy("doc", "phrase_hash")
-        .agg(F.collect_set("start").alias("starts"))
-        .join(phrases, "phrase_hash")
+        phrases.added_to(materialize(found.agg(F.collect_set("anchor").alias("anchors"))), "probe", spread_by="doc")
+        .withColumn("starts", F.flatten(F.transform("anchors", starts)))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("phrase", "starts")).alias("candidates"))
     )
+    return broadcast_if_small(suspects), windows, index
 
-    def checked(candidate: Column) -> Column:
-        phrase = candidate["phrase"].alias("phrase")
-        spans = F.transform(
-            candidate["starts"],
-            lambda start: F.struct(start.alias("start"), _match_end(F.col("words"), phrase, start, slop).alias("end")),
-        )
-        return F.struct(phrase, spans.alias("spans"))
-
-    matches = (
-        keyed_texts(docs, id_col, text_col)
-        .join(broadcast_if_small(suspects), "doc")
-        .select("doc", "candidates", _words(F.col("text")).alias("words"))
-        .select("doc", F.inline(F.transform("candidates", checked)))
-        .select("doc", "phrase", F.inline("spans"))
-        .where(F.col("end").isNotNull())
-        .distinct()
-    )
-    return materialize(matches), broadcast_if_small(windows), index
+
+def _confirmed(texts: DataFrame, suspects: DataFrame, slop: int) -> DataFrame:
+    """The candidates that are whole matches, stored as `doc`, `phrase`, `start` and `end`."""
+    found = texts.join(suspects, "doc").select("doc", F.inline(_occurrences(F.col("text"), slop)))
+    return materialize(found.select("doc", "phrase", F.inline("spans")).distinct())
 
 
 def _words(text: Column) -> Column:
@@ -188,37 +183,66 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_rarest_terms(phrases: DataFrame, index: DataFrame) -> DataFrame:
-    """Add a `phrase_hash`, and as `rarest` the terms and offsets with the shortest posting lists in the corpus."""
-    lengths = index.groupBy("term").agg(F.count("*").alias("postings"))
+def _with_probes(phrases: DataFrame, index: DataFrame) -> DataFrame:
+    """Add as `rarest` the terms with the shortest posting lists in the corpus, each with its `gap` from the first.
+
+    That first term is the anchor, and `lead` is its offset in the phrase. `probe` is a hash of `rarest`. Overlapping
+    windows mostly have the same one, and are then looked up together.
+    """
+    lengths = Lookup(index.groupBy("term").agg(F.count("*").alias("postings")))
+    terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
     by_rarity = F.sort_array(F.collect_list(F.struct("postings", "offset", "term")))
     return (
-        phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-        .join(broadcast_if_small(lengths), "term", "left")
+        lengths.added_to(terms, "term", spread_by="phrase")
         .groupBy("phrase")
         .agg(F.slice(by_rarity, 1, _INTERSECTED_LISTS).alias("rarest"))
-        .withColumn("phrase_hash", F.xxhash64("phrase"))
+        .withColumn("lead", F.col("rarest")[0]["offset"])
+        .withColumn("rarest", F.expr("transform(rarest, each -> struct(each.term AS term, each.offset - lead AS gap))"))
+        .withColumn("probe", F.xxhash64("rarest"))
     )
 
 
 def _intersect_postings(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-    """`doc`, `phrase_hash` and each `start` at which a phrase's rarest terms all lie within `slop` of their places."""
-    rarest = F.col("rarest")[0]
-    found = index.join(phrases, F.col("term") == rarest["term"]).select(
-        "doc", "phrase_hash", "rarest", (F.col("position") - rarest["offset"]).alias("start")
-    )
+    """`doc`, `probe` and each position `anchor` around which all of the probe's terms lie within `slop` of their gaps.
+
+    The lists are taken rarest first. Until the last, `probe` is the hash of the terms so far.
+    """
+
+    def probe(terms: int) -> Column:
+        return F.xxhash64(F.slice("rarest", 1, terms))
+
+    def postings_of(steps: Lookup) -> DataFrame:
+        return index.join(broadcast_if_small(steps.rows.select("term").distinct()), "term", "left_semi")
+
+    anchor = F.col("rarest")[0]
+    steps = Lookup(phrases.select(anchor["term"].alias("term"), probe(1).alias("probe")).distinct())
+    found = steps.added_to(postings_of(steps), "term", spread_by="doc").selectExpr("doc", "probe", "position AS anchor")
     for rank in range(1, _INTERSECTED_LISTS):
-        following = F.coalesce(F.get("rarest", rank), rarest)
-        expected = F.col("start") + following["offset"]
-        postings = index.join(phrases.select(following["term"].alias("term")), "term", "left_semi")
+        # A phrase with fewer terms than lists looks for its anchor again.
+        wanted = F.inline(F.array(F.coalesce(F.get("rarest", rank), anchor)))
+        steps = Lookup(phrases.select(probe(rank).alias("probe"), probe(rank + 1).alias("longer"), wanted).distinct())
+        expected = F.col("anchor") + F.col("gap")
         found = (
-            found.withColumn("term", following["term"])
+            steps.added_to(found, "probe", spread_by="doc")
             .withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
-            .join(postings, ["doc", "position", "term"], "left_semi")
-            .drop("position", "term")
+            .join(postings_of(steps).hint("merge"), ["doc", "position", "term"], "left_semi")
+            .selectExpr("doc", "longer AS probe", "anchor")
         )
-    starts = F.explode(F.sequence(F.col("start") - slop, "start")).alias("start")
-    return found.select("doc", "phrase_hash", starts).where("start >= 0")
+    return found
+
+
+def _occurrences(text: Column, slop: int) -> Column:
+    """Each of a row's `candidates` as its `phrase` and the `spans` of the text in which all of it occurs."""
+
+    def check(words: Column, candidate: Column) -> Column:
+        def span(start: Column) -> Column:
+            return F.struct(start.alias("start"), _match_end(words, candidate["phrase"], start, slop).alias("end"))
+
+        spans = F.filter(F.transform(candidate["starts"], span), lambda each: each["end"].isNotNull())
+        return F.struct(candidate["phrase"].alias("phrase"), spans.alias("spans"))
+
+    # The outer `transform` only names the words, so that the text is split once however many candidates it has.
+    return F.transform(F.array(_words(text)), lambda words: F.transform("candidates", partial(check, words)))[0]
 
 
 def _match_end(words: Column, phrase: Column, start: Column, slop: int) -> Column:
