@@ -123,16 +123,26 @@ def duplicate_rides(trips: DataFrame) -> DataFrame:
 
     One aggregate per ride settles nearly all. Only rides with over two copies and unequal totals are looked at again.
     """
-
-    def per_ride(trips: DataFrame, distinct_totals: str) -> DataFrame:
-        surplus = round_money(money_sum("total_amount") - F.max("total_amount"), TOTAL).alias("surplus_revenue")
-        counts = F.count("*").alias("copies"), F.expr(f"{distinct_totals} AS distinct_totals")
-        return trips.groupBy(*RIDE).agg(*counts, surplus).where("copies > 1")
-
-    unsettled = F.expr("copies > 2 AND distinct_totals > 1")
-    repeated = materialize(per_ride(trips, "if(min(total_amount) < max(total_amount), 2L, 1L)"))
-    recounted = per_ride(_trips_of_rides(trips, repeated.where(unsettled)), "count(DISTINCT total_amount)")
-    return repeated.where(~unsettled).unionByName(recounted.where(unsettled))
+    repeated = materialize(
+        trips.groupBy(*RIDE)
+        .agg(F.count("*").alias("copies"), F.min("total_amount").alias("low"), F.max("total_amount").alias("high"))
+        .where("copies > 1")
+    )
+    unsettled = F.expr("copies > 2 AND low < high")
+    settled = repeated.where(~unsettled).selectExpr(
+        *RIDE, "copies", "if(low < high, 2L, 1L) AS distinct_totals", "low * (copies - 1) AS surplus_revenue"
+    )
+    recounted = (
+        _trips_of_rides(trips, repeated.where(unsettled))
+        .groupBy(*RIDE)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("total_amount").alias("distinct_totals"),
+            (money_sum("total_amount") - F.max("total_amount")).alias("surplus_revenue"),
+        )
+        .where("copies > 2 AND distinct_totals > 1")
+    )
+    return settled.unionByName(recounted).withColumn("surplus_revenue", round_money("surplus_revenue", TOTAL))
 
 
 def _trips_of_rides(trips: DataFrame, rides: DataFrame) -> DataFrame:
@@ -167,44 +177,44 @@ def revenue_bridge(bronze: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
     One aggregate per ride settles those with a single amount. Only the few others are regrouped by amount.
     """
     trips = bronze.select("*", rules.is_rejected(period).alias("rejected")).withColumnsRenamed(SILVER_NAMES)
-    amount, day = F.expr("coalesce(abs(total_amount), 0)"), F.to_date("pickup_datetime").alias("pickup_date")
-    # A refund is always rejected, and takes its amount off what the quarantine holds.
-    counts = (
-        F.expr("sum(if(total_amount < 0, -1, if(rejected, 1, 0))) AS quarantined"),
-        F.expr("count_if(rejected IS NULL) AS dropped"),
-        F.expr("count_if(NOT rejected) AS charges"),
-        F.expr("count_if(total_amount < 0) AS refunds"),
+    amount, day = F.abs("total_amount"), F.to_date("pickup_datetime").alias("pickup_date")
+    fates = {"quarantined_amount": "rejected", "dropped_amount": "rejected IS NULL", "mart_revenue": "NOT rejected"}
+    by_fate = trips.groupBy(day).agg(
+        *(money_sum(f"if({test}, total_amount, 0)").alias(name) for name, test in fates.items())
     )
-    parts = {
-        "quarantined_amount": "quarantined",
-        "dropped_amount": "dropped",
-        "mart_revenue": "charges",
-        "reversed_revenue": "least(refunds, charges)",
-    }
-    sums = [money_sum(f"amount * {times}").alias(name) for name, times in parts.items()]
-    remaining = "if(charges > refunds, amount, 0)"
 
+    billed = trips.where("total_amount < 0 OR NOT rejected")
+    counts = F.expr("count_if(total_amount >= 0) AS charges"), F.expr("count_if(total_amount < 0) AS refunds")
+    reversed_revenue = money_sum("amount * least(refunds, charges)").alias("reversed_revenue")
+    remaining = "if(charges > refunds, amount, 0)"
     # The rides with a single amount are summed up by day. Each of the others keeps a row of its own.
     settled = materialize(
-        trips.groupBy(*RIDE)
+        billed.groupBy(*RIDE)
         .agg(*counts, F.min(amount).alias("amount"), F.max(amount).alias("highest"))
         .groupBy(day, F.when(F.expr("amount < highest"), F.struct(*RIDE)).alias("mixed"))
-        .agg(*sums, money_sum(remaining).alias("net_revenue"))
+        .agg(reversed_revenue, money_sum(remaining).alias("net_revenue"))
     )
     regrouped = (
-        _trips_of_rides(trips, settled.where("mixed IS NOT NULL").select("mixed.*"))
+        _trips_of_rides(billed, settled.where("mixed IS NOT NULL").select("mixed.*"))
         .groupBy(*RIDE, amount.alias("amount"))
         .agg(*counts)
         .groupBy(day, *RIDE)
-        .agg(*sums, F.expr(f"max({remaining}) AS net_revenue"), F.count("*").alias("amounts"))
+        .agg(reversed_revenue, F.expr(f"max({remaining}) AS net_revenue"), F.count("*").alias("amounts"))
         .where("amounts > 1")
     )
-    both = settled.where("mixed IS NULL").unionByName(regrouped, allowMissingColumns=True)
-    return both.groupBy("pickup_date").agg(
-        money_sum("quarantined_amount + dropped_amount + mart_revenue").alias("bronze_amount"),
-        *(money_sum(name).alias(name) for name in parts),
-        money_sum("mart_revenue - reversed_revenue - net_revenue").alias("duplicate_revenue"),
-        money_sum("net_revenue").alias("net_revenue"),
+    return (
+        by_fate.unionByName(settled.where("mixed IS NULL"), allowMissingColumns=True)
+        .unionByName(regrouped, allowMissingColumns=True)
+        .groupBy("pickup_date")
+        .agg(*(money_sum(name).alias(name) for name in (*fates, "reversed_revenue", "net_revenue")))
+        .select(
+            "pickup_date",
+            round_money(" + ".join(fates), TOTAL).alias("bronze_amount"),
+            *fates,
+            "reversed_revenue",
+            round_money("mart_revenue - reversed_revenue - net_revenue", TOTAL).alias("duplicate_revenue"),
+            "net_revenue",
+        )
     )
 
 
