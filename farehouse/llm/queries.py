@@ -120,4 +120,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+    """A row with a null id is in no fold, and so is never held out."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

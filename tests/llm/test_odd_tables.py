@@ -57,6 +57,7 @@ def test_empty_tables_give_no_rows_and_further_columns_change_nothing(spark, fol
     plain.write.format("noop").mode("append").save()
     assert rows(empty) == [] and empty.dtypes == plain.dtypes
     assert rows(clashing) == rows(plain) != []
+    assert "held_out" not in plain.columns or (None,) not in rows(plain, "held_out")
     assert query is queries.formatted_chats or plain.count() == len(ODD_ROWS)
 
 
