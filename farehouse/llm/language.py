@@ -27,6 +27,7 @@ from farehouse.sources.scratch import materialize_and_measure
 UNDETERMINED = "und"
 # UTF-8 never has this byte, so it can stand for the context before a text's start.
 BEFORE_TEXT = 0xFF
+_BYTES_AT_ONCE = 1 << 20
 
 
 class ContextTree:
@@ -70,13 +71,13 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (rows) takes in each language (columns)."""
-        grams, bounds = _grams(texts, self.order)
-        occurrences, distinct = pd.factorize(grams)
-        filled = np.flatnonzero(np.diff(bounds))
         bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.code_lengths(distinct, self.order)[occurrences]
-            bits[filled, column] = np.add.reduceat(per_byte, bounds[filled])
+        for grams, bounds in _grams(texts, self.order):
+            occurrences, distinct = pd.factorize(grams)
+            filled = np.flatnonzero(np.diff(bounds))
+            for column, tree in enumerate(self.trees.values()):
+                per_byte = tree.code_lengths(distinct, self.order)[occurrences]
+                bits[filled, column] += np.add.reduceat(per_byte, bounds[filled])
         return bits
 
 
@@ -105,9 +106,9 @@ def fit_language_model(
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
             for lang in part["lang"].unique():
-                grams, _ = _grams(part["text"].filter(pc.equal(part["lang"], lang)), order)
-                grams, counts = np.unique(grams, return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+                for grams, _ in _grams(part["text"].filter(pc.equal(part["lang"], lang)), order):
+                    grams, counts = np.unique(grams, return_counts=True)
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
     def count_nodes(sample_size: int) -> DataFrame:
         if sample_size < 1:
@@ -158,16 +159,21 @@ def identify_languages(
     return map_last_column(valid_texts(docs, id_col, text_col), identify, columns)
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the `order` bytes before it, without the leading 1 bit; and the offsets between the texts."""
-    earlier, bounds = flat_bytes(texts)
-    starts = bounds[bounds < len(earlier)]
-    grams = earlier.astype(np.int64)
-    for back in range(1, order + 1):
-        earlier = np.roll(earlier, 1)
-        earlier[starts] = BEFORE_TEXT
-        grams |= np.left_shift(earlier, 8 * back, dtype=np.int64)
-    return grams, bounds
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the `order` bytes before it, without the leading 1 bit; and the offsets between the texts.
+
+    They come in stretches of bounded size. A text outside a stretch is empty in it.
+    """
+    data, bounds = flat_bytes(texts)
+    for low in range(0, len(data), _BYTES_AT_ONCE):
+        lead = min(low, order)
+        earlier, starts = data[low - lead : low + _BYTES_AT_ONCE], bounds - low + lead
+        grams = earlier.astype(np.int64)
+        for back in range(1, order + 1):
+            earlier = np.roll(earlier, 1)
+            earlier[starts[(starts >= 0) & (starts < len(earlier))]] = BEFORE_TEXT
+            grams |= np.left_shift(earlier, 8 * back, dtype=np.int64)
+        yield grams[lead:], (bounds - low).clip(0, len(grams) - lead)
 
 
 def _last_bytes(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ _UNKNOWN_SURFACE = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 _NODES_AT_ONCE = 100_000
 _VERDICT_SLOTS = 2_097_143
+_BYTES_AT_ONCE = 1 << 16
 
 
 class Normaliser:
@@ -149,12 +150,15 @@ class PieceTransducer:
         Returns the segments, which can be encoded each on its own, and the offsets that divide them among the texts.
         """
         data, bounds = flat_bytes(texts)
-        codes, char_bounds = _characters(data)
-        labels = self._label.take(codes, mode="clip")
-        is_cut = np.ones(len(char_bounds), bool)
-        is_cut[1:-1] = ~self._joins.take(labels[:-1] * len(self._joins) + labels[1:])
-        is_cut[np.searchsorted(char_bounds, bounds)] = True
-        cuts = char_bounds[is_cut]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        for low in range(0, len(data), _BYTES_AT_ONCE):
+            # Four more bytes make the stretches overlap by a character, so any two neighbours meet in one of them.
+            first, last = (_character_start(data, at) for at in (low, low + _BYTES_AT_ONCE + 4))
+            codes, char_bounds = _characters(data[first:last])
+            labels = self._label.take(codes, mode="clip")
+            is_cut[first + char_bounds[1:-1][~self._joins.take(labels[:-1] * len(self._joins) + labels[1:])]] = True
+        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
 
@@ -250,6 +254,12 @@ def compile_model(serialized: bytes) -> tuple[PieceTransducer, pa.Array]:
     return transducer, pa.array([*surfaces, _UNKNOWN_SURFACE.encode()], pa.large_binary())
 
 
+def _character_start(data: np.ndarray, at: int) -> int:
+    while at < len(data) and data[at] & 0xC0 == 0x80:
+        at -= 1
+    return at
+
+
 def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code points of UTF-8 bytes, and the byte offsets that divide them."""
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")

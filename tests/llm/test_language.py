@@ -42,7 +42,8 @@ def _code_length(training: list[str], text: str, order: int) -> float:
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_equal_a_byte_by_byte_coder(spark, order):
+def test_code_lengths_equal_a_byte_by_byte_coder(spark, monkeypatch, order):
+    monkeypatch.setattr("farehouse.llm.language._BYTES_AT_ONCE", 13)
     training = ["abracadabra", "čadra 🚕 abba", prose(1)]
     texts = [*training, "", "a", "abracadabrx zzz ü", prose(2)]
     model = fit_language_model(frame(spark, [(0, text, "xx") for text in training], LABELLED), order=order)

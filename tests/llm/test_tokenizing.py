@@ -41,6 +41,7 @@ def test_the_sample_documents_get_the_librarys_ids_and_decode_to_themselves(spar
 
 def test_odd_texts_get_the_librarys_ids(spark, model_file):
     records = [*ODD_ROWS, *_scraps(), (10, "a" * 5001), (11, " " * 1000), (12, "thein" * 2000)]
+    records += [(13, "été中🚕привет" * 30_000)]
     encoded = encode_texts(documents(spark, records))
     assert rows(encoded, "doc_id", "token_ids") == _library_ids(model_file, records)
     assert rows(encoded.where("NOT round_trip"), "doc_id") == [(id_,) for id_, text in records if "▁" in (text or "")]
