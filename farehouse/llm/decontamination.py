@@ -34,7 +34,7 @@ def build_index(
     """The postings `term`, `doc`, `position`. Each text ends with `END_OF_TEXT`, whose position is its word count.
 
     Write them to a table to search many benchmarks without tokenizing the corpus again. Given a `benchmark`, only its
-    own terms are indexed, since no other term can take part in a match.
+    own terms need to be indexed, since no other term can take part in a match.
     """
 
     def terms(text: Column) -> Column:
@@ -47,7 +47,7 @@ def build_index(
         return postings.select("term", "doc", "position")
     items = benchmark.select(text_of(benchmark, "text").alias("text")).union(docs.sparkSession.sql("SELECT ''"))
     vocabulary = items.select(F.explode(terms(F.col("text"))).alias("term")).distinct()
-    return postings.join(broadcast_if_small(vocabulary), "term", "left_semi")
+    return Lookup(vocabulary).prefilter(postings, "term")
 
 
 def find_matches(
@@ -212,11 +212,12 @@ def _intersect_postings(index: DataFrame, phrases: DataFrame, slop: int) -> Data
         return F.xxhash64(F.slice("rarest", 1, terms))
 
     def postings_of(steps: Lookup) -> DataFrame:
-        return index.join(broadcast_if_small(steps.rows.select("term").distinct()), "term", "left_semi")
+        return Lookup(steps.rows.select("term").distinct()).prefilter(index, "term")
 
     anchor = F.col("rarest")[0]
     steps = Lookup(phrases.select(anchor["term"].alias("term"), probe(1).alias("probe")).distinct())
-    found = steps.added_to(postings_of(steps), "term", spread_by="doc").selectExpr("doc", "probe", "position AS anchor")
+    anchors = steps.added_to(postings_of(steps), "term", spread_by="doc").where("probe IS NOT NULL")
+    found = anchors.selectExpr("doc", "probe", "position AS anchor")
     for rank in range(1, _INTERSECTED_LISTS):
         # A phrase with fewer terms than lists looks for its anchor again.
         wanted = F.inline(F.array(F.coalesce(F.get("rarest", rank), anchor)))

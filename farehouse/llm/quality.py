@@ -95,8 +95,8 @@ def document_statistics(
     long as the labelled ids are few enough to broadcast.
     """
     texts = docs.select(docs[id_col].alias("doc_id"), text_of(docs, text_col).cast("binary").alias("text"))
-    if labels is not None and (labelled := Lookup(labels.select(labels[id_col].alias("doc_id")))).fits:
-        texts = texts.join(F.broadcast(labelled.rows), "doc_id", "left_semi")
+    if labels is not None:
+        texts = Lookup(labels.select(labels[id_col].alias("doc_id"))).prefilter(texts, "doc_id")
     return materialize(map_last_column(texts, lambda batch: [_measure_all(batch)], "statistics array<double>"))
 
 

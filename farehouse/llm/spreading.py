@@ -23,8 +23,12 @@ class Lookup:
         limit = frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         self.fits = (measured["size"] or 0) <= int(limit)
 
+    def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Drop the rows whose key the lookup lacks, if a broadcast can do that. For filters that only save work."""
+        return rows.join(F.broadcast(self.rows), key, "left_semi") if self.fits else rows
+
     def added_to(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
-        """Left-join the lookup, which has one row per key. If it is too large to broadcast, each key is salted.
+        """Left-join the lookup. If it is too large to broadcast, each key is salted.
 
         A key's rows are dealt over many tasks by `spread_by`, and read twice for that. A lookup row is copied only for
         the salts that its key really has, so rare keys cost nothing extra.
