@@ -6,15 +6,26 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a little under four slices at a time, unless the session sets its own limit.
+
+    By default a batch of texts is tens of megabytes, held outside the heap in both the JVM and Python. The setting
+    affects memory only. Entry points make it; operators never do.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(int(3.5 * _SLICE_BYTES)))
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows into slices of at most 2 MB. A larger row stays whole, in a slice of its own."""
+    """Cut a batch between rows into slices of at most 1 MB. A larger row stays whole, in a slice of its own."""
     if batch.num_rows > 1 and batch.nbytes > _SLICE_BYTES:
         yield from slices(batch.slice(0, batch.num_rows // 2))
         yield from slices(batch.slice(batch.num_rows // 2))
@@ -34,6 +45,7 @@ def map_last_column(rows: DataFrame, compute: Callable[[pa.Array], Sequence], co
                 *kept, source = part.columns
                 computed = [pa.array(values, kind) for values, kind in zip(compute(source), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + computed, names)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.llm.batches import limit_arrow_batches
 from farehouse.llm.chats import format_chats
 from farehouse.llm.decontamination import contamination_report
 from farehouse.llm.documents import text_of
@@ -24,6 +25,8 @@ RECORD_OVERHEAD_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table. Every job starts here, so this also readies the session for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

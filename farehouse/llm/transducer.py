@@ -26,7 +26,7 @@ WORD_MARK = "▁"
 # What the format prescribes for the unknown piece: how it is decoded, and how far it scores below the worst piece.
 _UNKNOWN_SURFACE = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
-_NODES_AT_ONCE = 100_000
+_NODES_AT_ONCE = 25_000
 _VERDICT_SLOTS = 2_097_143
 _BYTES_AT_ONCE = 1 << 16
 

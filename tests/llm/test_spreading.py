@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import slices
+from farehouse.llm.batches import limit_arrow_batches, slices
 from farehouse.llm.spreading import Lookup, broadcast_if_small, sample_per_group, sorted_in_blocks, with_earlier_totals
 from tests.comparing import rows, session_setting
 from tests.llm.corpora import broadcasts, small_partitions
@@ -50,4 +50,13 @@ def test_slices_keep_every_row_whole_and_in_order():
     texts = ["a" * 900_000] * 5 + ["b" * 5_000_000, ""]
     parts = list(slices(pa.record_batch({"text": texts})))
     assert [text for part in parts for text in part["text"].to_pylist()] == texts
-    assert all(part.nbytes <= 2 << 20 or part.num_rows == 1 for part in parts)
+    assert all(part.nbytes <= 1 << 20 or part.num_rows == 1 for part in parts)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield from (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    limit_arrow_batches(session := spark.newSession())
+    texts = session.range(2000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    assert max(rows(texts.mapInArrow(sizes, "size long"))) < (4 << 20,)
