@@ -75,7 +75,7 @@ def replay_quarantine(warehouse: Warehouse, period: Period) -> DataFrame:
     """Move the quarantined trips that are clean under a wider period into Silver, and return them as stored.
 
     Both tables change together, so a second replay releases nothing. Zone ids are not checked against the lookup, and
-    the marts stay as they are until Gold is rebuilt.
+    the marts stay as they are until Gold is rebuilt or refreshed.
     """
     with warehouse.transaction() as change:
         quarantine = change.read(QUARANTINE)

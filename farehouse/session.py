@@ -16,6 +16,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A run or a stream's batch generates more classes than the default of 100, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A month or two of day folders are listed faster than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Adaptive execution picks broadcasts by measured size and splits the hot keys of the joins that it has to shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
