@@ -77,10 +77,10 @@ def sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFrame:
 
     A group is first thinned on the map side to about twice the limit, so its size never reaches a single task.
     """
-    rates = rows.groupBy(group).agg(((2 * limit + 20) / F.count("*")).alias("rate"))
+    drawn = rows.withColumn("draw", unit_interval(F.xxhash64(*rows.columns)))
+    rates = drawn.groupBy(group).agg(((2 * limit + 20) / F.approx_count_distinct("draw")).alias("rate"))
     return (
-        rows.withColumn("draw", unit_interval(F.xxhash64(*rows.columns)))
-        .join(broadcast_if_small(rates), group)
+        drawn.join(broadcast_if_small(rates), group)
         .where("draw < rate")
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("draw")))

@@ -46,6 +46,11 @@ def test_a_sample_is_bounded_for_each_group_and_repeatable(spark):
     assert rows(sample_per_group(values.repartition(3), "kind", 50)) == sample
 
 
+def test_a_group_of_nothing_but_repeats_is_still_sampled(spark):
+    repeats = spark.range(100_000).selectExpr("'same' AS text", "id % 5 AS kind")
+    assert rows(sample_per_group(repeats, "kind", 2)) == [("same", kind) for kind in range(5)]
+
+
 def test_slices_keep_every_row_whole_and_in_order():
     texts = ["a" * 900_000] * 5 + ["b" * 5_000_000, ""]
     parts = list(slices(pa.record_batch({"text": texts})))
