@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,13 +11,14 @@ from pyspark import TaskContext
 
 from farehouse.constraints import ConstraintError, non_negative
 from farehouse.plans.maintenance import compact
+from farehouse.queries.inputs import Inputs
 from farehouse.sources.batches import partitions_of
 from farehouse.sources.catalog import register_views
 from farehouse.sources.filesystem import Location
 from farehouse.sources.scratch import scratch_folder, scratch_scope
 from farehouse.sources.warehouse import MissingTableError, Warehouse, WriteConflictError
 from farehouse.tables import Table
-from tests.builders import frame
+from tests.builders import arrow, frame
 from tests.comparing import rows
 
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -77,6 +79,30 @@ def test_tasks_that_die_midway_and_are_retried_leave_exact_rows_counts_and_ids(s
     assert rows(warehouse.read(PLAIN), "count(1)", "count(DISTINCT id)", "count(DISTINCT value)") == [(60_000,) * 3]
 
 
+@pytest.mark.parametrize("entry_point", ["build_session", "ready-made query"])
+def test_a_task_writes_mixed_days_as_they_come_instead_of_holding_all_its_rows(spark, tmp_path, entry_point):
+    session = spark if entry_point == "build_session" else Inputs(spark.newSession(), str(tmp_path)).spark
+    (mixed,) = arrow([(MONDAY, 1), (TUESDAY, 2), (None, 3)] * 10_000, BY_DAY.columns).to_batches()
+
+    def end_once_every_day_has_a_file(_):
+        yield from [mixed] * 5
+        deadline = time.monotonic() + 15
+        while len(list(tmp_path.rglob("*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task is holding its rows back")
+            time.sleep(0.05)
+
+    days = session.range(1, numPartitions=1).mapInArrow(end_once_every_day_has_a_file, "day date, value bigint")
+    stored = Warehouse(session, str(tmp_path)).replace(BY_DAY, days)
+    assert rows(stored.groupBy("day").sum("value")) == [(None, 150_000), (MONDAY, 50_000), (TUESDAY, 100_000)]
+    assert len(stored.inputFiles()) == 3
+
+
+def test_more_days_than_a_task_keeps_open_are_all_stored(spark, warehouse):
+    days = spark.range(330, numPartitions=1).selectExpr(f"DATE '{MONDAY}' + int(id % 110) AS day", "id AS value")
+    assert rows(warehouse.replace(BY_DAY, days)) == rows(days)
+
+
 def test_a_competing_change_is_not_lost(warehouse, values):
     with pytest.raises(WriteConflictError), warehouse.transaction() as change:
         change.append(PLAIN, values(1))
