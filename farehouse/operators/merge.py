@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.rows import quoted
+from farehouse.functions.rows import quoted, row_hash
 from farehouse.sources.scratch import materialize
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# The hashes of this many rows take 8 MB, which Spark broadcasts by default.
+_FEW_ROWS = 1_000_000
+
 
 def _stack(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn("is_new", F.lit(False)).unionByName(
@@ -63,22 +66,41 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def match_offered_rows(held: DataFrame, offered: DataFrame, probe: Sequence[str]) -> DataFrame:
     """Every distinct offered row, with how often it is held (`old_copies`) and offered (`new_copies`).
 
-    `held` is usually far larger, so it is first narrowed by a hash of the `probe` columns, which should tell most rows
-    apart. While the offered hashes are few enough to broadcast, `held` is only scanned and never shuffled. The
-    comparison itself is on all values, so a collision does no harm.
+    Most rows have no copy, so the hashes of the rows are counted first, and an offered row that shares its hash with
+    no other is passed on as it is. While the shared hashes are few enough to broadcast, only their rows are shuffled
+    whole. Those are compared on all values, so a collision does no harm.
+
+    For a small offer, `held` is first narrowed by the `probe` columns, which should tell most rows apart.
     """
-    return compare_rows(_similar(held.select(*offered.columns), offered, probe), offered).where("new_copies > 0")
+    columns = offered.columns
+    held = held.select(*columns)
+    held = _similar(held, offered, probe) if _is_small(offered) else held
+    stacked, digest = _stack(held, offered), row_hash(columns, seed=0)
+    counts = stacked.groupBy(digest.alias("digest")).agg(*_copies())
+    shared = materialize(counts.where("new_copies > 0 AND old_copies + new_copies > 1").select("digest"))
+    # If the hash were a column of the rows, Spark would derive a constraint from it for every subset of their columns.
+    is_shared = digest == shared["digest"]
+    compared = stacked.join(shared, is_shared, "left_semi").groupBy(*columns).agg(*_copies()).where("new_copies > 0")
+    single = stacked.where("is_new").join(shared, is_shared, "left_anti")
+    return compared.unionByName(single.selectExpr(*map(quoted, columns), "0L AS old_copies", "1L AS new_copies"))
 
 
 def files_with_matches(held: DataFrame, offered: DataFrame, probe: Sequence[str]) -> DataFrame:
-    """Narrow a scan to the files with a row whose `probe` columns may equal an offered row's, reading only those."""
-    if not held.inputFiles():
+    """Narrow a scan to the files with a row whose `probe` columns may equal an offered row's, reading only those.
+
+    For a large offer all files stay, since finding those with a match would shuffle as much as comparing them does.
+    """
+    if not held.inputFiles() or not _is_small(offered):
         return held
     file = F.col("_metadata.file_path")
     matching = _similar(held.select(*probe, file), offered, probe).select("file_path").distinct()
     return held.where(file.isin([path for (path,) in matching.collect()]))
 
 
+def _is_small(offered: DataFrame) -> bool:
+    return offered.count() <= _FEW_ROWS
+
+
 def _similar(held: DataFrame, offered: DataFrame, probe: Sequence[str]) -> DataFrame:
     fingerprint = F.xxhash64(*probe).alias("fingerprint")
     on_offer = materialize(offered.select(fingerprint).distinct())

@@ -51,7 +51,7 @@ def deduplicate_trips(warehouse: Warehouse, raw_trips: DataFrame, every: str | N
 
     With no bound on lateness, `dropDuplicates` would keep every trip ever seen in the state store. The table itself
     is the memory instead: copies share their pickup date, so a batch is compared only with the days that it touches.
-    Of those, only the two timestamps are read, and whole rows only from the files in which both times match.
+    A small batch reads only their two timestamps, and whole rows only from the files in which both times match.
     """
 
     def append_new(change: Transaction, batch: DataFrame) -> None:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.constraints import ConstraintError
+from farehouse.operators import merge
 from farehouse.operators.bronze import type_trips
 from farehouse.operators.merge import match_offered_rows, upsert_by_key
 from farehouse.operators.staging import tidy_zone_cells
@@ -27,7 +30,7 @@ from farehouse.tables import (
 )
 from tests.awkward_tables import COLUMNS
 from tests.builders import SMALL_MONTH, bronze, frame, trip, zones
-from tests.comparing import rows, texts
+from tests.comparing import rows, session_setting, texts
 
 KEYED = {"key": "bigint", "name": "string", "amount": "bigint"}
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
@@ -63,6 +66,30 @@ def test_rows_match_by_value_and_by_the_place_of_their_nulls(spark):
     assert rows(match_offered_rows(held, offered, probe=["a", "b"])) == [(None, 1, 2, 1), (1, None, 0, 2)]
 
 
+def test_only_rows_with_a_copy_are_shuffled_whole(spark, capsys):
+    held = spark.range(5000).selectExpr("id % 10 AS a", "id AS b")
+    offered = spark.range(4999, 10_000).union(spark.range(7000, 7001)).selectExpr("id % 10 AS a", "id AS b")
+    matched = match_offered_rows(held, offered, probe=["a"])
+    assert rows(matched) == sorted((b % 10, b, int(b == 4999), 1 + (b == 7000)) for b in range(4999, 10_000))
+    matched.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) <= 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("colliding", [False, True])
+def test_a_large_offer_matches_exactly_even_where_hashes_collide(spark, monkeypatch, colliding, broadcast_limit):
+    monkeypatch.setattr(merge, "_FEW_ROWS", 1)
+    if colliding:
+        monkeypatch.setattr(merge, "row_hash", lambda columns, seed: F.xxhash64(*columns) % 2)
+    columns = {"a": "bigint", "b": "bigint"}
+    held = frame(spark, [(None, 1), (None, 1), (2, 2), (2, 2), (3, 3)], {**columns, "b": "int"})
+    offered = frame(spark, [(None, 1), (1, None), (1, None), (3, 3), (3, 4), (None, None)], columns)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        matched = rows(match_offered_rows(held, offered, probe=["a"]))
+    assert matched == [(None, None, 0, 1), (None, 1, 2, 1), (1, None, 0, 2), (3, 3, 1, 1), (3, 4, 0, 1)]
+
+
 def test_zone_releases_stamp_only_written_rows_and_report_refusals(spark, warehouse):
     releases = [(MONDAY, 1, "N/A", "Quay", "x"), (MONDAY, 9, "New", "Nine", "x"), *[(TUESDAY, 2, "a", "b", "c")] * 2]
     releases = tidy_zone_cells(frame(spark, releases, COLUMNS["zone_updates"]))
