Read only the changed days in scheduled_daily_runs

Symptom: Replacing one day read all of Bronze three times and all of Silver once, besides the gates, and summed up every date of the daily mart again.
Evidence: Spark does not use Parquet statistics for a timestamp_ntz, so the filter on the pickup time skipped no file: a day of 0.12M trips read 3.6M rows for Silver and 3.6M for the quarantine. Two more scans only counted the tables.
Fix: A day's load publishes how many trips of each pickup date every Bronze day holds. Silver reads only the days with affected trips, table sizes come from those counts and the stored totals, and the daily mart keeps its unchanged dates. If another job has changed a table, it is counted again in full. The gates still read whole tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2139 -> 1817 s, shuffle 2.82 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 13.27 -> 7.43 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6449 -> 7153 s, shuffle 14.46 -> 13.96 GB, spill 0.00 -> 0.00 GB, read 77.48 -> 43.03 GB, longest task 37 -> 55 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1788 -> 1938 s, shuffle 2.77 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 13.24 -> 7.41 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -20,6 +20,7 @@ from farehouse.operators.marts import marts_from_totals, totals_for
 from farehouse.operators.silver import clean_trips, quarantine_rows, unpack_quarantine
 from farehouse.operators.staging import tidy_trips, tidy_zones
 from farehouse.period import DEFAULT_PERIOD, Period
+from farehouse.plans import bronze_days
 from farehouse.plans.auditing import MAX_AUDIT_BATCHES, Attempt, audited
 from farehouse.plans.freshness import GOLD_FRESHNESS, SILVER_FRESHNESS
 from farehouse.plans.maintenance import compact
@@ -32,6 +33,7 @@ from farehouse.tables import (
     BRONZE_TRIPS,
     BRONZE_ZONES,
     CORE_TABLES,
+    DAILY_MART,
     HOUR_TOTALS,
     LOAD_AUDIT,
     LOAD_COUNTS,
@@ -45,6 +47,7 @@ from farehouse.tables import (
     SILVER_ZONES,
     STREAMED_TOTALS,
     TOTALS,
+    UPDATED_AT,
     Table,
 )
 
@@ -126,16 +129,16 @@ def load_day(warehouse: Warehouse, run_id: str | None = None, *, extracts: DataF
         source = extracts.where(F.col("run_date") == day).withColumnRenamed("run_date", "load_date")
         if not (source_rows := source.count()):
             raise ValueError(f"The extract is empty for {day}")
-        old = change.read_partitions(BRONZE_TRIPS, [day])
+        old, old_counts = change.read_partitions(BRONZE_TRIPS, [day]), bronze_days.known_counts(change)
         change.replace_partitions(BRONZE_TRIPS, type_trips(source, keep=["load_date"]), [day])
         new = change.read_partitions(BRONZE_TRIPS, [day])
-        loaded_rows, attempt.rows_affected, days = run_together(
+        counts, days = run_together(
             warehouse.spark,
-            new.count,
-            change.read(BRONZE_TRIPS).count,
+            partial(bronze_days.recount, change, day, old_counts),
             partial(pickup_days, old.unionByName(new), _silver_period(warehouse)),
         )
-        _prove_load(attempt, source_rows, loaded_rows)
+        _prove_load(attempt, source_rows, sum(count.trips for count in counts if count.load_date == str(day)))
+        attempt.rows_affected = sum(count.trips for count in counts)
         touched.update(days)
     return attempt.rows_affected
 
@@ -199,6 +202,10 @@ def replace_gold(change: Transaction, days: set[date] | None = None) -> int:
 
     run_together(change.spark, *(partial(sum_up, table) for table in TOTALS))
     built = marts_from_totals(change.read(ROUTE_TOTALS), change.read(HOUR_TOTALS), change.read(SILVER_ZONES))
+    if days is not None:
+        changed = F.col("summary_date").isin(*days)
+        unchanged = change.read(DAILY_MART).where(~changed).drop(UPDATED_AT)
+        built[DAILY_MART] = built[DAILY_MART].where(changed).unionByName(unchanged)
     _, *batches = run_together(
         change.spark,
         partial(require_listed_zones, change, ROUTE_MART, built[ROUTE_MART]),
@@ -252,20 +259,33 @@ def _replace_silver(change: Transaction, period: Period, trips: DataFrame, zones
 def _update_silver(change: Transaction, period: Period, stale: set[date]) -> tuple[int, int]:
     """`_replace_silver` for only the stale dates, those that join or leave the period, and the trips outside it.
 
-    The test on the pickup time reaches the scan, so Parquet's statistics skip the files of all other days.
+    Of Bronze, only the days that hold such trips are read.
     """
     days, pickup = stale | (set(period.days()) ^ set(_silver_period(change.warehouse).days())), "tpep_pickup_datetime"
     outside = f"{pickup} IS NULL OR NOT {period.contains(pickup)}"
     affected = F.expr(" OR ".join([outside, *(Period(day, day).contains(pickup) for day in sorted(days))]))
-    trips = change.read(BRONZE_TRIPS).where(affected)
+    rebuilt, settled = set(map(str, days)), {str(day) for day in period.days() if day not in days}
+    to_clean = bronze_days.read_holding(change, lambda day: day in rebuilt).where(affected)
+    to_judge = bronze_days.read_holding(change, lambda day: day not in settled).where(affected)
     still_rejected = unpack_quarantine(change.read(QUARANTINE), [pickup]).where(~affected)
-    quarantine = still_rejected.unionByName(quarantine_rows(trips, period), allowMissingColumns=True)
+    quarantine = still_rejected.unionByName(quarantine_rows(to_judge, period), allowMissingColumns=True)
+    untouched = _count_silver_without(change, days)
     with GOLD_FRESHNESS.tracking(change) as touched:
         kept, rejected = run_together(
             change.spark,
-            lambda: change.replace_partitions(SILVER_TRIPS, clean_trips(trips, period), days),
+            lambda: change.replace_partitions(SILVER_TRIPS, clean_trips(to_clean, period), days),
             lambda: change.replace(QUARANTINE, quarantine),
         )
         touched.update(days)
     require_listed_zones(change, SILVER_TRIPS, kept.read())
-    return change.read(SILVER_TRIPS).count(), rejected.row_count
+    return untouched + kept.row_count, rejected.row_count
+
+
+def _count_silver_without(change: Transaction, days: set[date]) -> int:
+    """The number of Silver's trips on all other dates. Those whose totals are known to be current are not read."""
+    stale = GOLD_FRESHNESS.stale_days(change)
+    if stale is None:
+        return change.read(SILVER_TRIPS).where(~F.col("pickup_date").isin(*days)).count()
+    counted = change.read(HOUR_TOTALS).where(~F.col("pickup_date").isin(*stale, *days)).select("trips")
+    uncounted = change.read_partitions(SILVER_TRIPS, stale - days).selectExpr("1L AS trips")
+    return counted.unionByName(uncounted).selectExpr("coalesce(sum(trips), 0)").first()[0]

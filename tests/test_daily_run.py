@@ -3,13 +3,16 @@ from __future__ import annotations
 import logging
 import uuid
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from farehouse.functions.identifiers import run_id_column, run_id_for
 from farehouse.operators.audit import STAGES
+from farehouse.operators.bronze import type_trips
 from farehouse.period import Period
-from farehouse.plans import auditing, layers
+from farehouse.plans import auditing, late_data, layers
 from farehouse.plans.auditing import StageError, audited
 from farehouse.plans.daily_run import ResumeError, closing_reports, finished_stages, run_daily, run_day
 from farehouse.queries import audit
@@ -127,6 +130,53 @@ def test_daily_runs_equal_a_rebuild_but_leave_other_days_files_alone(spark, ware
     assert updated == [rows(warehouse.read(table), *table.data_columns) for table in DATA_TABLES]
 
 
+def _extract(spark, day: date, *trips: dict):
+    return frame(spark, [{**row, "run_date": day} for row in trips], COLUMNS["daily_trips"])
+
+
+def _update_day(warehouse: Warehouse, day: date, *trips: dict) -> tuple[int, int]:
+    """Load an extract and bring Silver up to date, without the gates. Returns the sizes of Bronze and Silver."""
+    loaded = layers.load_day(warehouse, extracts=_extract(warehouse.spark, day, *trips), day=day)
+    return loaded, layers.build_silver(warehouse, only_stale=True)
+
+
+def test_updating_a_day_reads_no_trips_of_unrelated_days(spark, warehouse):
+    layers.load_bronze(warehouse, trips=frame(spark, SMALL_MONTH), zones=zones(spark))
+    layers.build_silver_and_gold(warehouse)
+    assert _update_day(warehouse, date(2026, 1, 7), trip("2026-01-07 10:00")) == (21, 21)
+
+    files = warehouse.read(BRONZE_TRIPS).inputFiles() + warehouse.read(SILVER_TRIPS).inputFiles()
+    monday = [Path(urlparse(file).path) for file in files if "_date=2026-01-05" in file]
+    assert len(monday) >= 2
+    for file in monday:
+        # The damage is made up for the test: any job that opens the file fails.
+        file.write_bytes(bytes(file.stat().st_size))
+    assert _update_day(warehouse, date(2026, 1, 6), trip("2026-01-06 10:00"), trip("2026-01-06 11:00", 0)) == (13, 12)
+    assert layers.build_gold(warehouse, only_stale=True) == 11
+
+
+def test_updating_a_day_finds_its_trips_under_any_load_date(spark, warehouse):
+    tuesday, wednesday, thursday = (date(2026, 1, day) for day in (6, 7, 8))
+    odd = [trip(tpep_pickup_datetime=None), trip("2008-12-31 23:00"), trip("2026-01-06 09:00", route=(None, 1))] * 2
+    strays = [trip("2026-01-06 23:50")] * 2
+    layers.load_bronze(warehouse, trips=frame(spark, SMALL_MONTH + odd), zones=zones(spark))
+    layers.build_silver_and_gold(warehouse)
+    assert _update_day(warehouse, wednesday, *strays, *odd) == (34, 22)
+
+    late_data.reload_days(warehouse, type_trips(_extract(spark, thursday, *strays), keep=["run_date"]))
+    layers.build_silver(warehouse)
+    assert _update_day(warehouse, tuesday, trip("2026-01-06 10:00")) == (25, 15)
+    layers.build_gold(warehouse, only_stale=True)
+
+    assert _update_day(warehouse, thursday, *strays, trip("2026-01-08 10:00"), trip()) == (27, 17)
+    assert _update_day(warehouse, tuesday, trip("2026-01-06 10:00", passenger_count=None)) == (27, 16)
+    assert _update_day(warehouse, date(2026, 1, 9), *odd[:2]) == (29, 16)
+    layers.build_gold(warehouse, only_stale=True)
+    updated = [rows(warehouse.read(table), *table.data_columns) for table in DATA_TABLES]
+    layers.build_silver_and_gold(warehouse)
+    assert updated == [rows(warehouse.read(table), *table.data_columns) for table in DATA_TABLES]
+
+
 @pytest.mark.parametrize("query", [layer_queries.build_silver, layer_queries.build_gold])
 @pytest.mark.parametrize(
     "fault",
