@@ -12,7 +12,7 @@ from farehouse.functions.identifiers import run_id_column, run_id_for
 from farehouse.operators.audit import STAGES
 from farehouse.operators.bronze import type_trips
 from farehouse.period import Period
-from farehouse.plans import auditing, late_data, layers
+from farehouse.plans import auditing, late_data, layers, zone_keys
 from farehouse.plans.auditing import StageError, audited
 from farehouse.plans.daily_run import ResumeError, closing_reports, finished_stages, run_daily, run_day
 from farehouse.queries import audit
@@ -105,6 +105,15 @@ def test_a_load_that_loses_rows_fails(spark, warehouse, monkeypatch):
     assert warehouse.state(BRONZE_TRIPS) is None
 
 
+def test_a_staged_load_is_held_against_the_rows_counted_in_staging(spark, warehouse, tmp_path, monkeypatch):
+    raw = raw_folder(tmp_path / "raw")
+    layers.stage_inputs(warehouse, f"{raw}/raw_trips.parquet", f"{raw}/raw_zones.csv")
+    monkeypatch.setattr(layers, "staged_trips", lambda _: frame(spark, SMALL_MONTH[1:]))
+    with pytest.raises(StageError, match="Stored 20 of the source's 21"):
+        layers.load_bronze(warehouse)
+    assert layers.load_bronze(warehouse, trips=frame(spark, [trip()])) == 1
+
+
 def test_daily_runs_equal_a_rebuild_but_leave_other_days_files_alone(spark, warehouse, tmp_path):
     tuesday, february = date(2026, 1, 6), date(2026, 2, 2)
     month = [*SMALL_MONTH, trip("2026-02-01 08:00"), trip("2026-01-05 09:00", 0), trip("2026-01-06 09:00", 0)]
@@ -268,6 +277,31 @@ def test_a_failed_silver_build_changes_no_table(spark, finished, trip_fault, zon
     assert finished.read(SILVER_TRIPS).count() == len(SMALL_MONTH)
 
 
+def test_silver_is_read_again_only_for_the_dates_with_an_unlisted_zone(spark, warehouse, monkeypatch):
+    checked = []
+
+    def counting(change, table, trips):
+        checked.append(trips.count())
+        zone_keys.require_listed_zones(change, table, trips)
+
+    monkeypatch.setattr(layers, "require_listed_zones", counting)
+    month, unlisted = [*SMALL_MONTH, trip(route=(None, 999))], [trip("2026-01-07 09:00", route=(1, 999))] * 2
+    assert layers.build_silver(warehouse, trips=bronze(spark, month), zones=zones(spark, ZONES * 2)) == 21
+    with pytest.raises(StageError, match="2 values of silver.taxi_trips_cleaned.dolocation_id .* such as 999"):
+        layers.build_silver(warehouse, trips=bronze(spark, month + unlisted), zones=zones(spark))
+    with pytest.raises(StageError, match="21 values of silver.taxi_trips_cleaned.pulocation_id"):
+        layers.build_silver(warehouse, trips=bronze(spark, month), zones=zones(spark, []))
+    assert layers.build_silver(warehouse, trips=bronze(spark, []), zones=zones(spark, [])) == 0
+    assert checked == [0, 3, 21, 0]
+
+
+def test_a_lookup_too_long_to_watch_is_still_checked_whole(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(zone_keys, "_MOST_KNOWN_ZONES", 1)
+    assert layers.build_silver(warehouse, trips=bronze(spark, SMALL_MONTH), zones=zones(spark)) == 21
+    with pytest.raises(StageError, match="such as 999"):
+        layers.build_silver(warehouse, trips=bronze(spark, [trip(route=(999, 1))]), zones=zones(spark))
+
+
 def test_faults_in_rejected_trips_do_not_fail_silver(spark, warehouse):
     outside = trip(route=(999, 1), store_and_fwd_flag="YES", fare_amount=1e9)
     trips = bronze(spark, [outside, trip("2026-02-10 09:00")])

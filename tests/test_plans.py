@@ -12,12 +12,14 @@ from farehouse.operators import marts
 from farehouse.operators.bronze import type_trips
 from farehouse.operators.silver import quarantine_rows
 from farehouse.plans import late_data, layers
+from farehouse.plans.gates import GOLD_GATE, SILVER_GATE
 from farehouse.queries import audit, quality, reports
 from farehouse.queries.directory import all_queries
 from farehouse.queries.inputs import Inputs
-from farehouse.tables import BRONZE_TRIPS, SILVER_TRIPS
+from farehouse.sources.warehouse import Warehouse
+from farehouse.tables import BRONZE_TRIPS, ROUTE_TOTALS, SILVER_TRIPS
 from tests.builders import frame, trip, zones
-from tests.comparing import session_setting
+from tests.comparing import rows, session_setting
 
 REPORTS = {
     name: query
@@ -40,6 +42,12 @@ def inputs(spark, data_root) -> Inputs:
     return Inputs(spark, str(data_root / "sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def built(inputs) -> Warehouse:
+    """A warehouse with all three layers. Tests may only read it."""
+    return inputs.gold_warehouse()
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_needs_no_broadcast_nested_loop_or_python(spark, inputs, name):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
@@ -64,6 +72,16 @@ def test_the_zone_mart_scans_the_trips_once_and_aggregates_before_its_equi_join(
     assert "partial_count" in plan.split("Join")[1]
 
 
+def test_the_daily_mart_does_not_sum_stored_totals_up_by_route_again(built):
+    totals, trips = built.read(ROUTE_TOTALS), built.read(SILVER_TRIPS)
+    assert _plan(marts.daily_summary(totals)).count("Exchange") == 2
+    assert rows(marts.daily_summary(totals.union(totals))) == rows(marts.daily_summary(trips.union(trips)))
+
+
+def test_a_gate_scans_each_of_its_tables_once(built):
+    assert [len(_columns_read(_plan(gate.report(built)))) for gate in (SILVER_GATE, GOLD_GATE)] == [2, 5]
+
+
 def test_a_filter_on_the_pickup_date_prunes_silvers_partitions(inputs):
     one_day = inputs.silver_warehouse().read(SILVER_TRIPS).where("pickup_date = DATE '2026-01-05'")
     assert re.search(r"PartitionFilters: \[[^]]*= 2026-01-05", _plan(one_day))
