@@ -105,13 +105,13 @@ def test_a_load_that_loses_rows_fails(spark, warehouse, monkeypatch):
     assert warehouse.state(BRONZE_TRIPS) is None
 
 
-def test_a_staged_load_is_held_against_the_rows_counted_in_staging(spark, warehouse, tmp_path, monkeypatch):
-    raw = raw_folder(tmp_path / "raw")
-    layers.stage_inputs(warehouse, f"{raw}/raw_trips.parquet", f"{raw}/raw_zones.csv")
-    monkeypatch.setattr(layers, "staged_trips", lambda _: frame(spark, SMALL_MONTH[1:]))
-    with pytest.raises(StageError, match="Stored 20 of the source's 21"):
-        layers.load_bronze(warehouse)
-    assert layers.load_bronze(warehouse, trips=frame(spark, [trip()])) == 1
+def test_a_load_counts_its_whole_source_without_a_pass_of_its_own(spark, warehouse, monkeypatch):
+    stray_dates = [trip(f"{year}-01-05 08:00") for year in range(1980, 2020)]
+    trips = frame(spark, [*SMALL_MONTH, *stray_dates, *[trip(tpep_pickup_datetime=None)] * 2])
+    monkeypatch.setattr(trips, "count", lambda: pytest.fail("The source was read only to count it"))
+    assert layers.load_bronze(warehouse, trips=trips, zones=zones(spark)) == 63
+    assert layers.load_bronze(warehouse, trips=frame(spark, []), zones=zones(spark)) == 0
+    assert rows(closing_reports(warehouse), "source_rows", "loaded_rows") == [(0, 0), (63, 63)]
 
 
 def test_daily_runs_equal_a_rebuild_but_leave_other_days_files_alone(spark, warehouse, tmp_path):
